@@ -1,0 +1,50 @@
+"""Running totals over ordered rows, without giving any key's rows to a single task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from farehouse.operators.frames import materialize, union_all
+
+
+def running(
+    rows: DataFrame,
+    value: str,
+    combine: Callable[[str], Column],
+    order: Sequence[Column],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Replace ``value`` by ``combine`` over its key's rows up to and including the row itself.
+
+    ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. ``order`` should be unique within a key.
+
+    A window by ``keys`` alone would sort a hot key in one task. Here the rows are cut into ranges
+    of similar size, and each range starts from one extra row that carries what came before it.
+    The ranges come from a sample, so they are stored before being read twice.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy("range", *keys)
+        .agg(combine(value).alias(value))
+        .select("range", *keys, combine(value).over(earlier).alias(value))
+    )
+    so_far = (
+        Window.partitionBy("range", *keys)
+        .orderBy("is_row", *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        union_all([ranged.withColumn("is_row", F.lit(True)), carried])
+        .withColumn(value, combine(value).over(so_far))
+        .where("is_row")
+        .select(*rows.columns)
+    )
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Add the ``bigint`` column ``name`` that counts 1, 2, 3, ... in ``order``, without gaps."""
+    return running(rows.withColumn(name, F.lit(1).cast("bigint")), name, F.sum, order)
