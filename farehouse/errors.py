@@ -1,4 +1,10 @@
-"""The error that jobs raise when data breaks a promise that later steps depend on."""
+"""The errors that jobs raise and handle."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What a failed read, write or task raises in Python.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class CheckFailed(RuntimeError):
@@ -9,3 +15,10 @@ def require(condition: bool, message: str) -> None:
     """Raise :class:`CheckFailed` with ``message`` unless ``condition`` holds."""
     if not condition:
         raise CheckFailed(message)
+
+
+def describe(error: Exception) -> str:
+    """The kind of an error and the first line of its message, without any stack trace."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    first_line = text.strip().partition("\n")[0]
+    return f"{type(error).__name__}: {first_line}"

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 _TOO_LARGE = "99999999.995D"
 
 
+def two_places_sql(value: str) -> str:
+    """A double as ``decimal(10,2)``, rounded half away from zero; null if NaN or too large."""
+    return f"try_cast({value} AS DECIMAL(10, 2))"
+
+
 def hundredths_sql(value: str) -> str:
-    """A double in whole hundredths, rounded half away from zero; null if NaN or too large.
+    """Exactly 100 times :func:`two_places_sql`, as a ``bigint``.
 
-    The value counts as the decimal number it prints as, so 1.005 gives 101 although the nearest
-    double lies just below 1.005. Dividing the halfway point by 100 yields exactly that nearest
-    double, so one comparison settles the tie without printing anything.
+    The cast rounds the decimal number that a value prints as, so 1.005 gives 1.01 although the
+    nearest double lies just below 1.005. Dividing the halfway point by 100 yields exactly that
+    nearest double, so one comparison settles the tie without printing anything.
     """
     size = f"abs({value})"
     below = f"floor({size} * 100D)"
@@ -24,14 +29,10 @@ def hundredths_sql(value: str) -> str:
     return f"IF({size} < {_TOO_LARGE}, bigint(signum({value}) * ({rounded})), NULL)"
 
 
-def decimal_sql(hundredths: str, digits: int = 10) -> str:
-    """Whole hundredths as a decimal with two places and ``digits`` digits in all."""
-    return f"CAST(CAST({hundredths} AS DECIMAL({digits}, 0)) * 0.01BD AS DECIMAL({digits}, 2))"
-
-
-def money(cents: str) -> Column:
-    """An expression in whole cents as ``decimal(20,2)``."""
-    return F.expr(decimal_sql(cents, digits=20))
+def money(cents: str | Column) -> Column:
+    """Whole cents, given as a column or as SQL, as ``decimal(20,2)``."""
+    whole = F.expr(cents) if isinstance(cents, str) else cents
+    return (whole * F.expr("0.01BD")).cast("decimal(20,2)")
 
 
 def money_sum(cents: str) -> Column:

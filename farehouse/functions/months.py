@@ -1,7 +1,5 @@
 """Which month a file holds. The file's name decides, never the dates of the trips in it."""
 
-from __future__ import annotations
-
 import re
 from typing import NamedTuple
 
@@ -11,10 +9,16 @@ from pyspark.sql import functions as F
 FILE_PREFIX = "tripdata_"
 FILE_SUFFIX = ".parquet"
 _FILE_NAME = rf"{FILE_PREFIX}([0-9]{{4}})-(0[1-9]|1[0-2]){re.escape(FILE_SUFFIX)}"
+_NAMES_A_MONTH = rf"source_file RLIKE r'\A{_FILE_NAME}\z'"
 
 # How a month is named in run parameters and in rows read from the lake.
-RUN_MONTH = ("p_year", "p_month")
-FILE_MONTH = ("file_year", "file_month")
+RUN_MONTH = ["p_year", "p_month"]
+FILE_MONTH = ["file_year", "file_month"]
+
+FILE_MONTH_SQL = {
+    "file_year": f"IF({_NAMES_A_MONTH}, substr(source_file, {len(FILE_PREFIX) + 1}, 4), NULL)",
+    "file_month": f"IF({_NAMES_A_MONTH}, substr(source_file, {len(FILE_PREFIX) + 6}, 2), NULL)",
+}
 
 
 class Month(NamedTuple):
@@ -23,37 +27,32 @@ class Month(NamedTuple):
     year: str
     month: str
 
+    def __str__(self) -> str:
+        return f"{self.year}-{self.month}"
+
     @property
     def file_name(self) -> str:
-        return f"{FILE_PREFIX}{self.year}-{self.month}{FILE_SUFFIX}"
+        return f"{FILE_PREFIX}{self}{FILE_SUFFIX}"
 
-    @classmethod
-    def of_file(cls, name: str) -> Month | None:
-        """The month that a file is named after, or None for any other name."""
-        match = re.fullmatch(_FILE_NAME, name)
-        return cls(*match.groups()) if match else None
 
-
-def file_name(year: str, month: str) -> Column:
-    """The name of the file for the month in two text columns."""
-    return F.expr(f"concat('{FILE_PREFIX}', {year}, '-', {month}, '{FILE_SUFFIX}')")
+def requested_file() -> Column:
+    """The name of the file that a run with ``p_year`` and ``p_month`` asks for."""
+    return F.expr(f"concat('{FILE_PREFIX}', p_year, '-', p_month, '{FILE_SUFFIX}')")
 
 
 def with_file_month(rows: DataFrame) -> DataFrame:
     """Add ``file_year`` and ``file_month``; both are null if ``source_file`` names no month."""
-    named = F.col("source_file").rlike(rf"\A{_FILE_NAME}\z")
-    year_at = len(FILE_PREFIX) + 1
-    return rows.withColumns(
-        {
-            "file_year": F.when(named, F.substring("source_file", year_at, 4)),
-            "file_month": F.when(named, F.substring("source_file", year_at + 5, 2)),
-        }
-    )
+    return rows.withColumns({name: F.expr(sql) for name, sql in FILE_MONTH_SQL.items()})
 
 
 def monthly_rows(rows: DataFrame) -> DataFrame:
     """The rows that belong to a month, with ``file_year`` and ``file_month``."""
-    return with_file_month(rows).where("file_year IS NOT NULL")
+    return with_file_month(rows.where(_NAMES_A_MONTH))
+
+
+def as_run_months(rows: DataFrame) -> DataFrame:
+    """Rename ``file_year`` and ``file_month`` to the run parameters ``p_year`` and ``p_month``."""
+    return rows.withColumnsRenamed(dict(zip(FILE_MONTH, RUN_MONTH, strict=True)))
 
 
 def file_month_start() -> Column:

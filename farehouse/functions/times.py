@@ -47,9 +47,18 @@ def month_of(time: str) -> Column:
     return F.expr(f"trunc(date({time}), 'month')")
 
 
-def month_number(day: str) -> Column:
+def month_number(day: str | Column) -> Column:
     """A number that grows by one from each calendar month to the next."""
-    return F.expr(f"year({day}) * 12 + month({day})")
+    return F.year(day) * 12 + F.month(day)
+
+
+def days_until_next(day: str) -> Column:
+    """The dates from ``day`` to the eve of the next row's ``day``.
+
+    Fills the gaps in a frame with one row per day, which the calendar keeps small.
+    """
+    eve = f"coalesce(date_sub(lead({day}) OVER (ORDER BY {day}), 1), {day})"
+    return F.expr(f"sequence({day}, {eve})")
 
 
 def operating_day(time: str) -> Column:

@@ -1,0 +1,46 @@
+"""The folders of a lake."""
+
+from __future__ import annotations
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import SparkSession
+
+from farehouse.lake.bronze import Bronze
+from farehouse.lake.locking import exclusive
+from farehouse.lake.run_log import RunLog
+from farehouse.lake.silver import SilverTable
+from farehouse.lake.versions import VersionedTable
+from farehouse.lake.zone_file import ZoneFile
+from farehouse.storage import Location, scratch_folder
+
+
+class Lake:
+    """Everything that the jobs keep below one ``root``. Opening a lake creates nothing."""
+
+    def __init__(self, spark: SparkSession, root: str | Location):
+        self.spark = spark
+        self.root = Location(spark, root)
+        self.bronze = Bronze(self.root / "bronze/trips")
+        self.zone_file = ZoneFile(self.root / "bronze/zones")
+        self.silver = SilverTable(self.root / "silver/trips")
+        self.run_log = RunLog(self.root / "control/run_log")
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Lake:
+        """An empty lake for a trial run, which lasts as long as the application."""
+        return cls(spark, scratch_folder(spark, "lake"))
+
+    def gold(self, name: str) -> VersionedTable:
+        return VersionedTable(self.root / f"gold/{name}")
+
+    def control(self, name: str) -> VersionedTable:
+        return VersionedTable(self.root / f"control/{name}")
+
+    def stream_state(self, name: str) -> Location:
+        """The checkpoint from which the stream ``name`` resumes."""
+        return self.root / f"control/streams/{name}"
+
+    def ingest_lock(self) -> AbstractContextManager[None]:
+        """Held from checking the run log to logging the outcome, so no month is loaded twice."""
+        return exclusive(self.root / "control/ingest_lock")

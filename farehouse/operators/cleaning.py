@@ -1,11 +1,12 @@
 """Raw trips to silver: types, defaults and quality flags. No row is ever deleted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from farehouse.functions.aggregates import count_where
-from farehouse.functions.amounts import decimal_sql, hundredths_sql
+from farehouse.functions.amounts import hundredths_sql, two_places_sql
+from farehouse.functions.quoting import aliased
 from farehouse.functions.times import minute_boundaries_sql
 from farehouse.operators.rules import (
     INVALID,
@@ -32,10 +33,13 @@ CHARGES = (
 )
 AMOUNTS = (*CHARGES, "total_amount")
 
-_CENTS = {name: hundredths_sql(name) for name in AMOUNTS} | {
-    "tip_amount": f"IF({RULE['negative_tip'].test}, 0L, {hundredths_sql('tip_amount')})",
-    "airport_fee": f"coalesce({hundredths_sql('airport_fee')}, 0L)",
-}
+
+def _amounts_sql(rounded: Callable[[str], str]) -> dict[str, str]:
+    zero = rounded("0D")
+    return {name: rounded(name) for name in AMOUNTS} | {
+        "tip_amount": f"IF({RULE['negative_tip'].test}, {zero}, {rounded('tip_amount')})",
+        "airport_fee": f"coalesce({rounded('airport_fee')}, {zero})",
+    }
 
 
 def cents_column(amount: str) -> str:
@@ -45,7 +49,7 @@ def cents_column(amount: str) -> str:
 
 _WHOLE_NUMBERS = {
     "distance_hundredths": hundredths_sql("trip_distance"),
-    **{cents_column(name): sql for name, sql in _CENTS.items()},
+    **{cents_column(name): sql for name, sql in _amounts_sql(hundredths_sql).items()},
 }
 
 
@@ -64,10 +68,10 @@ def silver_sql(rules: Sequence[Rule] = RULES) -> dict[str, str]:
         "pickup_datetime": PICKUP,
         "dropoff_datetime": DROPOFF,
         "trip_duration_mins": minute_boundaries_sql(PICKUP, DROPOFF),
-        "trip_distance_miles": decimal_sql(_WHOLE_NUMBERS["distance_hundredths"]),
+        "trip_distance_miles": two_places_sql("trip_distance"),
         "passenger_count": f"coalesce({_code_sql('passenger_count')}, 0)",
         "store_and_fwd_flag": "rpad(store_and_fwd_flag, 1, ' ')",
-        **{name: decimal_sql(sql) for name, sql in _CENTS.items()},
+        **_amounts_sql(two_places_sql),
         "is_passenger_known": f"int(NOT ({RULE['unknown_passengers'].test}))",
         "is_valid_trip": f"int(NOT {meets_any_sql(with_effect(rules, INVALID))})",
         "is_outlier": f"int({meets_any_sql(with_effect(rules, OUTLIER))})",
@@ -80,13 +84,9 @@ SILVER_COLUMNS = tuple(silver_sql())
 FIT_FOR_ANALYSIS = "is_valid_trip = 1 AND is_outlier = 0"
 
 
-def _select(raw: DataFrame, columns: dict[str, str], keep: Sequence[str]) -> DataFrame:
-    return raw.selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()), *keep)
-
-
 def to_silver(raw: DataFrame, keep: Sequence[str] = (), rules: Sequence[Rule] = RULES) -> DataFrame:
     """One silver row per raw row, followed by the raw columns in ``keep``."""
-    return _select(raw, silver_sql(rules), keep)
+    return raw.selectExpr(*aliased(silver_sql(rules)), *keep)
 
 
 def to_measures(
@@ -97,7 +97,7 @@ def to_measures(
     The twins are ``fare_cents``, ``tip_cents``, ``total_cents`` and so on, and
     ``distance_hundredths``. Spark computes only the columns that a report goes on to use.
     """
-    return _select(raw, silver_sql(rules) | _WHOLE_NUMBERS, keep)
+    return raw.selectExpr(*aliased(silver_sql(rules) | _WHOLE_NUMBERS), *keep)
 
 
 def only_valid(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -1,15 +1,23 @@
 """Ways into and out of a DataFrame for results that are small or are read more than once."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse.storage import scratch_folder
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+JOBS_AT_ONCE = 8
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -21,9 +29,9 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
+def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows if there are at most ``max_rows``; else None, and the caller stays distributed."""
-    head = rows.limit(max_rows + 1).collect()
+    head = rows.limit(max_rows + 1).toArrow()
     return head if len(head) <= max_rows else None
 
 
@@ -40,3 +48,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run one Spark job per item at the same time, for jobs too small to fill the cluster."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in started]

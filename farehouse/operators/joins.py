@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import collect_if_small, local_frame
+from farehouse.operators.frames import collect_if_small
 
 MAX_LISTED_KEYS = 1_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key. Null keys match nothing.
+    """Join ``rows`` to a ``lookup`` that has one row per key.
 
     Adaptive execution broadcasts the lookup once it has measured it as small, and otherwise splits
     hot keys over many tasks. It can only split a join whose two sides both come straight from a
@@ -21,8 +25,9 @@ def join_lookup(
     gives the lookup a shuffle of its own.
     """
     key = F.struct(*on)
-    keyed = lookup.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
-    keyed = keyed.withColumn("lookup_key", key).drop(*on)
+    if not nulls_match:
+        lookup = lookup.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
+    keyed = lookup.withColumn("lookup_key", key).drop(*on)
     return rows.join(keyed, key == F.col("lookup_key"), how).drop("lookup_key")
 
 
@@ -35,8 +40,8 @@ def keep_matching(rows: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED
     listed = collect_if_small(keys, max_listed)
     if listed is None:
         return join_lookup(rows, keys, keys.columns, "left_semi")
-    pruned = rows.where(F.col(keys.columns[0]).isin(sorted({key[0] for key in listed})))
+    pruned = rows.where(F.col(keys.columns[0]).isin(listed.column(0).unique().to_pylist()))
     if len(keys.columns) == 1:
         return pruned
-    few = local_frame(keys.sparkSession, listed, keys.schema)
+    few = keys.sparkSession.createDataFrame(listed, keys.schema)
     return pruned.join(F.broadcast(few), keys.columns, "left_semi").select(*rows.columns)

@@ -6,7 +6,7 @@ every number.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql.types import DoubleType
@@ -18,11 +18,6 @@ REPLACE = "replace"
 INVALID = "invalid"
 OUTLIER = "outlier"
 
-# The limits of a believable trip.
-FIRST_YEAR = 2024
-MAX_MILES = 100
-MAX_FARE = 500
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -40,27 +35,32 @@ class Rule:
         return f"{self.column} {self.operator} {self.bound}"
 
 
-RULES = (
-    Rule(1, "unknown_passengers", REPLACE, "passenger_count", "IS", "NULL"),
-    Rule(2, "unknown_airport_fee", REPLACE, "airport_fee", "IS", "NULL"),
-    Rule(3, "negative_tip", REPLACE, "tip_amount", "<", "0"),
-    Rule(4, "bad_distance", INVALID, "trip_distance", "<=", "0"),
-    Rule(5, "long_distance", OUTLIER, "trip_distance", ">", f"{MAX_MILES}"),
-    Rule(6, "bad_fare", INVALID, "fare_amount", "<=", "0"),
-    Rule(7, "high_fare", OUTLIER, "fare_amount", ">", f"{MAX_FARE}"),
-    Rule(8, "negative_fare", OUTLIER, "fare_amount", "<", "0"),
-    Rule(9, "bad_times", INVALID, DROPOFF, "<=", PICKUP),
-    Rule(10, "bad_total", INVALID, "total_amount", "<=", "0"),
-    Rule(11, "early_pickup", INVALID, PICKUP, "<", timestamp_sql(datetime(FIRST_YEAR, 1, 1))),
-)
+def cleaning_rules(
+    first_year: int = 2024, max_miles: float = 100, max_fare: float = 500
+) -> tuple[Rule, ...]:
+    """The eleven rules, for the given limits of a believable trip."""
+    return (
+        Rule(1, "unknown_passengers", REPLACE, "passenger_count", "IS", "NULL"),
+        Rule(2, "unknown_airport_fee", REPLACE, "airport_fee", "IS", "NULL"),
+        Rule(3, "negative_tip", REPLACE, "tip_amount", "<", "0"),
+        Rule(4, "bad_distance", INVALID, "trip_distance", "<=", "0"),
+        Rule(5, "long_distance", OUTLIER, "trip_distance", ">", f"{max_miles}"),
+        Rule(6, "bad_fare", INVALID, "fare_amount", "<=", "0"),
+        Rule(7, "high_fare", OUTLIER, "fare_amount", ">", f"{max_fare}"),
+        Rule(8, "negative_fare", OUTLIER, "fare_amount", "<", "0"),
+        Rule(9, "bad_times", INVALID, DROPOFF, "<=", PICKUP),
+        Rule(10, "bad_total", INVALID, "total_amount", "<=", "0"),
+        Rule(11, "early_pickup", INVALID, PICKUP, "<", timestamp_sql(datetime(first_year, 1, 1))),
+    )
+
+
+RULES = cleaning_rules()
 RULE = {rule.name: rule for rule in RULES}
 
 # The same rules, but a pickup must lie in its file's year. Rows need a ``file_year`` column.
-FILE_YEAR_RULES = tuple(
-    replace(rule, name="other_year", column=f"year({PICKUP})", operator="<>", bound="file_year")
-    if rule.name == "early_pickup"
-    else rule
-    for rule in RULES
+FILE_YEAR_RULES = (
+    *(rule for rule in RULES if rule.name != "early_pickup"),
+    Rule(11, "other_year", INVALID, f"year({PICKUP})", "<>", "int(file_year)"),
 )
 
 

@@ -40,6 +40,11 @@ class Location:
             for entry in self._store.listStatus(self._path)
         }
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob ``pattern``."""
+        found = self._store.globStatus((self / pattern)._path) or ()
+        return [entry.getPath().toString() for entry in found]
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:
@@ -56,9 +61,10 @@ class Location:
 
     def create(self, content: bytes) -> None:
         """Make a new file that readers see either whole or not at all."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
+        draft = Location(self.spark, self._path.getParent().toString()).new_child(".draft")
         draft.write(content)
         if self.exists() or not self._store.rename(draft._path, self._path):
+            draft.remove()
             raise FileExistsError(f"{self} was created by another writer")
 
     def new_child(self, label: str) -> OwnLocation:
