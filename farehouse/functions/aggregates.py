@@ -22,6 +22,6 @@ def share(count: str, *within: str) -> Column:
     return F.col(count) / F.sum(count).over(Window.partitionBy(*within))
 
 
-def finite_sql(value: str) -> str:
-    """The value as a double; null in place of NaN and the infinities."""
-    return f"IF(abs(double({value})) < double('Infinity'), double({value}), NULL)"
+def sums(*columns: str) -> list[Column]:
+    """The total of each column under its own name, for rolling aggregates up further."""
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]

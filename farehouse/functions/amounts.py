@@ -1,7 +1,12 @@
 """Exact two-place amounts from the floating-point values in raw files.
 
-Reports add up whole hundredths as ``bigint`` and only turn the totals into decimals, which is
-several times cheaper than casting every value to a decimal and adding those.
+An amount is rounded as the decimal number it prints as, half away from zero: 1.005 gives 1.01,
+although the nearest double lies just below 1.005. Spark's cast does that by printing every value,
+which would be most of the cost of silver. The expressions here get the same results from
+arithmetic. They rest on one fact: dividing two whole doubles gives exactly the double that prints
+as their quotient, so a comparison tells on which side of a tie a value lies.
+
+Reports add up whole hundredths as ``bigint`` and turn only the totals into decimals.
 """
 
 from pyspark.sql import Column
@@ -12,21 +17,18 @@ _TOO_LARGE = "99999999.995D"
 
 
 def two_places_sql(value: str) -> str:
-    """A double as ``decimal(10,2)``, rounded half away from zero; null if NaN or too large."""
-    return f"try_cast({value} AS DECIMAL(10, 2))"
+    """What ``try_cast(value AS DECIMAL(10, 2))`` gives for a double: null if NaN or too large."""
+    half_cent = f"IF(abs({value}) < {_TOO_LARGE}, rint({value} * 200D) / 200D, NULL)"
+    three_places = f"({half_cent} + signum({value} - {half_cent}) * 0.001D)"
+    # An interval is the one fixed-point type that a double becomes without being printed.
+    return f"CAST({three_places} * INTERVAL 1 SECOND AS DECIMAL(10, 2))"
 
 
 def hundredths_sql(value: str) -> str:
-    """Exactly 100 times :func:`two_places_sql`, as a ``bigint``.
-
-    The cast rounds the decimal number that a value prints as, so 1.005 gives 1.01 although the
-    nearest double lies just below 1.005. Dividing the halfway point by 100 yields exactly that
-    nearest double, so one comparison settles the tie without printing anything.
-    """
-    size = f"abs({value})"
-    below = f"floor({size} * 100D)"
-    rounded = f"{below} + int({size} >= ({below} + 0.5D) / 100D)"
-    return f"IF({size} < {_TOO_LARGE}, bigint(signum({value}) * ({rounded})), NULL)"
+    """Exactly 100 times :func:`two_places_sql`, as a ``bigint``."""
+    below = f"IF(abs({value}) < {_TOO_LARGE}, double(floor(abs({value}) * 100D)), NULL)"
+    rounded = f"{below} + double(abs({value}) >= ({below} + 0.5D) / 100D)"
+    return f"floor(signum({value}) * ({rounded}))"
 
 
 def money(cents: str | Column) -> Column:

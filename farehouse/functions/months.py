@@ -27,6 +27,12 @@ class Month(NamedTuple):
     year: str
     month: str
 
+    @classmethod
+    def parse(cls, text: str) -> "Month":
+        """The month ``YYYY-MM``."""
+        year, month = text.split("-")
+        return cls(year, month)
+
     def __str__(self) -> str:
         return f"{self.year}-{self.month}"
 
@@ -41,13 +47,11 @@ def requested_file() -> Column:
 
 
 def with_file_month(rows: DataFrame) -> DataFrame:
-    """Add ``file_year`` and ``file_month``; both are null if ``source_file`` names no month."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in FILE_MONTH_SQL.items()})
+    """Add ``file_year`` and ``file_month``; both are null if ``source_file`` names no month.
 
-
-def monthly_rows(rows: DataFrame) -> DataFrame:
-    """The rows that belong to a month, with ``file_year`` and ``file_month``."""
-    return with_file_month(rows.where(_NAMES_A_MONTH))
+    This matches a pattern on every row, so it belongs after an aggregation by file.
+    """
+    return rows.withColumns({name: F.expr(sql) for name, sql in FILE_MONTH_SQL.items()})
 
 
 def as_run_months(rows: DataFrame) -> DataFrame:

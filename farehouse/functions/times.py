@@ -20,7 +20,7 @@ def timestamp_sql(moment: datetime) -> str:
 
 def minute_number_sql(time: str) -> str:
     """The number of the minute that holds ``time``, counted from the start of year 1."""
-    return f"(({time} - {timestamp_sql(datetime.min)}) DIV INTERVAL 1 MINUTE)"
+    return f"(bigint({time} - {timestamp_sql(datetime.min)}) DIV 60)"
 
 
 def minute_boundaries_sql(start: str, end: str) -> str:

@@ -16,13 +16,13 @@ from farehouse.functions.months import FILE_MONTH, Month
 from farehouse.functions.quoting import aliased, parquet_sql, text_sql
 from farehouse.operators.frames import local_frame, union_all
 from farehouse.schemas import BIGINT, LAKE_FILES, STRING, TRIP_RECORDS, WALL_CLOCK, schema
+from farehouse.sources.arrivals import file_stream
 from farehouse.sources.layouts import DATA_FILES, Layout, find_layouts, list_files
 from farehouse.storage import Location
 
 # The folder for rows whose file is not named after a month. It sorts before every real month.
 NO_MONTH = Month("-", "-")
 
-BRONZE = schema(*TRIP_RECORDS, file_year=STRING, file_month=STRING)
 MANIFEST = schema(
     file_year=STRING,
     file_month=STRING,
@@ -70,7 +70,7 @@ class Bronze:
         folders = self.folders(months)
         layouts = find_layouts(self.spark, folders)
         if not layouts:
-            return local_frame(self.spark, [], BRONZE)
+            return self._scan(TRIP_RECORDS, [])
         if len(layouts) == 1 and layouts[0].schema is not None:
             layouts = [replace(layouts[0], patterns=folders)]
         return union_all(map(self._read_layout, layouts))
@@ -97,11 +97,15 @@ class Bronze:
         )
 
     def lineage(self, months: Collection[Month] | None = None) -> DataFrame:
-        """``source_file`` and ``published_at`` of each row; the latter is null unless reissued."""
-        folders = self.folders(months)
-        if not folders:
-            return local_frame(self.spark, [], _LINEAGE)
-        return self._scan(_LINEAGE, folders).select(*_LINEAGE.names)
+        """Each row's month, ``source_file`` and ``published_at``, which is null unless reissued."""
+        return self._scan(_LINEAGE, self.folders(months))
+
+    def arrivals(self, **options: str) -> DataFrame:
+        """A stream with the ``source_file`` of every row that lands, in whichever layout."""
+        # A file may have been replaced by the time it is read. Its successor arrives next.
+        options = {"pathGlobFilter": DATA_FILES, "ignoreMissingFiles": "true", **options}
+        landed = file_stream(self.spark, f"{self.root}/year=*/month=*", _LINEAGE, options)
+        return landed.select("source_file")
 
     def listing(self, shown_as: str) -> DataFrame:
         """The stored files with their size and time, with ``shown_as`` in place of the root."""
@@ -161,6 +165,8 @@ class Bronze:
         return f"SELECT {', '.join(aliased(layout.columns_sql() | month))} FROM {files}"
 
     def _scan(self, stored: StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self.spark, [], schema(*stored, file_year=STRING, file_month=STRING))
         # Declared as text, the folder values keep their leading zeros.
         return (
             self.spark.read.schema(schema(*stored, year=STRING, month=STRING))

@@ -10,10 +10,12 @@ from farehouse.lake.bronze import Bronze
 from farehouse.lake.locking import exclusive
 from farehouse.lake.run_log import RunLog
 from farehouse.lake.silver import SilverTable
-from farehouse.lake.versions import VersionedTable
+from farehouse.lake.versions import Release, VersionedTable
 from farehouse.lake.zone_file import ZoneFile
 from farehouse.storage import Location, scratch_folder
 
+TRIPS_FOLDER = "bronze/trips"
+
 
 class Lake:
     """Everything that the jobs keep below one ``root``. Opening a lake creates nothing."""
@@ -21,19 +23,28 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | Location):
         self.spark = spark
         self.root = Location(spark, root)
-        self.bronze = Bronze(self.root / "bronze/trips")
+        self.bronze = Bronze(self.root / TRIPS_FOLDER)
         self.zone_file = ZoneFile(self.root / "bronze/zones")
         self.silver = SilverTable(self.root / "silver/trips")
         self.run_log = RunLog(self.root / "control/run_log")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """An empty lake for a trial run, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "lake"))
+    def scratch(cls, spark: SparkSession, history: str | None = None) -> Lake:
+        """An empty lake for a trial run, which lasts as long as the application.
+
+        Its run log starts as the Parquet table at ``history``, if one is given.
+        """
+        lake = cls(spark, scratch_folder(spark, "lake"))
+        if history:
+            lake.run_log.create(history)
+        return lake
 
     def gold(self, name: str) -> VersionedTable:
         return VersionedTable(self.root / f"gold/{name}")
 
+    def release(self, name: str) -> Release:
+        return Release(self.root / f"gold/{name}")
+
     def control(self, name: str) -> VersionedTable:
         return VersionedTable(self.root / f"control/{name}")
 
@@ -41,6 +52,6 @@ class Lake:
         """The checkpoint from which the stream ``name`` resumes."""
         return self.root / f"control/streams/{name}"
 
-    def ingest_lock(self) -> AbstractContextManager[None]:
-        """Held from checking the run log to logging the outcome, so no month is loaded twice."""
-        return exclusive(self.root / "control/ingest_lock")
+    def lock(self, name: str) -> AbstractContextManager[None]:
+        """Makes jobs take turns that first look at a table and then change it."""
+        return exclusive(self.root / f"control/locks/{name}")

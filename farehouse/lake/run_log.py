@@ -6,44 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import timestamp_sql
+from farehouse.lake.locking import exclusive
 from farehouse.lake.versions import Version, VersionedTable
 from farehouse.operators.frames import local_frame, union_all
-from farehouse.operators.runs import END, OUTCOME, PARAMETERS, START, merge_calls
-from farehouse.schemas import RUN_CALLS, RUN_LOG
+from farehouse.operators.runs import (
+    END,
+    OUTCOME,
+    PARAMETERS,
+    START,
+    apply_ends,
+    insert_starts,
+    last_ends,
+    started_runs,
+)
+from farehouse.schemas import BIGINT, RUN_CALLS, RUN_LOG, schema
 from farehouse.storage import Location
 
 MAX_WAITING_BATCHES = 20
 
+# ``call_id`` names the START call that added a row. It is null in rows taken over from elsewhere.
+STORED_RUNS = schema(*RUN_LOG, call_id=BIGINT)
+
 
 class RunLog:
     """A table of runs, and the batches of calls that are still to be merged into it.
 
     Logging a start or an end only writes those calls, so it costs the same however long the log is.
     Readers always see the waiting calls applied, and now and then they are merged for good.
+
+    The last END of each run is remembered. So merging a call twice changes nothing, and a START or
+    an older END that comes late finds the outcome that belongs to it.
     """
 
     def __init__(self, root: Location, max_waiting: int = MAX_WAITING_BATCHES):
         self.spark = root.spark
-        self.table = VersionedTable(root / "runs")
+        self._root = root
+        self._runs = VersionedTable(root / "runs")
+        self._ends = VersionedTable(root / "ends")
         self._calls = VersionedTable(root / "calls")
         self._max_waiting = max_waiting
 
     def create(self, history: str | None = None) -> None:
         """Create the table unless it exists: empty, or with the rows of the table ``history``."""
-        if self.table.latest():
+        if self._runs.latest():
             return
         if history:
-            self.table.adopt(history, RUN_LOG, calls_merged=0)
+            self._runs.adopt(history, STORED_RUNS, calls_merged=0)
         else:
-            self.table.write(self._stored(None), calls_merged=0)
+            self._runs.write(self._stored(None), calls_merged=0)
 
     def read(self, assign_ids: bool = True) -> DataFrame:
         """The log as of now. Without ``assign_ids``, recent runs may have no ``log_id`` yet."""
-        version = self.table.latest()
-        waiting = self._waiting(version)
+        version = self._runs.latest()
+        log, waiting = self._stored(version), self._waiting(version)
         if not waiting:
-            return self._stored(version)
-        return merge_calls(self._stored(version), self._calls.read(*waiting), assign_ids)
+            return log
+        calls = self._calls.read(*waiting)
+        runs = insert_starts(log, calls) if assign_ids else union_all([log, started_runs(calls)])
+        return apply_ends(runs, last_ends(calls))
 
     def start(self, requests: DataFrame, pipeline_name: str) -> DataFrame:
         """Log a new run per row of ``p_year``, ``p_month`` and ``p_day``, and return the runs."""
@@ -53,25 +73,22 @@ class RunLog:
     def end(self, outcomes: DataFrame) -> None:
         """Set the status, counters and error message of each ``run_id``, and its end time."""
         self._log(END, outcomes.select("run_id", *OUTCOME))
-        if len(self._waiting(self.table.latest())) >= self._max_waiting:
-            self._merge()
-
-    def apply(self, calls: DataFrame, batch: str) -> None:
-        """Merge calls that were made elsewhere. A ``batch`` of the same name is applied once."""
-        applied = (self.table.version(n).notes.get("batch") for n in reversed(self.table.numbers()))
-        if batch not in applied:
-            self._merge(calls, batch=batch)
-
-    def _merge(self, *calls: DataFrame, **notes: str) -> None:
-        version = self.table.latest()
-        waiting = self._waiting(version)
-        if waiting:
-            calls = (*calls, self._calls.read(*waiting))
-        self.table.write(
-            merge_calls(self._stored(version), union_all(calls)),
-            calls_merged=_calls_merged(version) + len(waiting),
-            **notes,
-        )
+        if len(self._waiting(self._runs.latest())) >= self._max_waiting:
+            self.merge(local_frame(self.spark, [], RUN_CALLS))
+
+    def merge(self, calls: DataFrame) -> None:
+        """Store the log with ``calls`` that were made elsewhere, and the waiting ones, applied."""
+        with exclusive(self._root / "lock"):
+            version = self._runs.latest()
+            waiting = self._waiting(version)
+            if waiting:
+                calls = union_all([calls, self._calls.read(*waiting)])
+            remembered = self._ends.read_or_empty(RUN_CALLS)
+            ends = self._ends.write(last_ends(union_all([remembered, calls])))
+            self._runs.write(
+                apply_ends(insert_starts(self._stored(version), calls), ends),
+                calls_merged=_calls_merged(version) + len(waiting),
+            )
 
     def _log(self, call_type: str, rows: DataFrame) -> DataFrame:
         calls = rows.selectExpr(
@@ -83,7 +100,7 @@ class RunLog:
         return self._calls.write(calls.to(RUN_CALLS))
 
     def _stored(self, version: Version | None) -> DataFrame:
-        return self.table.read(version) if version else local_frame(self.spark, [], RUN_LOG)
+        return self._runs.read(version) if version else local_frame(self.spark, [], STORED_RUNS)
 
     def _waiting(self, version: Version | None) -> list[Version]:
         merged = _calls_merged(version)

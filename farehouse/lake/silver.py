@@ -1,13 +1,10 @@
 """Silver as a stored table, for lakes that are read too often to clean on every query."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farehouse.functions.months import FILE_MONTH, with_file_month
 from farehouse.operators.cleaning import to_silver
-from farehouse.operators.editions import EDITION, newer_editions
+from farehouse.operators.editions import EDITION
 from farehouse.operators.frames import local_frame
-from farehouse.operators.joins import keep_matching
 from farehouse.schemas import TRIP_REISSUES
 from farehouse.storage import Location
 
@@ -21,34 +18,17 @@ class SilverTable:
 
     def read(self) -> DataFrame:
         """The silver columns, ``source_file`` and ``published_at``."""
-        return self._scan().drop("file_key")
+        nothing = to_silver(local_frame(self.spark, [], TRIP_REISSUES), keep=EDITION)
+        if not self.root.exists():
+            return nothing
+        stored = self.spark.read.schema(nothing.schema).parquet(str(self.root))
+        # Spark reads the folder of an empty name back as null.
+        return stored.fillna({"source_file": ""}).select(*nothing.columns)
 
     def replace_files(self, raw: DataFrame) -> None:
         """Clean whole files with a ``published_at``, and put them in place of their stored rows."""
         (
-            _stored_form(raw)
+            to_silver(raw, keep=EDITION)
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(str(self.root), mode="overwrite", partitionBy="file_key")
+            .parquet(str(self.root), mode="overwrite", partitionBy="source_file")
         )
-
-    def apply_editions(self, raw: DataFrame) -> None:
-        """Store those whole editions in ``raw`` that are newer than what the table holds."""
-        arrived = raw.select(*EDITION).distinct()
-        held = keep_matching(self._scan(), _with_file_key(arrived).select("file_key").distinct())
-        self.replace_files(keep_matching(raw, newer_editions(arrived, held)))
-
-    def _scan(self) -> DataFrame:
-        nothing = _stored_form(local_frame(self.spark, [], TRIP_REISSUES))
-        if not self.root.exists():
-            return nothing
-        return self.spark.read.schema(nothing.schema).parquet(str(self.root))
-
-
-def _stored_form(raw: DataFrame) -> DataFrame:
-    return _with_file_key(to_silver(raw, keep=EDITION))
-
-
-def _with_file_key(rows: DataFrame) -> DataFrame:
-    """Add a folder name for ``source_file``: its month, or a digest of any other name."""
-    key = F.expr("coalesce(file_year || '-' || file_month, md5(source_file))")
-    return with_file_month(rows).withColumn("file_key", key).drop(*FILE_MONTH)

@@ -6,12 +6,15 @@ job that stops half-way leaves the table as it was. Old versions are never remov
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farehouse.operators.frames import local_frame, side_by_side, union_all
+from farehouse.operators.picking import last_rows
 from farehouse.storage import Location
 
 
@@ -87,6 +90,16 @@ class VersionedTable(Versions):
         schema = StructType.fromJson(versions[-1].notes["schema"])
         return self._read(schema, *(version.folder for version in versions))
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows; no rows of ``schema`` if nothing has been published."""
+        latest = self.latest()
+        return self.read(latest) if latest else local_frame(self.spark, [], schema)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Publish the table with ``rows`` in place of those with the same keys; null is a key."""
+        both = union_all([self.read_or_empty(rows.schema), rows.withColumn("is_new", F.lit(True))])
+        self.write(last_rows(both, keys, ["is_new"]).drop("is_new"))
+
     def write(
         self,
         rows: DataFrame,
@@ -112,3 +125,20 @@ class VersionedTable(Versions):
 
     def _read(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
+
+
+class Release(Versions):
+    """Versions that hold several named tables, which readers only ever see change together."""
+
+    def read(self, name: str) -> DataFrame:
+        version = self.current()
+        schema = StructType.fromJson(version.notes["schemas"][name])
+        return self.spark.read.schema(schema).parquet(f"{version.folder}/{name}")
+
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        def store(folder: str) -> None:
+            side_by_side(
+                self.spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables
+            )
+
+        self.add(store, schemas={name: rows.schema.jsonValue() for name, rows in tables.items()})

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import count_where
 from farehouse.functions.amounts import hundredths_sql, two_places_sql
 from farehouse.functions.quoting import aliased
-from farehouse.functions.times import minute_boundaries_sql
+from farehouse.functions.times import day_of, minute_boundaries_sql, month_of
 from farehouse.operators.rules import (
     INVALID,
     OUTLIER,
@@ -35,10 +36,9 @@ AMOUNTS = (*CHARGES, "total_amount")
 
 
 def _amounts_sql(rounded: Callable[[str], str]) -> dict[str, str]:
-    zero = rounded("0D")
     return {name: rounded(name) for name in AMOUNTS} | {
-        "tip_amount": f"IF({RULE['negative_tip'].test}, {zero}, {rounded('tip_amount')})",
-        "airport_fee": f"coalesce({rounded('airport_fee')}, {zero})",
+        "tip_amount": rounded(f"IF({RULE['negative_tip'].test}, 0D, tip_amount)"),
+        "airport_fee": f"coalesce({rounded('airport_fee')}, {rounded('0D')})",
     }
 
 
@@ -83,6 +83,12 @@ SILVER_COLUMNS = tuple(silver_sql())
 # The filter of every gold query, on silver's flags.
 FIT_FOR_ANALYSIS = "is_valid_trip = 1 AND is_outlier = 0"
 
+FLAG_COUNTS = {
+    "invalid_trips": "is_valid_trip = 0",
+    "outlier_trips": "is_outlier = 1",
+    "unknown_passenger": "is_passenger_known = 0",
+}
+
 
 def to_silver(raw: DataFrame, keep: Sequence[str] = (), rules: Sequence[Rule] = RULES) -> DataFrame:
     """One silver row per raw row, followed by the raw columns in ``keep``."""
@@ -119,10 +125,21 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return to_measures(only_clean(raw), keep)
 
 
+def dated_trips(raw: DataFrame) -> DataFrame:
+    """The :func:`clean_trips` that have a pickup time, with its date, month and hour."""
+    return (
+        clean_trips(raw)
+        .where("pickup_datetime IS NOT NULL")
+        .withColumns(
+            {
+                "pickup_date": day_of("pickup_datetime"),
+                "pickup_month": month_of("pickup_datetime"),
+                "pickup_hour": F.hour("pickup_datetime"),
+            }
+        )
+    )
+
+
 def flag_counts() -> list[Column]:
     """Aggregates that count the silver rows with each quality flag."""
-    return [
-        count_where("is_valid_trip = 0", "invalid_trips"),
-        count_where("is_outlier = 1", "outlier_trips"),
-        count_where("is_passenger_known = 0", "unknown_passenger"),
-    ]
+    return [count_where(test, name) for name, test in FLAG_COUNTS.items()]

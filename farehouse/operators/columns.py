@@ -21,3 +21,14 @@ def measure_columns(
 
     entries = F.expr(f"array({', '.join(map(entry, columns))})")
     return rows.groupBy(*by).agg(entries.alias("entries")).select(*by, F.inline("entries"))
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``column_name`` and ``value``, null included, for columns of one type."""
+    names = F.array(*map(F.lit, columns))
+    return (
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
+        .select(names[F.col("position")].alias("column_name"), "value", "count")
+    )

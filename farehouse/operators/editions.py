@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import join_lookup
+from farehouse.operators.frames import pin
+from farehouse.operators.joins import keep_matching
 
 EDITION = ["source_file", "published_at"]
 
@@ -14,15 +15,21 @@ def as_first_edition(rows: DataFrame) -> DataFrame:
 
 
 def latest_editions(rows: DataFrame) -> DataFrame:
-    """Each ``source_file`` with its greatest ``published_at``."""
-    return rows.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
+    """Each ``source_file`` with its greatest ``published_at``, computed once."""
+    return pin(_latest(rows, "published_at"), "editions")
 
 
-def newer_editions(arrived: DataFrame, held: DataFrame) -> DataFrame:
-    """The latest edition of each file in ``arrived``, unless ``held`` has that or a later one."""
-    known = latest_editions(held).withColumnRenamed("published_at", "held_since")
-    return (
-        join_lookup(latest_editions(arrived), known, ["source_file"])
-        .where("held_since IS NULL OR held_since < published_at")
-        .select(*EDITION)
+def newer_editions(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """Those of the :func:`latest_editions` on offer of which ``held`` has at most an older one.
+
+    Of ``held``, only the rows of the files on offer are read.
+    """
+    known = _latest(keep_matching(held, offered.select("source_file")), "held_since")
+    newer = offered.join(known, "source_file", "left").where(
+        "held_since IS NULL OR held_since < published_at"
     )
+    return pin(newer.select(*EDITION), "editions")
+
+
+def _latest(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("source_file").agg(F.max("published_at").alias(name))

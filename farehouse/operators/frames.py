@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 JOBS_AT_ONCE = 8
+MAX_PINNED_ROWS = 10_000
 
 
 def local_frame(
@@ -45,6 +46,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
+def pin(rows: DataFrame, label: str, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
+    """Compute a result that is usually small now, so that later joins are planned by its real size.
+
+    Up to ``max_rows`` rows are kept in memory. More are stored, as by :func:`materialize`.
+    """
+    few = collect_if_small(rows, max_rows)
+    if few is None:
+        return materialize(rows, label)
+    return rows.sparkSession.createDataFrame(few, rows.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

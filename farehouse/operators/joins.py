@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.predicates import all_present_sql
 from farehouse.operators.frames import collect_if_small
 
 MAX_LISTED_KEYS = 1_000
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    nulls_match: bool = False,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key.
+    """Join ``rows`` to a ``lookup`` that has one row per key. Null matches nothing.
 
     Adaptive execution broadcasts the lookup once it has measured it as small, and otherwise splits
     hot keys over many tasks. It can only split a join whose two sides both come straight from a
@@ -25,9 +22,7 @@ def join_lookup(
     gives the lookup a shuffle of its own.
     """
     key = F.struct(*on)
-    if not nulls_match:
-        lookup = lookup.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
-    keyed = lookup.withColumn("lookup_key", key).drop(*on)
+    keyed = lookup.where(all_present_sql(*on)).withColumn("lookup_key", key).drop(*on)
     return rows.join(keyed, key == F.col("lookup_key"), how).drop("lookup_key")
 
 
@@ -35,7 +30,8 @@ def keep_matching(rows: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED
     """The ``rows`` that equal one of the distinct ``keys`` in all of its columns.
 
     Few keys are broadcast, and their first column, which must be text, becomes a filter that
-    reaches the scan, so ``rows`` is pruned and never shuffled. More keys are joined.
+    reaches the scan, so ``rows`` is pruned and never shuffled. More keys are joined. A key that
+    holds a null matches nothing.
     """
     listed = collect_if_small(keys, max_listed)
     if listed is None:

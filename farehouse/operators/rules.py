@@ -38,19 +38,19 @@ class Rule:
 def cleaning_rules(
     first_year: int = 2024, max_miles: float = 100, max_fare: float = 500
 ) -> tuple[Rule, ...]:
-    """The eleven rules, for the given limits of a believable trip."""
+    """The eleven rules for the given limits, in the order in which audits name them."""
     return (
         Rule(1, "unknown_passengers", REPLACE, "passenger_count", "IS", "NULL"),
         Rule(2, "unknown_airport_fee", REPLACE, "airport_fee", "IS", "NULL"),
         Rule(3, "negative_tip", REPLACE, "tip_amount", "<", "0"),
         Rule(4, "bad_distance", INVALID, "trip_distance", "<=", "0"),
-        Rule(5, "long_distance", OUTLIER, "trip_distance", ">", f"{max_miles}"),
         Rule(6, "bad_fare", INVALID, "fare_amount", "<=", "0"),
-        Rule(7, "high_fare", OUTLIER, "fare_amount", ">", f"{max_fare}"),
-        Rule(8, "negative_fare", OUTLIER, "fare_amount", "<", "0"),
-        Rule(9, "bad_times", INVALID, DROPOFF, "<=", PICKUP),
         Rule(10, "bad_total", INVALID, "total_amount", "<=", "0"),
+        Rule(9, "bad_times", INVALID, DROPOFF, "<=", PICKUP),
         Rule(11, "early_pickup", INVALID, PICKUP, "<", timestamp_sql(datetime(first_year, 1, 1))),
+        Rule(5, "long_distance", OUTLIER, "trip_distance", ">", f"{max_miles}"),
+        Rule(7, "high_fare", OUTLIER, "fare_amount", ">", f"{max_fare}"),
+        Rule(8, "negative_fare", OUTLIER, "fare_amount", "<", "0"),
     )
 
 

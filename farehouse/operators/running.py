@@ -1,4 +1,4 @@
-"""Running totals over ordered rows, without giving any key's rows to a single task."""
+"""Running totals and row numbers, without giving all of a key's rows to a single task."""
 
 from collections.abc import Callable, Sequence
 
@@ -12,39 +12,56 @@ def running(
     rows: DataFrame,
     value: str,
     combine: Callable[[str], Column],
-    order: Sequence[Column],
-    keys: Sequence[str] = (),
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    section: Column,
 ) -> DataFrame:
     """Replace ``value`` by ``combine`` over its key's rows up to and including the row itself.
 
-    ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. ``order`` should be unique within a key.
+    ``combine`` is ``F.sum``, ``F.min`` or ``F.max``.
 
-    A window by ``keys`` alone would sort a hot key in one task. Here the rows are cut into ranges
-    of similar size, and each range starts from one extra row that carries what came before it.
-    The ranges come from a sample, so they are stored before being read twice.
+    A window by ``keys`` alone would sort a hot key in one task. ``section`` cuts the key's rows
+    into stretches of bounded size, such as minutes, and must never fall along ``order``. Each
+    section is a window of its own, which starts from one extra row that carries what came before.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-
-    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sectioned = rows.withColumn("section", section)
+    earlier = Window.partitionBy(*keys).orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy("range", *keys)
+        sectioned.groupBy(*keys, "section")
         .agg(combine(value).alias(value))
-        .select("range", *keys, combine(value).over(earlier).alias(value))
+        .withColumn(value, combine(value).over(earlier))
     )
     so_far = (
-        Window.partitionBy("range", *keys)
-        .orderBy("is_row", *order)
+        Window.partitionBy(*keys, "section")
+        .orderBy(F.asc_nulls_first("is_row"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        union_all([ranged.withColumn("is_row", F.lit(True)), carried])
+        union_all([sectioned.withColumn("is_row", F.lit(True)), carried])
         .withColumn(value, combine(value).over(so_far))
         .where("is_row")
         .select(*rows.columns)
     )
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
-    """Add the ``bigint`` column ``name`` that counts 1, 2, 3, ... in ``order``, without gaps."""
-    return running(rows.withColumn(name, F.lit(1).cast("bigint")), name, F.sum, order)
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add the ``bigint`` column ``name`` that counts 1, 2, 3, ... in ``order``, without gaps.
+
+    ``order`` must be unique. The rows are sorted in ranges of similar size, and each range is
+    shifted by the rows before it. Ranges come from a sample, so they are stored before being read
+    twice. What is broadcast is one row per shuffle partition.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"range": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
+        "ranges",
+    )
+    shifts = (
+        ranged.groupBy("range")
+        .agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
+        .selectExpr("range", "sum(size) OVER (ORDER BY range) - last_id AS shift")
+    )
+    return ranged.join(F.broadcast(shifts), "range").selectExpr(
+        *rows.columns, f"{name} + shift AS {name}"
+    )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import count_where
 from farehouse.functions.months import RUN_MONTH
+from farehouse.functions.predicates import all_present_sql
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import join_lookup
 from farehouse.operators.picking import last_rows
 from farehouse.operators.running import number_rows
-from farehouse.schemas import RUN_LOG
 
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
@@ -65,6 +65,14 @@ def interrupted_months(log: DataFrame) -> DataFrame:
     return month_states(log).where(unfinished).select(*RUN_MONTH)
 
 
+def requested_months(requests: DataFrame) -> DataFrame:
+    """One row per element of each backfill request that has both a year and a month."""
+    return (
+        requests.selectExpr("request_id", "inline(p_months) AS (p_year, p_month)")
+        .where(all_present_sql(*RUN_MONTH))
+    )
+
+
 def started_runs(calls: DataFrame) -> DataFrame:
     """The log row that each distinct START call adds, with its ``call_id`` and no ``log_id``."""
     return (
@@ -93,18 +101,16 @@ def apply_ends(runs: DataFrame, ends: DataFrame) -> DataFrame:
     return join_lookup(runs, outcomes, ["run_id"]).withColumns(updated).drop("outcome")
 
 
-def merge_calls(log: DataFrame, calls: DataFrame, assign_ids: bool = True) -> DataFrame:
-    """The log after a batch of calls.
+def insert_starts(log: DataFrame, calls: DataFrame) -> DataFrame:
+    """The log with a row for every START call that it doesn't hold yet, going by ``call_id``.
 
-    New rows get the next free ``log_id``s in the order of their calls, without gaps. Readers that
-    need no ids can save that work, and find them null.
+    New rows get the next free ``log_id``s in the order of their calls, without gaps.
     """
-    added = started_runs(calls)
-    if assign_ids:
-        highest = log.selectExpr("coalesce(max(log_id), 0)").scalar()
-        added = number_rows(added, "log_id", [F.col("start_time"), F.col("call_id")])
-        added = added.withColumn("log_id", F.col("log_id") + highest)
-    return apply_ends(union_all([log, added]).select(*RUN_LOG.names), last_ends(calls))
+    held = log.select("call_id").where("call_id IS NOT NULL")
+    added = started_runs(calls).join(held, "call_id", "left_anti")
+    highest = log.selectExpr("coalesce(max(log_id), 0)").scalar()
+    numbered = number_rows(added, "log_id", ["start_time", "call_id"])
+    return union_all([log, numbered.withColumn("log_id", F.col("log_id") + highest)])
 
 
 def current_state(calls: DataFrame) -> DataFrame:

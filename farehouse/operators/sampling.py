@@ -2,32 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import join_lookup
+from farehouse.functions.aggregates import row_count
+from farehouse.operators.frames import materialize, pin
+from farehouse.operators.running import running
 
-COPIES_PER_TASK = 1 << 20
-_BUCKET_BITS = 16
-
-
-def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Add ``copy``, which tells identical rows apart by counting them from 0.
-
-    Identical rows are counted before the shuffle and made again after it. A row with very many
-    copies is first cut into pieces that are spread over the cluster.
-    """
-    groups = rows.groupBy(*rows.columns).agg(F.expr("count(1) - 1 AS last_copy"))
-    usual = groups.where(f"last_copy < {copies_per_task}").withColumn("first_copy", F.expr("0L"))
-    pieces = (
-        groups.where(f"last_copy >= {copies_per_task}")
-        .withColumn("first_copy", F.expr(f"explode(sequence(0L, last_copy, {copies_per_task}L))"))
-        .withColumn("last_copy", F.expr(f"least(last_copy, first_copy + {copies_per_task - 1})"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy")
-    )
-    return usual.unionByName(pieces).select(
-        *rows.columns, F.expr("explode(sequence(first_copy, last_copy)) AS copy")
-    )
+ROWS_PER_TASK = 1 << 20
+MARGIN = 8.0
 
 
 def stratified_sample(
@@ -35,50 +18,59 @@ def stratified_sample(
     strata: Sequence[str],
     one_in: int,
     seed: int,
-    copies_per_task: int = COPIES_PER_TASK,
+    margin: float = MARGIN,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Draw ceil(n / ``one_in``) of each stratum's n rows, and add their ``weight``.
 
-    Every row gets a lottery ticket by hashing its content, so the draw doesn't depend on row order
-    or partitioning, and the lowest tickets win. Counting tickets by their leading bits shows in
-    which bucket a stratum's quota runs out. Only that bucket has to be ranked, and no stratum is
-    ever sorted as a whole. The columns in ``strata`` must not be null.
+    Every row gets a lottery ticket between 0 and n by hashing its content, so the draw doesn't
+    depend on row order or partitioning, and the lowest tickets win. Only tickets below the quota
+    plus ``margin`` standard deviations are ranked (Meng, "Scalable Simple Random Sampling and
+    Stratified Sampling", 2013). Should that leave a stratum short, the margin is widened, so the
+    winners are always those of a full sort. The columns in ``strata`` must not be null.
     """
-    # Hashing skips nulls, so which columns are null is hashed as well.
-    content = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
-    tickets = (
-        number_copies(rows, copies_per_task)
-        .withColumn("ticket", F.expr(f"xxhash64({seed}L, {content}, copy)"))
-        .withColumn("bucket", F.shiftrightunsigned("ticket", 64 - _BUCKET_BITS))
-    )
+    sizes = rows.groupBy(*strata).agg(row_count("size"))
+    quotas = pin(sizes.selectExpr("*", f"(size + {one_in - 1}) DIV {one_in} AS quota"), "quotas")
+    groups = rows.groupBy(*rows.columns).agg(row_count("copies")).join(quotas, list(strata))
 
-    stratum = Window.partitionBy(*strata)
-    cuts = (
-        tickets.groupBy(*strata, "bucket")
-        .count()
-        .withColumns(
-            {
-                "reached": F.sum("count").over(stratum.orderBy("bucket")),
-                "size": F.sum("count").over(stratum),
-            }
-        )
-        .withColumn("quota", F.expr(f"(size + {one_in - 1}) DIV {one_in}"))
-        .where("reached - count < quota AND quota <= reached")
-        .selectExpr(
-            *strata,
-            "bucket AS last_bucket",
-            "quota - (reached - count) AS places_left",
-            "size / quota AS weight",
-        )
-    )
+    while True:
+        shortlist = materialize(_low_tickets(groups, seed, margin, rows_per_task), "shortlist")
+        filled = shortlist.groupBy(*strata, "quota").count().where("count >= quota")
+        if quotas.join(filled, list(strata), "left_anti").isEmpty():
+            break
+        margin = 2 * margin + 1
 
-    place = F.row_number().over(
-        Window.partitionBy(*strata, "bucket").orderBy("ticket", *rows.columns)
+    ranked = running(
+        shortlist.withColumn("place", F.expr("1L")),
+        "place",
+        F.sum,
+        keys=strata,
+        order=["ticket", *rows.columns],
+        section=F.floor(F.col("ticket") / rows_per_task),
     )
+    return ranked.where("place <= quota").selectExpr(*rows.columns, "size / quota AS weight")
+
+
+def _low_tickets(groups: DataFrame, seed: int, margin: float, rows_per_task: int) -> DataFrame:
+    """Give each copy in a group of identical rows a ticket of its own, and keep the low ones.
+
+    Rows without copies are sifted at once. A large group is first cut into pieces, which are spread
+    over the cluster before their copies are made.
+    """
+
+    def ticket_sql(copy: str) -> str:
+        return f"shiftrightunsigned(xxhash64(content, {copy}), 11) / pow(2, 53) * size"
+
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    content = ", ".join(f"{name}, isnull({name})" for name in groups.columns)
+    bar = f"quota + {margin}D * (sqrt(quota) + {margin}D)"
+    last_copy = f"least(copies, first_copy + {rows_per_task}) - 1"
     return (
-        join_lookup(tickets, cuts, strata)
-        .where("bucket <= coalesce(last_bucket, -1)")
-        .withColumn("place", place)
-        .where("bucket < last_bucket OR place <= places_left")
-        .select(*rows.columns, "weight")
+        groups.withColumn("content", F.expr(f"xxhash64({seed}L, {content})"))
+        .withColumn("first_copy", F.expr(f"explode(sequence(0L, copies - 1, {rows_per_task}L))"))
+        .where(f"copies > 1 OR {ticket_sql('first_copy')} < {bar}")
+        .repartition(groups.sparkSession.sparkContext.defaultParallelism, "content", "first_copy")
+        .withColumn("copy", F.expr(f"explode(sequence(first_copy, {last_copy}))"))
+        .selectExpr(*groups.columns, f"{ticket_sql('copy')} AS ticket")
+        .where(f"ticket < {bar}")
     )

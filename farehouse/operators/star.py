@@ -3,13 +3,14 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farehouse.errors import require
 from farehouse.functions.aggregates import row_count, share
 from farehouse.functions.quoting import aliased
 from farehouse.functions.times import day_of
+from farehouse.operators.columns import value_counts
 from farehouse.operators.dimensions import (
     CODE_LISTS,
     LOCATION,
@@ -24,7 +25,7 @@ ROUTE = [f"{end}_location_id" for end in ENDS]
 
 
 class Link(NamedTuple):
-    """The trip column ``key`` points to ``member_key`` of a dimension, which supplies ``labels``."""
+    """The trip column ``key`` points to ``member_key`` of a dimension that supplies ``labels``."""
 
     key: str
     dimension: str
@@ -46,6 +47,7 @@ LINKS = (
     *(Link(codes.key, codes.name, codes.key, {codes.label: codes.label}) for codes in CODE_LISTS),
     *map(_zone_link, ENDS),
 )
+KEYS = [link.key for link in LINKS]
 
 LABELLED_COLUMNS = (
     "pickup_datetime",
@@ -61,7 +63,7 @@ LABELLED_COLUMNS = (
 FACT_COLUMNS = (
     "pickup_date",
     "pickup_datetime",
-    *(link.key for link in LINKS),
+    *KEYS,
     "passenger_count",
     "is_passenger_known",
     "trip_duration_mins",
@@ -98,11 +100,16 @@ def labelled_trips(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_labels(trips, dimensions).select(*LABELLED_COLUMNS)
 
 
-def check_labelling(trips: DataFrame, labelled: DataFrame) -> None:
-    """Fail if labelling dropped or multiplied trips, as a repeated dimension key would."""
-    change = union_all([labelled.selectExpr("1 AS change"), trips.selectExpr("-1 AS change")])
-    extra = change.selectExpr("sum(change)").first()[0]
-    require(not extra, f"labelling changed the number of trips by {extra}")
+def check_labelling(trips: DataFrame, dimensions: Dimensions) -> None:
+    """Fail if labelling drops or multiplies trips, as a repeated dimension key would.
+
+    One pass over the key columns counts the rows before and after the joins.
+    """
+    before, after = Observation(), Observation()
+    keys = trips.select(*KEYS).observe(before, row_count("trips"))
+    labelled = with_labels(keys, dimensions).observe(after, row_count("trips"))
+    labelled.select().write.format("noop").mode("append").save()
+    require(before.get == after.get, f"labelling turned {before.get} into {after.get}")
 
 
 def between_known_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -141,9 +148,8 @@ def unknown_keys(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
         for link in LINKS
     )
     return (
-        trips.unpivot([], [link.key for link in LINKS], "key_column", "key_value")
-        .groupBy("key_column", "key_value")
-        .agg(row_count("trip_count"))
+        value_counts(trips, KEYS)
+        .toDF("key_column", "key_value", "trip_count")
         .withColumn("trip_share", share("trip_count", "key_column"))
         .join(known, ["key_column", "key_value"], "left_anti")
     )

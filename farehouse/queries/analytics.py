@@ -1,0 +1,94 @@
+"""What the dashboard and the analysts ask of the trips."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.lake.tables import open_tables
+from farehouse.reports import demand, revenue, routes
+
+
+def gold_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures per month, with growth on the previous month and year."""
+    return revenue.monthly_kpis(open_tables(spark, folder).trips)
+
+
+def gold_daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips and revenue without gaps, with seven-day and year-to-date totals."""
+    return revenue.daily_trend(open_tables(spark, folder).trips)
+
+
+def gold_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue for every combination of month, borough, vendor and payment type."""
+    tables = open_tables(spark, folder)
+    return revenue.revenue_cube(tables.trips, tables.zones)
+
+
+def payment_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment type's monthly share of trips, and its tipping."""
+    return revenue.payment_mix(open_tables(spark, folder).trips)
+
+
+def rate_code_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rate's share of trips and its fares, and how often the flat fare isn't charged."""
+    return revenue.rate_code_summary(open_tables(spark, folder).trips)
+
+
+def airport_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips from and to each airport, with fares, durations, tolls and fees."""
+    tables = open_tables(spark, folder)
+    return revenue.airport_summary(tables.trips, tables.zones)
+
+
+def trips_per_daily_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips in each daily window from 06:00 to 06:00."""
+    return demand.trips_per_window(open_tables(spark, folder).trips)
+
+
+def weekday_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand, mean fare and traffic speed for each hour of the week."""
+    return demand.weekday_hour_demand(open_tables(spark, folder).trips)
+
+
+def top_pickup_zones_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest pickup zones of each borough."""
+    tables = open_tables(spark, folder)
+    return demand.top_pickup_zones(tables.trips, tables.zones)
+
+
+def zone_hourly_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and at what hour cabs pile up or drain away."""
+    tables = open_tables(spark, folder)
+    return demand.hourly_net_flow(tables.trips, tables.zones)
+
+
+def trips_in_progress_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's greatest number of trips under way at once: the fleet that is needed."""
+    return demand.peak_trips_in_progress(open_tables(spark, folder).trips)
+
+
+def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and typical fare and duration between each pair of boroughs."""
+    tables = open_tables(spark, folder)
+    return routes.borough_flows(tables.trips, tables.zones)
+
+
+def top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most travelled routes between zones."""
+    tables = open_tables(spark, folder)
+    return routes.top_routes(tables.trips, tables.zones)
+
+
+def route_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact median and 90th percentile of the duration on every route."""
+    return routes.duration_percentiles(open_tables(spark, folder).trips)
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones by where a cab ends up in the long run if it keeps following observed trips."""
+    tables = open_tables(spark, folder)
+    return routes.zone_flow_rank(tables.trips, tables.zones)
+
+
+def zone_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel times between all zones, by chaining well-observed routes."""
+    tables = open_tables(spark, folder)
+    return routes.travel_times(tables.trips, tables.zones)

@@ -1,0 +1,37 @@
+"""Audits of the trip files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.lake.tables import open_tables
+from farehouse.reports import audits
+
+
+def pickup_month_spill(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of each file that belong to other months: late uploads and clock errors."""
+    return audits.month_spill(open_tables(spark, folder).trips)
+
+
+def daily_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with far fewer or far more trips than usual, which give away incomplete files."""
+    return audits.volume_alerts(open_tables(spark, folder).trips)
+
+
+def duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that are stored more than once, within a file or across files."""
+    return audits.duplicate_rows(open_tables(spark, folder).trips)
+
+
+def fare_reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative fares paired with the trips they reverse, and the fares taken back."""
+    return audits.fare_reversals(open_tables(spark, folder).trips)
+
+
+def total_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and vendor, whether a trip's total equals the sum of its charges."""
+    return audits.total_reconciliation(open_tables(spark, folder).trips)
+
+
+def reissued_month_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What a republished file would change, row by row, before it is reloaded."""
+    tables = open_tables(spark, folder)
+    return audits.reissue_diff(tables.trips, tables.read("trip_reissues"))

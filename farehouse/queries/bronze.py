@@ -1,0 +1,60 @@
+"""Landing monthly files in an empty bronze layer, and reading them back."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.functions.months import FILE_MONTH, Month
+from farehouse.lake import Lake
+from farehouse.lake.tables import open_bronze, open_tables
+from farehouse.operators.filing import filed_rows
+from farehouse.plans.copying import land_months
+from farehouse.plans.reissues import apply_reissues
+from farehouse.schemas import TRIP_COLUMNS, TRIP_RECORDS
+from farehouse.sources.monthly_files import open_source
+from farehouse.sources.tables import Tables
+
+
+def bronze_preview(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+    """Any five raw rows, for a first look at the columns of the monthly files."""
+    return open_tables(spark, folder).trips.limit(count)
+
+
+def bronze_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every month twice and read all of bronze: unchanged rows, once, under the file's month."""
+    lake, source = Lake.scratch(spark), open_source(spark, folder)
+    months = source.months()
+    land_months(lake.bronze, source.read, months)
+    land_months(lake.bronze, source.read, months)
+    return lake.bronze.read().select(*TRIP_COLUMNS, *FILE_MONTH)
+
+
+def bronze_month_scan(
+    spark: SparkSession, folder: str, year: str = "2024", month: str = "01"
+) -> DataFrame:
+    """Read one month's folder of a full bronze layer, without touching the others."""
+    return open_bronze(spark, folder).read([Month(year, month)]).select(*TRIP_COLUMNS, *FILE_MONTH)
+
+
+def bronze_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows, data files and bytes that are stored for each landed month."""
+    return _landed(spark, folder).bronze.manifest()
+
+
+def bronze_schema_drift_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Store current and older files under one root, each in its own layout, and read them as one."""
+    bronze = Lake.scratch(spark).bronze
+    for path in Tables(spark, folder).trip_paths():
+        bronze.add(filed_rows(spark.read.parquet(path)))
+    return bronze.read().select(*TRIP_RECORDS.names)
+
+
+def bronze_reissue_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the republished months of a full bronze layer, add the new ones, and read it back."""
+    lake = _landed(spark, folder)
+    apply_reissues(lake, Tables(spark, folder).read("trip_reissues"))
+    return lake.bronze.read().select(*TRIP_COLUMNS, *FILE_MONTH)
+
+
+def _landed(spark: SparkSession, folder: str) -> Lake:
+    lake, source = Lake.scratch(spark), open_source(spark, folder)
+    land_months(lake.bronze, source.read, source.months())
+    return lake

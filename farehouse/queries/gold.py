@@ -1,0 +1,89 @@
+"""The gold layer: the star schema, its views and its stored tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.lake import Lake
+from farehouse.lake.tables import open_tables
+from farehouse.lake.views import DIMENSION_VIEWS, SILVER_TRIPS, Views
+from farehouse.operators import star
+from farehouse.operators.cleaning import clean_trips, only_clean, to_silver
+from farehouse.operators.dimensions import all_dimensions
+from farehouse.operators.frames import local_frame
+from farehouse.plans.copying import land_months
+from farehouse.plans.daily_summary import DailySummary
+from farehouse.plans.dashboard import refresh_dashboard
+from farehouse.plans.fact_table import build_fact_table
+from farehouse.reports.verification import verify_dimensions
+from farehouse.sources.monthly_files import open_source
+
+
+def gold_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the four dimensions, with the zones from their CSV file, and list all members."""
+    zone_file = Lake.scratch(spark).zone_file.land(open_tables(spark, folder).read("zone_lookup"))
+    views = Views(spark)
+    views.publish_dimensions(zone_file)
+    return verify_dimensions(views.dimensions())
+
+
+def gold_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver trips that are fit for analysis: valid and no outlier."""
+    return to_silver(only_clean(open_tables(spark, folder).trips))
+
+
+def gold_labelled_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean trips with labels in place of codes, once their number is confirmed unchanged."""
+    tables = open_tables(spark, folder)
+    trips, dimensions = clean_trips(tables.trips), all_dimensions(tables.zones)
+    star.check_labelling(trips, dimensions)
+    return star.labelled_trips(trips, dimensions)
+
+
+def gold_labelled_preview(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
+    """Any hundred labelled trips, to see at a glance that all dimensions join."""
+    tables = open_tables(spark, folder)
+    return star.labelled_trips(clean_trips(tables.trips), all_dimensions(tables.zones)).limit(count)
+
+
+def gold_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the trip fact table, with unlisted codes pointing to Unknown, and read it back."""
+    tables = open_tables(spark, folder)
+    return build_fact_table(Lake.scratch(spark), tables.trips, tables.zones)
+
+
+def dimension_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes and location ids in clean trips that no dimension knows."""
+    tables = open_tables(spark, folder)
+    return star.unknown_keys(clean_trips(tables.trips), all_dimensions(tables.zones))
+
+
+def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily summary, refresh the days that republished files touch, and read it back."""
+    tables, summary = open_tables(spark, folder), DailySummary(Lake.scratch(spark))
+    summary.rebuild(tables.trips)
+    summary.refresh(tables.read("trip_reissues"))
+    return summary.read()
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dashboard's fact and dimension extracts, and list what each holds."""
+    tables = open_tables(spark, folder)
+    return refresh_dashboard(Lake.scratch(spark), tables.trips, tables.zones)
+
+
+def layer_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Count through the published views before and after the latest month lands."""
+    lake, source, views = Lake.scratch(spark), open_source(spark, folder), Views(spark)
+    months, names = source.months(), [SILVER_TRIPS, *DIMENSION_VIEWS.values()]
+
+    land_months(lake.bronze, source.read, months[:-1])
+    views.publish_silver(lake.bronze.select_sql())
+    views.publish_dimensions(lake.zone_file.land(source.zone_lookup()))
+    before = views.count_rows(names)
+    land_months(lake.bronze, source.read, months[-1:])
+    after = views.count_rows(names)
+
+    return local_frame(
+        spark,
+        ((*name.split("."), before[name], after[name]) for name in names),
+        "layer string, view_name string, rows_before bigint, rows_after bigint",
+    )

@@ -1,0 +1,74 @@
+"""The state of the loads and the health of the ingest jobs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.lake.tables import open_tables
+from farehouse.operators.runs import current_state
+from farehouse.operators.schedule import DAILY, months_of_years
+from farehouse.reports import loads, runs
+
+
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The months that each backfill request still has to load. Nothing is loaded."""
+    tables = open_tables(spark, folder)
+    return loads.backfill_plan(tables.read("backfill_requests"), tables.run_log)
+
+
+def repeated_month_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Months that were copied successfully more than once, and the bytes wasted."""
+    return loads.repeated_loads(open_tables(spark, folder).run_log)
+
+
+def run_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The state of each run, from its start and end calls alone."""
+    return current_state(open_tables(spark, folder).read("run_calls"))
+
+
+def run_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and job, the runs that succeeded, failed or never ended."""
+    return runs.daily_health(open_tables(spark, folder).run_log)
+
+
+def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs still marked as running after every retry would have timed out."""
+    return runs.stuck_runs(open_tables(spark, folder).run_log)
+
+
+def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that started while another run was writing the same month."""
+    return runs.overlapping_runs(open_tables(spark, folder).run_log)
+
+
+def run_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The most common causes of failed runs, by the form of their error message."""
+    return runs.failure_reasons(open_tables(spark, folder).run_log)
+
+
+def failure_recovery_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For each failed run, when its month next loaded successfully."""
+    return runs.recovery_times(open_tables(spark, folder).run_log)
+
+
+def run_call_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose start and end calls don't add up."""
+    tables = open_tables(spark, folder)
+    return runs.call_anomalies(tables.read("run_calls"), tables.run_log)
+
+
+def month_load_check(
+    spark: SparkSession, folder: str, first_year: int = 2024, last_year: int = 2026
+) -> DataFrame:
+    """For each month, whether it is loaded: the check that makes ingest safe at any frequency."""
+    months = months_of_years(spark, first_year, last_year)
+    return loads.load_check(months, open_tables(spark, folder).run_log)
+
+
+def schedule_window_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily schedule's windows, to find those that were missed or never succeeded."""
+    return loads.window_coverage(open_tables(spark, folder).run_log, DAILY)
+
+
+def run_log_lake_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log against the bronze files: false successes, unlogged loads and damaged files."""
+    tables = open_tables(spark, folder)
+    return loads.lake_audit(tables.run_log, tables.read("lake_files"), tables.one_file_per_month)

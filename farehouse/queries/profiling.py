@@ -1,0 +1,52 @@
+"""Profiles of the raw trips, which the cleaning rules are derived from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.lake.tables import open_tables
+from farehouse.reports import profiling, rule_discovery
+
+
+def bronze_profile_report(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """Volume, nulls, bad patterns and value ranges of each file, or of that of ``YYYY-MM`` alone."""
+    tables = open_tables(spark, folder)
+    return profiling.file_profile(tables.trips_of_month(month) if month else tables.trips)
+
+
+def bronze_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's stored columns and types against the expected ones."""
+    return profiling.schema_report(spark, open_tables(spark, folder).trip_paths())
+
+
+def bronze_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The nulls in every column of every file."""
+    return profiling.null_profile(open_tables(spark, folder).trips)
+
+
+def bronze_range_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Range, mean and spread of every raw measure, to expose impossible values."""
+    return profiling.range_profile(open_tables(spark, folder).trips)
+
+
+def null_pattern_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns are null together, and for which vendor and payment type."""
+    return profiling.null_patterns(open_tables(spark, folder).trips)
+
+
+def fare_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The joint distribution of raw fare and distance, beyond the cleaning limits too."""
+    return profiling.fare_distance_histogram(open_tables(spark, folder).trips)
+
+
+def approx_column_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quantiles of raw distance, fare, tip and total."""
+    return profiling.column_quantiles(open_tables(spark, folder).trips)
+
+
+def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated number of distinct values in every column, per file and overall."""
+    return profiling.distinct_profile(open_tables(spark, folder).trips)
+
+
+def cleaning_rule_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Defaults, validity rules and outlier limits that the data suggests, with their effect."""
+    return rule_discovery.rule_proposals(open_tables(spark, folder).trips)

@@ -1,0 +1,69 @@
+"""The silver layer, and what its cleaning rules do."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.lake.tables import open_bronze, open_tables
+from farehouse.lake.views import SILVER_TRIPS, Views
+from farehouse.operators.cleaning import SILVER_COLUMNS, to_silver
+from farehouse.reports import quality, verification
+from farehouse.sources.layouts import read_any_layout
+
+
+def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish silver over all month folders of bronze: every trip, typed, defaulted and flagged."""
+    views = Views(spark)
+    views.publish_silver(open_bronze(spark, folder).select_sql())
+    return views.read(SILVER_TRIPS).select(*SILVER_COLUMNS)
+
+
+def silver_verification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the published silver layer's flags, and confirm that its cleaning has worked."""
+    views = Views(spark)
+    views.publish_silver(open_tables(spark, folder).bronze_sql())
+    return verification.verify_silver(views.read(SILVER_TRIPS))
+
+
+def silver_preview(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
+    """Any hundred silver rows, for a quick look at columns, types and flags."""
+    return to_silver(open_tables(spark, folder).trips).limit(count)
+
+
+def silver_quality_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid or invalid, normal or outlier: the trips, mean fare and mean distance of each class."""
+    return quality.quality_breakdown(open_tables(spark, folder).trips)
+
+
+def silver_file_year_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips of each file, old or current, are valid under either rule for pickup years."""
+    paths = open_tables(spark, folder).trip_paths()
+    return quality.file_year_validity(read_any_layout(spark, paths))
+
+
+def cleaning_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows that each cleaning rule touches in each file."""
+    return quality.rule_counts(open_tables(spark, folder).trips)
+
+
+def flagged_trip_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip that gold excludes, with all the rules it breaks."""
+    return quality.flagged_reasons(open_tables(spark, folder).trips)
+
+
+def monthly_quality_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's shares of flagged trips, with an alert when invalid ones jump."""
+    return quality.quality_drift(open_tables(spark, folder).trips)
+
+
+def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Meter vendors by volume, data quality and clean revenue."""
+    return quality.vendor_scorecard(open_tables(spark, folder).trips)
+
+
+def outlier_limits_by_clipping(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlier limits that follow from the data, as a check on the fixed ones."""
+    return quality.outlier_limits(open_tables(spark, folder).trips)
+
+
+def stratified_trip_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A repeatable one percent of the silver trips in every file and quality class."""
+    return quality.inspection_sample(open_tables(spark, folder).trips, seed=seed)

@@ -1,0 +1,7 @@
+SELECT * FROM trip_records
+UNION ALL BY NAME
+SELECT
+    COLUMNS('^(vendorid|tpep_.*|store_and_fwd_flag|..locationid|payment_type|source_file)$'),
+    TRY_CAST(trunc(COLUMNS('^(passenger_count|ratecodeid)$')) AS BIGINT),
+    nullif(COLUMNS('^(trip_distance|extra|mta_tax|.*_amount|.*_surcharge)$')::TEXT, 'nan')::DOUBLE
+FROM trip_records_old

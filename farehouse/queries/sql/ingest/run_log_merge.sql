@@ -1,0 +1 @@
+SELECT * EXCLUDE (call_id) FROM merged_log

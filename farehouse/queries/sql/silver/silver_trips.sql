@@ -1,0 +1 @@
+SELECT * EXCLUDE (source_file) FROM silver

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
 from farehouse.errors import SPARK_ERRORS, require
-from farehouse.functions.quoting import name_sql
-from farehouse.operators.frames import side_by_side
+from farehouse.functions.quoting import aliased, name_sql
+from farehouse.operators.frames import local_frame, side_by_side, union_all
 from farehouse.schemas import TRIP, TRIP_RECORDS
 
 DATA_FILES = "*.parquet"
@@ -54,6 +54,11 @@ class Layout:
             "source_file": name_sql(origin.name) if origin else "_metadata.file_name"
         }
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of these files in the current layout."""
+        columns = aliased(self.columns_sql())
+        return spark.read.schema(self.schema).parquet(*self.patterns).selectExpr(*columns)
+
     def _column_sql(self, wanted: StructField) -> str:
         field = self.stored(wanted.name)
         value = name_sql(field.name) if field else "NULL"
@@ -65,6 +70,12 @@ class Layout:
         return f"try_cast({value} AS {wanted.dataType.simpleString()})"
 
 
+def read_any_layout(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The trips in the files below ``paths``, as one table in the current layout."""
+    frames = [layout.read(spark) for layout in find_layouts(spark, paths)]
+    return union_all(frames or [local_frame(spark, [], TRIP_RECORDS)])
+
+
 def list_files(spark: SparkSession, paths: Sequence[str], names: str = DATA_FILES) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of the files below ``paths``."""
     return (

@@ -12,12 +12,13 @@ from farehouse.functions.months import (
     FILE_SUFFIX,
     RUN_MONTH,
     Month,
-    as_run_months,
-    monthly_rows,
     requested_file,
 )
-from farehouse.operators.frames import local_frame, side_by_side, union_all
+from farehouse.operators.filing import months_named, rows_of_months
+from farehouse.operators.frames import collect_if_small, local_frame, side_by_side, union_all
+from farehouse.operators.joins import MAX_LISTED_KEYS
 from farehouse.schemas import TRIP
+from farehouse.sources.arrivals import file_stream
 from farehouse.sources.tables import Tables
 from farehouse.sources.zones import read_zone_csv
 from farehouse.storage import Location
@@ -34,34 +35,38 @@ class Source(ABC):
 
     @abstractmethod
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
-        """The unchanged rows of months that have a file, as one frame per schema.
+        """The unchanged rows of those months that have a file, as one frame per schema.
 
         Each row also has its ``source_file``, ``file_year`` and ``file_month``.
         """
 
     @abstractmethod
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, **options: str) -> DataFrame:
         """A stream with the ``source_file`` of every row that appears."""
 
     @abstractmethod
     def zone_lookup(self) -> DataFrame:
         """The rows of the zone lookup."""
 
-    def months(self) -> DataFrame:
-        """``p_year`` and ``p_month`` of every file that is named after a month."""
-        return as_run_months(monthly_rows(self.files())).select(*RUN_MONTH)
+    def months(self) -> list[Month]:
+        """The months that have a file, oldest first."""
+        return months_named(self.files())
 
-    def with_file(self, requests: DataFrame) -> DataFrame:
-        """The requests whose ``p_year`` and ``p_month`` name a file on offer."""
-        return requests.join(self.files(), requested_file() == F.col("source_file"), "left_semi")
+    def worth_reading(self, requests: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> list[Month]:
+        """The months in ``requests``; if they are many, only those that name a file on offer."""
+        months = requests.select(*RUN_MONTH)
+        listed = collect_if_small(months, max_listed)
+        if listed is None:
+            names_a_file = requested_file() == F.col("source_file")
+            listed = months.join(self.files(), names_a_file, "left_semi").toArrow()
+        return sorted(Month(*row.values()) for row in listed.to_pylist())
 
 
 class TableSource(Source):
     """Monthly files as rows of one table, told apart by ``source_file``."""
 
-    def __init__(self, tables: Tables, **stream_options: str):
+    def __init__(self, tables: Tables):
         self._tables = tables
-        self._stream_options = stream_options
 
     def files(self) -> DataFrame:
         return self._tables.trips.select("source_file").distinct()
@@ -69,8 +74,8 @@ class TableSource(Source):
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
         return [rows_of_months(self._tables.trips, months)]
 
-    def arrivals(self) -> DataFrame:
-        return self._tables.stream("trip_records", **self._stream_options).select("source_file")
+    def arrivals(self, **options: str) -> DataFrame:
+        return self._tables.arriving_files(**options)
 
     def zone_lookup(self) -> DataFrame:
         return self._tables.read("zone_lookup")
@@ -82,26 +87,39 @@ class FolderSource(Source):
     ``prefix`` is whatever the publisher puts before ``tripdata_``, such as the kind of cab.
     """
 
-    def __init__(self, folder: Location, prefix: str = "", **stream_options: str):
+    def __init__(self, folder: Location, prefix: str = ""):
         self._spark = folder.spark
         self._folder = folder
         self._prefix = prefix
-        self._stream_options = stream_options
 
     def files(self) -> DataFrame:
-        names = [
-            (name.removeprefix(self._prefix),)
-            for name in self._folder.children()
-            if name.startswith(self._prefix + FILE_PREFIX) and name.endswith(FILE_SUFFIX)
-        ]
-        return local_frame(self._spark, names, "source_file string")
+        return local_frame(self._spark, zip(self._names()), "source_file string")
 
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
+        names = self._names()
+        present = [month for month in months if month.file_name in names]
         by_schema = defaultdict(list)
-        for rows in side_by_side(self._spark, self._read_month, months):
+        for rows in side_by_side(self._spark, self._read_month, present):
             by_schema[rows.schema].append(rows)
         return [union_all(frames) for frames in by_schema.values()]
 
+    def arrivals(self, **options: str) -> DataFrame:
+        name = rf"({FILE_PREFIX}[^/]*\Q{FILE_SUFFIX}\E)(/[^/]*)?$"
+        pattern = f"{self._folder}/{self._prefix}{FILE_PREFIX}*{FILE_SUFFIX}"
+        return file_stream(self._spark, pattern, TRIP, options).select(
+            F.regexp_extract("_metadata.file_path", name, 1).alias("source_file")
+        )
+
+    def zone_lookup(self) -> DataFrame:
+        return read_zone_csv(self._spark, f"{self._folder}/*{ZONE_FILE}")
+
+    def _names(self) -> set[str]:
+        return {
+            name.removeprefix(self._prefix)
+            for name in self._folder.children()
+            if name.startswith(self._prefix + FILE_PREFIX) and name.endswith(FILE_SUFFIX)
+        }
+
     def _read_month(self, month: Month) -> DataFrame:
         rows = self._spark.read.parquet(f"{self._folder}/{self._prefix}{month.file_name}")
         return rows.withColumns(
@@ -112,29 +130,6 @@ class FolderSource(Source):
             }
         )
 
-    def arrivals(self) -> DataFrame:
-        name = rf"({FILE_PREFIX}[^/]*\Q{FILE_SUFFIX}\E)(/[^/]*)?$"
-        return (
-            self._spark.readStream.schema(TRIP)
-            .options(**self._stream_options)
-            .parquet(f"{self._folder}/{self._prefix}{FILE_PREFIX}*{FILE_SUFFIX}")
-            .select(F.regexp_extract("_metadata.file_path", name, 1).alias("source_file"))
-        )
-
-    def zone_lookup(self) -> DataFrame:
-        return read_zone_csv(self._spark, f"{self._folder}/*{ZONE_FILE}")
-
-
-def rows_of_months(rows: DataFrame, months: Sequence[Month]) -> DataFrame:
-    """The rows from the files of ``months``, with ``file_year`` and ``file_month``."""
-    names = local_frame(
-        rows.sparkSession,
-        [(month.file_name, *month) for month in months],
-        "source_file string, file_year string, file_month string",
-    )
-    pruned = rows.where(F.col("source_file").isin([month.file_name for month in months]))
-    return pruned.join(F.broadcast(names), "source_file").select(*rows.columns, *names.columns[1:])
-
 
 def open_source(spark: SparkSession, location: str, prefix: str = "") -> Source:
     """The source at ``location``: its table ``trip_records`` if it has one, else its files."""

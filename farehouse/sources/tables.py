@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
-from farehouse.functions.months import FILE_MONTH_SQL
+from farehouse.functions.months import FILE_MONTH_SQL, Month
 from farehouse.functions.quoting import aliased, parquet_sql
 from farehouse.operators.dimensions import dim_location
+from farehouse.operators.frames import local_frame
+from farehouse.operators.joins import keep_matching
+from farehouse.sources.arrivals import file_stream
+from farehouse.storage import Location
 
 SCHEMAS = {
     "trip_records": schemas.TRIP_RECORDS,
@@ -17,10 +21,16 @@ SCHEMAS = {
     "lake_files": schemas.LAKE_FILES,
 }
 
+# The current trip files, and an optional archive whose layout is known only to its files.
+TRIP_TABLES = ("trip_records", "trip_records_old")
+
 
 class Tables:
     """Reads the tables in ``folder`` with their declared schemas."""
 
+    # Whether a landed month is a single file in the table ``lake_files``.
+    one_file_per_month = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -34,8 +44,7 @@ class Tables:
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table's files as they arrive; ``options`` are those of Spark's file source."""
         # A stream needs a folder or a pattern, and the table may be a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        return file_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", SCHEMAS[name], options)
 
     @property
     def trips(self) -> DataFrame:
@@ -47,6 +56,27 @@ class Tables:
         """The location dimension."""
         return dim_location(self.read("zone_lookup"))
 
+    @property
+    def run_log(self) -> DataFrame:
+        return self.read("run_log")
+
+    def arriving_files(self, **options: str) -> DataFrame:
+        """A stream with the ``source_file`` of every trip that appears."""
+        return self.stream("trip_records", **options).select("source_file")
+
+    def trips_of_files(self, files: DataFrame) -> DataFrame:
+        """All trips that are stored now for the distinct ``source_file`` names in ``files``."""
+        return keep_matching(self.trips, files)
+
+    def trips_of_month(self, month: str) -> DataFrame:
+        """The trips in the file of the month ``YYYY-MM``."""
+        name = [(Month.parse(month).file_name,)]
+        return self.trips_of_files(local_frame(self.spark, name, "source_file string"))
+
+    def trip_paths(self) -> list[str]:
+        """Where the trip files of all layouts lie."""
+        return [path for path in map(self.path, TRIP_TABLES) if Location(self.spark, path).exists()]
+
     def bronze_sql(self) -> str:
         """A query that presents the trips as a bronze layer, for views to be defined over."""
         columns = ", ".join([*schemas.TRIP_RECORDS.names, *aliased(FILE_MONTH_SQL)])

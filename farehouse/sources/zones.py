@@ -16,7 +16,7 @@ READ_OPTIONS = WRITE_OPTIONS | {
     "multiLine": "true",
     "mode": "FAILFAST",
     # An empty field is always null. A marker that no text holds keeps "" as empty text.
-    "nullValue": "￿",
+    "nullValue": "\uffff",
 }
 
 
