@@ -54,7 +54,7 @@ def walk_shares(
         arrivals += walking
 
     reached = F.broadcast(_node_frame(nodes, arrivals, "node"))
-    score = (1 + F.coalesce("amount", F.lit(0))) / float(node_count + arrivals.sum())
+    score = (1 + F.coalesce("amount", F.lit(0))) / float(max(node_count, 1) + arrivals.sum())
     return nodes.join(reached, "node", "left").select(*nodes.columns, score.alias("score"))
 
 

@@ -1,7 +1,10 @@
 SELECT * FROM trip_records
 UNION ALL BY NAME
-SELECT
-    COLUMNS('^(vendorid|tpep_.*|store_and_fwd_flag|..locationid|payment_type|source_file)$'),
-    TRY_CAST(trunc(COLUMNS('^(passenger_count|ratecodeid)$')) AS BIGINT),
-    nullif(COLUMNS('^(trip_distance|extra|mta_tax|.*_amount|.*_surcharge)$')::TEXT, 'nan')::DOUBLE
-FROM trip_records_old
+SELECT * REPLACE (
+    TRY_CAST(trunc(passenger_count) AS BIGINT) AS passenger_count,
+    TRY_CAST(trunc(ratecodeid) AS BIGINT) AS ratecodeid
+)
+FROM (
+    SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan', NULL, COLUMNS(*))
+    FROM trip_records_old
+)

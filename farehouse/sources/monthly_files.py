@@ -14,6 +14,7 @@ from farehouse.functions.months import (
     Month,
     requested_file,
 )
+from farehouse.operators.dimensions import dim_location
 from farehouse.operators.filing import months_named, rows_of_months
 from farehouse.operators.frames import collect_if_small, local_frame, side_by_side, union_all
 from farehouse.operators.joins import MAX_LISTED_KEYS
@@ -41,13 +42,17 @@ class Source(ABC):
         """
 
     @abstractmethod
-    def arrivals(self, **options: str) -> DataFrame:
-        """A stream with the ``source_file`` of every row that appears."""
+    def trip_stream(self, **options: str) -> DataFrame:
+        """The trips of files in the current layout as they appear, each with its ``source_file``."""
 
     @abstractmethod
     def zone_lookup(self) -> DataFrame:
         """The rows of the zone lookup."""
 
+    def zones(self) -> DataFrame:
+        """The location dimension."""
+        return dim_location(self.zone_lookup())
+
     def months(self) -> list[Month]:
         """The months that have a file, oldest first."""
         return months_named(self.files())
@@ -74,8 +79,8 @@ class TableSource(Source):
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
         return [rows_of_months(self._tables.trips, months)]
 
-    def arrivals(self, **options: str) -> DataFrame:
-        return self._tables.arriving_files(**options)
+    def trip_stream(self, **options: str) -> DataFrame:
+        return self._tables.stream("trip_records", **options)
 
     def zone_lookup(self) -> DataFrame:
         return self._tables.read("zone_lookup")
@@ -103,11 +108,11 @@ class FolderSource(Source):
             by_schema[rows.schema].append(rows)
         return [union_all(frames) for frames in by_schema.values()]
 
-    def arrivals(self, **options: str) -> DataFrame:
+    def trip_stream(self, **options: str) -> DataFrame:
         name = rf"({FILE_PREFIX}[^/]*\Q{FILE_SUFFIX}\E)(/[^/]*)?$"
         pattern = f"{self._folder}/{self._prefix}{FILE_PREFIX}*{FILE_SUFFIX}"
         return file_stream(self._spark, pattern, TRIP, options).select(
-            F.regexp_extract("_metadata.file_path", name, 1).alias("source_file")
+            "*", F.regexp_extract("_metadata.file_path", name, 1).alias("source_file")
         )
 
     def zone_lookup(self) -> DataFrame:

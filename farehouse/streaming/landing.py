@@ -35,7 +35,7 @@ def land_arrivals(
         load_months(lake, source, month_requests(lake, months_named(files)), LANDING, retry)
         lake.control(LANDING).upsert(files, ["source_file"])
 
-    files = source.arrivals(**options).groupBy("source_file").agg(row_count("source_rows"))
+    files = source.trip_stream(**options).groupBy("source_file").agg(row_count("source_rows"))
     with small_state(lake):
         return start_stream(lake, LANDING, files, land, every)
 

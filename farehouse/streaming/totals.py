@@ -82,3 +82,7 @@ def quality_monitor(raw: DataFrame, alert_above_percent: int = ALERT_ABOVE_PERCE
         .withColumn("alert", F.expr(f"invalid_trips * 100 > total_trips * {alert_above_percent}"))
     )
     return Totals("quality_monitor", keys, rows)
+
+
+def all_totals(raw: DataFrame, zones: DataFrame) -> list[Totals]:
+    return [daily_windows(raw), zone_months(raw, zones), quality_monitor(raw)]
