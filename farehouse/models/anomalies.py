@@ -11,11 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.predicates import finite_sql
 from farehouse.functions.quoting import aliased
-from farehouse.operators.cleaning import clean_trips
+from farehouse.operators.cleaning import only_clean, to_silver
 from farehouse.operators.frames import pin
 from farehouse.operators.quantiles import exact_quantiles
 from farehouse.operators.star import ROUTE, with_zone_labels
+from farehouse.schemas import DROPOFF, PICKUP
 
 MIN_PEERS = 10
 ALERT_SCORE = 6.0
@@ -31,11 +33,12 @@ _LEAST_SPREAD = 2
 _QUARTILES = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "high": Fraction(3, 4)}
 _MAX_PINNED_NORMS = 200_000
 
+# Over the raw columns, since steps of 5 percent need no exact cents.
 _MEASURES = {
-    "distance": "distance_hundredths / 100D",
-    "duration": "trip_duration_mins",
-    "fare": "fare_cents / 100D",
-    "total": "abs(total_cents - tip_cents - tolls_cents) / 100D",
+    "distance": "trip_distance",
+    "duration": f"bigint({DROPOFF} - {PICKUP}) / 60D",
+    "fare": "fare_amount",
+    "total": finite_sql("abs(total_amount - tip_amount - tolls_amount)"),
 }
 
 
@@ -80,8 +83,9 @@ def anomaly_scores(raw: DataFrame, zones: DataFrame, alert_score: float = ALERT_
     A check says nothing where a value is missing or the peers are too few. A trip for which that is
     true of all checks has the score 0 and no ``main_reason``.
     """
-    steps = {name: f"int({_STEPS_PER_E} * ln(1D + {sql}))" for name, sql in _MEASURES.items()}
-    trips = clean_trips(raw, keep=["source_file"]).selectExpr("*", *aliased(steps))
+    steps = {name: f"floor({_STEPS_PER_E} * ln(1D + {sql}))" for name, sql in _MEASURES.items()}
+    measured = only_clean(raw).selectExpr("*", *aliased(steps))
+    trips = to_silver(measured, keep=["source_file", *steps])
     norms = pin(peer_norms(trips), "norms", _MAX_PINNED_NORMS)
 
     for number, check in enumerate(CHECKS):

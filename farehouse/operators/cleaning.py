@@ -34,6 +34,8 @@ CHARGES = (
 )
 AMOUNTS = (*CHARGES, "total_amount")
 
+_SMALLINT_RANGE = (-32_768, 32_767)
+
 
 def _amounts_sql(rounded: Callable[[str], str]) -> dict[str, str]:
     return {name: rounded(name) for name in AMOUNTS} | {
@@ -53,24 +55,24 @@ _WHOLE_NUMBERS = {
 }
 
 
-def _code_sql(column: str) -> str:
-    return f"IF({column} >= 0 AND {column} <= 255, smallint({column}), NULL)"
+def _small_sql(column: str, least: int = 0, greatest: int = 255) -> str:
+    return f"IF({column} >= {least} AND {column} <= {greatest}, smallint({column}), NULL)"
 
 
 def silver_sql(rules: Sequence[Rule] = RULES) -> dict[str, str]:
     """Each silver column as SQL over the raw columns. What its type can't hold becomes null."""
     return {
-        "vendor_id": _code_sql("vendorid"),
-        "rate_code_id": _code_sql("ratecodeid"),
-        "payment_type_id": _code_sql("payment_type"),
-        "pickup_location_id": "try_cast(pulocationid AS SMALLINT)",
-        "dropoff_location_id": "try_cast(dolocationid AS SMALLINT)",
+        "vendor_id": _small_sql("vendorid"),
+        "rate_code_id": _small_sql("ratecodeid"),
+        "payment_type_id": _small_sql("payment_type"),
+        "pickup_location_id": _small_sql("pulocationid", *_SMALLINT_RANGE),
+        "dropoff_location_id": _small_sql("dolocationid", *_SMALLINT_RANGE),
         "pickup_datetime": PICKUP,
         "dropoff_datetime": DROPOFF,
         "trip_duration_mins": minute_boundaries_sql(PICKUP, DROPOFF),
         "trip_distance_miles": two_places_sql("trip_distance"),
-        "passenger_count": f"coalesce({_code_sql('passenger_count')}, 0)",
-        "store_and_fwd_flag": "rpad(store_and_fwd_flag, 1, ' ')",
+        "passenger_count": f"coalesce({_small_sql('passenger_count')}, 0)",
+        "store_and_fwd_flag": "IF(store_and_fwd_flag = '', ' ', left(store_and_fwd_flag, 1))",
         **_amounts_sql(two_places_sql),
         "is_passenger_known": f"int(NOT ({RULE['unknown_passengers'].test}))",
         "is_valid_trip": f"int(NOT {meets_any_sql(with_effect(rules, INVALID))})",

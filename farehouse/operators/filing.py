@@ -11,9 +11,10 @@ from farehouse.operators.frames import local_frame
 
 def months_named(rows: DataFrame) -> list[Month]:
     """The months that the files of ``rows`` are named after, oldest first: at most 120,000."""
-    found = with_file_month(rows.select("source_file").distinct()).select(*FILE_MONTH).distinct()
-    # A filter in the plan would be pushed below the first distinct, and run on every row.
-    return sorted(Month(*row) for row in found.collect() if row.file_year)
+    # Without the counts, Spark would merge the two groupings and match the name on every row.
+    files = with_file_month(rows.groupBy("source_file").count())
+    found = files.groupBy(*FILE_MONTH).sum("count").collect()
+    return sorted(Month(year, month) for year, month, _ in found if year)
 
 
 def rows_of_months(rows: DataFrame, months: Sequence[Month]) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.predicates import all_present_sql
 from farehouse.operators.frames import collect_if_small
 
 MAX_LISTED_KEYS = 1_000
@@ -18,12 +17,12 @@ def join_lookup(
 
     Adaptive execution broadcasts the lookup once it has measured it as small, and otherwise splits
     hot keys over many tasks. It can only split a join whose two sides both come straight from a
-    shuffle, which a lookup just grouped by the same key does not. Joining on a struct of the key
-    gives the lookup a shuffle of its own.
+    shuffle, which a lookup just grouped by the same key does not. Passing its keys through an
+    expression gives the lookup a shuffle of its own.
     """
-    key = F.struct(*on)
-    keyed = lookup.where(all_present_sql(*on)).withColumn("lookup_key", key).drop(*on)
-    return rows.join(keyed, key == F.col("lookup_key"), how).drop("lookup_key")
+    rekeyed = lookup.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in on})
+    joined = rows.join(rekeyed, list(on), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.aggregates import sums
 from farehouse.functions.predicates import finite_sql
 from farehouse.operators.columns import measure_columns
+from farehouse.operators.frames import local_frame, union_all
 
 # The rank of a quantile is off by less than 0.02 percent in 99 of 100 cases.
 _QUANTILE_SKETCH_SIZE = 16_384
@@ -16,28 +17,22 @@ _DISTINCT_SKETCH_BITS = 14
 _SKETCHES_PER_MERGE = 500
 
 
-def estimate_quantiles(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float]) -> DataFrame:
+def estimate_quantiles(
+    rows: DataFrame, columns: Sequence[str], ranks: Sequence[float]
+) -> DataFrame:
     """Per ``column_name``, the ``value_count`` of finite values and ``estimates``, one per rank.
 
-    ``estimates`` is null without values. Sketches are merged in two steps, so that no task has to
-    fetch the sketch of every other.
+    ``estimates`` is null without values.
     """
-    values = rows.selectExpr(
-        *(f"{finite_sql(name)} AS {name}" for name in columns),
-        f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS bundle",
-    )
-    bundles = measure_columns(
-        values,
-        columns,
-        by=["bundle"],
-        value_count="count({column})",
-        sketch=f"kll_sketch_agg_double({{column}}, {_QUANTILE_SKETCH_SIZE})",
-    )
-    wanted = ", ".join(f"{rank}D" for rank in ranks)
+    values = rows.selectExpr(*(f"{finite_sql(name)} AS {name}" for name in columns))
+    sketches = _sketch(values, [], f"kll_sketch_agg_double({{column}}, {_QUANTILE_SKETCH_SIZE})")
     merged = f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})"
-    estimates = f"IF(sum(value_count) > 0, kll_sketch_get_quantile_double({merged}, array({wanted})), NULL)"
-    return bundles.groupBy("column_name").agg(
-        *sums("value_count"), F.expr(estimates).alias("estimates")
+    wanted = ", ".join(f"{rank}D" for rank in ranks)
+    estimates = F.expr(f"kll_sketch_get_quantile_double({merged}, array({wanted}))")
+    return (
+        _with_every_column(sketches, columns)
+        .groupBy("column_name")
+        .agg(*sums("value_count"), F.when(F.sum("value_count") > 0, estimates).alias("estimates"))
     )
 
 
@@ -47,19 +42,33 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], by: str) -> DataF
     ``by`` must not be null; the rows where it is null in the result cover the whole table. Values
     are hashed first, because the sketch takes neither doubles nor times and skips empty text.
     """
-    hashed = "IF({column} IS NULL, NULL, xxhash64({column}))"
-    groups = measure_columns(
-        rows,
-        columns,
-        by=[by],
-        value_count="count({column})",
-        sketch=f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})",
+    hashed = rows.selectExpr(
+        by, *(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in columns)
     )
+    sketches = _sketch(hashed, [by], f"hll_sketch_agg({{column}}, {_DISTINCT_SKETCH_BITS})")
     return (
-        groups.withColumn(by, F.expr(f"explode(array({by}, NULL))"))
+        _with_every_column(sketches.withColumn(by, F.expr(f"explode(array({by}, NULL))")), columns)
         .groupBy(by, "column_name")
         .agg(
             *sums("value_count"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),
         )
     )
+
+
+def _sketch(values: DataFrame, by: Sequence[str], aggregate: str) -> DataFrame:
+    """A ``sketch`` per group, column and bundle of tasks, so that no task has to merge them all."""
+    return measure_columns(
+        values.withColumn("bundle", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")),
+        [name for name in values.columns if name not in by],
+        by=[*by, "bundle"],
+        value_count="count({column})",
+        sketch=aggregate,
+    )
+
+
+def _with_every_column(sketches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add an empty entry per column, so that a table without rows is reported too."""
+    empty = ((name, 0) for name in columns)
+    schema = "column_name string, value_count bigint"
+    return union_all([sketches, local_frame(sketches.sparkSession, empty, schema)])

@@ -3,11 +3,11 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.errors import require
-from farehouse.functions.aggregates import row_count, share
+from farehouse.functions.aggregates import share
 from farehouse.functions.quoting import aliased
 from farehouse.functions.times import day_of
 from farehouse.operators.columns import value_counts
@@ -18,7 +18,7 @@ from farehouse.operators.dimensions import (
     Dimensions,
     zone_ids,
 )
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import side_by_side, union_all
 
 ENDS = ("pickup", "dropoff")
 ROUTE = [f"{end}_location_id" for end in ENDS]
@@ -101,15 +101,10 @@ def labelled_trips(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def check_labelling(trips: DataFrame, dimensions: Dimensions) -> None:
-    """Fail if labelling drops or multiplies trips, as a repeated dimension key would.
-
-    One pass over the key columns counts the rows before and after the joins.
-    """
-    before, after = Observation(), Observation()
-    keys = trips.select(*KEYS).observe(before, row_count("trips"))
-    labelled = with_labels(keys, dimensions).observe(after, row_count("trips"))
-    labelled.select().write.format("noop").mode("append").save()
-    require(before.get == after.get, f"labelling turned {before.get} into {after.get}")
+    """Fail if labelling drops or multiplies trips, as a repeated dimension key would."""
+    stages = [trips, with_labels(trips, dimensions)]
+    before, after = side_by_side(trips.sparkSession, lambda rows: rows.count(), stages)
+    require(before == after, f"labelling turned {before} trips into {after}")
 
 
 def between_known_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:

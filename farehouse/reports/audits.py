@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import count_where, row_count, share, sums
-from farehouse.functions.amounts import money, money_sum, money_sum_or_zero
+from farehouse.functions.amounts import money, money_sum
 from farehouse.functions.months import file_month_start, with_file_month
 from farehouse.functions.times import day_of, month_number, month_of
 from farehouse.operators.cleaning import CHARGES, cents_column, clean_trips, to_measures
 from farehouse.operators.editions import latest_editions
-from farehouse.operators.frames import materialize, union_all
+from farehouse.operators.filing import months_named
+from farehouse.operators.frames import local_frame, materialize, union_all
 from farehouse.operators.joins import keep_matching
 from farehouse.operators.star import ROUTE
-from farehouse.schemas import PICKUP, TRIP_COLUMNS
+from farehouse.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 
 FIRST_DAY = date(2024, 1, 1)
 
+# Different trips hardly ever agree in all of these.
+_TELLING_COLUMNS = (PICKUP, DROPOFF, "pulocationid", "dolocationid", "trip_distance", "total_amount")
+
 
 def month_spill(raw: DataFrame) -> DataFrame:
     """The rows of each file by month of pickup, and how many months that is from the file's own."""
@@ -38,12 +42,11 @@ def volume_alerts(raw: DataFrame, first_day: date = FIRST_DAY, weeks: int = 4) -
 
     Days run from ``weeks`` weeks after ``first_day`` to the end of the latest file's month.
     """
-    last_day = (
-        with_file_month(raw.select("source_file").distinct())
-        .select(F.last_day(F.max(file_month_start())).alias("last_day"))
-        .where(F.col("last_day") >= first_day)
+    latest = local_frame(raw.sparkSession, months_named(raw)[-1:], "file_year string, file_month string")
+    last_day = F.last_day(file_month_start())
+    calendar = latest.where(last_day >= first_day).select(
+        F.explode(F.sequence(F.lit(first_day), last_day)).alias("pickup_date")
     )
-    calendar = last_day.select(F.explode(F.sequence(F.lit(first_day), "last_day")).alias("pickup_date"))
     counts = raw.groupBy(day_of(PICKUP).alias("pickup_date")).agg(row_count("trip_count"))
 
     before = Window.partitionBy(F.weekday("pickup_date")).orderBy("pickup_date")
@@ -66,10 +69,10 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     Few rows have a copy. Counting hashes finds the suspects at a fraction of the cost of shuffling
     whole rows, and only the suspects are compared column by column.
     """
-    hashed = raw.withColumn("digest", F.xxhash64(*TRIP_COLUMNS))
-    repeated = hashed.groupBy("digest").count().where("count > 1").select("digest")
+    hashed = raw.withColumn("digest", F.xxhash64(*_TELLING_COLUMNS))
+    repeated = hashed.groupBy("digest").count().where("count > 1")
     return (
-        hashed.join(materialize(repeated, "suspects"), "digest", "left_semi")
+        _suspects(hashed, repeated)
         .groupBy(*TRIP_COLUMNS, "source_file")
         .agg(row_count("copies"))
         .groupBy(*TRIP_COLUMNS)
@@ -81,23 +84,40 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 def fare_reversals(raw: DataFrame) -> DataFrame:
     """Per file, the negative fares and how many of them take back an equal positive one.
 
-    Rows are never joined to each other: a trip has as many pairs as its rarer sign has rows.
+    Rows are never paired with each other: a trip has as many pairs as its rarer sign has rows. Only
+    the rows that share their times and places with a negative fare are grouped for that.
     """
-    same_trip = ["source_file", "vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE]
+    ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE]
+    hashed = to_measures(raw, keep=["source_file"]).withColumn("digest", F.xxhash64(*ride))
+    negative = hashed.where("fare_cents < 0").select("digest").distinct()
+    trips = (
+        _suspects(hashed, negative)
+        .groupBy("source_file", *ride, F.abs("fare_cents").alias("size"))
+        .agg(count_where("fare_cents < 0", "negative"), count_where("fare_cents > 0", "positive"))
+        .selectExpr("source_file", "size", "negative", "least(negative, positive) AS pairs")
+    )
     return (
-        to_measures(raw, keep=["source_file"])
-        .groupBy(*same_trip, F.abs("fare_cents").alias("size"))
-        .agg(count_where("fare_cents < 0", "negative_rows"), count_where("fare_cents > 0", "charged"))
-        .withColumn("matched_pairs", F.least("negative_rows", "charged"))
+        union_all([trips, raw.select("source_file").distinct()])
+        .fillna(0)
         .groupBy("source_file")
         .agg(
-            *sums("negative_rows", "matched_pairs"),
-            F.expr("sum(negative_rows) - sum(matched_pairs) AS unmatched_rows"),
-            money_sum_or_zero("matched_pairs * size").alias("reversed_fare"),
+            F.sum("negative").alias("negative_rows"),
+            F.sum("pairs").alias("matched_pairs"),
+            F.expr("sum(negative - pairs) AS unmatched_rows"),
+            money_sum("pairs * size").alias("reversed_fare"),
         )
     )
 
 
+def _suspects(hashed: DataFrame, digests: DataFrame) -> DataFrame:
+    """The rows with one of the distinct ``digests``.
+
+    These are stored first. Spark then knows their size, and shuffles the rows only if they are too
+    many to broadcast.
+    """
+    return hashed.join(materialize(digests.select("digest"), "suspects"), "digest", "left_semi")
+
+
 def total_reconciliation(raw: DataFrame) -> DataFrame:
     """Per file and vendor, the clean trips whose total is above or below the sum of its charges."""
     charges = " + ".join(f"coalesce({cents_column(name)}, 0)" for name in CHARGES)

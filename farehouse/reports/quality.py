@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import count_where, row_count, share
 from farehouse.functions.amounts import mean_amount, money_sum_or_zero
+from farehouse.functions.months import with_file_month
 from farehouse.functions.quoting import aliased
+from farehouse.functions.times import month_of
 from farehouse.operators.cleaning import (
     FIT_FOR_ANALYSIS,
     flag_counts,
@@ -19,7 +21,6 @@ from farehouse.operators.cleaning import (
 )
 from farehouse.operators.clipping import clip_columns
 from farehouse.operators.dimensions import VENDOR
-from farehouse.operators.filing import filed_rows
 from farehouse.operators.frames import local_frame
 from farehouse.operators.rules import (
     FILE_YEAR_RULES,
@@ -105,20 +106,29 @@ def flagged_reasons(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def file_year_validity(raw: DataFrame) -> DataFrame:
     """Valid trips per file if pickups must not precede a fixed year, or must lie in the file's."""
-    verdicts = {
-        name: f"NOT {meets_any_sql(with_effect(rules, INVALID))}"
-        for name, rules in (("by_fixed", RULES), ("by_file", FILE_YEAR_RULES))
-    }
+    shared = [rule for rule in with_effect(RULES, INVALID) if rule in FILE_YEAR_RULES]
+
+    def passes(rules: Sequence[Rule]) -> Column:
+        own = [rule for rule in with_effect(rules, INVALID) if rule not in shared]
+        return F.expr(f"NOT (broken OR {meets_any_sql(own)})")
+
+    def rows(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
+
+    # Both year rules say the same of every pickup in a month, so they are tested on groups.
+    groups = raw.groupBy(
+        "source_file", month_of(PICKUP).alias(PICKUP), F.expr(meets_any_sql(shared)).alias("broken")
+    ).count()
+    by_fixed, by_file = passes(RULES), passes(FILE_YEAR_RULES)
     return (
-        filed_rows(raw)
-        .selectExpr("source_file", "file_year", *aliased(verdicts))
+        with_file_month(groups)
         .groupBy("source_file", F.expr("int(file_year) AS file_year"))
         .agg(
-            row_count("total_rows"),
-            count_where("by_fixed", "valid_fixed_rule"),
-            count_where("by_file", "valid_file_rule"),
-            count_where("by_fixed AND NOT by_file", "newly_invalid"),
-            count_where("by_file AND NOT by_fixed", "newly_valid"),
+            F.sum("count").alias("total_rows"),
+            rows(by_fixed, "valid_fixed_rule"),
+            rows(by_file, "valid_file_rule"),
+            rows(by_fixed & ~by_file, "newly_invalid"),
+            rows(by_file & ~by_fixed, "newly_valid"),
         )
     )
 

@@ -32,7 +32,7 @@ class Source(ABC):
 
     @abstractmethod
     def files(self) -> DataFrame:
-        """The ``source_file`` names on offer, each once."""
+        """The ``source_file`` names on offer, each at least once."""
 
     @abstractmethod
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
@@ -63,7 +63,7 @@ class Source(ABC):
         listed = collect_if_small(months, max_listed)
         if listed is None:
             names_a_file = requested_file() == F.col("source_file")
-            listed = months.join(self.files(), names_a_file, "left_semi").toArrow()
+            listed = months.join(self.files().distinct(), names_a_file, "left_semi").toArrow()
         return sorted(Month(*row.values()) for row in listed.to_pylist())
 
 
@@ -74,7 +74,7 @@ class TableSource(Source):
         self._tables = tables
 
     def files(self) -> DataFrame:
-        return self._tables.trips.select("source_file").distinct()
+        return self._tables.trips.select("source_file")
 
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
         return [rows_of_months(self._tables.trips, months)]

@@ -14,7 +14,7 @@ from farehouse.reports.rule_discovery import propose_rules
 from farehouse.reports.verification import verify_silver
 from farehouse.sources.tables import Tables
 from tests.building import frame, trip, values
-from tests.comparing import assert_same
+from tests.comparing import assert_same, run_sql
 
 
 @pytest.mark.parametrize(
@@ -83,13 +83,20 @@ def test_verification_rejects_silver_that_was_not_cleaned(spark, column, value):
         verify_silver(silver.withColumn(column, F.lit(value).cast("int")))
 
 
-def test_discovery_finds_the_rules_in_force(spark, sample_folder):
-    found = cleaning_rule_discovery(spark, sample_folder).where("in_force")
-    # A negative fare is invalid already, so the profile gives no reason for that rule.
-    expected = {rule.test for rule in RULES if rule.name != "negative_fare"}
+def test_discovery_finds_the_defaults_and_validity_rules_in_force(spark, sample_folder):
+    found = cleaning_rule_discovery(spark, sample_folder).where("in_force AND effect <> 'outlier'")
+    expected = {rule.test for rule in RULES if rule.effect != OUTLIER}
     assert set(values(found, "condition")) == expected
 
 
+@pytest.mark.parametrize("column", ["trip_distance", "fare_amount"])
+def test_a_discovered_limit_follows_from_the_99th_percentile(spark, sample_folder, column):
+    exact = run_sql(f"SELECT quantile_disc({column}, 0.99) FROM trip_records", sample_folder)
+    limit = next(n for n in (10, 20, 50, 100, 200, 500, 1000) if n >= 5 * exact[0][0].as_py())
+    found = cleaning_rule_discovery(spark, sample_folder).where(f"rule_name = 'high_{column}'")
+    assert values(found, "condition") == [f"{column} > {limit}"]
+
+
 def test_discovered_rules_follow_the_data_and_can_drive_silver(spark):
     usual = [trip(trip_distance=1 + n / 200) for n in range(200)]
     raw = frame(spark, [*usual, trip(trip_distance=11.0), trip("2030-01-01")])

@@ -26,7 +26,8 @@ def scale(request, data_root) -> str:
 
 
 def clean(folder: str, columns: str, condition: str):
-    return run_sql(with_shared_sql(f"SELECT {columns} FROM clean WHERE {condition}"), folder)
+    trips = "(SELECT *, (tip_amount > 0)::INT AS tipped FROM clean)"
+    return run_sql(with_shared_sql(f"SELECT {columns} FROM {trips} WHERE {condition}"), folder)
 
 
 @pytest.mark.parametrize(
