@@ -1,7 +1,7 @@
 """Scores for clean trips that pass every fixed rule, but don't look like comparable trips.
 
 Each check compares one measure with a group of peers, by how many robust standard deviations it
-lies from their median on a log scale. Medians and quartiles are exact, and the faults that are being
+lies from their median on a log scale. Medians and quartiles are exact, and the faults being
 looked for don't shift them.
 """
 

@@ -14,7 +14,7 @@ _MAX_STEPS = 300
 
 def hourly_profiles(raw: DataFrame, zones: DataFrame, min_trips: int) -> DataFrame:
     """Per zone with enough clean pickups, their ``trip_count`` and their 24 shares by hour."""
-    shares = ", ".join(f"sum(IF(pickup_hour = {hour}, count, 0)) / sum(count)" for hour in range(24))
+    shares = ", ".join(f"sum(IF(pickup_hour = {n}, count, 0)) / sum(count)" for n in range(24))
     return (
         dated_trips(raw)
         .groupBy(F.col("pickup_location_id").alias("location_id"), "pickup_hour")

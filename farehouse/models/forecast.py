@@ -32,7 +32,8 @@ def forecast_demand(
         .agg(row_count("trips"))
         .join(boroughs, "location_id")
     )
-    ahead = boroughs.selectExpr("borough", f"explode(sequence(0, {days - 1})) AS day", "0L AS trips")
+    every_day = f"explode(sequence(0, {days - 1})) AS day"
+    ahead = boroughs.selectExpr("borough", every_day, "0L AS trips")
     daily = (
         union_all([counted, ahead])
         .groupBy("borough", "day")

@@ -1,6 +1,6 @@
 """Linear and logistic models that are trained in one pass and applied as a column expression.
 
-Trips are grouped into cells by a few factors with a fixed number of levels, and each cell is reduced
+Trips are grouped into cells by a few factors with a fixed number of levels, and a cell is reduced
 to its size and its means. So the cells are bounded before any trip is read, and however many steps
 the fit takes, none of them goes back to the trips.
 """
@@ -97,7 +97,8 @@ class LinearModel:
         """Iteratively reweighted least squares with a ridge penalty; the weights of each term."""
         blocks = [_design(term, cells) for term in self.terms]
         design, widths = np.hstack(blocks), [block.shape[1] for block in blocks]
-        ridge = np.diag(np.repeat([_RIDGE if term.by else _SHARED_RIDGE for term in self.terms], widths))
+        penalties = [_RIDGE if term.by else _SHARED_RIDGE for term in self.terms]
+        ridge = np.diag(np.repeat(penalties, widths))
 
         weights = np.zeros(sum(widths))
         for _ in range(_MAX_STEPS):

@@ -1,4 +1,4 @@
-"""Models of single trips. Each learns from the pickups before a date and scores those from then on."""
+"""Models of single trips. Each learns from the pickups before a date and scores the rest."""
 
 from datetime import datetime
 
@@ -60,7 +60,8 @@ TIP_MODEL = LinearModel(
 
 def predict_fares(raw: DataFrame, scored_from: datetime = SCORED_FROM) -> DataFrame:
     """The fare that each later trip should have had, from its rate, distance and duration."""
-    trips = with_minutes(with_features(dated_trips(raw).where("fare_cents IS NOT NULL"))).selectExpr(
+    priced = dated_trips(raw).where("fare_cents IS NOT NULL")
+    trips = with_minutes(with_features(priced)).selectExpr(
         "*", "fare_cents / 100D AS fare", f"{band_sql('fare', _FARE_BAND, 500)} AS fare_band"
     )
     earlier, later = _split(trips, scored_from)
@@ -96,7 +97,8 @@ def predict_card_tips(
     )
     earlier, later = _split(with_area(with_features(by_card), zones), scored_from)
     log_odds = TIP_MODEL.fit(earlier)
-    return _scored(later, "fare_amount", "tipped", f"1 / (1 + exp(-({log_odds}))) AS tip_probability")
+    chance = f"1 / (1 + exp(-({log_odds})))"
+    return _scored(later, "fare_amount", "tipped", f"{chance} AS tip_probability")
 
 
 def _split(trips: DataFrame, scored_from: datetime) -> tuple[DataFrame, DataFrame]:

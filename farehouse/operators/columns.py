@@ -24,7 +24,7 @@ def measure_columns(
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``count`` of each ``column_name`` and ``value``, null included, for columns of one type."""
+    """The ``count`` per ``column_name`` and ``value``, null included, for columns of one type."""
     names = F.array(*map(F.lit, columns))
     return (
         rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))

@@ -1,4 +1,4 @@
-"""Filing trips under the month of their ``source_file``. Each name is examined once, not per row."""
+"""Filing trips under the month of their ``source_file``. Each name is examined only once."""
 
 from collections.abc import Sequence
 

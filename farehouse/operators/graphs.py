@@ -77,7 +77,7 @@ def _spread_by_join(edges: DataFrame) -> Spread:
 
 
 def shortest_paths(edges: DataFrame, max_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
-    """The least ``length``, and the fewest ``hops`` for it, from each ``origin`` to each ``target``.
+    """Per ``origin`` and ``target``, the least ``length`` and the fewest ``hops`` that give it.
 
     ``edges`` has one row per ``origin`` and other ``target``, with an ``int`` ``length`` that is
     not negative. Pairs without a path have no row.

@@ -25,7 +25,8 @@ def running(
     section is a window of its own, which starts from one extra row that carries what came before.
     """
     sectioned = rows.withColumn("section", section)
-    earlier = Window.partitionBy(*keys).orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    sections = Window.partitionBy(*keys).orderBy("section")
+    earlier = sections.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sectioned.groupBy(*keys, "section")
         .agg(combine(value).alias(value))

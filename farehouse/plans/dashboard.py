@@ -48,7 +48,9 @@ def refresh_dashboard(lake: Lake, raw: DataFrame, zones: DataFrame) -> DataFrame
     covered = [*sums("trip_count"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")]
     return union_all(
         release.read(name).agg(
-            F.lit(name).alias("extract"), row_count("row_count"), *(covered if name in facts else [])
+            F.lit(name).alias("extract"),
+            row_count("row_count"),
+            *(covered if name in facts else []),
         )
         for name in extracts
     )

@@ -40,7 +40,9 @@ def load_months(
     )
 
 
-def month_requests(lake: Lake, months: Iterable[tuple[str, str]], day: str = FIRST_DAY) -> DataFrame:
+def month_requests(
+    lake: Lake, months: Iterable[tuple[str, str]], day: str = FIRST_DAY
+) -> DataFrame:
     """One request per distinct pair of year and month."""
     rows = ((*month, day) for month in dict.fromkeys(months))
     return local_frame(lake.spark, rows, "p_year string, p_month string, p_day string")

@@ -1,4 +1,4 @@
-"""The whole flow: source files to bronze, silver and labelled gold, with every row accounted for."""
+"""The whole flow from source files to labelled gold trips, with every row accounted for."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,14 @@ from farehouse.plans.copying import RETRY, RetryPolicy
 from farehouse.plans.ingest import backfill
 from farehouse.sources.monthly_files import open_source
 
-_COUNTS = [f"{kind}_rows" for kind in ("source", "bronze", "silver", "excluded", "gold", "gold_zoned")]
+_COUNTS = [
+    "source_rows",
+    "bronze_rows",
+    "silver_rows",
+    "excluded_rows",
+    "gold_rows",
+    "gold_zoned_rows",
+]
 
 # A month that was reissued after it was landed no longer matches its first file.
 _BALANCES = (

@@ -19,7 +19,7 @@ def bronze_preview(spark: SparkSession, folder: str, count: int = 5) -> DataFram
 
 
 def bronze_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every month twice and read all of bronze: unchanged rows, once, under the file's month."""
+    """Land every month twice and read bronze: each row once, unchanged, under its file's month."""
     lake, source = Lake.scratch(spark), open_source(spark, folder)
     months = source.months()
     land_months(lake.bronze, source.read, months)
@@ -40,7 +40,7 @@ def bronze_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_schema_drift_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Store current and older files under one root, each in its own layout, and read them as one."""
+    """Store current and older files under one root, each in its layout, and read them as one."""
     bronze = Lake.scratch(spark).bronze
     for path in Tables(spark, folder).trip_paths():
         bronze.add(filed_rows(spark.read.parquet(path)))

@@ -7,7 +7,7 @@ from farehouse.reports import profiling, rule_discovery
 
 
 def bronze_profile_report(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
-    """Volume, nulls, bad patterns and value ranges of each file, or of that of ``YYYY-MM`` alone."""
+    """Volume, nulls, bad patterns and value ranges of each file, or only of ``YYYY-MM``."""
     tables = open_tables(spark, folder)
     return profiling.file_profile(tables.trips_of_month(month) if month else tables.trips)
 

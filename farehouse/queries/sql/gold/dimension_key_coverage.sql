@@ -6,8 +6,10 @@ WITH known AS (
 used AS (
     SELECT key_column, key_value
     FROM clean UNPIVOT INCLUDE NULLS (
-        key_value FOR key_column IN (vendor_id, payment_type_id, rate_code_id, pickup_location_id, dropoff_location_id))
+        key_value FOR key_column IN (vendor_id, payment_type_id, rate_code_id, pickup_location_id,
+            dropoff_location_id))
 )
-SELECT key_column, key_value, count(*) AS trip_count, count(*) / (SELECT count(*) FROM clean) AS trip_share
+SELECT key_column, key_value, count(*) AS trip_count,
+    count(*) / (SELECT count(*) FROM clean) AS trip_share
 FROM used ANTI JOIN known USING (key_column, key_value)
 GROUP BY 1, 2

@@ -1,4 +1,6 @@
-SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trip_count, ifnull(sum(total_amount), 0)::DECIMAL(20, 2) AS revenue
+SELECT
+    pickup_datetime::DATE AS pickup_date, count(*) AS trip_count,
+    ifnull(sum(total_amount), 0)::DECIMAL(20, 2) AS revenue
 FROM (
     SELECT * FROM silver_editions
     QUALIFY published_at IS NOT DISTINCT FROM max(published_at) OVER (PARTITION BY source_file)

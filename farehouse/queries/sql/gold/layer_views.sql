@@ -1,4 +1,7 @@
-WITH months AS (SELECT *, source_file = max(source_file) OVER () AS is_latest FROM file_sizes JOIN file_months USING (source_file))
+WITH months AS (
+    SELECT *, source_file = max(source_file) OVER () AS is_latest
+    FROM file_sizes JOIN file_months USING (source_file)
+)
 SELECT
     'silver' AS layer, 'vw_trips' AS view_name,
     ifnull(sum(file_rows) FILTER (NOT is_latest), 0)::BIGINT AS rows_before,

@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT DISTINCT ON (run_id) *
     FROM run_log
-    WHERE end_time > start_time AND run_id IS NOT NULL AND p_year IS NOT NULL AND p_month IS NOT NULL
+    WHERE end_time > start_time AND run_id IS NOT NULL AND p_year IS NOT NULL
+        AND p_month IS NOT NULL
     ORDER BY log_id
 )
 SELECT a.log_id, a.run_id, p_year, p_month, a.start_time, count(*) AS others_running

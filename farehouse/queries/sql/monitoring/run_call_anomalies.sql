@@ -3,7 +3,8 @@ WITH runs AS (
         run_id,
         count(DISTINCT call_id) FILTER (call_type = 'START') AS start_calls,
         count(DISTINCT call_id) FILTER (call_type = 'END') AS end_calls,
-        count(DISTINCT status) FILTER (call_type = 'END' AND status IN ('SUCCESS', 'FAILED')) AS outcomes,
+        count(DISTINCT status) FILTER (call_type = 'END' AND status IN ('SUCCESS', 'FAILED'))
+            AS outcomes,
         (run_id IN (SELECT run_id FROM run_log)) IS TRUE AS is_logged
     FROM run_calls
     GROUP BY run_id

@@ -1,5 +1,6 @@
 SELECT
-    start_time::DATE AS run_date, pipeline_name, count(*) AS log_rows, count(DISTINCT run_id) AS run_count,
+    start_time::DATE AS run_date, pipeline_name, count(*) AS log_rows,
+    count(DISTINCT run_id) AS run_count,
     count(*) FILTER (status = 'SUCCESS') AS success_rows,
     count(*) FILTER (status = 'FAILED') AS failed_rows,
     count(*) FILTER (status = 'RUNNING') AS running_rows,

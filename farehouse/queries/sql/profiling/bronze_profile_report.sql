@@ -20,6 +20,7 @@ SELECT
     min(tpep_pickup_datetime) AS earliest_trip,
     max(tpep_pickup_datetime) AS latest_trip,
     min(fare_amount) AS min_fare, max(fare_amount) AS max_fare, avg(fare_amount) AS avg_fare,
-    min(trip_distance) AS min_distance, max(trip_distance) AS max_distance, avg(trip_distance) AS avg_distance
+    min(trip_distance) AS min_distance, max(trip_distance) AS max_distance,
+    avg(trip_distance) AS avg_distance
 FROM trip_records
 GROUP BY source_file

@@ -23,7 +23,8 @@ silver_editions AS (
         TRY_CAST(dolocationid AS SMALLINT) AS dropoff_location_id,
         tpep_pickup_datetime AS pickup_datetime,
         tpep_dropoff_datetime AS dropoff_datetime,
-        TRY_CAST(epoch(date_trunc('minute', dropoff_datetime) - date_trunc('minute', pickup_datetime)) / 60
+        TRY_CAST(epoch(date_trunc('minute', dropoff_datetime) - date_trunc('minute',
+            pickup_datetime)) / 60
             AS INT) AS trip_duration_mins,
         TRY_CAST(trip_distance::TEXT AS DECIMAL(10, 2)) AS trip_distance_miles,
         ifnull(TRY_CAST(passenger_count AS UTINYINT), 0)::INT AS passenger_count,
@@ -43,7 +44,9 @@ silver_editions AS (
 flagged AS (SELECT * EXCLUDE (published_at) FROM flagged_editions WHERE published_at IS NULL),
 silver AS (SELECT * EXCLUDE (published_at) FROM silver_editions WHERE published_at IS NULL),
 clean AS (
-    SELECT *, pickup_datetime::DATE AS pickup_date, date_trunc('month', pickup_datetime)::DATE AS pickup_month
+    SELECT
+        *, pickup_datetime::DATE AS pickup_date,
+        date_trunc('month', pickup_datetime)::DATE AS pickup_month
     FROM silver
     WHERE is_valid_trip = 1 AND is_outlier = 0
 ),
@@ -53,21 +56,26 @@ file_months AS (
     WHERE regexp_full_match(source_file, 'tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet')
 ),
 file_sizes AS (SELECT source_file, count(*) AS file_rows FROM trip_records GROUP BY ALL),
-loaded AS (SELECT DISTINCT p_year, p_month, true AS is_loaded FROM run_log WHERE status = 'SUCCESS'),
+loaded AS (
+    SELECT DISTINCT p_year, p_month, true AS is_loaded FROM run_log WHERE status = 'SUCCESS'
+),
 requested AS (
     SELECT request_id, listed.year AS p_year, listed.month AS p_month
     FROM (SELECT request_id, unnest(p_months) AS listed FROM backfill_requests)
     WHERE listed.year IS NOT NULL AND listed.month IS NOT NULL
 ),
 last_ends AS (
-    SELECT DISTINCT ON (run_id) * FROM run_calls WHERE call_type = 'END' ORDER BY called_at DESC, call_id DESC
+    SELECT DISTINCT ON (run_id) * FROM run_calls WHERE call_type = 'END'
+    ORDER BY called_at DESC, call_id DESC
 ),
 all_runs AS (
     SELECT *, NULL::BIGINT AS call_id FROM run_log
     UNION ALL BY NAME
     SELECT
-        (SELECT ifnull(max(log_id), 0) FROM run_log) + row_number() OVER (ORDER BY called_at, call_id) AS log_id,
-        call_id, pipeline_name, run_id, p_year, p_month, p_day, 'RUNNING' AS status, called_at AS start_time
+        (SELECT ifnull(max(log_id), 0)
+            FROM run_log) + row_number() OVER (ORDER BY called_at, call_id) AS log_id,
+        call_id, pipeline_name, run_id, p_year, p_month, p_day, 'RUNNING' AS status,
+        called_at AS start_time
     FROM (SELECT DISTINCT * FROM run_calls WHERE call_type = 'START')
 ),
 merged_log AS (
@@ -84,7 +92,8 @@ daily_schedule AS (
         strftime(window_start, '%Y') AS p_year,
         strftime(window_start, '%m') AS p_month,
         strftime(window_start, '%d') AS p_day
-    FROM range(TIMESTAMP '2024-01-01 06:00:00', TIMESTAMP '2025-12-31 06:00:00', INTERVAL 1 DAY) t(window_start)
+    FROM range(TIMESTAMP '2024-01-01 06:00:00', TIMESTAMP '2025-12-31 06:00:00',
+        INTERVAL 1 DAY) t(window_start)
 ),
 -- The codes that meters record.
 codes(dimension, member_id, label, short_code) AS (

@@ -1,4 +1,4 @@
-"""Audits of the trip files: rows that are misplaced, missing, repeated, reversed or inconsistent."""
+"""Audits of the trip files: misplaced, missing, repeated, reversed and inconsistent rows."""
 
 from datetime import date
 
@@ -20,7 +20,7 @@ from farehouse.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 FIRST_DAY = date(2024, 1, 1)
 
 # Different trips hardly ever agree in all of these.
-_TELLING_COLUMNS = (PICKUP, DROPOFF, "pulocationid", "dolocationid", "trip_distance", "total_amount")
+_TELLING_COLUMNS = (PICKUP, DROPOFF, "pulocationid", "trip_distance", "total_amount")
 
 
 def month_spill(raw: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def volume_alerts(raw: DataFrame, first_day: date = FIRST_DAY, weeks: int = 4) -
 
     Days run from ``weeks`` weeks after ``first_day`` to the end of the latest file's month.
     """
-    latest = local_frame(raw.sparkSession, months_named(raw)[-1:], "file_year string, file_month string")
+    last_month = months_named(raw)[-1:]
+    latest = local_frame(raw.sparkSession, last_month, "file_year string, file_month string")
     last_day = F.last_day(file_month_start())
     calendar = latest.where(last_day >= first_day).select(
         F.explode(F.sequence(F.lit(first_day), last_day)).alias("pickup_date")

@@ -21,7 +21,8 @@ def load_check(months: DataFrame, log: DataFrame) -> DataFrame:
 
 def backfill_plan(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The months that each request still has to load, and how often they have failed so far."""
-    listed = requested_months(requests).groupBy("request_id", *RUN_MONTH).agg(row_count("times_listed"))
+    elements = requested_months(requests)
+    listed = elements.groupBy("request_id", *RUN_MONTH).agg(row_count("times_listed"))
     return (
         with_month_state(listed, log)
         .where("NOT is_loaded")
@@ -32,7 +33,9 @@ def backfill_plan(requests: DataFrame, log: DataFrame) -> DataFrame:
 def window_coverage(log: DataFrame, schedule: Schedule) -> DataFrame:
     """Each window of the schedule as 'succeeded', 'unsuccessful' or 'missed', by its runs."""
     parameters = [*RUN_MONTH, "p_day"]
-    runs = log.groupBy(*parameters).agg(row_count("log_rows"), count_where(IS_SUCCESS, "success_rows"))
+    runs = log.groupBy(*parameters).agg(
+        row_count("log_rows"), count_where(IS_SUCCESS, "success_rows")
+    )
     coverage = (
         "CASE WHEN log_rows = 0 THEN 'missed' WHEN success_rows > 0 THEN 'succeeded' "
         "ELSE 'unsuccessful' END AS coverage"
@@ -82,7 +85,10 @@ def lake_audit(log: DataFrame, files: DataFrame, one_file_per_month: bool = True
     logged = (
         log.where(f"{IS_SUCCESS} AND {all_present_sql(*RUN_MONTH)}")
         .groupBy(*RUN_MONTH)
-        .agg(F.expr("max_by(bytes_written, log_id) AS logged_bytes"), F.expr(f"{allowed} AS allowed"))
+        .agg(
+            F.max_by("bytes_written", "log_id").alias("logged_bytes"),
+            F.expr(allowed).alias("allowed"),
+        )
     )
     verdict = (
         "CASE WHEN allowed IS NULL THEN 'unlogged' WHEN file_count = 0 THEN 'missing' "

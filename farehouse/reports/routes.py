@@ -57,7 +57,13 @@ def top_routes(raw: DataFrame, zones: DataFrame, count: int = 100) -> DataFrame:
         .withColumn("route_rank", F.row_number().over(Window.orderBy(*order)))
     )
     return with_zone_labels(busiest, zones).select(
-        "route_rank", *ROUTE, "pickup_zone", "dropoff_zone", "trip_count", "avg_fare", "avg_duration"
+        "route_rank",
+        *ROUTE,
+        "pickup_zone",
+        "dropoff_zone",
+        "trip_count",
+        "avg_fare",
+        "avg_duration",
     )
 
 

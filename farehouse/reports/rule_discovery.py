@@ -52,14 +52,13 @@ def propose_rules(raw: DataFrame) -> list[Proposal]:
 
 
 def rule_proposals(raw: DataFrame) -> DataFrame:
-    """The proposals that would touch any rows, how many, and whether silver already has the rule."""
+    """The proposals that would touch any rows, how many, and whether silver already has them."""
     proposals = propose_rules(raw)
     rules = [proposal.as_rule(number) for number, proposal in enumerate(proposals)]
-    in_force = {(rule.effect, rule.test) for rule in RULES}
     described = local_frame(
         raw.sparkSession,
         (
-            (rule.number, rule.name, rule.column, rule.test, proposal.evidence, (rule.effect, rule.test) in in_force)
+            (rule.number, rule.name, rule.column, rule.test, proposal.evidence, _is_in_force(rule))
             for rule, proposal in zip(rules, proposals, strict=True)
         ),
         "rule_no int, rule_name string, column_name string, condition string, evidence string, "
@@ -73,6 +72,10 @@ def rule_proposals(raw: DataFrame) -> DataFrame:
     )
 
 
+def _is_in_force(rule: Rule) -> bool:
+    return any((rule.effect, rule.test) == (known.effect, known.test) for known in RULES)
+
+
 def _for_measure(profile: Row, row_count: int) -> Iterator[Proposal]:
     column = profile.column_name
     missing = row_count - profile.value_count

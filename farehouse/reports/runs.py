@@ -107,7 +107,9 @@ def recovery_times(log: DataFrame) -> DataFrame:
         .agg(F.expr(f"min(end_time) FILTER (WHERE {IS_SUCCESS}) AS recovered_at"))
     )
     backwards = -F.expr(minute_number_sql("end_time"))
-    next_success = running(instants, "recovered_at", F.min, RUN_MONTH, [F.desc("end_time")], backwards)
+    next_success = running(
+        instants, "recovered_at", F.min, RUN_MONTH, order=[F.desc("end_time")], section=backwards
+    )
     return join_lookup(ended.where(IS_FAILED), next_success, [*RUN_MONTH, "end_time"]).select(
         "log_id",
         *RUN_MONTH,

@@ -33,7 +33,7 @@ def verify_silver(silver: DataFrame) -> DataFrame:
     summary = pin(silver_summary(silver), "summary")
     found = summary.first()
     require((found.min_tip or 0) >= 0, f"silver holds a tip of {found.min_tip}")
-    require(not found.null_airport_fees, f"silver holds {found.null_airport_fees} null airport fees")
+    require(not found.null_airport_fees, f"{found.null_airport_fees} airport fees are null")
     require((found.min_duration or 0) >= 0, f"a valid trip lasts {found.min_duration} minutes")
     return summary
 

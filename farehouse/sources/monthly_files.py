@@ -43,7 +43,7 @@ class Source(ABC):
 
     @abstractmethod
     def trip_stream(self, **options: str) -> DataFrame:
-        """The trips of files in the current layout as they appear, each with its ``source_file``."""
+        """The trips of files in the current layout as they appear, with their ``source_file``."""
 
     @abstractmethod
     def zone_lookup(self) -> DataFrame:

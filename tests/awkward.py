@@ -160,7 +160,7 @@ def _run_log(draw: random.Random) -> list[dict]:
     def logged(log_id: int) -> dict:
         start = _time(draw)
         end = start + draw.choice([1, 1, 1, -1]) * draw.choice(_SPANS)
-        missing = {name: None for name in ("run_id", "start_time", "end_time") if draw.random() < 0.1}
+        missing = {key: None for key in ("run_id", "start_time", "end_time") if draw.random() < 0.1}
         return _run(draw) | {"log_id": log_id, "start_time": start, "end_time": end} | missing
 
     return [logged(log_id) for log_id in draw.sample(range(-5, 2_000), 600)]

@@ -13,7 +13,11 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from farehouse import schemas
 from farehouse.operators.dimensions import dim_location
 
-_OLD_TYPES = {"vendorid": IntegerType(), "passenger_count": DoubleType(), "ratecodeid": DoubleType()}
+_OLD_TYPES = {
+    "vendorid": IntegerType(),
+    "passenger_count": DoubleType(),
+    "ratecodeid": DoubleType(),
+}
 OLD_RECORDS = StructType(
     [
         StructField(field.name, _OLD_TYPES.get(field.name, field.dataType))

@@ -10,7 +10,7 @@ from farehouse.sources.monthly_files import FolderSource
 from farehouse.storage import Location
 from tests.building import OLD_RECORDS, file_of, table
 
-_PUBLISHED_NAMES = {"vendorid": "VendorID", "pulocationid": "PULocationID", "airport_fee": "Airport_fee"}
+_PUBLISHED_NAMES = {name.lower(): name for name in ("VendorID", "PULocationID", "Airport_fee")}
 
 
 class Publisher:
@@ -32,10 +32,12 @@ class Publisher:
         (self.folder / file_of(month)).write_text("not Parquet")
 
     def publish_zones(self) -> None:
-        lines = ['"LocationID","Borough","Zone","service_zone"', "1,North,Pier,Core", "2,South,Hill,Core"]
+        header = '"LocationID","Borough","Zone","service_zone"'
+        lines = [header, "1,North,Pier,Core", "2,South,Hill,Core"]
         (self.folder / "zone_lookup.csv").write_text("\n".join(lines))
 
 
 def data_files(folder: Location) -> set[Path]:
     """The Parquet files below a local ``folder``."""
-    return {path for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet") if path.is_file()}
+    local = Path(str(folder).removeprefix("file:"))
+    return {path for path in local.rglob("*.parquet") if path.is_file()}

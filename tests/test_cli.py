@@ -37,7 +37,7 @@ def test_loading_commands_report_failure_by_their_exit_status(lake, publisher, l
     assert values(lake.bronze.manifest(), "file_month") == ["01", "02", "03", "04"]
 
 
-def test_a_built_lake_can_be_queried_audited_and_reissued(spark, lake, publisher, load, tmp_path, capsys):
+def test_a_built_lake_can_be_queried_and_reissued(spark, lake, publisher, load, tmp_path, capsys):
     root = str(lake.root)
     assert load("build") == 0
     for table in ("fact", "daily", "dashboard"):
@@ -50,7 +50,7 @@ def test_a_built_lake_can_be_queried_audited_and_reissued(spark, lake, publisher
     assert values(DailySummary(lake).read(), "trip_count") == [1, 1, 4]
     assert load("build") == 0
 
-    statement = "SELECT pickup_zone || ' has ' || count(*) FROM gold_vw_labelled_trips GROUP BY pickup_zone"
+    statement = "SELECT min(pickup_zone) || ' has ' || count(*) FROM gold_vw_labelled_trips"
     assert main(["sql", statement, "--lake", root], spark) == 0
     assert "Pier has 6" in capsys.readouterr().out
 

@@ -74,8 +74,10 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
         "FROM trip_records GROUP BY ROLLUP (source_file)"
         for name in TRIP_COLUMNS
     )
-    expected = {(row["source_file"], row["name"]): row for row in run_sql(exact, folder).to_pylist()}
-    for source_file, name, value_count, estimate in approx_distinct_profile(spark, folder).collect():
+    truths = run_sql(exact, folder).to_pylist()
+    expected = {(row["source_file"], row["name"]): row for row in truths}
+    profile = approx_distinct_profile(spark, folder)
+    for source_file, name, value_count, estimate in profile.collect():
         truth = expected.pop((source_file, name))
         assert value_count == truth["n"]
         assert (estimate == 0) == (value_count == 0)

@@ -17,7 +17,8 @@ def test_rounding_by_arithmetic_equals_the_cast(spark):
         [np.arange(40_000), random.integers(0, 2 * 10**10, 40_000), 2 * 10**10 + np.arange(-5, 5)]
     )
     ties = half_cents / 200
-    near = [ties, np.nextafter(ties, np.inf), np.nextafter(ties, -np.inf), ties - 4e-7, ties + 0.0025]
+    neighbours = (np.nextafter(ties, side) for side in (np.inf, -np.inf))
+    near = [ties, *neighbours, ties - 4e-7, ties + 0.0025]
     sizes = np.concatenate([*near, 10 ** random.uniform(-12, 20, 40_000), [np.inf, np.nan, 1e308]])
     rows = spark.createDataFrame(pa.table({"x": [*sizes, *-sizes, None]}))
 

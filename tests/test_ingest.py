@@ -65,7 +65,8 @@ def test_a_month_is_landed_logged_and_then_skipped(lake, publisher):
     assert data_files(lake.bronze.root) == files
 
     (run,) = lake.run_log.read().collect()
-    assert (run.log_id, run.status, run.files_written, run.bytes_written) == (1, "SUCCESS", *counters)
+    assert (run.log_id, run.status) == (1, "SUCCESS")
+    assert (run.files_written, run.bytes_written) == counters
     now = datetime.now(UTC).replace(tzinfo=None)
     assert now - timedelta(minutes=10) < run.start_time < run.end_time < now
 
@@ -206,9 +207,11 @@ def test_ingest_from_a_table_heeds_the_existing_log(spark, sample_folder):
 
 def test_the_manifest_counts_the_rows_of_every_month(spark, folder):
     sizes = """
-        SELECT source_file[10:13] AS file_year, source_file[15:16] AS file_month, count(*) AS row_count
+        SELECT source_file[10:13] AS file_year, source_file[15:16] AS file_month,
+            count(*) AS row_count
         FROM trip_records WHERE source_file SIMILAR TO 'tripdata_\\d{4}-(0[1-9]|1[0-2])\\.parquet'
         GROUP BY ALL
     """
-    manifest = bronze.bronze_manifest(spark, folder).where("files_written > 0 AND bytes_written > 0")
+    manifest = bronze.bronze_manifest(spark, folder)
+    assert manifest.where("files_written < 1 OR bytes_written < 1").isEmpty()
     assert_same(manifest.drop("files_written", "bytes_written"), run_sql(sizes, folder))

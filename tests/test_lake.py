@@ -146,12 +146,14 @@ def test_merging_the_same_calls_again_changes_nothing(spark, lake, awkward_folde
     for _ in range(2):
         lake.run_log.create(tables.path("run_log"))
         lake.run_log.merge(tables.read("run_calls"))
-    assert_same(lake.run_log.read().drop("call_id"), run_sql(plain_sql(run_log_merge), awkward_folder))
+    expected = run_sql(plain_sql(run_log_merge), awkward_folder)
+    assert_same(lake.run_log.read().drop("call_id"), expected)
 
 
 def test_runs_keep_their_ids_when_waiting_calls_are_merged(lake):
     run_log = RunLog(lake.root / "log", max_waiting=4)
-    outcome = ["'FAILED' AS status", "0L AS files_written", "0L AS bytes_written", "'' AS error_message"]
+    counters = ["0L AS files_written", "0L AS bytes_written"]
+    outcome = ["'FAILED' AS status", *counters, "'' AS error_message"]
     for count, month in enumerate(["01", "02", "03"], start=1):
         runs = run_log.start(month_requests(lake, [("2024", month)]), "job")
         run_log.end(runs.selectExpr("run_id", *outcome))
@@ -184,7 +186,8 @@ def test_the_daily_summary_follows_editions(spark, lake):
 
 def test_every_dashboard_fact_covers_all_clean_trips(spark, lake, folder):
     tables = Tables(spark, folder)
-    extracts = {row.extract: row for row in refresh_dashboard(lake, tables.trips, tables.zones).collect()}
+    listed = refresh_dashboard(lake, tables.trips, tables.zones)
+    extracts = {row.extract: row for row in listed.collect()}
     totals = "SELECT count(*) AS trip_count, sum(total_amount) AS revenue FROM clean"
     (expected,) = run_sql(with_shared_sql(totals), folder).to_pylist()
 

@@ -32,7 +32,10 @@ def clean(folder: str, columns: str, condition: str):
 
 @pytest.mark.parametrize(
     ("query", "target", "most"),
-    [(models.fare_model, "fare_amount", 0.3), (models.trip_duration_model, "trip_duration_mins", 0.5)],
+    [
+        (models.fare_model, "fare_amount", 0.3),
+        (models.trip_duration_model, "trip_duration_mins", 0.5),
+    ],
 )
 def test_regression_beats_the_median(spark, scale, query, target, most):
     scored = query(spark, scale).toArrow().to_pandas()
@@ -57,10 +60,11 @@ def test_tipped_trips_get_higher_probabilities(spark, scale):
     ],
     ids=["fare", "duration", "tip"],
 )
-def test_every_later_trip_gets_a_finite_prediction(spark, folder, query, condition, least, greatest):
+def test_every_later_trip_gets_a_prediction(spark, folder, query, condition, least, greatest):
     scored = query(spark, folder).toArrow()
     *shown, prediction = scored.column_names
-    assert_same(scored.select(shown), clean(folder, ", ".join(shown), f"{IS_LATER} AND {condition}"))
+    later = clean(folder, ", ".join(shown), f"{IS_LATER} AND {condition}")
+    assert_same(scored.select(shown), later)
     assert scored[prediction].to_pandas().between(least, greatest).all()
 
 
@@ -85,7 +89,8 @@ def test_predictions_ignore_the_outcomes_of_later_trips(spark, sample_folder, pr
 
 def test_predictions_are_null_without_training_trips(spark):
     raw, areas = frame(spark, [trip("2025-08-01")]), zones(spark)
-    for scored in (predict_fares(raw), predict_durations(raw, areas), predict_card_tips(raw, areas)):
+    results = [predict_fares(raw), predict_durations(raw, areas), predict_card_tips(raw, areas)]
+    for scored in results:
         assert values(scored, scored.columns[-1]) == [None]
 
 
@@ -101,7 +106,8 @@ def test_forecast_beats_repeating_the_last_week(spark, scale):
     trips = {(row["borough"], row["pickup_date"]): row["n"] for row in rows}
 
     forecast = models.daily_demand_forecast(spark, scale).collect()
-    assert len(forecast) == 28 * run_sql("SELECT count(DISTINCT borough) FROM zone_lookup", scale)[0][0].as_py()
+    boroughs = run_sql("SELECT DISTINCT borough FROM zone_lookup WHERE borough IS NOT NULL", scale)
+    assert len(forecast) == 28 * len(boroughs)
     error = naive_error = 0
     for borough, day, actual, predicted in forecast:
         assert actual == trips.get((borough, day), 0)
@@ -123,7 +129,8 @@ def test_zone_clusters_are_tight_and_settled(spark, scale):
     tables = Tables(spark, scale)
     profiles = hourly_profiles(tables.trips, tables.zones, 20)
     rows = models.zone_demand_clusters(spark, scale).join(profiles, "location_id").collect()
-    points, labels = np.array([row.profile for row in rows]), np.array([row.cluster_id for row in rows])
+    points = np.array([row.profile for row in rows])
+    labels = np.array([row.cluster_id for row in rows])
     assert set(labels) == {0, 1, 2, 3}
 
     centres = np.array([points[labels == each].mean(axis=0) for each in range(4)])
@@ -151,7 +158,8 @@ def test_k_means_uses_all_clusters_although_most_points_are_copies():
 def test_anomaly_scores_single_out_planted_faults(spark):
     start = datetime(2024, 1, 10, 8)
     usual = [
-        trip(start + timedelta(days=n), 9 + n % 4, trip_distance=1.9 + n % 3 / 10, fare_amount=11.0 + n % 3)
+        trip(start + timedelta(days=n), minutes=9 + n % 4)
+        | {"trip_distance": 1.9 + n % 3 / 10, "fare_amount": 11.0 + n % 3}
         for n in range(120)
     ]
     # Meter faults made up for this test. All of them pass the fixed rules.

@@ -26,7 +26,8 @@ from tests.comparing import run_sql
 
 def test_running_total_carries_over_sections(spark):
     draw = random.Random(0)
-    amounts = {key: [draw.randint(-5, 9) for _ in range(size)] for key, size in (("a", 90), ("b", 3))}
+    sizes = {"a": 90, "b": 3}
+    amounts = {key: [draw.randint(-5, 9) for _ in range(size)] for key, size in sizes.items()}
     rows = [(key, n, amount) for key in amounts for n, amount in enumerate(amounts[key])]
     frame = local_frame(spark, rows, "key string, n int, amount bigint")
     totals = running(frame, "amount", F.sum, ["key"], ["n"], section=F.expr("n DIV 7"))

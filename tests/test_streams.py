@@ -50,7 +50,11 @@ def stop_once_and_resume(monkeypatch, start, after_writes: int) -> None:
 @pytest.mark.parametrize(
     ("position", "query"),
     enumerate(
-        [streams.stream_daily_windows, streams.stream_gold_zone_totals, streams.stream_quality_monitor]
+        [
+            streams.stream_daily_windows,
+            streams.stream_gold_zone_totals,
+            streams.stream_quality_monitor,
+        ]
     ),
 )
 def test_totals_survive_a_stop_between_batches(lake, tables, monkeypatch, position, query):
@@ -80,7 +84,7 @@ def test_landing_copies_whole_months_although_their_parts_arrive_apart(spark, la
     assert_same(landing_report(lake), expected)
 
 
-def test_landing_takes_late_files_with_old_dates_and_survives_a_stop(spark, lake, tmp_path, monkeypatch):
+def test_landing_survives_a_stop_and_takes_files_with_old_dates(spark, lake, tmp_path, monkeypatch):
     publisher = Publisher(spark, tmp_path / "source")
     publisher.publish("2024-02", [trip(), trip()])
     stop_once_and_resume(monkeypatch, lambda: land_arrivals(lake, publisher.source), after_writes=1)
