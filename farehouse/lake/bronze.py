@@ -15,9 +15,17 @@ from farehouse.functions.aggregates import row_count
 from farehouse.functions.months import FILE_MONTH, Month
 from farehouse.functions.quoting import aliased, parquet_sql, text_sql
 from farehouse.operators.frames import local_frame, union_all
-from farehouse.schemas import BIGINT, LAKE_FILES, STRING, TRIP_RECORDS, WALL_CLOCK, schema
+from farehouse.schemas import (
+    BIGINT,
+    LAKE_FILES,
+    STRING,
+    TRIP_COLUMNS,
+    TRIP_RECORDS,
+    WALL_CLOCK,
+    schema,
+)
 from farehouse.sources.arrivals import file_stream
-from farehouse.sources.layouts import DATA_FILES, Layout, find_layouts, list_files
+from farehouse.sources.layouts import AT_ANY_DEPTH, DATA_FILES, Layout, find_layouts, list_files
 from farehouse.storage import Location
 
 # The folder for rows whose file is not named after a month. It sorts before every real month.
@@ -31,6 +39,8 @@ MANIFEST = schema(
     bytes_written=BIGINT,
 )
 _LINEAGE = schema(source_file=STRING, published_at=WALL_CLOCK)
+# A file that another tool has copied in is its own source.
+_SOURCE_FILE = "coalesce(source_file, _metadata.file_name) AS source_file"
 
 
 class Bronze:
@@ -67,12 +77,9 @@ class Bronze:
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The rows of ``months`` in the current layout. No other month's files are even listed."""
-        folders = self.folders(months)
-        layouts = find_layouts(self.spark, folders)
+        layouts = find_layouts(self.spark, self.folders(months))
         if not layouts:
             return self._scan(TRIP_RECORDS, [])
-        if len(layouts) == 1 and layouts[0].schema is not None:
-            layouts = [replace(layouts[0], patterns=folders)]
         return union_all(map(self._read_layout, layouts))
 
     def _read_layout(self, layout: Layout) -> DataFrame:
@@ -105,7 +112,7 @@ class Bronze:
         # A file may have been replaced by the time it is read. Its successor arrives next.
         options = {"pathGlobFilter": DATA_FILES, "ignoreMissingFiles": "true", **options}
         landed = file_stream(self.spark, f"{self.root}/year=*/month=*", _LINEAGE, options)
-        return landed.select("source_file")
+        return landed.selectExpr(_SOURCE_FILE)
 
     def listing(self, shown_as: str) -> DataFrame:
         """The stored files with their size and time, with ``shown_as`` in place of the root."""
@@ -155,11 +162,12 @@ class Bronze:
             f"NOT (year = {text_sql(year)} AND month = {text_sql(month)})"
             for year, month in sorted(leaving_out)
         ]
-        columns = [*TRIP_RECORDS.names, "year AS file_year", "month AS file_month"]
+        columns = [*TRIP_COLUMNS, _SOURCE_FILE, "year AS file_year", "month AS file_month"]
         return f"SELECT {', '.join(columns)} FROM {files} WHERE {' AND '.join(tests) or 'true'}"
 
     def _select_layout_sql(self, layout: Layout) -> str:
-        files = parquet_sql(f"{self.root}/{{{','.join(map(self._below_root, layout.patterns))}}}")
+        listed = ",".join(map(self._below_root, layout.patterns))
+        files = parquet_sql(f"{self.root}/{{{listed}}}", **AT_ANY_DEPTH)
         folder = "regexp_extract(_metadata.file_path, '.*/year=([^/]*)/month=([^/]*)/', {})"
         month = {"file_year": folder.format(1), "file_month": folder.format(2)}
         return f"SELECT {', '.join(aliased(layout.columns_sql() | month))} FROM {files}"

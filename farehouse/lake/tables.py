@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.months import Month
 from farehouse.lake.bronze import NO_MONTH, Bronze
 from farehouse.lake.layout import TRIPS_FOLDER, Lake
 from farehouse.operators.filing import filed_rows, months_named
@@ -40,6 +41,9 @@ class LakeTables(Tables):
     def trips_of_files(self, files: DataFrame) -> DataFrame:
         return keep_matching(self.lake.bronze.read([*months_named(files), NO_MONTH]), files)
 
+    def trips_as_stored(self, month: Month | None = None) -> DataFrame:
+        return self.lake.bronze.read([month] if month else None)
+
     def trip_paths(self) -> list[str]:
         return self.lake.bronze.folders()
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.predicates import finite_sql
 from farehouse.functions.quoting import aliased
 from farehouse.operators.cleaning import only_clean, to_silver
-from farehouse.operators.frames import pin
+from farehouse.operators.frames import materialize
 from farehouse.operators.quantiles import exact_quantiles
 from farehouse.operators.star import ROUTE, with_zone_labels
 from farehouse.schemas import DROPOFF, PICKUP
@@ -31,7 +31,6 @@ _QUARTILE_SPAN = 1.349
 _LEAST_SPREAD = 2
 
 _QUARTILES = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "high": Fraction(3, 4)}
-_MAX_PINNED_NORMS = 200_000
 
 # Over the raw columns, since steps of 5 percent need no exact cents.
 _MEASURES = {
@@ -86,7 +85,7 @@ def anomaly_scores(raw: DataFrame, zones: DataFrame, alert_score: float = ALERT_
     steps = {name: f"floor({_STEPS_PER_E} * ln(1D + {sql}))" for name, sql in _MEASURES.items()}
     measured = only_clean(raw).selectExpr("*", *aliased(steps))
     trips = to_silver(measured, keep=["source_file", *steps])
-    norms = pin(peer_norms(trips), "norms", _MAX_PINNED_NORMS)
+    norms = materialize(peer_norms(trips), "norms")
 
     for number, check in enumerate(CHECKS):
         own = norms.where(F.col("check_no") == number)

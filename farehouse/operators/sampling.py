@@ -31,10 +31,17 @@ def stratified_sample(
     """
     sizes = rows.groupBy(*strata).agg(row_count("size"))
     quotas = pin(sizes.selectExpr("*", f"(size + {one_in - 1}) DIV {one_in} AS quota"), "quotas")
-    groups = rows.groupBy(*rows.columns).agg(row_count("copies")).join(quotas, list(strata))
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    content = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
+    groups = (
+        rows.groupBy(*rows.columns)
+        .agg(row_count("copies"))
+        .withColumn("content", F.expr(f"xxhash64({seed}L, {content})"))
+        .join(quotas, list(strata))
+    )
 
     while True:
-        shortlist = materialize(_low_tickets(groups, seed, margin, rows_per_task), "shortlist")
+        shortlist = materialize(_low_tickets(groups, margin, rows_per_task), "shortlist")
         filled = shortlist.groupBy(*strata, "quota").count().where("count >= quota")
         if quotas.join(filled, list(strata), "left_anti").isEmpty():
             break
@@ -51,7 +58,7 @@ def stratified_sample(
     return ranked.where("place <= quota").selectExpr(*rows.columns, "size / quota AS weight")
 
 
-def _low_tickets(groups: DataFrame, seed: int, margin: float, rows_per_task: int) -> DataFrame:
+def _low_tickets(groups: DataFrame, margin: float, rows_per_task: int) -> DataFrame:
     """Give each copy in a group of identical rows a ticket of its own, and keep the low ones.
 
     Rows without copies are sifted at once. A large group is first cut into pieces, which are spread
@@ -61,13 +68,10 @@ def _low_tickets(groups: DataFrame, seed: int, margin: float, rows_per_task: int
     def ticket_sql(copy: str) -> str:
         return f"shiftrightunsigned(xxhash64(content, {copy}), 11) / pow(2, 53) * size"
 
-    # Hashing skips nulls, so which columns are null is hashed as well.
-    content = ", ".join(f"{name}, isnull({name})" for name in groups.columns)
     bar = f"quota + {margin}D * (sqrt(quota) + {margin}D)"
     last_copy = f"least(copies, first_copy + {rows_per_task}) - 1"
     return (
-        groups.withColumn("content", F.expr(f"xxhash64({seed}L, {content})"))
-        .withColumn("first_copy", F.expr(f"explode(sequence(0L, copies - 1, {rows_per_task}L))"))
+        groups.selectExpr("*", f"explode(sequence(0L, copies - 1, {rows_per_task}L)) AS first_copy")
         .where(f"copies > 1 OR {ticket_sql('first_copy')} < {bar}")
         .repartition(groups.sparkSession.sparkContext.defaultParallelism, "content", "first_copy")
         .withColumn("copy", F.expr(f"explode(sequence(first_copy, {last_copy}))"))

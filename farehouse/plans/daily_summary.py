@@ -13,7 +13,7 @@ from farehouse.functions.times import day_of
 from farehouse.lake import Lake
 from farehouse.operators.cleaning import FIT_FOR_ANALYSIS, to_measures
 from farehouse.operators.editions import EDITION, as_first_edition, latest_editions, newer_editions
-from farehouse.operators.frames import pin, union_all
+from farehouse.operators.frames import materialize, union_all
 from farehouse.operators.joins import keep_matching
 
 
@@ -61,7 +61,7 @@ def _contributions(raw: DataFrame) -> DataFrame:
         .groupBy(*EDITION, day)
         .agg(row_count("trip_count"), *sums("total_cents"))
     )
-    return pin(totals, "contributions")
+    return materialize(totals, "contributions")
 
 
 def _days(parts: DataFrame) -> DataFrame:

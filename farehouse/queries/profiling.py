@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.months import Month
 from farehouse.lake.tables import open_tables
 from farehouse.reports import profiling, rule_discovery
 
@@ -9,7 +10,7 @@ from farehouse.reports import profiling, rule_discovery
 def bronze_profile_report(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
     """Volume, nulls, bad patterns and value ranges of each file, or only of ``YYYY-MM``."""
     tables = open_tables(spark, folder)
-    return profiling.file_profile(tables.trips_of_month(month) if month else tables.trips)
+    return profiling.file_profile(tables.trips_as_stored(Month.parse(month) if month else None))
 
 
 def bronze_schema_report(spark: SparkSession, folder: str) -> DataFrame:

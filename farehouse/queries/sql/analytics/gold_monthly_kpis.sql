@@ -2,7 +2,8 @@ WITH months AS (
     SELECT
         pickup_month, count(*) AS trip_count,
         sum(total_amount)::DECIMAL(20, 2) AS revenue, sum(tip_amount)::DECIMAL(20, 2) AS tips,
-        avg(fare_amount) AS avg_fare, avg(trip_distance_miles) AS avg_distance, avg(trip_duration_mins) AS avg_duration,
+        avg(fare_amount) AS avg_fare, avg(trip_distance_miles) AS avg_distance,
+        avg(trip_duration_mins) AS avg_duration,
         avg(passenger_count) FILTER (is_passenger_known = 1) AS avg_passengers
     FROM clean
     WHERE pickup_month IS NOT NULL

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT source_file, vendor_id, total_amount - list_sum([
-        fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee
+        fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+        congestion_surcharge, airport_fee
     ]) AS gap
     FROM clean
     WHERE total_amount IS NOT NULL

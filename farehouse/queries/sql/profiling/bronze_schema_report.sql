@@ -3,7 +3,8 @@ WITH types AS (
         layout,
         lower(column_name) AS column_name,
         CASE column_type
-            WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+            WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
             ELSE lower(column_type)
         END AS found_type
     FROM (
@@ -21,7 +22,8 @@ files AS (
 )
 SELECT
     layout, source_file, column_name, expected_type, found_type,
-    CASE WHEN found_type IS NULL THEN 'missing' WHEN found_type <> expected_type THEN 'type_differs' ELSE 'ok' END
+    CASE WHEN found_type IS NULL THEN 'missing' WHEN found_type <> expected_type THEN 'type_differs'
+        ELSE 'ok' END
         AS verdict,
     file_rows
 FROM (SELECT *, unnest((SELECT list(expected) FROM expected), recursive := true) FROM files)

@@ -6,7 +6,10 @@ WITH cells AS (
     ) ON COLUMNS(* EXCLUDE (row_no, vendor, payment)) INTO NAME column_name VALUE is_null
 ),
 patterns AS (
-    SELECT vendor, payment, ifnull(string_agg(column_name, ',' ORDER BY column_name) FILTER (is_null), '') AS null_columns
+    SELECT
+        vendor, payment,
+        ifnull(string_agg(column_name, ',' ORDER BY column_name) FILTER (is_null), '')
+            AS null_columns
     FROM cells
     GROUP BY row_no, vendor, payment
 )

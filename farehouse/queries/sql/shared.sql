@@ -1,5 +1,5 @@
--- Definitions that the other statements build on, in DuckDB's dialect. They are written for plainness,
--- and share nothing with the Spark code that they are compared with.
+-- Definitions that the other statements build on, in DuckDB's dialect. They are written for
+-- plainness, and share nothing with the Spark code that they are compared with.
 WITH editions AS (
     SELECT *, NULL::TIMESTAMP AS published_at FROM trip_records
     UNION ALL BY NAME
@@ -23,9 +23,10 @@ silver_editions AS (
         TRY_CAST(dolocationid AS SMALLINT) AS dropoff_location_id,
         tpep_pickup_datetime AS pickup_datetime,
         tpep_dropoff_datetime AS dropoff_datetime,
-        TRY_CAST(epoch(date_trunc('minute', dropoff_datetime) - date_trunc('minute',
-            pickup_datetime)) / 60
-            AS INT) AS trip_duration_mins,
+        TRY_CAST(
+            epoch(date_trunc('minute', dropoff_datetime) - date_trunc('minute', pickup_datetime))
+                / 60 AS INT
+        ) AS trip_duration_mins,
         TRY_CAST(trip_distance::TEXT AS DECIMAL(10, 2)) AS trip_distance_miles,
         ifnull(TRY_CAST(passenger_count AS UTINYINT), 0)::INT AS passenger_count,
         substr(store_and_fwd_flag || ' ', 1, 1) AS store_and_fwd_flag,
@@ -72,8 +73,8 @@ all_runs AS (
     SELECT *, NULL::BIGINT AS call_id FROM run_log
     UNION ALL BY NAME
     SELECT
-        (SELECT ifnull(max(log_id), 0)
-            FROM run_log) + row_number() OVER (ORDER BY called_at, call_id) AS log_id,
+        (SELECT ifnull(max(log_id), 0) FROM run_log)
+            + row_number() OVER (ORDER BY called_at, call_id) AS log_id,
         call_id, pipeline_name, run_id, p_year, p_month, p_day, 'RUNNING' AS status,
         called_at AS start_time
     FROM (SELECT DISTINCT * FROM run_calls WHERE call_type = 'START')
@@ -92,8 +93,8 @@ daily_schedule AS (
         strftime(window_start, '%Y') AS p_year,
         strftime(window_start, '%m') AS p_month,
         strftime(window_start, '%d') AS p_day
-    FROM range(TIMESTAMP '2024-01-01 06:00:00', TIMESTAMP '2025-12-31 06:00:00',
-        INTERVAL 1 DAY) t(window_start)
+    FROM range(TIMESTAMP '2024-01-01 06:00:00', TIMESTAMP '2025-12-31 06:00:00', INTERVAL 1 DAY)
+        AS t(window_start)
 ),
 -- The codes that meters record.
 codes(dimension, member_id, label, short_code) AS (

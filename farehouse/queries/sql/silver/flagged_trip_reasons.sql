@@ -1,5 +1,6 @@
 SELECT
-    source_file, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, total_amount,
+    source_file, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount,
+    total_amount,
     concat_ws(',',
         if(trip_distance <= 0, 'bad_distance', NULL),
         if(fare_amount <= 0, 'bad_fare', NULL),

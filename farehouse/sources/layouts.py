@@ -4,10 +4,16 @@ Older files lack columns or store codes as doubles, and one Parquet scan can't m
 are grouped by the schema in their footers, and each group is converted as it is read.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from hashlib import sha256
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
@@ -16,8 +22,11 @@ from farehouse.errors import SPARK_ERRORS, require
 from farehouse.functions.quoting import aliased, name_sql
 from farehouse.operators.frames import local_frame, side_by_side, union_all
 from farehouse.schemas import TRIP, TRIP_RECORDS
+from farehouse.storage import Location
 
 DATA_FILES = "*.parquet"
+AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILES}
+MAX_FOOTERS_ONE_BY_ONE = 64
 
 # The files of one Spark write differ only in their numbers, and share a schema.
 _SPARK_FILE = r"part-[0-9]+-([0-9a-f-]{36})[^/]*\.parquet$"
@@ -57,7 +66,8 @@ class Layout:
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of these files in the current layout."""
         columns = aliased(self.columns_sql())
-        return spark.read.schema(self.schema).parquet(*self.patterns).selectExpr(*columns)
+        reader = spark.read.schema(self.schema).options(**AT_ANY_DEPTH)
+        return reader.parquet(*self.patterns).selectExpr(*columns)
 
     def _column_sql(self, wanted: StructField) -> str:
         field = self.stored(wanted.name)
@@ -87,37 +97,72 @@ def list_files(spark: SparkSession, paths: Sequence[str], names: str = DATA_FILE
     )
 
 
-def find_layouts(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
+def find_layouts(
+    spark: SparkSession, paths: Sequence[str], max_footers: int = MAX_FOOTERS_ONE_BY_ONE
+) -> list[Layout]:
     """Group the Parquet files below ``paths`` by the names and types of their trip columns.
 
-    One footer is read per Spark write, however many files it made, and one per other file.
+    One footer is read per Spark write, however many files it made, and one per other file. A path
+    whose files all share a layout is listed as a whole.
     """
     if not paths:
         return []
-    written_by = F.regexp_extract("path", _SPARK_FILE, 1)
-    literal_path = F.regexp_replace("path", r"[\\*?\[\]{},]", r"\\$0")
-    groups = (
-        list_files(spark, paths)
-        .groupBy(
-            F.regexp_replace(literal_path, _SPARK_FILE, "part-*-$1*.parquet").alias("pattern"),
-            F.when(written_by != "", written_by).otherwise(F.col("path")).alias("write"),
-        )
-        .agg(F.min(literal_path).alias("sample"))
-        .collect()
-    )
-    samples = {group.write: group.sample for group in groups}
-    schemas = side_by_side(spark, lambda path: _trip_fields(spark, path), samples.values())
+    writes = _writes(list_files(spark, paths))
+    found = sorted(writes.collect())
+    if len({write.kind for write in found}) > max_footers:
+        found = sorted(_by_footer(writes).collect())
+    samples = {write.kind: write.sample for write in found}
+    schemas = side_by_side(spark, partial(_trip_fields, spark), samples.values())
     schema_of = dict(zip(samples, schemas, strict=True))
 
     patterns = defaultdict(list)
-    for group in sorted(groups):
-        patterns[schema_of[group.write]].append(group.pattern)
-    return [Layout(schema, found) for schema, found in patterns.items()]
+    for path in paths:
+        prefix = f"{Location(spark, path)}/"
+        below = [write for write in found if f"{write.sample}/".startswith(prefix)]
+        stored = {schema_of[write.kind] for write in below}
+        if len(stored) == 1 and None not in stored:
+            patterns[stored.pop()].append(path)
+        else:
+            for write in below:
+                patterns[schema_of[write.kind]].append(_pattern_of(write.sample))
+    return [Layout(schema, listed) for schema, listed in patterns.items()]
+
+
+def _writes(files: DataFrame) -> DataFrame:
+    """One ``sample`` file per folder and ``kind``; files of a kind are known to share a schema."""
+    written_by = F.nullif(F.regexp_extract("path", _SPARK_FILE, 1), F.lit(""))
+    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    kind = F.coalesce(written_by, "path").alias("kind")
+    return files.groupBy(folder, kind).agg(F.min("path").alias("sample"))
+
+
+def _by_footer(writes: DataFrame) -> DataFrame:
+    """Let tasks compare the footers. A file that they can't open stays a kind of its own."""
+
+    @F.udf(useArrow=True)
+    def footer(path: str) -> str:
+        try:
+            stored = pq.read_schema(quote(path, safe=":/@"))
+        except (OSError, pa.ArrowException):
+            return path
+        return sha256(stored.remove_metadata().serialize()).hexdigest()
+
+    tasks = writes.sparkSession.sparkContext.defaultParallelism
+    return writes.repartition(tasks, "sample").withColumn("kind", footer("sample"))
+
+
+def _pattern_of(sample: str) -> str:
+    """A glob for the files of the write that made ``sample``, in its folder."""
+    return re.sub(_SPARK_FILE, r"part-*-\1*.parquet", _escaped(sample))
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 def _trip_fields(spark: SparkSession, path: str) -> StructType | None:
     try:
-        stored = spark.read.parquet(path).schema
+        stored = spark.read.parquet(_escaped(path)).schema
     except SPARK_ERRORS:
         return None
     by_name = {field.name.lower(): StructField(field.name, field.dataType) for field in stored}

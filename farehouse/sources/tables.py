@@ -6,7 +6,6 @@ from farehouse import schemas
 from farehouse.functions.months import FILE_MONTH_SQL, Month
 from farehouse.functions.quoting import aliased, parquet_sql
 from farehouse.operators.dimensions import dim_location
-from farehouse.operators.frames import local_frame
 from farehouse.operators.joins import keep_matching
 from farehouse.sources.arrivals import file_stream
 from farehouse.storage import Location
@@ -68,10 +67,10 @@ class Tables:
         """All trips that are stored now for the distinct ``source_file`` names in ``files``."""
         return keep_matching(self.trips, files)
 
-    def trips_of_month(self, month: str) -> DataFrame:
-        """The trips in the file of the month ``YYYY-MM``."""
-        name = [(Month.parse(month).file_name,)]
-        return self.trips_of_files(local_frame(self.spark, name, "source_file string"))
+    def trips_as_stored(self, month: Month | None = None) -> DataFrame:
+        """The trips of one month's file or of all, read with the schema in the files themselves."""
+        rows = self.spark.read.parquet(self.path("trip_records"))
+        return rows.where(rows["source_file"] == month.file_name) if month else rows
 
     def trip_paths(self) -> list[str]:
         """Where the trip files of all layouts lie."""

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.lake import Lake
 from farehouse.session import setting
 
-_SMALL_STATE_PARTITIONS = 2
+_CORES_PER_STATE_PARTITION = 4
+_MAX_STATE_PARTITIONS = 256
 
 
 def start_stream(
@@ -40,4 +41,6 @@ def small_state(lake: Lake) -> AbstractContextManager[None]:
     Every batch writes a file per partition of the state, and by default there are as many as the
     cluster needs for shuffling trips. The trips are still added up by all tasks that read them.
     """
-    return setting(lake.spark, "spark.sql.shuffle.partitions", str(_SMALL_STATE_PARTITIONS))
+    cores = lake.spark.sparkContext.defaultParallelism
+    partitions = min(max(cores // _CORES_PER_STATE_PARTITION, 2), _MAX_STATE_PARTITIONS)
+    return setting(lake.spark, "spark.sql.shuffle.partitions", str(partitions))

@@ -98,7 +98,9 @@ def _trips(draw: random.Random, count: int) -> list[dict]:
     reversals = [row | {"fare_amount": -12.0} for row in draw.choices(rows, k=count // 10)]
     misfiled = [row | {"source_file": draw.choice(_FILES)} for row in draw.choices(rows, k=30)]
     copies = draw.choices(rows + reversals, k=count // 5)
-    return [*rows, *reversals, *misfiled, *copies, *[trip()] * (count // 2)]
+    # Equal, although their bits differ.
+    twins = [trip(extra=0.0, mta_tax=nan), trip(extra=-0.0, mta_tax=-nan)]
+    return [*rows, *reversals, *misfiled, *copies, *twins, *[trip()] * (count // 2)]
 
 
 def _reissues(draw: random.Random, trips: list[dict]) -> list[dict]:

@@ -17,7 +17,7 @@ class Publisher:
     """Writes files as they come from outside: no ``source_file``, and names in mixed case."""
 
     def __init__(self, spark: SparkSession, folder: Path):
-        folder.mkdir()
+        folder.mkdir(parents=True)
         self.folder = folder
         self.source = FolderSource(Location(spark, str(folder)))
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 from math import nan
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -30,6 +31,7 @@ from farehouse.queries.gold import gold_labelled_trips
 from farehouse.queries.ingest import run_log_merge
 from farehouse.reports.profiling import schema_report
 from farehouse.reports.verification import verify_dimensions
+from farehouse.sources import layouts
 from farehouse.sources.tables import Tables
 from farehouse.storage import scratch_folder
 from tests.building import OLD_RECORDS, file_of, frame, trip, values, zone_rows, zones
@@ -66,6 +68,30 @@ def test_the_schema_report_survives_drifting_and_broken_files(spark, tmp_path):
     ]
 
 
+def test_many_footers_are_compared_by_tasks_with_the_same_result(spark, tmp_path, monkeypatch):
+    publisher = Publisher(spark, tmp_path / "my source")
+    for month in ("2023-11", "2023-12", "2024-01", "2024-02"):
+        publisher.publish(month, [trip()], old_layout=month < "2024")
+    publisher.publish_garbage("2024-[03]")
+    paths = [str(publisher.folder)]
+    found = layouts.find_layouts(spark, paths)
+    assert [len(layout.patterns) for layout in found] == [2, 2, 1]
+
+    read_footer = Mock(wraps=layouts._trip_fields)
+    monkeypatch.setattr(layouts, "_trip_fields", read_footer)
+    assert layouts.find_layouts(spark, paths, max_footers=0) == found
+    assert read_footer.call_count == len(found)
+
+
+def test_a_bronze_folder_that_another_tool_has_filled_can_be_read(spark, lake, tmp_path):
+    for year, month in (("2023", "12"), ("2024", "01")):
+        folder = tmp_path / f"lake/bronze/trips/year={year}/month={month}/copied"
+        Publisher(spark, folder).publish(f"{year}-{month}", [trip()], old_layout=year == "2023")
+    expected = [("01", file_of("2024-01"), 2), ("12", file_of("2023-12"), 2)]
+    for rows in (lake.bronze.read(), spark.sql(lake.bronze.select_sql())):
+        assert values(rows, "file_month", "source_file", "vendorid") == expected
+
+
 @pytest.mark.parametrize("persistent", [False, True])
 def test_views_span_layouts_and_see_new_months(spark, lake, persistent):
     land(lake, [trip(source_file=file_of("2023-12"), passenger_count=nan)], OLD_RECORDS)
