@@ -60,6 +60,10 @@ class Commands:
     def retry(self) -> RetryPolicy:
         return RetryPolicy(self.args.retries, self.args.retry_pause)
 
+    def init(self) -> None:
+        """Create the run log, empty or with the runs of an existing log."""
+        self.lake.run_log.create(self.args.history)
+
     def ingest(self) -> None:
         """Land one month, unless it is loaded."""
         month, day = self.args.month, self.args.day
@@ -95,6 +99,10 @@ class Commands:
         args = self.args
         _show(build_lake(self.spark, args.source, args.lake, args.prefix, args.catalog, self.retry))
 
+    def silver(self) -> None:
+        """Bring the stored silver table up to date with bronze, or keep it so with --every."""
+        silver.follow_bronze(self.lake, self.stored, self.args.every).awaitTermination()
+
     def gold(self) -> None:
         """Rebuild a stored gold table from the lake's bronze layer."""
         lake, stored = self.lake, self.stored
@@ -107,13 +115,11 @@ class Commands:
                 _show(refresh_dashboard(lake, stored.trips, stored.zones))
 
     def stream(self) -> None:
-        """Run a stream until it has caught up, or for good with --every."""
+        """Follow the source with a stream until it has caught up, or for good with --every."""
         lake, every = self.lake, self.args.every
         match self.args.name:
             case "landing":
                 started = [landing.land_arrivals(lake, self.source, every, self.retry)]
-            case "silver":
-                started = [silver.follow_bronze(lake, self.stored, every)]
             case "reissues":
                 started = [silver.follow_reissues(lake, self.delivered, every)]
             case "calls":
@@ -159,6 +165,8 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=method)
         return added
 
+    command(Commands.init, on_lake).add_argument("--history", help="a run log in Parquet")
+
     one = command(Commands.ingest, loading)
     one.add_argument("month", type=Month.parse, help="YYYY-MM")
     one.add_argument("--day", default=ingest.FIRST_DAY, help="logged with the run")
@@ -182,8 +190,9 @@ def build_parser() -> ArgumentParser:
     command(Commands.sql, on_lake).add_argument("statement")
 
     stream = command(Commands.stream, loading)
-    stream.add_argument("name", choices=["landing", "silver", "reissues", "calls", "totals"])
-    stream.add_argument("--every", help="an interval such as '10 minutes'")
+    stream.add_argument("name", choices=["landing", "reissues", "calls", "totals"])
+    for following in (stream, command(Commands.silver, on_lake)):
+        following.add_argument("--every", help="an interval such as '10 minutes'")
 
     query = command(Commands.query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -127,10 +127,10 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return to_measures(only_clean(raw), keep)
 
 
-def dated_trips(raw: DataFrame) -> DataFrame:
+def dated_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The :func:`clean_trips` that have a pickup time, with its date, month and hour."""
     return (
-        clean_trips(raw)
+        clean_trips(raw, keep)
         .where("pickup_datetime IS NOT NULL")
         .withColumns(
             {

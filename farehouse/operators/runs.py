@@ -40,6 +40,7 @@ def month_states(log: DataFrame) -> DataFrame:
     """One row per month in the log. One success makes it loaded, whatever happened later."""
     return log.groupBy(*RUN_MONTH).agg(
         F.expr(f"count_if({IS_SUCCESS}) > 0 AS is_loaded"),
+        F.min("start_time").alias("first_tried_at"),
         F.expr(f"min(end_time) FILTER (WHERE {IS_SUCCESS}) AS first_loaded_at"),
         count_where(IS_FAILED, "failed_attempts"),
         count_where(IS_RUNNING, "open_attempts"),

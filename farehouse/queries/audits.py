@@ -1,9 +1,9 @@
-"""Audits of the trip files."""
+"""Audits of the trip files, and of what decisions about them do to gold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.lake.tables import open_tables
-from farehouse.reports import audits
+from farehouse.reports import audits, impact
 
 
 def pickup_month_spill(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,25 @@ def reissued_month_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What a republished file would change, row by row, before it is reloaded."""
     tables = open_tables(spark, folder)
     return audits.reissue_diff(tables.trips, tables.read("trip_reissues"))
+
+
+def reissue_gold_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's clean trips and revenue would move if the reissues were applied."""
+    tables = open_tables(spark, folder)
+    return impact.reissue_impact(tables.trips, tables.read("trip_reissues"))
+
+
+def silver_to_gold_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips and the money that each rule takes out of each file on the way to gold."""
+    return impact.gold_bridge(open_tables(spark, folder).trips)
+
+
+def outlier_limit_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """What gold would hold under tighter or looser limits for distance and fare."""
+    return impact.limit_sensitivity(open_tables(spark, folder).trips)
+
+
+def airport_fee_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport pickups without the airport fee, and fees charged away from an airport."""
+    tables = open_tables(spark, folder)
+    return audits.airport_fee_audit(tables.trips, tables.zones)

@@ -63,6 +63,11 @@ def month_load_check(
     return loads.load_check(months, open_tables(spark, folder).run_log)
 
 
+def month_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How fresh the lake is: the wait for each month's first successful load."""
+    return loads.load_latency(open_tables(spark, folder).run_log)
+
+
 def schedule_window_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The daily schedule's windows, to find those that were missed or never succeeded."""
     return loads.window_coverage(open_tables(spark, folder).run_log, DAILY)

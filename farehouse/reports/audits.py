@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import count_where, row_count, share, sums
-from farehouse.functions.amounts import money, money_sum
+from farehouse.functions.amounts import money, money_sum, money_sum_or_zero
 from farehouse.functions.months import file_month_start, with_file_month
 from farehouse.functions.times import day_of, month_number, month_of
 from farehouse.operators.cleaning import CHARGES, cents_column, clean_trips, to_measures
+from farehouse.operators.dimensions import IS_AIRPORT, zone_ids
 from farehouse.operators.editions import latest_editions
 from farehouse.operators.filing import months_named
 from farehouse.operators.frames import local_frame, materialize, union_all
@@ -137,6 +138,26 @@ def total_reconciliation(raw: DataFrame) -> DataFrame:
     )
 
 
+def airport_fee_audit(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per file and vendor, clean airport pickups without the fee, and fees charged anywhere else.
+
+    Silver turns a missing fee into 0, so ``without_fee`` also shows what that default hides.
+    """
+    airports = zone_ids(zones.where(IS_AIRPORT), "airport_id")
+    elsewhere = "airport_id IS NULL AND airport_fee_cents > 0"
+    return (
+        clean_trips(raw, keep=["source_file"])
+        .join(airports, F.expr("pickup_location_id = airport_id"), "left")
+        .groupBy("source_file", "vendor_id")
+        .agg(
+            F.count("airport_id").alias("airport_pickups"),
+            count_where("airport_id IS NOT NULL AND airport_fee_cents <= 0", "without_fee"),
+            count_where(elsewhere, "charged_elsewhere"),
+            money_sum_or_zero(f"IF({elsewhere}, airport_fee_cents, 0)").alias("fees_elsewhere"),
+        )
+    )
+
+
 def reissue_diff(raw: DataFrame, reissues: DataFrame) -> DataFrame:
     """How the latest edition of each republished file differs from the landed one, repeats counted.
 

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import count_where, row_count
-from farehouse.functions.months import FILE_SUFFIX, RUN_MONTH
+from farehouse.functions.months import (
+    FILE_SUFFIX,
+    RUN_MONTH,
+    file_month_start,
+    requested_file,
+    with_file_month,
+)
 from farehouse.functions.predicates import all_present_sql
+from farehouse.functions.times import day_of, elapsed_seconds
 from farehouse.lake.layout import TRIPS_FOLDER
 from farehouse.operators.picking import first_rows
-from farehouse.operators.runs import IS_SUCCESS, requested_months, with_month_state
+from farehouse.operators.runs import IS_SUCCESS, month_states, requested_months, with_month_state
 from farehouse.operators.schedule import Schedule
 
 _MONTH_FOLDER = rf"\A{TRIPS_FOLDER}/year=([0-9]{{4}})/month=([0-9]{{2}})/"
@@ -19,6 +26,20 @@ def load_check(months: DataFrame, log: DataFrame) -> DataFrame:
     return with_month_state(months, log).select(*RUN_MONTH, "is_loaded", "first_loaded_at")
 
 
+def load_latency(log: DataFrame) -> DataFrame:
+    """How long after its end, and after the first attempt, each real month was first loaded."""
+    months = with_file_month(month_states(log).withColumn("source_file", requested_file()))
+    month_end = F.last_day(file_month_start())
+    return months.where("file_year = p_year AND file_month = p_month").select(
+        *RUN_MONTH,
+        "first_tried_at",
+        "first_loaded_at",
+        "failed_attempts",
+        F.date_diff(day_of("first_loaded_at"), month_end).alias("days_after_month_end"),
+        (elapsed_seconds("first_tried_at", "first_loaded_at") / 3600).alias("hours_of_trying"),
+    )
+
+
 def backfill_plan(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The months that each request still has to load, and how often they have failed so far."""
     elements = requested_months(requests)

@@ -59,8 +59,9 @@ def test_a_built_lake_can_be_queried_and_reissued(spark, lake, publisher, load,
     assert values(spark.read.parquet(audit), "verdict") == ["ok"] * 3
 
 
-def test_streams_fill_a_lake(lake, load):
-    for name in ("landing", "silver", "totals"):
-        assert load("stream", name) == 0
+def test_streams_fill_a_lake(spark, lake, load):
+    assert main(["init", "--lake", str(lake.root)], spark) == 0
+    assert load("stream", "landing") == load("stream", "totals") == 0
+    assert main(["silver", "--lake", str(lake.root)], spark) == 0
     assert lake.silver.read().count() == 6
     assert values(lake.gold("zone_months").read(), "pickup_zone", "trip_count") == [("Pier", 1)] * 3
