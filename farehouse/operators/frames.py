@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,14 +48,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def pin(rows: DataFrame, label: str, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
-    """Compute a result that is usually small now, so that later joins are planned by its real size.
+    """Compute a result that is usually small now, so that using it again costs nothing.
 
     Up to ``max_rows`` rows are kept in memory. More are stored, as by :func:`materialize`.
     """
+    few = _in_memory(rows, max_rows)
+    return materialize(rows, label) if few is None else few
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
+    """``rows``, computed and marked for broadcast if they number at most ``max_rows``."""
+    few = _in_memory(rows, max_rows)
+    return rows if few is None else F.broadcast(few)
+
+
+def _in_memory(rows: DataFrame, max_rows: int) -> DataFrame | None:
     few = collect_if_small(rows, max_rows)
-    if few is None:
-        return materialize(rows, label)
-    return rows.sparkSession.createDataFrame(few, rows.schema)
+    return None if few is None else rows.sparkSession.createDataFrame(few, rows.schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

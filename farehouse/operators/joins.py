@@ -18,9 +18,9 @@ def join_lookup(
     Adaptive execution broadcasts the lookup once it has measured it as small, and otherwise splits
     hot keys over many tasks. It can only split a join whose two sides both come straight from a
     shuffle, which a lookup just grouped by the same key does not. Passing its keys through an
-    expression gives the lookup a shuffle of its own.
+    expression that leaves them as they are gives the lookup a shuffle of its own.
     """
-    rekeyed = lookup.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in on})
+    rekeyed = lookup.withColumns({key: F.greatest(key, key) for key in on})
     joined = rows.join(rekeyed, list(on), how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import row_count
-from farehouse.operators.frames import materialize, pin
+from farehouse.operators.frames import broadcast_if_small, materialize
 from farehouse.operators.running import running
 
 ROWS_PER_TASK = 1 << 20
@@ -29,8 +29,8 @@ def stratified_sample(
     Stratified Sampling", 2013). Should that leave a stratum short, the margin is widened, so the
     winners are always those of a full sort. The columns in ``strata`` must not be null.
     """
-    sizes = rows.groupBy(*strata).agg(row_count("size"))
-    quotas = pin(sizes.selectExpr("*", f"(size + {one_in - 1}) DIV {one_in} AS quota"), "quotas")
+    quota = F.expr(f"(count(1) + {one_in - 1}) DIV {one_in} AS quota")
+    quotas = broadcast_if_small(rows.groupBy(*strata).agg(row_count("size"), quota))
     # Hashing skips nulls, so which columns are null is hashed as well.
     content = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
     groups = (

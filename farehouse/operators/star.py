@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.errors import require
-from farehouse.functions.aggregates import share
+from farehouse.functions.aggregates import share, sums
 from farehouse.functions.quoting import aliased
 from farehouse.functions.times import day_of
 from farehouse.operators.columns import value_counts
@@ -18,7 +18,7 @@ from farehouse.operators.dimensions import (
     Dimensions,
     zone_ids,
 )
-from farehouse.operators.frames import side_by_side, union_all
+from farehouse.operators.frames import union_all
 
 ENDS = ("pickup", "dropoff")
 ROUTE = [f"{end}_location_id" for end in ENDS]
@@ -35,7 +35,7 @@ class Link(NamedTuple):
     @property
     def columns_sql(self) -> list[str]:
         """The dimension's columns under the names they have next to a trip."""
-        return aliased({self.key: self.member_key, **self.labels})
+        return aliased({self.key: f"try_cast({self.member_key} AS SMALLINT)", **self.labels})
 
 
 def _zone_link(end: str) -> Link:
@@ -78,10 +78,13 @@ FACT_COLUMNS = (
 def with_labels(
     rows: DataFrame, dimensions: Dimensions, links: Iterable[Link] = LINKS
 ) -> DataFrame:
-    """Add the labels of ``links``. A null or unlisted key gives null labels, not Unknown."""
+    """Add the labels of ``links``. A null or unlisted key gives null labels, not Unknown.
+
+    Only members whose key is a ``smallint`` can match, so at most 65,536 are broadcast.
+    """
     for link in links:
         members = dimensions[link.dimension].selectExpr(*link.columns_sql)
-        rows = rows.join(members, link.key, "left")
+        rows = rows.join(F.broadcast(members.where(f"{link.key} IS NOT NULL")), link.key, "left")
     return rows
 
 
@@ -101,9 +104,16 @@ def labelled_trips(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def check_labelling(trips: DataFrame, dimensions: Dimensions) -> None:
-    """Fail if labelling drops or multiplies trips, as a repeated dimension key would."""
-    stages = [trips, with_labels(trips, dimensions)]
-    before, after = side_by_side(trips.sparkSession, lambda rows: rows.count(), stages)
+    """Fail if labelling drops or multiplies trips, as a repeated dimension key would.
+
+    Trips with the same keys fare alike in the joins, so both counts come from one grouping.
+    """
+    keys = trips.groupBy(*KEYS).count()
+    before, after = (
+        union_all([keys, with_labels(keys, dimensions).selectExpr("count AS labelled")])
+        .agg(*sums("count", "labelled"))
+        .first()
+    )
     require(before == after, f"labelling turned {before} trips into {after}")
 
 

@@ -62,16 +62,20 @@ def quality_breakdown(raw: DataFrame) -> DataFrame:
 def rule_counts(
     raw: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = ("source_file",)
 ) -> DataFrame:
-    """The rows that meet each rule, and those that meet no other rule with the same effect."""
+    """The rows that meet each rule, and those that meet no other rule with the same effect.
 
-    def hits_sql(some: Sequence[Rule]) -> str:
-        return str(sum(1 << rules.index(rule) for rule in some)) + "L"
+    Rows are grouped by a mask with one bit per rule, of which there may be 63, and only the groups
+    are multiplied by the rules.
+    """
+
+    def mask_sql(some: Sequence[Rule]) -> str:
+        return f"{sum(1 << rules.index(rule) for rule in some)}L"
 
     def entry_sql(rule: Rule) -> str:
-        rivals = hits_sql(with_effect(rules, rule.effect))
-        return f"struct({rule.number}, '{rule.effect}', {hits_sql([rule])}, {rivals})"
+        rivals = mask_sql(with_effect(rules, rule.effect))
+        return f"struct({rule.number}, '{rule.effect}', {mask_sql([rule])}, {rivals})"
 
-    hits = " | ".join(f"IF({rule.test}, {hits_sql([rule])}, 0L)" for rule in rules)
+    hits = " | ".join(f"IF({rule.test}, {mask_sql([rule])}, 0L)" for rule in rules)
     entries = ", ".join(map(entry_sql, rules))
     return (
         raw.groupBy(*by, F.expr(hits).alias("hits"))

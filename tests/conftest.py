@@ -21,6 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")
