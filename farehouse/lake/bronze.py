@@ -127,15 +127,15 @@ class Bronze:
     def select_sql(self) -> str:
         """A query for all of bronze that also finds months landed after it was written.
 
-        It covers the older layouts that are stored now. A month that lands later in another layout
-        than the current one needs a new query.
+        It names the months whose layout needs conversion, so it must be written anew after such a
+        month has been landed or replaced.
         """
         self._declare_current_layout()
         layouts = find_layouts(self.spark, self.folders())
         mixed = {
             self._month_of(pattern)
             for layout in layouts
-            if not layout.is_current
+            if layout.needs_conversion
             for pattern in layout.patterns
         }
         selects = [self._select_current_sql(leaving_out=mixed)]
@@ -156,7 +156,7 @@ class Bronze:
 
     def _select_current_sql(self, leaving_out: Collection[Month]) -> str:
         files = parquet_sql(
-            f"{self.root}/year=*", basePath=str(self.root), pathGlobFilter=DATA_FILES
+            str(self.root), pathGlobFilter=DATA_FILES, ignoreInvalidPartitionPaths="true"
         )
         tests = [
             f"NOT (year = {text_sql(year)} AND month = {text_sql(month)})"

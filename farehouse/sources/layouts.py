@@ -28,6 +28,8 @@ DATA_FILES = "*.parquet"
 AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILES}
 MAX_FOOTERS_ONE_BY_ONE = 64
 
+_WIDENED = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
+
 # The files of one Spark write differ only in their numbers, and share a schema.
 _SPARK_FILE = r"part-[0-9]+-([0-9a-f-]{36})[^/]*\.parquet$"
 
@@ -52,11 +54,17 @@ class Layout:
     def is_current(self) -> bool:
         return all(self.stored_type(field.name) == field.dataType.simpleString() for field in TRIP)
 
+    @property
+    def needs_conversion(self) -> bool:
+        """False if Spark's reader can fill in missing columns and widen the others by itself."""
+        found = ((self.stored_type(field.name), field.dataType.simpleString()) for field in TRIP)
+        return any(stored and _WIDENED.get(stored, stored) != wanted for stored, wanted in found)
+
     def columns_sql(self) -> dict[str, str]:
         """The columns of the current layout as SQL over the stored ones.
 
-        A missing column is null. In an older layout NaN stands for null, and codes lose any
-        fraction. A file that doesn't record its ``source_file`` is its own source.
+        A missing column is null. In a layout that needs conversion NaN stands for null, and codes
+        lose any fraction. A file that doesn't record its ``source_file`` is its own source.
         """
         origin = self.stored("source_file")
         return {field.name: self._column_sql(field) for field in TRIP} | {
@@ -72,7 +80,7 @@ class Layout:
     def _column_sql(self, wanted: StructField) -> str:
         field = self.stored(wanted.name)
         value = name_sql(field.name) if field else "NULL"
-        if field and isinstance(field.dataType, DoubleType | FloatType) and not self.is_current:
+        if field and isinstance(field.dataType, DoubleType | FloatType) and self.needs_conversion:
             # The cast would turn 2^63, the first double beyond bigint, into the greatest bigint.
             is_whole = isinstance(wanted.dataType, LongType)
             usable = f"{value} < pow(2, 63)" if is_whole else f"NOT isnan({value})"

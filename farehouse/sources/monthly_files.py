@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.errors import require
 from farehouse.functions.months import (
     FILE_PREFIX,
     FILE_SUFFIX,
@@ -116,7 +117,9 @@ class FolderSource(Source):
         )
 
     def zone_lookup(self) -> DataFrame:
-        return read_zone_csv(self._spark, f"{self._folder}/*{ZONE_FILE}")
+        found = self._folder.matches(f"*{ZONE_FILE}")
+        require(len(found) == 1, f"{self._folder} must hold one {ZONE_FILE}, not {len(found)}")
+        return read_zone_csv(self._spark, found[0])
 
     def _names(self) -> set[str]:
         return {

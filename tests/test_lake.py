@@ -10,6 +10,7 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.errors import CheckFailed, require
@@ -17,7 +18,7 @@ from farehouse.functions.months import Month
 from farehouse.lake.locking import exclusive
 from farehouse.lake.run_log import RunLog
 from farehouse.lake.views import LABELLED_TRIPS, SILVER_TRIPS, Views
-from farehouse.operators.cleaning import clean_trips
+from farehouse.operators.cleaning import clean_trips, to_silver
 from farehouse.operators.dimensions import all_dimensions
 from farehouse.operators.filing import filed_rows
 from farehouse.operators.star import LABELLED_COLUMNS, check_labelling
@@ -87,6 +88,7 @@ def test_a_bronze_folder_that_another_tool_has_filled_can_be_read(spark, lake, t
     for year, month in (("2023", "12"), ("2024", "01")):
         folder = tmp_path / f"lake/bronze/trips/year={year}/month={month}/copied"
         Publisher(spark, folder).publish(f"{year}-{month}", [trip()], old_layout=year == "2023")
+    Publisher(spark, tmp_path / "lake/bronze/trips/lookups").publish_zones()
     expected = [("01", file_of("2024-01"), 2), ("12", file_of("2023-12"), 2)]
     for rows in (lake.bronze.read(), spark.sql(lake.bronze.select_sql())):
         assert values(rows, "file_month", "source_file", "vendorid") == expected
@@ -110,6 +112,19 @@ def test_views_span_layouts_and_see_new_months(spark, lake, persistent):
     ]
 
 
+def test_a_view_takes_later_months_with_narrower_types_and_other_columns(spark, lake):
+    views = Views(spark)
+    views.publish_silver(lake.bronze.select_sql())
+    narrower = (
+        frame(spark, [trip(fare_amount=nan)])
+        .withColumn("VendorID", F.col("vendorid").cast("int"))
+        .withColumnRenamed("airport_fee", "some_new_fee")
+    )
+    lake.bronze.land(filed_rows(narrower))
+    for silver in (views.read(SILVER_TRIPS), to_silver(lake.bronze.read())):
+        assert values(silver, "vendor_id", "airport_fee", "is_outlier") == [(2, 0, 1)]
+
+
 def test_the_labelled_view_equals_the_labelled_trips(spark, lake, awkward_folder):
     tables, views = Tables(spark, awkward_folder), Views(spark)
     lake.bronze.add(filed_rows(tables.trips))
