@@ -1,15 +1,16 @@
 """Kinds of pickup zones, told apart by their daily rhythm."""
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.cleaning import dated_trips
-from farehouse.operators.dimensions import zone_ids
+from farehouse.operators.frames import materialize, side_by_side
 
-_RESTARTS = 20
-_MAX_STEPS = 300
+# One start can spend a cluster on a single odd zone.
+_STARTS = 3
+_MAX_STEPS = 200
 
 
 def hourly_profiles(raw: DataFrame, zones: DataFrame, min_trips: int) -> DataFrame:
@@ -22,50 +23,29 @@ def hourly_profiles(raw: DataFrame, zones: DataFrame, min_trips: int) -> DataFra
         .groupBy("location_id")
         .agg(F.sum("count").alias("trip_count"), F.expr(f"array({shares}) AS profile"))
         .where(F.col("trip_count") >= min_trips)
-        .join(zone_ids(zones, "location_id"), "location_id")
+        .join(zones, "location_id")
+        .select("location_id", "zone_name", "trip_count", "profile")
     )
 
 
 def cluster_zones(
     raw: DataFrame, zones: DataFrame, kinds: int = 4, min_trips: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Give each zone with a profile its ``cluster_id``, by k-means.
-
-    Spark reduces the trips to one profile per ``smallint`` id. Those are at most 65,536 rows of 24
-    numbers, so many starts can be tried in memory, and the tightest result is kept.
-    """
-    table = hourly_profiles(raw, zones, min_trips).toArrow().sort_by("location_id")
-    profiles = np.array(table["profile"].to_pylist()).reshape(-1, 24)
-    clusters = table.drop_columns("profile").append_column(
-        "cluster_id", pa.array(k_means(profiles, kinds, seed), pa.int32())
-    )
-    return (
-        raw.sparkSession.createDataFrame(clusters)
-        .join(zones, "location_id")
-        .select("location_id", "zone_name", "trip_count", "cluster_id")
-    )
+    """Give each zone with a profile its ``cluster_id``. The trips are read only once."""
+    profiles = hourly_profiles(raw, zones, min_trips).sortWithinPartitions("location_id")
+    return with_clusters(materialize(profiles, "profiles"), kinds, seed).drop("profile")
 
 
-def k_means(points: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The cluster of each point. All ``k`` clusters occur if that many points differ."""
-    distinct, labels = np.unique(points, axis=0, return_inverse=True)
-    if len(distinct) <= k:
-        return labels.ravel()
-    random = np.random.default_rng(seed)
-    tries = (_settle(points, random.choice(distinct, k, replace=False)) for _ in range(_RESTARTS))
-    return min(tries, key=lambda found: found[0])[1]
+def with_clusters(profiles: DataFrame, kinds: int, seed: int) -> DataFrame:
+    """Add the ``cluster_id`` of each ``profile``, from the tightest of a few runs of k-means."""
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster_id", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=kinds, initSteps=kinds, maxIter=_MAX_STEPS, tol=0, seed=seed + start)
+        return k_means.setPredictionCol("cluster_id").fit(points)
 
-def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's algorithm: the summed squared distances and the labels that it ends with."""
-    labels = None
-    for _ in range(_MAX_STEPS):
-        distances = np.square(points[:, None] - centres).sum(axis=2)
-        nearest = distances.argmin(axis=1)
-        if len(set(nearest)) < len(centres):
-            return np.inf, labels
-        if np.array_equal(nearest, labels):
-            break
-        labels = nearest
-        centres = np.array([points[labels == each].mean(axis=0) for each in range(len(centres))])
-    return distances.min(axis=1).sum(), labels
+    models = side_by_side(profiles.sparkSession, fit, range(_STARTS))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

@@ -79,7 +79,7 @@ def started_runs(calls: DataFrame) -> DataFrame:
     return (
         calls.where(IS_START)
         .selectExpr("call_id", "run_id", *PARAMETERS, "called_at AS start_time")
-        .distinct()
+        .dropDuplicates(["call_id"])
         .withColumn("status", F.lit(RUNNING))
     )
 

@@ -1,6 +1,6 @@
 """The whole flow from source files to labelled gold trips, with every row accounted for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.errors import require
@@ -56,8 +56,7 @@ def build_lake(
     lake.zone_file.land(source.zone_lookup())
     publish_views(lake, views)
 
-    offered = [_rows_per_month(rows, "source_rows") for rows in source.read(months)]
-    account = pin(_account(lake, views, offered), "account")
+    account = pin(_account(lake, views, source.read(months)), "account")
     unbalanced = account.where(f"NOT ({_BALANCES})").first()
     require(unbalanced is None, f"the layers disagree about a month: {unbalanced}")
     return account.select(*FILE_MONTH, *_COUNTS, "gold_revenue")
@@ -72,26 +71,24 @@ def publish_views(lake: Lake, views: Views) -> None:
 
 def _account(lake: Lake, views: Views, offered: list[DataFrame]) -> DataFrame:
     """What each layer holds for the months that the source offers, counted in the layer itself."""
-    bronze = lake.bronze.lineage().groupBy(*FILE_MONTH).agg(
-        F.expr("0L AS source_rows"),
-        row_count("bronze_rows"),
-        F.count("published_at").alias("reissued_rows"),
+    bronze = _per_month(
+        lake.bronze.lineage(), "bronze_rows", F.count("published_at").alias("reissued_rows")
     )
-    silver = views.read(SILVER_TRIPS).groupBy(*FILE_MONTH).agg(
-        row_count("silver_rows"), count_where(f"NOT ({FIT_FOR_ANALYSIS})", "excluded_rows")
+    silver = _per_month(
+        views.read(SILVER_TRIPS),
+        "silver_rows",
+        count_where(f"NOT ({FIT_FOR_ANALYSIS})", "excluded_rows"),
     )
-    gold = (
-        with_member_keys(views.read(LABELLED_TRIPS), views.read(DIMENSION_VIEWS[LOCATION]))
-        .groupBy(*FILE_MONTH)
-        .agg(
-            row_count("gold_rows"),
-            count_where(all_present_sql(*ROUTE), "gold_zoned_rows"),
-            *sums("total_amount"),
-        )
+    gold = _per_month(
+        with_member_keys(views.read(LABELLED_TRIPS), views.read(DIMENSION_VIEWS[LOCATION])),
+        "gold_rows",
+        count_where(all_present_sql(*ROUTE), "gold_zoned_rows"),
+        *sums("total_amount"),
     )
+    layers = union_all([bronze, silver, gold]).withColumn("source_rows", F.lit(0))
     revenue = F.expr("CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20, 2)) AS gold_revenue")
     return (
-        union_all([*offered, bronze, silver, gold])
+        union_all([layers, *(_per_month(rows, "source_rows") for rows in offered)])
         .groupBy(*FILE_MONTH)
         .agg(*sums(*_COUNTS, "reissued_rows"), revenue)
         .fillna(0, [*_COUNTS, "reissued_rows"])
@@ -99,5 +96,5 @@ def _account(lake: Lake, views: Views, offered: list[DataFrame]) -> DataFrame:
     )
 
 
-def _rows_per_month(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*FILE_MONTH).agg(row_count(name))
+def _per_month(rows: DataFrame, count: str, *more: Column) -> DataFrame:
+    return rows.groupBy(*FILE_MONTH).agg(row_count(count), *more)

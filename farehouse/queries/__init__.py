@@ -3,6 +3,8 @@
 ``folder`` holds raw tables; reports also take the root of a lake. It is only ever read: a job that
 stores something runs against an empty lake in the shared scratch folder, which makes it a full
 rehearsal of what :mod:`farehouse.plans` and :mod:`farehouse.streaming` do to a real one.
+
+A query with a fixed result has a file of the same name beside it that states that result in SQL.
 """
 
 import inspect
@@ -14,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SQL = resources.files(__name__) / "sql"
-
 
 def all_queries() -> dict[str, Query]:
     """The public functions of this package's modules, by name."""
@@ -30,10 +30,11 @@ def all_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """A DuckDB statement of what ``query`` returns, to test it by; None if SQL can't state that."""
-    file = _SQL / query.__module__.rpartition(".")[2] / f"{query.__name__}.sql"
+    file = resources.files(import_module(query.__module__).__package__) / f"{query.__name__}.sql"
     return with_shared_sql(file.read_text()) if file.is_file() else None
 
 
 def with_shared_sql(statement: str) -> str:
     """Put the definitions that all statements share, such as ``silver``, in front of one."""
-    return f"{(_SQL / 'shared.sql').read_text()}SELECT * FROM (\n{statement})"
+    shared = resources.files(__name__) / "shared.sql"
+    return f"{shared.read_text()}SELECT * FROM (\n{statement})"

@@ -144,11 +144,12 @@ def rate_code_summary(raw: DataFrame) -> DataFrame:
 def airport_summary(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly trips from and to each airport. A trip between two airports counts for both."""
     airports = zones.where(IS_AIRPORT)
-    ends = "stack(2, 'from', pickup_location_id, 'to', dropoff_location_id)"
+    ends = "stack(2, 'from', pulocationid, 'to', dolocationid) AS (direction, place)"
+    at_airports = raw.selectExpr("*", ends).join(
+        zone_ids(airports, "location_id"), F.expr("place = location_id")
+    )
     totals = (
-        dated_trips(raw)
-        .selectExpr("*", f"{ends} AS (direction, location_id)")
-        .join(zone_ids(airports, "location_id"), "location_id", "left_semi")
+        dated_trips(at_airports, keep=["location_id", "direction"])
         .groupBy("location_id", "direction", "pickup_month")
         .agg(
             row_count("trip_count"),

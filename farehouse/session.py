@@ -5,13 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A task holds rows of one or a few months, so it need not sort them before writing.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session in UTC without a web page. Unless given, the master is that of ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("farehouse").config(map={**defaults, **(settings or {})})
+    """A session with the default settings. Unless given, the master is that of ``spark-submit``."""
+    everything = {**DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("farehouse").config(map=everything)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.models.anomalies import anomaly_scores
-from farehouse.models.clusters import hourly_profiles, k_means
+from farehouse.models.clusters import hourly_profiles, with_clusters
 from farehouse.models.forecast import forecast_demand
 from farehouse.models.linear import Factor, LinearModel, Term, squared_loss
 from farehouse.models.trips import predict_card_tips, predict_durations, predict_fares
@@ -149,10 +149,10 @@ def test_every_zone_with_enough_pickups_is_clustered(spark, folder):
     assert_same(clusters.drop("cluster_id"), run_sql(with_shared_sql(busy), folder))
 
 
-def test_k_means_uses_all_clusters_although_most_points_are_copies():
-    points = np.array([[0.0, 0]] * 50 + [[1, 0], [2, 0], [3, 0], [4, 0]])
-    assert set(k_means(points, 4, seed=0)) == {0, 1, 2, 3}
-    assert set(k_means(points[:51], 4, seed=0)) == {0, 1}
+def test_all_clusters_are_used_although_most_profiles_are_equal(spark):
+    profiles = spark.range(54).selectExpr("id", "array(double(greatest(id, 49)), 0D) AS profile")
+    assert set(values(with_clusters(profiles, 4, seed=0), "cluster_id")) == {0, 1, 2, 3}
+    assert set(values(with_clusters(profiles.where("id <= 50"), 4, seed=0), "cluster_id")) == {0, 1}
 
 
 def test_anomaly_scores_single_out_planted_faults(spark):

@@ -20,7 +20,7 @@ def test_query_returns_what_its_sql_states(spark, folder, name):
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = Path(queries.__file__).parent.glob("sql/*/*.sql")
+    statements = Path(queries.__file__).parent.glob("*/*.sql")
     assert {path.stem for path in statements} == set(STATED)
 
 
