@@ -1,5 +1,5 @@
 """What is stored: the bronze files, the silver and gold tables, the run log and the views."""
 
-from farehouse.lake.layout import Lake
+from farehouse.lake.folders import Lake
 
 __all__ = ["Lake"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.months import Month
 from farehouse.lake.bronze import NO_MONTH, Bronze
-from farehouse.lake.layout import TRIPS_FOLDER, Lake
+from farehouse.lake.folders import TRIPS_FOLDER, Lake
 from farehouse.operators.filing import filed_rows, months_named
 from farehouse.operators.joins import keep_matching
 from farehouse.sources.tables import SCHEMAS, Tables

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import sums
 from farehouse.functions.times import minute_number_sql
-from farehouse.operators.running import running
+from farehouse.operators.cumulative import running
 
 # Of the instants with the greatest level, the first.
 _PEAK = "min(struct(-level AS depth, instant))"

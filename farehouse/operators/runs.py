@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from farehouse.functions.aggregates import count_where
 from farehouse.functions.months import RUN_MONTH
 from farehouse.functions.predicates import all_present_sql
+from farehouse.operators.cumulative import number_rows
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import join_lookup
 from farehouse.operators.picking import last_rows
-from farehouse.operators.running import number_rows
 
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"

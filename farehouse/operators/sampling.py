@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import row_count
+from farehouse.operators.cumulative import running
 from farehouse.operators.frames import broadcast_if_small, materialize
-from farehouse.operators.running import running
 
 ROWS_PER_TASK = 1 << 20
 MARGIN = 8.0

@@ -13,7 +13,7 @@ from farehouse.functions.months import (
 )
 from farehouse.functions.predicates import all_present_sql
 from farehouse.functions.times import day_of, elapsed_seconds
-from farehouse.lake.layout import TRIPS_FOLDER
+from farehouse.lake.folders import TRIPS_FOLDER
 from farehouse.operators.picking import first_rows
 from farehouse.operators.runs import IS_SUCCESS, month_states, requested_months, with_month_state
 from farehouse.operators.schedule import Schedule

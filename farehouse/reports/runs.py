@@ -10,10 +10,10 @@ from farehouse.functions.months import RUN_MONTH
 from farehouse.functions.predicates import all_present_sql
 from farehouse.functions.quoting import aliased
 from farehouse.functions.times import day_of, elapsed, elapsed_seconds, minute_number_sql
+from farehouse.operators.cumulative import running
 from farehouse.operators.intervals import open_counts
 from farehouse.operators.joins import join_lookup
 from farehouse.operators.picking import first_rows
-from farehouse.operators.running import running
 from farehouse.operators.runs import (
     IS_END,
     IS_FAILED,

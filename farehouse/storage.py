@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnLocation]] = ContextVar("made_in_scope")
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file systems.
@@ -81,6 +86,7 @@ class OwnLocation(Location):
 
     def remove(self) -> None:
         self._store.delete(self._path, True)
+        self._store.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._store.mkdirs(self._path)
@@ -102,4 +108,18 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
         shared = context.getCheckpointDir()
     folder = Location(spark, shared).new_child(label)
     folder.remove_at_exit()
+    _made_in_scope.get([]).append(folder)
     return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends."""
+    made: list[OwnLocation] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.lake import Lake
 from farehouse.session import setting
+from farehouse.storage import scratch_scope
 
 _CORES_PER_STATE_PARTITION = 4
 _MAX_STATE_PARTITIONS = 256
@@ -25,12 +26,17 @@ def start_stream(
     With an interval in ``every``, such as ``'10 minutes'``, the stream keeps running. Without, it
     ends once it has caught up with what has arrived.
     """
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", str(lake.stream_state(name)))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle_batch)
         .start()
     )
 

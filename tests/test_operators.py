@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators.clipping import clip_columns
+from farehouse.operators.cumulative import number_rows, running
 from farehouse.operators.frames import local_frame, pin
 from farehouse.operators.intervals import daily_peaks
 from farehouse.operators.joins import join_lookup, keep_matching
 from farehouse.operators.quantiles import exact_quantiles
-from farehouse.operators.running import number_rows, running
 from farehouse.operators.schedule import DAILY, Schedule
 from farehouse.queries import with_shared_sql
 from farehouse.queries.silver import outlier_limits_by_clipping

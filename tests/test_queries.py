@@ -1,11 +1,13 @@
 """Every query that SQL can state against that SQL, on sample, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from farehouse import queries
-from farehouse.queries import all_queries, bronze, gold, plain_sql, profiling, silver
+from farehouse.queries import Query, all_queries, bronze, gold, plain_sql, profiling, silver
 from farehouse.sources.tables import Tables
 from tests.building import file_of, values
 from tests.comparing import assert_same, run_sql
@@ -13,10 +15,25 @@ from tests.comparing import assert_same, run_sql
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, folder, name):
-    query = STATED[name]
-    assert_same(query(spark, folder), run_sql(plain_sql(query), folder))
+@pytest.fixture(scope="module", params=STATED)
+def query(request) -> Query:
+    return STATED[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(spark, query, sample_folder, awkward_folder, empty_folder) -> dict[str, Future]:
+    """The query's result for each folder. Sessions of their own let them run at the same time."""
+
+    def run(folder: str) -> pa.Table:
+        return query(spark.newSession(), folder).toArrow()
+
+    folders = (sample_folder, awkward_folder, empty_folder)
+    with ThreadPoolExecutor() as pool:
+        return {folder: pool.submit(run, folder) for folder in folders}
+
+
+def test_query_returns_what_its_sql_states(query, results, folder):
+    assert_same(results[folder].result(), run_sql(plain_sql(query), folder))
 
 
 def test_every_statement_belongs_to_a_query():

@@ -77,6 +77,14 @@ def test_the_run_log_survives_late_calls_and_a_stop(lake, tables, monkeypatch):
     assert_same(log.select("log_id"), expected.select(["log_id"]))
 
 
+def test_a_batch_leaves_nothing_in_scratch_space(spark, lake, tables):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    follow_calls(lake, tables.stream("run_calls")).awaitTermination()
+    assert set(os.listdir(shared)) == before
+    assert not lake.run_log.read().isEmpty()
+
+
 def test_landing_copies_whole_months_although_their_parts_arrive_apart(spark, lake, tables):
     lake.run_log.create(tables.path("run_log"))
     land_arrivals(lake, open_source(spark, tables.folder), **FILE_BY_FILE).awaitTermination()
