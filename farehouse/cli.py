@@ -208,7 +208,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("farehouse").setLevel(logging.INFO)
     try:
         args.run(Commands(spark or build_session(), args))
-    except CheckFailed as failure:
+    except (CheckFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0

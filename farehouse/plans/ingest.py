@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.months import RUN_MONTH
 from farehouse.functions.predicates import all_present_sql
 from farehouse.lake import Lake
-from farehouse.operators.frames import local_frame
+from farehouse.operators.frames import local_frame, pin
 from farehouse.operators.picking import first_rows
 from farehouse.operators.runs import IS_FAILED, SKIPPED, interrupted_months, not_loaded
 from farehouse.operators.schedule import Schedule
@@ -19,7 +19,6 @@ from farehouse.plans.copying import COUNTERS, RETRY, RetryPolicy, copy_and_log
 from farehouse.sources.monthly_files import Source
 
 FIRST_DAY = "01"
-RESULT = ["status", *COUNTERS, "error_message"]
 
 
 def load_months(
@@ -28,16 +27,15 @@ def load_months(
     """Load the requested months that aren't loaded yet, each as one run of ``job``.
 
     ``requests`` has one row per month, with ``p_year``, ``p_month`` and ``p_day``. It comes back
-    with the columns in :data:`RESULT`. The lock is held from checking the log to logging the
-    outcome, so jobs that run side by side never load a month twice.
+    with each month's status, counters and error. The lock is held from checking the log to logging
+    the outcome, so jobs that run side by side never load a month twice.
     """
     with lake.lock("ingest"):
-        pending = not_loaded(requests, lake.run_log.read(assign_ids=False))
-        runs = lake.run_log.start(pending, job)
-        outcomes = copy_and_log(lake, runs, source.read, source.worth_reading(runs), retry)
-    return requests.join(outcomes.select(*RUN_MONTH, *RESULT), RUN_MONTH, "left").fillna(
-        {"status": SKIPPED} | dict.fromkeys(COUNTERS, 0)
-    )
+        pending = pin(not_loaded(requests, lake.run_log.read(assign_ids=False)), "pending")
+        months = source.worth_reading(pending)
+        outcomes = copy_and_log(lake, job, pending, source.read, months, retry)
+    skipped = {"status": SKIPPED} | dict.fromkeys(COUNTERS, 0)
+    return requests.join(outcomes, RUN_MONTH, "left").fillna(skipped)
 
 
 def month_requests(

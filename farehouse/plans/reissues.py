@@ -1,11 +1,14 @@
 """Putting republished monthly files in place of the ones that bronze holds."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from farehouse.functions.months import Month
 from farehouse.lake import Lake
 from farehouse.operators.editions import latest_editions, newer_editions
 from farehouse.operators.filing import months_named, rows_of_months
-from farehouse.operators.frames import pin
 from farehouse.operators.joins import keep_matching
 from farehouse.plans.copying import RETRY, RetryPolicy, copy_and_log
 from farehouse.plans.ingest import month_requests
@@ -15,12 +18,15 @@ def apply_reissues(lake: Lake, reissues: DataFrame, retry: RetryPolicy = RETRY)
     """Replace each month by its latest edition in ``reissues``, and log a run for it.
 
     A reissued month keeps its ``published_at`` in bronze. So an edition that is applied again, or
-    one that arrives after a later one, changes nothing. Returns the runs with their outcomes.
+    one that arrives after a later one, changes nothing. Returns the outcome of each run.
     """
-    offered = pin(latest_editions(reissues), "editions")
+    offered = latest_editions(reissues)
     with lake.lock("ingest"):
-        held = lake.bronze.lineage(months_named(offered))
-        editions = pin(newer_editions(offered, held), "editions")
-        rows, months = keep_matching(reissues, editions), months_named(editions)
-        runs = lake.run_log.start(month_requests(lake, months), "reissue")
-        return copy_and_log(lake, runs, lambda some: [rows_of_months(rows, some)], months, retry)
+        editions = newer_editions(offered, lake.bronze.lineage(months_named(offered)))
+        read = partial(_read_months, keep_matching(reissues, editions))
+        months = months_named(editions)
+        return copy_and_log(lake, "reissue", month_requests(lake, months), read, months, retry)
+
+
+def _read_months(rows: DataFrame, months: Sequence[Month]) -> list[DataFrame]:
+    return [rows_of_months(rows, months)]

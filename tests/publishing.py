@@ -25,7 +25,8 @@ class Publisher:
         rows = table(trips, OLD_RECORDS if old_layout else schemas.TRIP_RECORDS)
         rows = rows.select(sorted(set(rows.column_names) - {"source_file"}))
         names = [_PUBLISHED_NAMES.get(name, name) for name in rows.column_names]
-        pq.write_table(rows.rename_columns(names), self.folder / file_of(month))
+        pq.write_table(rows.rename_columns(names), self.folder / ".draft")
+        (self.folder / ".draft").replace(self.folder / file_of(month))
 
     def publish_garbage(self, month: str) -> None:
         """A deliberately corrupt file."""

@@ -65,3 +65,26 @@ def test_streams_fill_a_lake(spark, lake, load):
     assert main(["silver", "--lake", str(lake.root)], spark) == 0
     assert lake.silver.read().count() == 6
     assert values(lake.gold("zone_months").read(), "pickup_zone", "trip_count") == [("Pier", 1)] * 3
+
+
+def test_calls_and_editions_are_taken_from_the_source(lake, publisher, load):
+    def deliver(call_id: int, call_type: str) -> None:
+        call = {"call_id": call_id, "call_type": call_type, "run_id": "a", "status": "FAILED"}
+        path = publisher.folder / f"run_calls.parquet/{call_id}.parquet"
+        write(path, [call | {"called_at": datetime(2025, 1, call_id)}], schemas.RUN_CALLS)
+
+    deliver(2, "END")
+    assert load("merge-calls") == 0
+    deliver(1, "START")
+    assert load("stream", "calls") == 0
+    assert values(lake.run_log.read(), "log_id", "status") == [(1, "FAILED")]
+
+    edition = [trip(published_at=datetime(2025, 1, 1))]
+    write(publisher.folder / "trip_reissues.parquet", edition, schemas.TRIP_REISSUES)
+    assert load("stream", "reissues") == 0
+    assert lake.silver.read().count() == 1
+
+
+def test_an_empty_lake_has_nothing_to_clean_and_no_gold(spark, lake):
+    assert main(["silver", "--lake", str(lake.root)], spark) == 0
+    assert main(["gold", "fact", "--lake", str(lake.root)], spark) == 1

@@ -60,9 +60,10 @@ def test_a_month_is_landed_logged_and_then_skipped(lake, publisher):
     counters = (len(files), sum(path.stat().st_size for path in files))
     assert first == ("2024", "01", "05", "SUCCESS", 3, *counters, "NA")
 
+    everything = data_files(lake.root)
     again = ingest_month(lake, publisher.source, *JANUARY, day="06").first()
     assert again == ("2024", "01", "06", "SKIPPED", 0, 0, 0, None)
-    assert data_files(lake.bronze.root) == files
+    assert data_files(lake.root) == everything
 
     (run,) = lake.run_log.read().collect()
     assert (run.log_id, run.status) == (1, "SUCCESS")

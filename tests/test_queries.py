@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from farehouse import queries
+from farehouse.operators.filing import filed_rows
 from farehouse.queries import Query, all_queries, bronze, gold, plain_sql, profiling, silver
 from farehouse.sources.tables import Tables
 from tests.building import file_of, values
@@ -61,3 +62,21 @@ def test_one_month_can_be_profiled_alone(spark, sample_folder):
     everything = profiling.bronze_profile_report(spark, sample_folder)
     assert values(alone, "source_file") == [file_of("2024-02")]
     assert_same(alone, everything.where(everything.source_file == file_of("2024-02")))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        silver.silver_trips,
+        silver.silver_verification_report,
+        bronze.bronze_month_scan,
+        profiling.bronze_profile_report,
+        gold.gold_dimensions,
+        gold.gold_labelled_trips,
+    ],
+)
+def test_a_report_gives_the_same_on_a_lake_as_on_raw_tables(spark, lake, awkward_folder, report):
+    tables = Tables(spark, awkward_folder)
+    lake.bronze.add(filed_rows(tables.trips))
+    lake.zone_file.land(tables.read("zone_lookup"))
+    assert_same(report(spark, str(lake.root)), run_sql(plain_sql(report), awkward_folder))

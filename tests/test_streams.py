@@ -136,3 +136,17 @@ def test_an_older_edition_that_arrives_later_changes_nothing(spark, lake, tmp_pa
     arrive(day=10, size=7)
     counts = lake.silver.read().groupBy("published_at").count()
     assert values(counts, "published_at", "count") == [(None, 1), (datetime(2025, 1, 20), 2)]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
+    publisher = Publisher(spark, tmp_path / "source")
+    monitor = totals.quality_monitor(publisher.source.trip_stream())
+    stream = monitor.start(lake, every="200 milliseconds")
+    try:
+        for month, fare in (("2024-01", 12.0), ("2024-02", 0.0)):
+            publisher.publish(month, [trip(fare_amount=fare)])
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    alerts = values(monitor.stored(lake), "source_file", "alert")
+    assert alerts == [(file_of("2024-01"), False), (file_of("2024-02"), True)]
