@@ -111,8 +111,16 @@ class Commands:
                 build_fact_table(lake, stored.trips, stored.zones)
             case "daily":
                 DailySummary(lake).rebuild(stored.trips)
-            case "dashboard":
-                _show(refresh_dashboard(lake, stored.trips, stored.zones))
+
+    def dashboard(self) -> None:
+        """Refresh the dashboard's extracts with the given months, or with all of bronze."""
+        changed = self.lake.bronze.read(self.args.months or None)
+        _show(refresh_dashboard(self.lake, changed, self.stored.zones))
+
+    def superseded(self) -> None:
+        """List the folders of earlier gold versions, for a retention policy to expire."""
+        for folder in self.lake.superseded_gold():
+            print(folder)
 
     def stream(self) -> None:
         """Follow the source with a stream until it has caught up, or for good with --every."""
@@ -186,7 +194,9 @@ def build_parser() -> ArgumentParser:
     build = command(Commands.build, loading)
     build.add_argument("--catalog", action="store_true", help="keep the views in the catalog")
 
-    command(Commands.gold, on_lake).add_argument("table", choices=["fact", "daily", "dashboard"])
+    command(Commands.gold, on_lake).add_argument("table", choices=["fact", "daily"])
+    command(Commands.dashboard, on_lake).add_argument("months", type=Month.parse, nargs="*")
+    command(Commands.superseded, on_lake)
     command(Commands.sql, on_lake).add_argument("statement")
 
     stream = command(Commands.stream, loading)

@@ -45,6 +45,11 @@ class Lake:
     def release(self, name: str) -> Release:
         return Release(self.root / f"gold/{name}")
 
+    def superseded_gold(self) -> list[str]:
+        """The folders of gold versions that nobody reads any more."""
+        tables = sorted((self.root / "gold").children())
+        return [folder for name in tables for folder in self.gold(name).superseded()]
+
     def control(self, name: str) -> VersionedTable:
         return VersionedTable(self.root / f"control/{name}")
 

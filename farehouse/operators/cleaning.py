@@ -127,19 +127,15 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return to_measures(only_clean(raw), keep)
 
 
+def with_pickup_calendar(trips: DataFrame) -> DataFrame:
+    """Add the ``pickup_date``, ``pickup_month`` and ``pickup_hour`` to silver rows."""
+    parts = {"pickup_date": day_of, "pickup_month": month_of, "pickup_hour": F.hour}
+    return trips.withColumns({name: part("pickup_datetime") for name, part in parts.items()})
+
+
 def dated_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The :func:`clean_trips` that have a pickup time, with its date, month and hour."""
-    return (
-        clean_trips(raw, keep)
-        .where("pickup_datetime IS NOT NULL")
-        .withColumns(
-            {
-                "pickup_date": day_of("pickup_datetime"),
-                "pickup_month": month_of("pickup_datetime"),
-                "pickup_hour": F.hour("pickup_datetime"),
-            }
-        )
-    )
+    return with_pickup_calendar(clean_trips(raw, keep).where("pickup_datetime IS NOT NULL"))
 
 
 def flag_counts() -> list[Column]:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from farehouse.errors import require
 from farehouse.functions.aggregates import share, sums
 from farehouse.functions.quoting import aliased
-from farehouse.functions.times import day_of
 from farehouse.operators.columns import value_counts
 from farehouse.operators.dimensions import (
     CODE_LISTS,
@@ -125,7 +124,7 @@ def between_known_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def with_member_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Make every key point to a dimension member, and add the ``pickup_date``.
+    """Make every key point to a dimension member.
 
     Null and unlisted codes become the list's Unknown member. Zones have no such member, so
     unlisted location ids become null.
@@ -133,10 +132,7 @@ def with_member_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for key in ROUTE:
         known = trips.join(zone_ids(zones, "known_id"), F.expr(f"{key} = known_id"), "left")
         trips = known.withColumn(key, F.col("known_id")).drop("known_id")
-    return trips.withColumns(
-        {codes.key: F.expr(_member_sql(codes)) for codes in CODE_LISTS}
-        | {"pickup_date": day_of("pickup_datetime")}
-    )
+    return trips.withColumns({codes.key: F.expr(_member_sql(codes)) for codes in CODE_LISTS})
 
 
 def _member_sql(codes: CodeList) -> str:

@@ -3,18 +3,21 @@
 A dashboard can't import single trips at full scale, so the facts are additive totals at three
 grains, whose size follows the calendar and the code lists. Each mean can be recomputed from a total
 and the count of trips that have a value.
+
+The totals are also kept per source file, so a refresh reads only the files that are new or changed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import row_count, sums
 from farehouse.functions.amounts import money_sum_or_zero
-from farehouse.functions.times import days_until_next, month_of
+from farehouse.functions.quoting import aliased
+from farehouse.functions.times import days_until_next
 from farehouse.lake import Lake
-from farehouse.operators.cleaning import clean_trips
+from farehouse.operators.cleaning import clean_trips, with_pickup_calendar
 from farehouse.operators.dimensions import CODE_LISTS, all_dimensions
-from farehouse.operators.frames import materialize, union_all
+from farehouse.operators.frames import union_all
 from farehouse.operators.star import ROUTE, with_member_keys
 
 DASHBOARD = "dashboard"
@@ -26,7 +29,14 @@ GRAINS = {
 }
 _ATTRIBUTES = list(dict.fromkeys(name for grain in GRAINS.values() for name in grain))
 
-_TOTALS = {
+_COUNTS = {
+    "trip_count": "count(1)",
+    "trips_with_fare": "count(fare_cents)",
+    "trips_with_miles": "count(distance_hundredths)",
+    "trips_with_minutes": "count(trip_duration_mins)",
+    "minutes": "coalesce(sum(trip_duration_mins), 0)",
+}
+_AMOUNTS = {
     "revenue": "total_cents",
     "fares": "fare_cents",
     "tips": "tip_cents",
@@ -35,15 +45,17 @@ _TOTALS = {
 
 
 def refresh_dashboard(lake: Lake, raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Publish all facts and dimensions as one release, from a single pass over the trips.
+    """Count the whole files in ``raw`` anew, keep all others, and publish the extracts together.
 
     Returns one row per extract as read back, with the trips and the revenue that each fact covers.
     """
-    facts = _facts(with_member_keys(clean_trips(raw), zones))
-    dimensions = all_dimensions(zones) | {"date": _calendar(facts["fact_hours"])}
-    extracts = facts | {f"dim_{name}": members for name, members in dimensions.items()}
     release = lake.release(DASHBOARD)
-    release.write(extracts)
+    with lake.lock(DASHBOARD):
+        totals = with_member_keys(_update_file_totals(lake, raw), zones)
+        facts = {name: _fact(totals, grain) for name, grain in GRAINS.items()}
+        dimensions = all_dimensions(zones) | {"date": _calendar(totals)}
+        extracts = facts | {f"dim_{name}": members for name, members in dimensions.items()}
+        release.write(extracts)
 
     covered = [*sums("trip_count"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")]
     return union_all(
@@ -56,40 +68,37 @@ def refresh_dashboard(lake: Lake, raw: DataFrame, zones: DataFrame) -> DataFrame
     )
 
 
-def _facts(trips: DataFrame) -> dict[str, DataFrame]:
-    grains = [list(map(F.col, grain)) for grain in GRAINS.values()]
-    totals = (
-        trips.withColumn("pickup_hour", F.hour("pickup_datetime"))
-        .withColumn("pickup_month", month_of("pickup_date"))
-        .groupingSets(grains, *_ATTRIBUTES)
-        .agg(F.grouping_id().alias("left_out"), *_measures())
+def _update_file_totals(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Store each file's totals at every grain, all from a single pass over its trips."""
+    fresh = (
+        with_pickup_calendar(clean_trips(raw, keep=["source_file"]))
+        .groupingSets(
+            [["source_file", *grain] for grain in GRAINS.values()], "source_file", *_ATTRIBUTES
+        )
+        .agg(
+            F.grouping_id().alias("left_out"),
+            *map(F.expr, aliased(_COUNTS)),
+            *sums(*_AMOUNTS.values()),
+        )
     )
-    stored = materialize(totals, "facts")
-
-    def fact(grain: list[str]) -> DataFrame:
-        others = [name for name in _ATTRIBUTES if name not in grain]
-        bits = sum(1 << _ATTRIBUTES[::-1].index(name) for name in others)
-        return stored.where(F.col("left_out") == bits).drop("left_out", *others)
-
-    return {name: fact(grain) for name, grain in GRAINS.items()}
+    table = lake.gold(f"{DASHBOARD}_by_file")
+    files = raw.select("source_file").distinct()
+    kept = table.read_or_empty(fresh.schema).join(files, "source_file", "left_anti")
+    return table.write(union_all([kept, fresh]))
 
 
-def _measures() -> list[Column]:
-    return [
-        row_count("trip_count"),
-        *(money_sum_or_zero(source).alias(name) for name, source in _TOTALS.items()),
-        F.expr("coalesce(sum(trip_duration_mins), 0) AS minutes"),
-        F.count("fare_cents").alias("trips_with_fare"),
-        F.count("distance_hundredths").alias("trips_with_miles"),
-        F.count("trip_duration_mins").alias("trips_with_minutes"),
-    ]
+def _fact(totals: DataFrame, grain: list[str]) -> DataFrame:
+    left_out = sum(1 << bit for bit, name in enumerate(reversed(_ATTRIBUTES)) if name not in grain)
+    amounts = (money_sum_or_zero(hundredths).alias(name) for name, hundredths in _AMOUNTS.items())
+    at_grain = totals.where(F.col("left_out") == left_out)
+    return at_grain.groupBy(*grain).agg(*sums(*_COUNTS), *amounts)
 
 
-def _calendar(facts: DataFrame) -> DataFrame:
+def _calendar(totals: DataFrame) -> DataFrame:
     """Every day of the months from the first pickup to the last."""
     month_ends = "explode(array(trunc(pickup_date, 'month'), last_day(pickup_date))) AS day"
     return (
-        facts.where("pickup_date IS NOT NULL")
+        totals.where("pickup_date IS NOT NULL")
         .selectExpr(month_ends)
         .distinct()
         .select(days_until_next("day").alias("days"))

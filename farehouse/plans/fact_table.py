@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from farehouse.errors import require
-from farehouse.functions.times import month_of
 from farehouse.lake import Lake
-from farehouse.operators.cleaning import clean_trips
+from farehouse.operators.cleaning import clean_trips, with_pickup_calendar
 from farehouse.operators.dimensions import Dimensions, all_dimensions
 from farehouse.operators.star import FACT_COLUMNS, unknown_keys, with_member_keys
 
@@ -18,11 +17,9 @@ def build_fact_table(lake: Lake, raw: DataFrame, zones: DataFrame) -> DataFrame:
     The new rows replace the old ones at once, and only after their keys have been checked. Nothing
     is shuffled: a task reads one source file, whose trips nearly all fall in one month.
     """
-    facts = with_member_keys(clean_trips(raw), zones).select(
-        *FACT_COLUMNS, month_of("pickup_date").alias("pickup_month")
-    )
+    facts = with_member_keys(with_pickup_calendar(clean_trips(raw)), zones)
     stored = lake.gold(FACT_TRIPS).write(
-        facts,
+        facts.select(*FACT_COLUMNS, "pickup_month"),
         partition_by=["pickup_month"],
         check=lambda rows: check_keys(rows, all_dimensions(zones)),
     )

@@ -40,7 +40,7 @@ def test_loading_commands_report_failure_by_their_exit_status(lake, publisher, l
 def test_a_built_lake_can_be_queried_and_reissued(spark, lake, publisher, load, tmp_path, capsys):
     root = str(lake.root)
     assert load("build") == 0
-    for table in ("fact", "daily", "dashboard"):
+    for table in ("fact", "daily"):
         assert main(["gold", table, "--lake", root], spark) == 0
     assert lake.gold(FACT_TRIPS).read().count() == 3
 
@@ -49,6 +49,9 @@ def test_a_built_lake_can_be_queried_and_reissued(spark, lake, publisher, load,
     assert load("reissue") == 0
     assert values(DailySummary(lake).read(), "trip_count") == [1, 1, 4]
     assert load("build") == 0
+    assert main(["dashboard", "2024-01", "--lake", root], spark) == 0
+    assert main(["superseded", "--lake", root], spark) == 0
+    assert capsys.readouterr().out.count("/gold/daily_summary/version-") == 1
 
     statement = "SELECT min(pickup_zone) || ' has ' || count(*) FROM gold_vw_labelled_trips"
     assert main(["sql", statement, "--lake", root], spark) == 0

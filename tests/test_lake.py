@@ -238,3 +238,13 @@ def test_every_dashboard_fact_covers_all_clean_trips(spark, lake, folder):
         assert release.read(name).select(*grain).distinct().count() == extracts[name].row_count
     days = release.read("fact_hours").select("pickup_date").dropna()
     assert days.subtract(release.read("dim_date").select("calendar_date")).isEmpty()
+
+
+def test_a_dashboard_refresh_replaces_the_given_files_and_keeps_the_others(spark, lake):
+    late = trip("2024-01-02", pulocationid=9, source_file=file_of("2024-02"))
+    refresh_dashboard(lake, frame(spark, [trip("2024-01-01"), late]), zones(spark))
+    refresh_dashboard(lake, frame(spark, [trip("2024-01-02", pulocationid=9)]), zones(spark, 9))
+    days = lake.release(DASHBOARD).read("fact_zone_days")
+    assert values(days, "pickup_date", "pickup_location_id", "trip_count", "revenue") == [
+        (date(2024, 1, 2), 9, 2, Decimal(38))
+    ]
