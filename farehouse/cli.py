@@ -173,7 +173,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=method)
         return added
 
-    command(Commands.init, on_lake).add_argument("--history", help="a run log in Parquet")
+    command(Commands.init, on_lake).add_argument("--history", help="Parquet; it is read in place")
 
     one = command(Commands.ingest, loading)
     one.add_argument("month", type=Month.parse, help="YYYY-MM")

@@ -110,7 +110,7 @@ class Bronze:
     def arrivals(self, **options: str) -> DataFrame:
         """A stream with the ``source_file`` of every row that lands, in whichever layout."""
         # A file may have been replaced by the time it is read. Its successor arrives next.
-        options = {"pathGlobFilter": DATA_FILES, "ignoreMissingFiles": "true", **options}
+        options = {**AT_ANY_DEPTH, "ignoreMissingFiles": "true", **options}
         landed = file_stream(self.spark, f"{self.root}/year=*/month=*", _LINEAGE, options)
         return landed.selectExpr(_SOURCE_FILE)
 

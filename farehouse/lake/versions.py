@@ -38,7 +38,9 @@ class Versions:
         return sorted(int(name) for name in self._markers.children() if name.isdigit())
 
     def version(self, number: int) -> Version:
-        return Version(number, **json.loads(self._marker(number).read_text()))
+        marker = json.loads(self._marker(number).read_text())
+        name, notes = marker["folder"], marker["notes"]
+        return Version(number, name if "/" in name else f"{self._root}/{name}", notes)
 
     def latest(self) -> Version | None:
         numbers = self.numbers()
@@ -73,7 +75,8 @@ class Versions:
         return max(self.numbers(), default=0) + 1
 
     def _publish(self, version: Version) -> Version:
-        content = {"folder": version.folder, "notes": version.notes}
+        # The table's own folders go by their bare name, so that the lake can be moved or copied.
+        content = {"folder": version.folder.removeprefix(f"{self._root}/"), "notes": version.notes}
         self._marker(version.number).create(json.dumps(content).encode())
         return version
 

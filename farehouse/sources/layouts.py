@@ -14,7 +14,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
@@ -124,9 +124,7 @@ def find_layouts(
     schema_of = dict(zip(samples, schemas, strict=True))
 
     patterns = defaultdict(list)
-    for path in paths:
-        prefix = f"{Location(spark, path)}/"
-        below = [write for write in found if f"{write.sample}/".startswith(prefix)]
+    for path, below in _by_path(spark, paths, found).items():
         stored = {schema_of[write.kind] for write in below}
         if len(stored) == 1 and None not in stored:
             patterns[stored.pop()].append(path)
@@ -159,6 +157,17 @@ def _by_footer(writes: DataFrame) -> DataFrame:
     return writes.repartition(tasks, "sample").withColumn("kind", footer("sample"))
 
 
+def _by_path(spark: SparkSession, paths: Sequence[str], writes: list[Row]) -> dict[str, list[Row]]:
+    """The ``writes`` below each path. None may be left over, or its rows would be lost."""
+    prefixes = {path: f"{Location(spark, path)}/" for path in paths}
+    below = defaultdict(list)
+    for write in writes:
+        owners = [path for path in paths if f"{write.sample}/".startswith(prefixes[path])]
+        require(bool(owners), f"{write.sample} is below none of {paths}; globs are not supported")
+        below[owners[0]].append(write)
+    return below
+
+
 def _pattern_of(sample: str) -> str:
     """A glob for the files of the write that made ``sample``, in its folder."""
     return re.sub(_SPARK_FILE, r"part-*-\1*.parquet", _escaped(sample))

@@ -1,6 +1,7 @@
 """What the lake stores, and how it shows it."""
 
 import os
+import shutil
 import time
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.errors import CheckFailed, require
 from farehouse.functions.months import Month
+from farehouse.lake import Lake
 from farehouse.lake.locking import exclusive
 from farehouse.lake.run_log import RunLog
 from farehouse.lake.views import LABELLED_TRIPS, SILVER_TRIPS, Views
@@ -158,6 +160,14 @@ def test_a_table_keeps_its_rows_if_a_new_version_fails_its_check(spark, lake):
     assert (table.read().count(), table.superseded()) == (4, [first])
 
 
+def test_a_copy_of_a_lake_reads_its_own_files(spark, lake, tmp_path):
+    lake.gold("numbers").write(spark.range(3))
+    copy = Lake(spark, str(shutil.copytree(tmp_path / "lake", tmp_path / "backup")))
+    rows = copy.gold("numbers").read()
+    assert rows.count() == 3
+    assert all("/backup/" in path for path in rows.inputFiles())
+
+
 def test_of_two_writers_of_a_version_the_slower_one_fails(spark, lake):
     table = lake.gold("numbers")
     with pytest.raises(FileExistsError):
