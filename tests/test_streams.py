@@ -49,13 +49,11 @@ def stop_once_and_resume(monkeypatch, start, after_writes: int) -> None:
 
 @pytest.mark.parametrize(
     ("position", "query"),
-    enumerate(
-        [
-            streams.stream_daily_windows,
-            streams.stream_gold_zone_totals,
-            streams.stream_quality_monitor,
-        ]
-    ),
+    [
+        (0, streams.stream_daily_windows),
+        (1, streams.stream_gold_zone_totals),
+        (2, streams.stream_quality_monitor),
+    ],
 )
 def test_totals_survive_a_stop_between_batches(lake, tables, monkeypatch, position, query):
     kept = totals.all_totals(tables.stream("trip_records", **FILE_BY_FILE), tables.zones)[position]
