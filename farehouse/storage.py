@@ -68,9 +68,7 @@ class Location:
         """Make a new file that readers see either whole or not at all."""
         draft = Location(self.spark, self._path.getParent().toString()).new_child(".draft")
         draft.write(content)
-        if self.exists() or not self._store.rename(draft._path, self._path):
-            draft.remove()
-            raise FileExistsError(f"{self} was created by another writer")
+        draft.publish_as(self)
 
     def new_child(self, label: str) -> OwnLocation:
         """A name in this folder that nobody has used before."""
@@ -88,6 +86,12 @@ class OwnLocation(Location):
         self._store.delete(self._path, True)
         self._store.cancelDeleteOnExit(self._path)
 
+    def publish_as(self, target: Location) -> None:
+        """Give this finished file or folder its final name, in one step."""
+        if target.exists() or not self._store.rename(self._path, target._path):
+            self.remove()
+            raise FileExistsError(f"{target} was created by another writer")
+
     def remove_at_exit(self) -> None:
         self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)
