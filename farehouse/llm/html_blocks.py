@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that end a block of text, that hold nothing a reader sees as text, that have no end tag,
@@ -45,7 +46,12 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Block(NamedTuple):
-    """A run of text. Shares are of the page's unlinked words outside its furniture."""
+    """A run of text.
+
+    Of the page's unlinked words outside its furniture, the three shares are those in the block's
+    container, those in blocks marked more clearly as content, and, if the block is in an
+    ``<article>``, those outside that.
+    """
 
     text: str
     words: int
@@ -55,6 +61,7 @@ class Block(NamedTuple):
     furniture_mark: int
     container_share: float
     better_marked_share: float
+    outside_article_share: float
 
 
 class _Element(NamedTuple):
@@ -63,6 +70,7 @@ class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     container: int = 0
+    article: int = 0
     content_mark: int = UNMARKED
     furniture_mark: int = UNMARKED
     only_in_form: bool = False
@@ -77,14 +85,17 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.close()
     reader.end_block()
 
-    by_container, by_mark = Counter(), Counter()
+    by_container, by_article, by_mark = Counter(), Counter(), Counter()
     for _, words, link_density, element in reader.runs:
-        if element.furniture_mark != IN_FURNITURE:
-            by_container[element.container] += words * (1 - link_density)
-            by_mark[element.content_mark] += words * (1 - link_density)
+        unlinked = 0 if element.furniture_mark == IN_FURNITURE else words * (1 - link_density)
+        by_container[element.container] += unlinked
+        by_article[element.article] += unlinked
+        by_mark[element.content_mark] += unlinked
     total = by_mark.total() or 1
-    return [
-        Block(
+
+    def described(text: str, words: int, link_density: float, element: _Element) -> Block:
+        better_marked = sum(by_mark[mark] for mark in by_mark if mark > element.content_mark)
+        return Block(
             text,
             words,
             link_density,
@@ -92,10 +103,11 @@ def page_blocks(html: str | None) -> list[Block]:
             content_mark=element.content_mark,
             furniture_mark=element.furniture_mark,
             container_share=by_container[element.container] / total,
-            better_marked_share=sum(n for m, n in by_mark.items() if m > element.content_mark) / total,
+            better_marked_share=better_marked / total,
+            outside_article_share=1 - by_article[element.article] / total if element.article else 0,
         )
-        for text, words, link_density, element in reader.runs
-    ]
+
+    return [described(*run) for run in reader.runs]
 
 
 class _BlockReader(HTMLParser):
@@ -103,6 +115,7 @@ class _BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.runs: list[tuple[str, int, float, _Element]] = []
         self.stack = [_Element()]
+        self.numbers = count(1)
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked_chars = 0
@@ -116,7 +129,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID_TAGS:
-            self.stack.append(_enter(self.stack[-1], tag, dict(attrs), self.getpos()))
+            self.stack.append(_enter(self.stack[-1], tag, dict(attrs), next(self.numbers)))
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -152,12 +165,13 @@ class _BlockReader(HTMLParser):
             self.open_tags[closed] -= 1
 
 
-def _enter(parent: _Element, tag: str, attrs: dict, position: tuple[int, int]) -> _Element:
+def _enter(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
     hidden = tag in SILENT_TAGS or "hidden" in attrs or _INVISIBLE.search(attrs.get("style") or "")
     element = parent._replace(
         tag=tag,
         block_tag=tag if tag in BLOCK_TAGS else parent.block_tag,
-        container=hash(position) if tag in CONTAINER_TAGS else parent.container,
+        container=number if tag in CONTAINER_TAGS else parent.container,
+        article=parent.article or (number if tag == "article" else 0),
         in_link=parent.in_link or tag == "a" and "href" in attrs,
         silent=parent.silent or bool(hidden),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.frames import local_frame
 
-PAGES_PER_LAYOUT = 12
+PAGES_PER_LAYOUT = 40
 
 # How a page wraps its article, from most to least telling.
 ARTICLE_WRAPPERS = (
@@ -24,7 +24,7 @@ ARTICLE_WRAPPERS = (
 
 
 def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """About a hundred pages as ``html`` with their ``main_text``."""
+    """A few hundred pages as ``html`` with their ``main_text``."""
     random = Random(seed)
     layouts = product(ARTICLE_WRAPPERS, (True, False), range(PAGES_PER_LAYOUT))
     pages = [_Page(random, wrapper, names_furniture).row() for wrapper, names_furniture, _ in layouts]
@@ -41,6 +41,7 @@ class _Page:
     def row(self) -> tuple[str, str]:
         top = self._some(
             self._furniture("header", f"<p>{self._words(1, 8)}</p>"),
+            f"<header><h1>{self._words(1, 4)}</h1></header>",
             self._furniture("nav", self._links(3, 8)),
             self._furniture("notice", f"<p>{self._words(8, 40)} {self._link(2)}</p>"),
             self._furniture("ad", self._words(2, 25)),
@@ -50,6 +51,7 @@ class _Page:
             self._furniture("related", f"<h3>{self._words(1, 3)}</h3>{self._links(2, 5, words=9)}"),
             self._furniture("comments", f"<h3>{self._words(1, 2)}</h3>{comments}"),
             self._furniture("sidebar", f"<p>{self._words(8, 40)}</p>{self._links(2, 4)}"),
+            self._furniture("related", self._teaser() + self._teaser()),
             f"<form><label>{self._words(2, 14)}</label><input></form>",
             self._furniture("footer", f"{self._words(3, 25)} {self._some(self._link(1))}"),
         )
@@ -65,11 +67,14 @@ class _Page:
             headline = f"<header>{headline}{summary}<p>{self._words(2, 8)}</p></header>"
         parts = [self._paragraph] * 5 + [self._short_line, self._subheading, self._list, self._quote]
         if self.marks_article:
-            parts += [self._short_line, self._lone_link, self._inset, lambda: self._links(3, 5)]
+            parts += [self._short_line, self._lone_link, self._inset, self._advert, self._menu]
+        else:
+            parts += [self._menu, self._way_back]
         chosen = self.random.choices(parts, k=self.random.choice([1, 2, 5, 9, 14]))
         if not self.marks_article:
             chosen += [self._paragraph] * 2
-        body = "".join(part() for part in chosen)
+        section = "<div>{}</div>" if self.random.random() < 0.3 else "{}"
+        body = "".join(section.format(part()) for part in chosen)
         return headline + self.wrapper.format(body) if above else self.wrapper.format(headline + body)
 
     def _paragraph(self) -> str:
@@ -97,6 +102,18 @@ class _Page:
     def _inset(self) -> str:
         return f"<aside><h3>{self._words(1, 4)}</h3><p>{self._words(2, 90)}</p></aside>"
 
+    def _advert(self) -> str:
+        return f'<p class="ad">{self._words(1, 40)}</p>'
+
+    def _menu(self) -> str:
+        return self._links(3, 5, words=self.random.choice([2, 9]))
+
+    def _way_back(self) -> str:
+        return f"<p>{self._link(4)}</p>"
+
+    def _teaser(self) -> str:
+        return f"<article><h3>{self._link(9)}</h3><p>{self._words(2, 20)}</p></article>"
+
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
         return f"<{tag}>{text}</{tag}>"

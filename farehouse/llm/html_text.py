@@ -41,7 +41,7 @@ class Split(NamedTuple):
     above: "Split | bool"
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 8) -> Split | bool:
+def fit_block_tree(labelled: DataFrame, max_depth: int = 10) -> Split | bool:
     """Learn from a small table of pages' ``html`` and ``main_text`` which blocks are main text.
 
     A block counts as main text if its words occur there in a row. Pages with a null ``main_text``
@@ -60,7 +60,9 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 8) -> Split | bool:
     examples = materialize(pages.select(F.inline(F.transform("blocks", example))), "blocks")
     if examples.isEmpty():
         return True
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, minInstancesPerNode=3, seed=0)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=64, minInstancesPerNode=5, impurity="entropy", seed=0
+    )
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     return _read_node(model._java_obj.rootNode())
 
