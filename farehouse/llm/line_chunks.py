@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.rows import packed, unpacked
+from farehouse.llm.rows import growing, packed, unpacked
 from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.frames import materialize
 from farehouse.operators.joins import join_lookup
@@ -81,7 +81,8 @@ def _with_cuts(docs: DataFrame, digest: Callable[[str], Column]) -> DataFrame:
     counts = chunks.groupBy("digest").count()
     repeats = materialize(counts.where("count > 1").select("digest"), "repeats")
     likely = chunks.where(BloomFilter.of(repeats).might_contain("digest"))
-    suspects = materialize(likely.join(repeats, "digest", "left_semi").drop("digest"), "suspects")
+    repeated = likely.join(growing(repeats), "digest", "left_semi")
+    suspects = materialize(repeated.drop("digest"), "suspects")
 
     firsts = suspects.groupBy("chunk").agg(F.min("place").alias("first"))
     cut = F.struct("place.position", F.size(F.split("chunk", "\n")).alias("lines"))
@@ -91,7 +92,8 @@ def _with_cuts(docs: DataFrame, digest: Callable[[str], Column]) -> DataFrame:
         .groupBy("place.document")
         .agg(F.collect_set(cut).alias("cuts"))
     )
-    return packed(docs, document=document).join(materialize(cuts, "cuts"), "document", "left")
+    stored = materialize(cuts, "cuts")
+    return packed(docs, document=document).join(growing(stored), "document", "left")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

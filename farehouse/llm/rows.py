@@ -16,3 +16,11 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's rows again, with ``results`` added or in place of columns of the same names."""
     row = reduce(lambda row, name: row.withField(name, results[name]), results, F.col("row"))
     return rows.select(row.alias("row")).select("row.*")
+
+
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is never broadcast.
+
+    Spark would go by its stored size, and ids and positions compress far too well for that.
+    """
+    return rows.hint("merge")
