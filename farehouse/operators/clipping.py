@@ -4,19 +4,17 @@ What is kept is always a range of values, so the rows are read once, into a hist
 step only asks for the moments of a narrower range. All arithmetic is on whole numbers and exact.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from math import inf, isqrt, sqrt
+from operator import or_
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.columns import value_counts
-from farehouse.operators.frames import collect_if_small, materialize
-
-MAX_VALUES_IN_MEMORY = 200_000
+from farehouse.operators.frames import materialize
 
 
 class Moments(NamedTuple):
@@ -53,49 +51,34 @@ class Clipped(NamedTuple):
     dropped: int
 
 
-def clip_columns(
-    rows: DataFrame,
-    columns: Sequence[str],
-    sigmas: int,
-    max_in_memory: int = MAX_VALUES_IN_MEMORY,
-) -> dict[str, Clipped]:
+def clip_columns(rows: DataFrame, columns: Sequence[str], sigmas: int) -> dict[str, Clipped]:
     """Clip each of the whole-number ``columns`` on its own. Those without values are left out.
 
-    A histogram of up to ``max_in_memory`` values is clipped in memory, a larger one by one small
-    aggregation per step.
+    A step is one small aggregation over the histogram, for all columns that are still changing.
     """
-    histogram = value_counts(rows, columns).where("value IS NOT NULL")
-    small = collect_if_small(histogram, max_in_memory)
-    if small is None:
-        moments = partial(_moments_by_aggregation, materialize(histogram, "histogram"))
-    else:
-        moments = partial(_moments_in_memory, small.to_pandas())
-    clipped = {name: _clip(partial(moments, name), sigmas) for name in columns}
-    return {name: result for name, result in clipped.items() if result.kept.size}
-
-
-def _clip(moments: Callable[[float, float], Moments], sigmas: int) -> Clipped:
-    low, high, steps = -inf, inf, 0
-    whole = kept = moments(low, high)
-    while kept.size:
-        least, greatest = kept.within(sigmas)
-        low, high = max(low, least), min(high, greatest)
-        narrower = moments(low, high)
-        if narrower == kept:
-            break
-        kept, steps = narrower, steps + 1
-    return Clipped(steps, kept, whole.size - kept.size)
-
-
-def _moments_in_memory(histogram: pd.DataFrame, column: str, low: float, high: float) -> Moments:
-    inside = histogram[histogram["column_name"].eq(column) & histogram["value"].between(low, high)]
-    # Python's own integers don't overflow.
-    counts, values = inside["count"].astype(object), inside["value"].astype(object)
-    return Moments(*(sum(counts * values**power) for power in range(3)))
-
-
-def _moments_by_aggregation(histogram: DataFrame, column: str, low: float, high: float) -> Moments:
+    histogram = materialize(value_counts(rows, columns).where("value IS NOT NULL"), "histogram")
+    ranges = dict.fromkeys(columns, (-inf, inf))
+    whole = _moments(histogram, ranges)
+    clipped = {name: Clipped(0, whole[name], 0) for name in columns if name in whole}
+    changing = list(clipped)
+    while changing:
+        for name in changing:
+            (low, high), (least, greatest) = ranges[name], clipped[name].kept.within(sigmas)
+            ranges[name] = max(low, least), min(high, greatest)
+        kept = _moments(histogram, {name: ranges[name] for name in changing})
+        changing = [name for name in changing if kept[name] != clipped[name].kept]
+        for name in changing:
+            dropped = whole[name].size - kept[name].size
+            clipped[name] = Clipped(clipped[name].steps + 1, kept[name], dropped)
+    return clipped
+
+
+def _moments(histogram: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> dict[str, Moments]:
     count, value = F.col("count").cast("decimal(38,0)"), F.col("value")
-    inside = histogram.where((F.col("column_name") == column) & value.between(low, high))
-    totals = inside.agg(F.sum(count), F.sum(count * value), F.sum(count * value * value)).first()
-    return Moments(*(int(total or 0) for total in totals))
+    inside = ((F.col("column_name") == name) & value.between(*ranges[name]) for name in ranges)
+    totals = (
+        histogram.where(reduce(or_, inside))
+        .groupBy("column_name")
+        .agg(F.sum(count), F.sum(count * value), F.sum(count * value * value))
+    )
+    return {name: Moments(*map(int, sums)) for name, *sums in totals.collect()}

@@ -1,124 +1,64 @@
 """Random walks and shortest paths between zones.
 
-Nodes are ``smallint`` ids, so there are at most 65,536, and one number per node always fits in
-memory. Edges are counted first. Few of them are handled as arrays, which saves a Spark job per
-step; more stay in a table and are joined.
+The edges stay in a table, and every step is a join. Nodes are ``smallint`` ids, so there are at
+most 65,536, and one number per node can always be broadcast.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import collect_if_small, materialize, union_all
+from farehouse.operators.frames import materialize, union_all
 
-MAX_EDGES_IN_MEMORY = 1_000_000
 TOLERANCE = 1e-13
 
 _NODES = 1 << 16
 _FIRST_ID = -(_NODES // 2)
 _IDS = np.arange(_FIRST_ID, _FIRST_ID + _NODES, dtype=np.int16)
 
-# Takes what each node sends per unit of edge weight, and returns what each node receives.
-Spread = Callable[[np.ndarray], np.ndarray]
-
 
 def walk_shares(
-    edges: DataFrame,
-    nodes: DataFrame,
-    damping: float,
-    tolerance: float = TOLERANCE,
-    max_in_memory: int = MAX_EDGES_IN_MEMORY,
+    edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Add to ``nodes`` each ``node``'s PageRank as ``score``.
+    """Add to ``nodes`` each ``node``'s PageRank as ``score``, by power iteration.
 
-    ``edges`` has one row per ``origin`` and ``target``, both among the nodes, with a ``weight``.
-    Every jump starts a new walk at an evenly drawn node. So the scores are in proportion to the
-    visits by one walk from each node, and those are added up step by step until the walks die out.
+    ``edges`` has one row per ``origin`` and ``target``, both among the nodes, with a ``weight``. A
+    node's score is what arrives over its edges, plus an even share of all that jumps.
     """
-    few = collect_if_small(edges, max_in_memory)
-    if few is None:
-        edges = materialize(edges, "edges")
-        spread = _spread_by_join(edges)
-        leaving = edges.groupBy("origin").agg(F.sum("weight").alias("weight")).toArrow()
-    else:
-        spread, leaving = _spread_by_arrays(few), few
-    chance = damping / np.maximum(_per_node(leaving["origin"], leaving["weight"]), 1)
-
-    node_count = nodes.count()
-    arrivals, walking = np.zeros(_NODES), np.ones(_NODES)
-    while walking.sum() > tolerance * node_count:
-        walking = spread(walking * chance)
-        arrivals += walking
-
-    reached = F.broadcast(_node_frame(nodes, arrivals, "node"))
-    score = (1 + F.coalesce("amount", F.lit(0))) / float(max(node_count, 1) + arrivals.sum())
-    return nodes.join(reached, "node", "left").select(*nodes.columns, score.alias("score"))
-
-
-def _spread_by_arrays(edges: pa.Table) -> Spread:
-    origins, weights = _slots(edges["origin"]), edges["weight"].to_numpy()
-    return lambda sent: _per_node(edges["target"], sent[origins] * weights)
-
-
-def _spread_by_join(edges: DataFrame) -> Spread:
-    def spread(sent: np.ndarray) -> np.ndarray:
-        received = (
-            edges.join(F.broadcast(_node_frame(edges, sent, "origin")), "origin")
-            .groupBy("target")
-            .agg(F.expr("sum(amount * weight) AS amount"))
-            .toArrow()
-        )
-        return _per_node(received["target"], received["amount"])
-
-    return spread
-
-
-def shortest_paths(edges: DataFrame, max_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+    edges = materialize(edges, "edges")
+    leaving = edges.groupBy("origin").agg(F.sum("weight").alias("leaving"))
+    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
+    steps = materialize(edges.join(leaving, "origin").select("origin", "target", chance), "steps")
+    node_count = max(nodes.count(), 1)
+
+    def with_scores(rows: DataFrame, node: str, arrivals: np.ndarray) -> DataFrame:
+        reached = pa.table({node: _IDS[arrivals > 0], "amount": arrivals[arrivals > 0]})
+        jumped = float(1 - arrivals.sum()) / node_count
+        known = rows.join(F.broadcast(rows.sparkSession.createDataFrame(reached)), node, "left")
+        return known.select(*rows.columns, (F.coalesce("amount", F.lit(0)) + jumped).alias("score"))
+
+    before, arrivals = np.ones(_NODES), np.zeros(_NODES)
+    while np.abs(arrivals - before).sum() > tolerance:
+        sent = with_scores(steps, "origin", arrivals)
+        received = sent.groupBy("target").agg(F.expr("sum(score * chance) AS amount")).toArrow()
+        before, arrivals = arrivals, np.zeros(_NODES)
+        arrivals[received["target"].to_numpy().astype(int) - _FIRST_ID] = received["amount"]
+    return with_scores(nodes, "node", arrivals)
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """Per ``origin`` and ``target``, the least ``length`` and the fewest ``hops`` that give it.
 
     ``edges`` has one row per ``origin`` and other ``target``, with an ``int`` ``length`` that is
-    not negative. Pairs without a path have no row.
+    not negative. Pairs without a path have no row. Each step extends by one edge the paths that
+    have just improved, until none does.
     """
     # A shortest path has fewer hops than there are nodes, so one number orders paths by both.
-    priced = edges.selectExpr("origin", "target", f"length * {_NODES}L + 1 AS cost")
-    few = collect_if_small(priced, max_in_memory)
-    paths = _search_by_joins(priced) if few is None else _search_per_origin(priced, few)
-    return paths.selectExpr(
-        "origin", "target", f"cost DIV {_NODES} AS length", f"int(cost % {_NODES}) AS hops"
-    )
-
-
-def _search_per_origin(priced: DataFrame, edges: pa.Table) -> DataFrame:
-    """Every task gets the edges and searches from its share of the origins."""
-    spark = priced.sparkSession
-    ids, ends = np.unique([edges["origin"], edges["target"]], return_inverse=True)
-    (origins, targets), costs = ends.reshape(2, -1), edges["cost"].to_numpy()
-    unreached = np.iinfo(np.int64).max
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (node for batch in batches for node in batch["id"].to_numpy()):
-            best = np.where(ids == ids[start], 0, unreached)
-            improved = best == 0
-            while improved.any():
-                before, onward = best.copy(), improved[origins]
-                np.minimum.at(best, targets[onward], before[origins[onward]] + costs[onward])
-                improved = best < before
-            found = (best > 0) & (best < unreached)
-            columns = [np.full(found.sum(), ids[start]), ids[found], best[found]]
-            yield pa.record_batch(columns, names=["origin", "target", "cost"])
-
-    tasks = min(len(ids) * len(edges) // MAX_EDGES_IN_MEMORY + 1, max(len(ids), 1))
-    return spark.range(len(ids), numPartitions=tasks).mapInArrow(search, priced.schema)
-
-
-def _search_by_joins(priced: DataFrame) -> DataFrame:
-    """Extend the paths that just improved by one edge, until none improves."""
-    edges = materialize(priced, "edges")
-    onward = edges.selectExpr("origin AS target", "target AS next_target", "cost AS next_cost")
-    best = edges.withColumn("improved", F.lit(True))
+    cost = f"length * {_NODES}L + 1 AS cost"
+    priced = materialize(edges.selectExpr("origin", "target", cost), "edges")
+    onward = priced.selectExpr("origin AS target", "target AS next_target", "cost AS next_cost")
+    best = priced.withColumn("improved", F.lit(True))
     while not best.where("improved").isEmpty():
         longer = (
             best.where("improved")
@@ -133,17 +73,6 @@ def _search_by_joins(priced: DataFrame) -> DataFrame:
             .selectExpr("origin", "target", "cost", "cost IS DISTINCT FROM before AS improved")
         )
         best = materialize(merged, "paths")
-    return best
-
-
-def _slots(ids: pa.ChunkedArray) -> np.ndarray:
-    return ids.to_numpy().astype(np.int64) - _FIRST_ID
-
-
-def _per_node(ids: pa.ChunkedArray, amounts: pa.ChunkedArray | np.ndarray) -> np.ndarray:
-    return np.bincount(_slots(ids), np.asarray(amounts), minlength=_NODES).astype(float)
-
-
-def _node_frame(like: DataFrame, amounts: np.ndarray, name: str) -> DataFrame:
-    held = amounts > 0
-    return like.sparkSession.createDataFrame(pa.table({name: _IDS[held], "amount": amounts[held]}))
+    return best.selectExpr(
+        "origin", "target", f"cost DIV {_NODES} AS length", f"int(cost % {_NODES}) AS hops"
+    )

@@ -56,20 +56,18 @@ def edge_frame(spark, edges: Edges, amount: str):
     return local_frame(spark, rows, f"origin smallint, target smallint, {amount} int")
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 100])
-def test_walk_shares_in_memory_and_by_joins(spark, max_in_memory):
+def test_walk_shares_with_dead_ends_and_extreme_ids(spark):
     nodes = [-32_768, 0, 1, 2, 3, 32_767, 7, 100_000]
     edges = random_edges(nodes[:5], 10, [1, 5, 900]) | {(1, 1): 3, (2, 32_767): 4}
     node_frame = local_frame(spark, zip(nodes), "node bigint")
-    scores = walk_shares(edge_frame(spark, edges, "weight"), node_frame, 0.3, 1e-9, max_in_memory)
+    scores = walk_shares(edge_frame(spark, edges, "weight"), node_frame, 0.3, 1e-9)
     expected = stationary_shares(nodes, edges, 0.3)
     assert dict(scores.collect()) == pytest.approx(expected, abs=1e-8)
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 100])
-def test_shortest_paths_per_origin_and_by_joins(spark, max_in_memory):
+def test_shortest_paths_with_free_and_very_long_edges(spark):
     edges = random_edges([-32_768, *range(10), 32_767], 26, [0, 1, 2, 3, 2**31 - 1])
-    paths = shortest_paths(edge_frame(spark, edges, "length"), max_in_memory)
+    paths = shortest_paths(edge_frame(spark, edges, "length"))
     assert values(paths, *paths.columns) == floyd_warshall(edges)
 
 

@@ -94,8 +94,7 @@ def clip_by_definition(numbers: list) -> tuple[int, list]:
         kept, steps = near, steps + 1
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 1_000])
-def test_clipping_is_exact_in_memory_and_on_the_cluster(spark, max_in_memory):
+def test_clipping_is_exact(spark):
     columns = {
         "tailed": [n % 7 for n in range(64)] + [40, 300, -9_000, 9_999_999_999],
         # The last values lie exactly four standard deviations from the mean, and stay.
@@ -105,7 +104,7 @@ def test_clipping_is_exact_in_memory_and_on_the_cluster(spark, max_in_memory):
     }
     schema = ", ".join(f"{name} bigint" for name in columns)
     rows = local_frame(spark, zip(*columns.values(), strict=True), schema)
-    clipped = clip_columns(rows, list(columns), 4, max_in_memory)
+    clipped = clip_columns(rows, list(columns), 4)
 
     assert list(clipped) == ["tailed", "on_the_limit", "constant"]
     assert clipped["on_the_limit"].dropped == 0
