@@ -1,6 +1,7 @@
 """What the trip models may know about a trip. No feature is ever null."""
 
 from math import log
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,24 +9,25 @@ from pyspark.sql import functions as F
 from farehouse.functions.quoting import aliased
 from farehouse.models.linear import Factor
 from farehouse.operators.dimensions import RATE_CODE
+from farehouse.operators.frames import pin
 
 # What stands in for a missing distance or duration.
 USUAL_MILES = 2
 MINUTES_PER_MILE = 5
-# Longer durations are meters left running.
-MAX_MINUTES = 180
 
 RATE = Factor("rate", len(RATE_CODE.ids) + 1)
 HOUR = Factor("pickup_hour", 24)
 DAY_AND_HOUR = Factor("day_and_hour", 48)
-AREA = Factor("area", 24)
 MILES_BAND = Factor("miles_band", 32)
 MINUTES_BAND = Factor("minutes_band", 32)
 
 
-def band_sql(value: str, band: Factor, greatest: float) -> str:
-    """The level of ``value`` among bands of even width on a log scale from 0 to ``greatest``."""
-    width = log(1 + greatest) / band.levels
+def band_sql(value: str, band: Factor, usual_most: float) -> str:
+    """The level of ``value`` among bands of even width on a log scale from 0 to ``usual_most``.
+
+    The last band has no upper end. Bands only group trips; the values themselves stay as they are.
+    """
+    width = log(1 + usual_most) / band.levels
     return f"least(int(ln(1D + {value}) / {width}D), {band.levels - 1})"
 
 
@@ -45,24 +47,35 @@ def with_features(trips: DataFrame) -> DataFrame:
 
 def with_minutes(trips: DataFrame) -> DataFrame:
     """Add the ``minutes`` that a trip took, to rows :func:`with_features`."""
-    minutes = f"least(coalesce(trip_duration_mins, miles * {MINUTES_PER_MILE}), {MAX_MINUTES}D)"
-    band = band_sql("minutes", MINUTES_BAND, MAX_MINUTES)
+    minutes = f"coalesce(trip_duration_mins, miles * {MINUTES_PER_MILE})"
+    band = band_sql("minutes", MINUTES_BAND, 180)
     return trips.selectExpr("*", *aliased({"minutes": minutes, MINUTES_BAND.column: band}))
 
 
-def with_area(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the pickup's area: a borough and a kind of service zone.
+class Areas(NamedTuple):
+    """Every pair of borough and kind of service zone in the lookup, numbered from 1.
 
-    The areas with the most zones get a level each. Any further ones share level 0 with unlisted
-    zones. What is broadcast is one number for each id that a trip can have, so at most 65,536.
+    ``by_zone`` has one number for each zone id that a trip can have, so at most 65,536 rows.
     """
-    area = F.struct("borough", "service_zone").alias("kind")
-    order = [F.desc("count"), "kind"]
-    largest = zones.groupBy(area).count().orderBy(*order).limit(AREA.levels - 1)
-    levels = (
-        zones.select(F.col("location_id").try_cast("smallint").alias("pickup_location_id"), area)
-        .where("pickup_location_id IS NOT NULL")
-        .join(largest.withColumn(AREA.column, F.row_number().over(Window.orderBy(*order))), "kind")
-        .select("pickup_location_id", AREA.column)
-    )
-    return trips.join(F.broadcast(levels), "pickup_location_id", "left").fillna({AREA.column: 0})
+
+    by_zone: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, zones: DataFrame) -> "Areas":
+        number = F.dense_rank().over(Window.orderBy("borough", "service_zone"))
+        usable = zones.withColumn("location_id", F.col("location_id").try_cast("smallint"))
+        numbered = usable.dropna(subset="location_id").select("location_id", number.alias("area"))
+        by_zone = pin(numbered, "areas")
+        return cls(by_zone, by_zone.agg(F.max("area")).first()[0] or 0)
+
+    def factor(self, end: str) -> Factor:
+        return Factor(f"{end}_area", self.count + 1)
+
+    def add_to(self, trips: DataFrame, *ends: str) -> DataFrame:
+        """Add ``pickup_area``, ``dropoff_area`` or both. Unlisted zones are area 0."""
+        for end in ends:
+            key, area = f"{end}_location_id", self.factor(end).column
+            trips = trips.join(F.broadcast(self.by_zone.toDF(key, area)), key, "left")
+            trips = trips.fillna({area: 0})
+        return trips

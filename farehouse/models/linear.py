@@ -5,6 +5,7 @@ to its size and its means. So the cells are bounded before any trip is read, and
 the fit takes, none of them goes back to the trips.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import prod
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import row_count
 
+log = logging.getLogger(__name__)
+
 MAX_CELLS = 500_000
 
-_MAX_STEPS = 50
 _SETTLED = 1e-4
 # Pulls the weights of rare levels towards zero, that is, towards what all trips have in common.
 _RIDGE = 1.0
@@ -66,13 +68,14 @@ class LinearModel:
     """The sum of ``terms`` predicts the column ``target``. No column that it uses may be null.
 
     ``bands`` are further factors that only make the cells finer, so that trips with very different
-    values are not averaged together.
+    values are not averaged together. A fit that hasn't settled after ``max_steps`` logs a warning.
     """
 
     target: str
     terms: Sequence[Term]
     bands: Sequence[Factor]
     loss: Loss
+    max_steps: int = 200
 
     def __post_init__(self) -> None:
         if prod(factor.levels for factor in self._factors) > MAX_CELLS:
@@ -101,12 +104,20 @@ class LinearModel:
         ridge = np.diag(np.repeat(penalties, widths))
 
         weights = np.zeros(sum(widths))
-        for _ in range(_MAX_STEPS):
+        for _ in range(self.max_steps):
             emphasis, goal = self.loss(cells[self.target].to_numpy(), design @ weights)
             weighted = design.T * (emphasis * cells["size"].to_numpy())
             before, weights = weights, np.linalg.solve(weighted @ design + ridge, weighted @ goal)
-            if np.abs(weights - before).max() < _SETTLED:
+            moved = np.average(np.abs(design @ (weights - before)), weights=cells["size"])
+            if moved < _SETTLED:
                 break
+        else:
+            log.warning(
+                "the fit of %s has not settled after %d steps; the last moved predictions by %.2g",
+                self.target,
+                self.max_steps,
+                moved,
+            )
         return np.split(weights, np.cumsum(widths)[:-1])
 
 

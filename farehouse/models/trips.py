@@ -1,20 +1,20 @@
 """Models of single trips. Each learns from the pickups before a date and scores the rest."""
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import timestamp_sql
 from farehouse.models.features import (
-    AREA,
     DAY_AND_HOUR,
     HOUR,
     MILES_BAND,
     MINUTES_BAND,
     RATE,
+    Areas,
     band_sql,
-    with_area,
     with_features,
     with_minutes,
 )
@@ -28,55 +28,76 @@ from farehouse.models.linear import (
 )
 from farehouse.operators.cleaning import dated_trips
 from farehouse.operators.dimensions import CARD_PAYMENT
-from farehouse.operators.star import ROUTE
+from farehouse.operators.frames import pin
+from farehouse.operators.quantiles import exact_quantiles
+from farehouse.operators.star import ENDS, ROUTE
 
 SCORED_FROM = datetime(2025, 7, 1)
+MIN_TRIPS_FOR_SURCHARGE = 10
 
 _FARE_BAND = Factor("fare_band", 48)
 
 # A meter charges a base, a price per mile and a price per minute, all of which depend on the rate.
+# Each band of durations may bend the last, so meters left running for days set only their own.
 FARE_MODEL = LinearModel(
     target="fare",
-    terms=[Term(value, by) for value in (None, "miles", "minutes") for by in (None, RATE)],
-    bands=[MILES_BAND, MINUTES_BAND, _FARE_BAND],
+    terms=[
+        *(Term(value, by) for value in (None, "miles", "minutes") for by in (None, RATE)),
+        Term("minutes", MINUTES_BAND),
+    ],
+    bands=[MILES_BAND, _FARE_BAND],
     loss=absolute_loss,
 )
 
-# Time grows a little slower than distance, and traffic multiplies it: a sum on a log scale.
-DURATION_MODEL = LinearModel(
-    target="log_minutes",
-    terms=[Term(), Term("log_miles"), Term(by=MILES_BAND), Term(by=DAY_AND_HOUR), Term(by=AREA)],
-    bands=[],
-    loss=squared_loss,
-)
 
-TIP_MODEL = LinearModel(
-    target="tipped",
-    terms=[Term(), Term("log_miles"), Term(by=AREA), Term(by=HOUR), Term(by=RATE)],
-    bands=[MILES_BAND],
-    loss=logistic_loss,
-)
+def duration_model(area: Factor) -> LinearModel:
+    """Time grows a little slower than distance, and traffic multiplies it: a sum on a log scale."""
+    levels = (Term(by=factor) for factor in (MILES_BAND, DAY_AND_HOUR, area))
+    return LinearModel("log_minutes", [Term(), Term("log_miles"), *levels], [], squared_loss)
+
 
+def tip_model(area: Factor) -> LinearModel:
+    levels = (Term(by=factor) for factor in (area, HOUR, RATE))
+    return LinearModel("tipped", [Term(), Term("log_miles"), *levels], [MILES_BAND], logistic_loss)
 
-def predict_fares(raw: DataFrame, scored_from: datetime = SCORED_FROM) -> DataFrame:
-    """The fare that each later trip should have had, from its rate, distance and duration."""
-    priced = dated_trips(raw).where("fare_cents IS NOT NULL")
+
+def predict_fares(
+    raw: DataFrame, zones: DataFrame, scored_from: datetime = SCORED_FROM
+) -> DataFrame:
+    """The fare that each later trip should have had.
+
+    That is what the meter charges for its rate, distance and duration, plus the median amount by
+    which trips between the same two areas have differed from the meter.
+    """
+    areas = Areas.of(zones)
+    priced = areas.add_to(dated_trips(raw).where("fare_cents IS NOT NULL"), *ENDS)
     trips = with_minutes(with_features(priced)).selectExpr(
         "*", "fare_cents / 100D AS fare", f"{band_sql('fare', _FARE_BAND, 500)} AS fare_band"
     )
     earlier, later = _split(trips, scored_from)
-    fare = FARE_MODEL.fit(earlier)
-    return _scored(later, "trip_distance_miles", "fare_amount", f"{fare} AS predicted_fare")
+    metered = FARE_MODEL.fit(earlier)
+
+    between = [areas.factor(end).column for end in ENDS]
+    errors = earlier.withColumn("error", F.expr(f"floor(fare_cents - 100 * ({metered}) + 0.5D)"))
+    medians = exact_quantiles(errors, between, "error", {"surcharge": Fraction(1, 2)})
+    surcharges = pin(medians.where(F.col("value_count") >= MIN_TRIPS_FOR_SURCHARGE), "surcharges")
+    return _scored(
+        later.join(surcharges, between, "left"),
+        "trip_distance_miles",
+        "fare_amount",
+        f"{metered} + coalesce(surcharge, 0) / 100D AS predicted_fare",
+    )
 
 
 def predict_durations(
     raw: DataFrame, zones: DataFrame, scored_from: datetime = SCORED_FROM
 ) -> DataFrame:
     """The minutes that each later trip should take, from its distance, start time and area."""
+    areas = Areas.of(zones)
     timed = dated_trips(raw).where("trip_duration_mins IS NOT NULL")
-    earlier, later = _split(with_area(with_features(timed), zones), scored_from)
-    log_minutes = DURATION_MODEL.fit(
-        with_minutes(earlier).withColumn("log_minutes", F.expr("ln(1D + minutes)"))
+    earlier, later = _split(areas.add_to(with_features(timed), "pickup"), scored_from)
+    log_minutes = duration_model(areas.factor("pickup")).fit(
+        earlier.withColumn("log_minutes", F.expr("ln(1D + trip_duration_mins)"))
     )
     return _scored(
         later.withColumn("minutes", F.expr(f"exp({log_minutes}) - 1")),
@@ -95,8 +116,9 @@ def predict_card_tips(
         .where(f"payment_type_id = {CARD_PAYMENT} AND tip_cents IS NOT NULL")
         .withColumn("tipped", F.expr("int(tip_cents > 0)"))
     )
-    earlier, later = _split(with_area(with_features(by_card), zones), scored_from)
-    log_odds = TIP_MODEL.fit(earlier)
+    areas = Areas.of(zones)
+    earlier, later = _split(areas.add_to(with_features(by_card), "pickup"), scored_from)
+    log_odds = tip_model(areas.factor("pickup")).fit(earlier)
     chance = f"1 / (1 + exp(-({log_odds})))"
     return _scored(later, "fare_amount", "tipped", f"{chance} AS tip_probability")
 

@@ -8,7 +8,8 @@ from farehouse.models import anomalies, clusters, forecast, trips
 
 def fare_model(spark: SparkSession, folder: str) -> DataFrame:
     """The expected fare of each trip since July 2025, learned from the trips before."""
-    return trips.predict_fares(open_tables(spark, folder).trips)
+    tables = open_tables(spark, folder)
+    return trips.predict_fares(tables.trips, tables.zones)
 
 
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:

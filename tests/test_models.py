@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.models.anomalies import anomaly_scores
 from farehouse.models.clusters import hourly_profiles, with_clusters
 from farehouse.models.forecast import forecast_demand
-from farehouse.models.linear import Factor, LinearModel, Term, squared_loss
+from farehouse.models.linear import Factor, LinearModel, Term, absolute_loss, squared_loss
 from farehouse.models.trips import predict_card_tips, predict_durations, predict_fares
 from farehouse.queries import models, with_shared_sql
 from farehouse.schemas import DROPOFF, PICKUP
@@ -71,7 +71,7 @@ def test_every_later_trip_gets_a_prediction(spark, folder, query, condition, lea
 @pytest.mark.parametrize(
     ("predict", "changes"),
     [
-        (lambda raw, _: predict_fares(raw), {"fare_amount": "sqrt(abs({0}) * 500) * sign({0})"}),
+        (predict_fares, {"fare_amount": "sqrt(abs({0}) * 500) * sign({0})"}),
         (predict_durations, {DROPOFF: f"{{0}} + ({{0}} - {PICKUP})"}),
         (predict_card_tips, {"tip_amount": "{0} * 0", "total_amount": "{0} * 2"}),
     ],
@@ -89,11 +89,42 @@ def test_predictions_ignore_the_outcomes_of_later_trips(spark, sample_folder, pr
 
 def test_predictions_are_null_without_training_trips(spark):
     raw, areas = frame(spark, [trip("2025-08-01")]), zones(spark)
-    results = [predict_fares(raw), predict_durations(raw, areas), predict_card_tips(raw, areas)]
-    for scored in results:
+    for predict in (predict_fares, predict_durations, predict_card_tips):
+        scored = predict(raw, areas)
         assert values(scored, scored.columns[-1]) == [None]
 
 
+def test_long_durations_are_learned_as_they_are(spark):
+    raw = frame(spark, [*[trip(minutes=600)] * 50, trip("2025-08-01 08:00")])
+    predicted = values(predict_durations(raw, zones(spark)), "predicted_mins")
+    assert predicted == pytest.approx([600], rel=0.01)
+
+
+def test_every_area_of_the_lookup_has_a_level_of_its_own(spark):
+    many_areas = zones(spark, 40).withColumn("borough", F.col("zone_name"))
+    earlier = [trip(minutes=5 * zone, pulocationid=zone) for zone in range(1, 41)] * 20
+    later = [trip("2025-08-01 08:00", pulocationid=zone) for zone in range(1, 41)]
+    scored = predict_durations(frame(spark, earlier + later), many_areas)
+    minutes = [predicted for _, predicted in values(scored, "pickup_location_id", "predicted_mins")]
+    assert (np.diff(minutes) > 1).all()
+
+
+def test_a_surcharge_between_two_areas_is_learned(spark):
+    routes = [{"dolocationid": 1}] * 3 + [{"dolocationid": 2, "fare_amount": 32.0}]
+    earlier = [trip(**route) for route in routes] * 20
+    later = [trip("2025-08-01", dolocationid=zone) for zone in (1, 2)]
+    scored = predict_fares(frame(spark, earlier + later), zones(spark))
+    assert values(scored, "predicted_fare") == pytest.approx([12, 32], abs=0.01)
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, caplog):
+    rows = spark.range(9).selectExpr("double(id * id) AS y", "int(id) AS band")
+    LinearModel("y", [Term()], [Factor("band", 9)], absolute_loss).fit(rows)
+    assert "not settled" not in caplog.text
+    LinearModel("y", [Term()], [Factor("band", 9)], absolute_loss, max_steps=2).fit(rows)
+    assert "the fit of y has not settled after 2 steps" in caplog.text
+
+
 def test_a_model_cannot_have_unbounded_cells():
     with pytest.raises(ValueError, match="cells"):
         LinearModel("y", [Term(by=Factor("a", 1_000))], [Factor("b", 1_000)], squared_loss)
