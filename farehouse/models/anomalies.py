@@ -21,6 +21,7 @@ from farehouse.schemas import DROPOFF, PICKUP
 
 MIN_PEERS = 10
 ALERT_SCORE = 6.0
+MAX_BROADCAST_NORMS = 1_000_000
 
 # Measures are compared in steps of about 5 percent, and peers found in bands of about 20 percent.
 _STEPS_PER_E = 20
@@ -86,9 +87,12 @@ def anomaly_scores(raw: DataFrame, zones: DataFrame, alert_score: float = ALERT_
     measured = only_clean(raw).selectExpr("*", *aliased(steps))
     trips = to_silver(measured, keep=["source_file", *steps])
     norms = materialize(peer_norms(trips), "norms")
+    # A few peer groups hold most trips, and the norms grow with the zones but not with the trips.
+    is_small = norms.count() <= MAX_BROADCAST_NORMS
 
     for number, check in enumerate(CHECKS):
         own = norms.where(F.col("check_no") == number)
+        own = F.broadcast(own) if is_small else own
         trips = (
             trips.join(own, F.expr(f"peer = {check.peer_sql}"), "left")
             .withColumn(check.name, F.expr(f"abs({check.measure} - middle) / spread"))

@@ -37,14 +37,16 @@ def open_counts(rows: DataFrame, start: str, end: str, keys: Sequence[str]) -> D
 
 def daily_peaks(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Per ``day`` on which any interval is open, the ``peak`` number and its first ``instant``."""
-    hour = ["day", "hour"]
-    hours = (
-        changes(rows, start, end)
-        .selectExpr("*", "date(instant) AS day", "hour(instant) AS hour")
-        .withColumn("level", F.sum("change").over(Window.partitionBy(*hour).orderBy("instant")))
-        .groupBy(*hour)
-        .agg(*sums("change"), F.min("instant").alias("first"), F.expr(_PEAK).alias("peak"))
+    hour, minute = ["day", "hour"], ["day", "hour", "minute"]
+    instants = changes(rows, start, end).selectExpr(
+        "date(instant) AS day",
+        "hour(instant) AS hour",
+        "minute(instant) AS minute",
+        "change",
+        "instant AS first",
+        "struct(-change AS depth, instant) AS peak",
     )
+    hours = _stretches(_stretches(instants, minute), hour)
 
     # The level at the end of an hour also holds at each midnight before the next change.
     calendar = Window.orderBy(*hour)
@@ -64,3 +66,16 @@ def daily_peaks(rows: DataFrame, start: str, end: str) -> DataFrame:
         .agg(F.expr(_PEAK).alias("best"))
         .selectExpr("day", "-best.depth AS peak", "best.instant")
     )
+
+
+def _stretches(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join consecutive stretches of time into longer ones.
+
+    Each has its net ``change``, its ``first`` instant, and its ``peak`` above the level before it.
+    """
+    before = F.sum("change").over(Window.partitionBy(*keys).orderBy("first")) - F.col("change")
+    return (
+        parts.withColumns({"level": before - F.col("peak.depth"), "instant": F.col("peak.instant")})
+        .groupBy(*keys)
+        .agg(*sums("change"), F.min("first").alias("first"), F.expr(_PEAK).alias("peak"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.aggregates import row_count
+from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.cumulative import running
 from farehouse.operators.frames import broadcast_if_small, materialize
 
@@ -28,20 +29,27 @@ def stratified_sample(
     plus ``margin`` standard deviations are ranked (Meng, "Scalable Simple Random Sampling and
     Stratified Sampling", 2013). Should that leave a stratum short, the margin is widened, so the
     winners are always those of a full sort. The columns in ``strata`` must not be null.
+
+    Identical rows need tickets of their own, so their hashes are counted first. Whole rows are only
+    shuffled if their ticket is low or their hash may be a repeated one.
     """
     quota = F.expr(f"(count(1) + {one_in - 1}) DIV {one_in} AS quota")
     quotas = broadcast_if_small(rows.groupBy(*strata).agg(row_count("size"), quota))
     # Hashing skips nulls, so which columns are null is hashed as well.
     content = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
-    groups = (
-        rows.groupBy(*rows.columns)
-        .agg(row_count("copies"))
-        .withColumn("content", F.expr(f"xxhash64({seed}L, {content})"))
-        .join(quotas, list(strata))
-    )
+    hashed = rows.withColumn("content", F.expr(f"xxhash64({seed}L, {content})"))
+    counts = hashed.groupBy("content").count()
+    repeats = BloomFilter.of(materialize(counts.where("count > 1").select("content"), "repeats"))
 
     while True:
-        shortlist = materialize(_low_tickets(groups, margin, rows_per_task), "shortlist")
+        bar = f"quota + {margin}D * (sqrt(quota) + {margin}D)"
+        groups = (
+            hashed.join(quotas, list(strata))
+            .where(F.expr(f"{_ticket_sql('0L')} < {bar}") | repeats.might_contain("content"))
+            .groupBy(*hashed.columns, "size", "quota")
+            .agg(row_count("copies"))
+        )
+        shortlist = materialize(_low_tickets(groups, bar, rows_per_task), "shortlist")
         filled = shortlist.groupBy(*strata, "quota").count().where("count >= quota")
         if quotas.join(filled, list(strata), "left_anti").isEmpty():
             break
@@ -58,23 +66,22 @@ def stratified_sample(
     return ranked.where("place <= quota").selectExpr(*rows.columns, "size / quota AS weight")
 
 
-def _low_tickets(groups: DataFrame, margin: float, rows_per_task: int) -> DataFrame:
+def _ticket_sql(copy: str) -> str:
+    return f"shiftrightunsigned(xxhash64(content, {copy}), 11) / pow(2, 53) * size"
+
+
+def _low_tickets(groups: DataFrame, bar: str, rows_per_task: int) -> DataFrame:
     """Give each copy in a group of identical rows a ticket of its own, and keep the low ones.
 
     Rows without copies are sifted at once. A large group is first cut into pieces, which are spread
     over the cluster before their copies are made.
     """
-
-    def ticket_sql(copy: str) -> str:
-        return f"shiftrightunsigned(xxhash64(content, {copy}), 11) / pow(2, 53) * size"
-
-    bar = f"quota + {margin}D * (sqrt(quota) + {margin}D)"
     last_copy = f"least(copies, first_copy + {rows_per_task}) - 1"
     return (
         groups.selectExpr("*", f"explode(sequence(0L, copies - 1, {rows_per_task}L)) AS first_copy")
-        .where(f"copies > 1 OR {ticket_sql('first_copy')} < {bar}")
+        .where(f"copies > 1 OR {_ticket_sql('first_copy')} < {bar}")
         .repartition(groups.sparkSession.sparkContext.defaultParallelism, "content", "first_copy")
         .withColumn("copy", F.expr(f"explode(sequence(first_copy, {last_copy}))"))
-        .selectExpr(*groups.columns, f"{ticket_sql('copy')} AS ticket")
+        .selectExpr(*groups.columns, f"{_ticket_sql('copy')} AS ticket")
         .where(f"ticket < {bar}")
     )

@@ -9,6 +9,7 @@ from farehouse.functions.aggregates import count_where, row_count, share, sums
 from farehouse.functions.amounts import money, money_sum, money_sum_or_zero
 from farehouse.functions.months import file_month_start, with_file_month
 from farehouse.functions.times import day_of, month_number, month_of
+from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.cleaning import CHARGES, cents_column, clean_trips, to_measures
 from farehouse.operators.dimensions import IS_AIRPORT, zone_ids
 from farehouse.operators.editions import latest_editions
@@ -68,38 +69,43 @@ def volume_alerts(raw: DataFrame, first_day: date = FIRST_DAY, weeks: int = 4) -
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Each group of rows that are equal in all trip columns, with its size and its files.
 
-    Few rows have a copy. Counting hashes finds the suspects at a fraction of the cost of shuffling
-    whole rows, and only the suspects are compared column by column.
+    It is one scan and one aggregation. Each task first folds its own copies of a row into one, so
+    a row with very many copies costs no more than any other.
     """
-    hashed = raw.withColumn("digest", F.xxhash64(*_TELLING_COLUMNS))
-    repeated = hashed.groupBy("digest").count().where("count > 1")
+    # The digest adds nothing to the grouping, but as its first key it settles most comparisons.
+    digest = F.xxhash64(*_TELLING_COLUMNS).alias("digest")
     return (
-        _suspects(hashed, repeated)
-        .groupBy(*TRIP_COLUMNS, "source_file")
-        .agg(row_count("copies"))
-        .groupBy(*TRIP_COLUMNS)
-        .agg(*sums("copies"), row_count("file_count"), F.min("source_file").alias("first_file"))
+        raw.groupBy(digest, *TRIP_COLUMNS)
+        .agg(row_count("copies"), F.collect_set("source_file").alias("files"))
         .where("copies > 1")
+        .selectExpr(
+            *TRIP_COLUMNS,
+            "copies",
+            "bigint(size(files)) AS file_count",
+            "array_min(files) AS first_file",
+        )
     )
 
 
 def fare_reversals(raw: DataFrame) -> DataFrame:
     """Per file, the negative fares and how many of them take back an equal positive one.
 
-    Rows are never paired with each other: a trip has as many pairs as its rarer sign has rows. Only
-    the rows that share their times and places with a negative fare are grouped for that.
+    Rows are never paired with each other: a trip has as many pairs as its rarer sign has rows. A
+    first scan lists the files and the rides with a negative fare. In the second, a Bloom filter of
+    those rides keeps nearly all other rows from being shuffled.
     """
     ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE]
     hashed = to_measures(raw, keep=["source_file"]).withColumn("digest", F.xxhash64(*ride))
-    negative = hashed.where("fare_cents < 0").select("digest").distinct()
+    seen = hashed.selectExpr("source_file", "IF(fare_cents < 0, digest, NULL) AS digest")
+    seen = materialize(seen.distinct(), "reversed-rides")
     trips = (
-        _suspects(hashed, negative)
+        hashed.where(BloomFilter.of(seen.select("digest")).might_contain("digest"))
         .groupBy("source_file", *ride, F.abs("fare_cents").alias("size"))
         .agg(count_where("fare_cents < 0", "negative"), count_where("fare_cents > 0", "positive"))
         .selectExpr("source_file", "size", "negative", "least(negative, positive) AS pairs")
     )
     return (
-        union_all([trips, raw.select("source_file").distinct()])
+        union_all([trips, seen.select("source_file")])
         .fillna(0)
         .groupBy("source_file")
         .agg(
@@ -111,15 +117,6 @@ def fare_reversals(raw: DataFrame) -> DataFrame:
     )
 
 
-def _suspects(hashed: DataFrame, digests: DataFrame) -> DataFrame:
-    """The rows with one of the distinct ``digests``.
-
-    These are stored first. Spark then knows their size, and shuffles the rows only if they are too
-    many to broadcast.
-    """
-    return hashed.join(materialize(digests.select("digest"), "suspects"), "digest", "left_semi")
-
-
 def total_reconciliation(raw: DataFrame) -> DataFrame:
     """Per file and vendor, the clean trips whose total is above or below the sum of its charges."""
     charges = " + ".join(f"coalesce({cents_column(name)}, 0)" for name in CHARGES)

@@ -5,10 +5,11 @@ import re
 from contextlib import ExitStack, redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from farehouse.lake.views import SILVER_TRIPS, Views
+from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.filing import filed_rows
 from farehouse.operators.joins import join_lookup
 from farehouse.queries import all_queries, analytics, audits, gold, models, monitoring, silver
@@ -42,6 +43,55 @@ def test_no_report_pairs_all_rows_or_runs_interpreted_code(spark, data_root, que
     assert max(sizes, default=0) <= LONGEST_COMPILED_METHOD
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """Run ``rows``, and give the number of columns and of rows in each of its shuffles."""
+
+    def below(node) -> list[tuple[int, int]]:
+        children = node.children()
+        found = [each for n in range(children.size()) for each in below(children.apply(n))]
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((node.output().size(), written))
+        return found
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize(
+    ("query", "most_shuffled"),
+    [
+        (audits.duplicate_trip_rows, 1),
+        (audits.fare_reversal_matching, 0.1),
+        (silver.stratified_trip_sample, 0.25),
+    ],
+)
+def test_wide_rows_are_shuffled_at_most_once(spark, data_root, monkeypatch, query, most_shuffled):
+    """Intermediate tables count too, and nothing is broadcast for being small in this sample."""
+    shuffles, store = [], DataFrameWriter.parquet
+
+    def measure_and_store(writer: DataFrameWriter, path: str) -> None:
+        shuffles.extend(shuffles_of(writer._df))
+        store(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_store)
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        shuffles.extend(shuffles_of(query(spark, str(data_root / "sf0.1"))))
+    trips = spark.read.parquet(str(data_root / "sf0.1/trip_records.parquet")).count()
+    assert 0 < sum(rows for columns, rows in shuffles if columns > 5) <= most_shuffled * trips
+
+
+@pytest.mark.parametrize(("max_words", "most_passed"), [(1 << 20, 2_000), (1, 100_000)])
+def test_a_bloom_filter_passes_every_key_however_full_it_is(spark, max_words, most_passed):
+    keys = BloomFilter.of(spark.range(1_000), max_words)
+    passed = spark.range(100_000).where(keys.might_contain("id"))
+    assert passed.where("id < 1000").count() == 1_000
+    assert passed.count() <= most_passed
+
+
 def test_the_gold_filter_reaches_the_scan(spark, sample_folder):
     pushed = re.search("PushedFilters: .*", plan_of(gold.gold_clean_trips(spark, sample_folder)))[0]
     assert "LessThanOrEqual(trip_distance,100.0)" in pushed
