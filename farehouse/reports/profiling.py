@@ -168,19 +168,28 @@ def _layout_findings(spark: SparkSession, layout: Layout) -> DataFrame:
         files = ((path, "unreadable") for path in layout.patterns)
         return local_frame(spark, files, "source_file string, verdict string")
 
-    def finding(name: str, expected: str) -> Column:
-        found = layout.stored_type(name)
+    def finding(name: str, found: str | None, rows: Column) -> Column:
+        expected = TRIP[name].dataType.simpleString()
         verdict = "missing" if found is None else "ok" if found == expected else "type_differs"
-        return F.struct(*(F.lit(text).cast("string") for text in (name, expected, found, verdict)))
-
-    findings = F.array(*(finding(field.name, field.dataType.simpleString()) for field in TRIP))
+        texts = (F.lit(text).cast("string") for text in (name, expected, found, verdict))
+        return F.struct(*texts, rows.alias("file_rows"))
+
+    findings = []
+    for name in TRIP_COLUMNS:
+        findings.append(finding(name, layout.stored_type(name), F.col("size") - F.col(name)))
+        findings.append(finding(name, None, F.col(name)))
+    is_current = F.lit(layout.is_current) & (F.greatest(*TRIP_COLUMNS) == 0)
+    shown = ("column_name", "expected_type", "found_type", "verdict", "file_rows")
     return (
         layout.read(spark)
         .groupBy("source_file")
-        .agg(row_count("file_rows"))
+        .agg(row_count("size"))
+        .join(layout.count_lacking(spark), "source_file", "left")
+        .fillna(0)
         .select(
-            "*",
-            F.lit("current" if layout.is_current else "old").alias("layout"),
-            F.inline(findings).alias("column_name", "expected_type", "found_type", "verdict"),
+            "source_file",
+            F.when(is_current, "current").otherwise("old").alias("layout"),
+            F.inline(F.array(*findings)).alias(*shown),
         )
+        .where("file_rows > 0")
     )

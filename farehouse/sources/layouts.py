@@ -6,44 +6,47 @@ are grouped by the schema in their footers, and each group is converted as it is
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from hashlib import sha256
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
-from farehouse.errors import SPARK_ERRORS, require
+from farehouse.errors import SPARK_ERRORS, CheckFailed
 from farehouse.functions.quoting import aliased, name_sql
-from farehouse.operators.frames import local_frame, side_by_side, union_all
-from farehouse.schemas import TRIP, TRIP_RECORDS
+from farehouse.operators.frames import local_frame, union_all
+from farehouse.schemas import TRIP, TRIP_COLUMNS, TRIP_RECORDS, TRIP_REISSUES
 from farehouse.storage import Location
 
-DATA_FILES = "*.parquet"
+DATA_SUFFIX = ".parquet"
+DATA_FILES = f"*{DATA_SUFFIX}"
 AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": DATA_FILES}
-MAX_FOOTERS_ONE_BY_ONE = 64
 
 _WIDENED = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
 
-# The files of one Spark write differ only in their numbers, and share a schema.
-_SPARK_FILE = r"part-[0-9]+-([0-9a-f-]{36})[^/]*\.parquet$"
+# For each type, a value that no trip has. It is read in place of a column that a file lacks.
+_STAND_INS = {
+    "byte": "-127",
+    "short": "-32767",
+    **dict.fromkeys(("integer", "long", "float", "double", "string"), "-1987654321"),
+    **dict.fromkeys(("timestamp", "timestamp_ntz", "date"), "'1654-03-21 09:08:07.654'"),
+}
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files with the same trip columns. ``schema`` is None if their footers can't be read."""
+    """Files that one scan can read, with all columns that any of them has.
+
+    ``schema`` is None for files whose footers can't be read.
+    """
 
     schema: StructType | None
     patterns: list[str]
 
     def stored(self, column: str) -> StructField | None:
         """The field that holds ``column``, whatever the case of its name."""
-        require(self.schema is not None, f"not readable as Parquet: {', '.join(self.patterns)}")
+        self._require_readable()
         return next((field for field in self.schema if field.name.lower() == column), None)
 
     def stored_type(self, column: str) -> str | None:
@@ -66,18 +69,42 @@ class Layout:
         A missing column is null. In a layout that needs conversion NaN stands for null, and codes
         lose any fraction. A file that doesn't record its ``source_file`` is its own source.
         """
-        origin = self.stored("source_file")
-        return {field.name: self._column_sql(field) for field in TRIP} | {
-            "source_file": name_sql(origin.name) if origin else "_metadata.file_name"
-        }
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of these files in the current layout."""
-        columns = aliased(self.columns_sql())
-        reader = spark.read.schema(self.schema).options(**AT_ANY_DEPTH)
-        return reader.parquet(*self.patterns).selectExpr(*columns)
-
-    def _column_sql(self, wanted: StructField) -> str:
+        columns = {field.name: self.column_sql(field) for field in TRIP_RECORDS}
+        return columns | {"source_file": f"coalesce({columns['source_file']}, _metadata.file_name)"}
+
+    def read(self, spark: SparkSession, **instead: str) -> DataFrame:
+        """These files' rows in the current layout, with some columns' SQL given ``instead``."""
+        return self._scan(spark, self.schema).selectExpr(*aliased(self.columns_sql() | instead))
+
+    def count_lacking(self, spark: SparkSession) -> DataFrame:
+        """Per ``source_file`` and stored trip column, the rows from files that lack the column.
+
+        The filter on the stand-ins reaches the scan, which skips complete files by their footers.
+        """
+        fields, tests = [], dict.fromkeys(TRIP_COLUMNS, "false")
+        for field in self.schema:
+            value, metadata = _STAND_INS.get(field.dataType.typeName()), {}
+            if value and field.name.lower() in tests:
+                stand_in = f"CAST({value} AS {field.dataType.simpleString()})"
+                tests[field.name.lower()] = f"{name_sql(field.name)} = {stand_in}"
+                metadata = {"EXISTS_DEFAULT": stand_in}
+            fields.append(StructField(field.name, field.dataType, metadata=metadata))
+        return (
+            self._scan(spark, StructType(fields))
+            .where(" OR ".join(tests.values()))
+            .groupBy(F.expr(self.columns_sql()["source_file"]).alias("source_file"))
+            .agg(*(F.expr(f"sum(int({test}))").alias(name) for name, test in tests.items()))
+        )
+
+    def _scan(self, spark: SparkSession, schema: StructType | None) -> DataFrame:
+        self._require_readable()
+        return spark.read.schema(schema).options(**AT_ANY_DEPTH).parquet(*self.patterns)
+
+    def _require_readable(self) -> None:
+        if self.schema is None:
+            raise CheckFailed(f"not readable as Parquet: {', '.join(self.patterns)}")
+
+    def column_sql(self, wanted: StructField) -> str:
         field = self.stored(wanted.name)
         value = name_sql(field.name) if field else "NULL"
         if field and isinstance(field.dataType, DoubleType | FloatType) and self.needs_conversion:
@@ -88,9 +115,9 @@ class Layout:
         return f"try_cast({value} AS {wanted.dataType.simpleString()})"
 
 
-def read_any_layout(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_any_layout(spark: SparkSession, paths: Sequence[str], **instead: str) -> DataFrame:
     """The trips in the files below ``paths``, as one table in the current layout."""
-    frames = [layout.read(spark) for layout in find_layouts(spark, paths)]
+    frames = [layout.read(spark, **instead) for layout in find_layouts(spark, paths)]
     return union_all(frames or [local_frame(spark, [], TRIP_RECORDS)])
 
 
@@ -105,82 +132,51 @@ def list_files(spark: SparkSession, paths: Sequence[str], names: str = DATA_FILE
     )
 
 
-def find_layouts(
-    spark: SparkSession, paths: Sequence[str], max_footers: int = MAX_FOOTERS_ONE_BY_ONE
-) -> list[Layout]:
-    """Group the Parquet files below ``paths`` by the names and types of their trip columns.
+def find_layouts(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
+    """Group the Parquet files below ``paths`` by the types of their columns.
 
-    One footer is read per Spark write, however many files it made, and one per other file. A path
-    whose files all share a layout is listed as a whole.
+    Tasks read and merge the footers, through the session's file systems. If all agree, that is one
+    job. If not, the paths are halved until each part agrees, so the number of jobs follows the
+    changes of layout and not the files. A path whose files all agree is listed as a whole.
     """
-    if not paths:
-        return []
-    writes = _writes(list_files(spark, paths))
-    found = sorted(writes.collect())
-    if len({write.kind for write in found}) > max_footers:
-        found = sorted(_by_footer(writes).collect())
-    samples = {write.kind: write.sample for write in found}
-    schemas = side_by_side(spark, partial(_trip_fields, spark), samples.values())
-    schema_of = dict(zip(samples, schemas, strict=True))
-
     patterns = defaultdict(list)
-    for path, below in _by_path(spark, paths, found).items():
-        stored = {schema_of[write.kind] for write in below}
-        if len(stored) == 1 and None not in stored:
-            patterns[stored.pop()].append(path)
-        else:
-            for write in below:
-                patterns[schema_of[write.kind]].append(_pattern_of(write.sample))
-    return [Layout(schema, listed) for schema, listed in patterns.items()]
-
-
-def _writes(files: DataFrame) -> DataFrame:
-    """One ``sample`` file per folder and ``kind``; files of a kind are known to share a schema."""
-    written_by = F.nullif(F.regexp_extract("path", _SPARK_FILE, 1), F.lit(""))
-    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
-    kind = F.coalesce(written_by, "path").alias("kind")
-    return files.groupBy(folder, kind).agg(F.min("path").alias("sample"))
-
-
-def _by_footer(writes: DataFrame) -> DataFrame:
-    """Let tasks compare the footers. A file that they can't open stays a kind of its own."""
+    for schema, agreeing in _agreeing_parts(spark, sorted(paths)):
+        patterns[schema] += map(_escaped, agreeing)
+    return [Layout(schema and _trip_fields(schema), listed) for schema, listed in patterns.items()]
 
-    @F.udf(useArrow=True)
-    def footer(path: str) -> str:
-        try:
-            stored = pq.read_schema(quote(path, safe=":/@"))
-        except (OSError, pa.ArrowException):
-            return path
-        return sha256(stored.remove_metadata().serialize()).hexdigest()
 
-    tasks = writes.sparkSession.sparkContext.defaultParallelism
-    return writes.repartition(tasks, "sample").withColumn("kind", footer("sample"))
-
-
-def _by_path(spark: SparkSession, paths: Sequence[str], writes: list[Row]) -> dict[str, list[Row]]:
-    """The ``writes`` below each path. None may be left over, or its rows would be lost."""
-    prefixes = {path: f"{Location(spark, path)}/" for path in paths}
-    below = defaultdict(list)
-    for write in writes:
-        owners = [path for path in paths if f"{write.sample}/".startswith(prefixes[path])]
-        require(bool(owners), f"{write.sample} is below none of {paths}; globs are not supported")
-        below[owners[0]].append(write)
-    return below
-
-
-def _pattern_of(sample: str) -> str:
-    """A glob for the files of the write that made ``sample``, in its folder."""
-    return re.sub(_SPARK_FILE, r"part-*-\1*.parquet", _escaped(sample))
+def _agreeing_parts(
+    spark: SparkSession, paths: list[str]
+) -> Iterator[tuple[StructType | None, list[str]]]:
+    if not paths:
+        return
+    schema, first = _merged_schema(spark, paths), Location(spark, paths[0])
+    if schema is not None:
+        yield schema, paths
+    elif len(paths) > 1:
+        for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
+            yield from _agreeing_parts(spark, half)
+    elif first.is_folder():
+        visible = (name for name in sorted(first.children()) if not name.startswith(("_", ".")))
+        yield from _agreeing_parts(spark, [f"{first}/{name}" for name in visible])
+    elif paths[0].endswith(DATA_SUFFIX):
+        yield None, paths
+
+
+def _merged_schema(spark: SparkSession, paths: Sequence[str]) -> StructType | None:
+    """None if the files' types conflict, if one can't be read, or if there are none."""
+    try:
+        reader = spark.read.options(mergeSchema="true", **AT_ANY_DEPTH)
+        merged = reader.parquet(*map(_escaped, paths)).schema
+    except SPARK_ERRORS:
+        return None
+    return StructType([StructField(field.name, field.dataType) for field in merged])
 
 
 def _escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
-def _trip_fields(spark: SparkSession, path: str) -> StructType | None:
-    try:
-        stored = spark.read.parquet(_escaped(path)).schema
-    except SPARK_ERRORS:
-        return None
-    by_name = {field.name.lower(): StructField(field.name, field.dataType) for field in stored}
-    return StructType([by_name[name] for name in TRIP_RECORDS.names if name in by_name])
+def _trip_fields(stored: StructType) -> StructType:
+    by_name = {field.name.lower(): field for field in stored}
+    return StructType([by_name[name] for name in TRIP_REISSUES.names if name in by_name])

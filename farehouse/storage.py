@@ -36,6 +36,9 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._store.isDirectory(self._path)
+
     def children(self) -> dict[str, float]:
         """Names in this folder with their modification times in seconds; empty if it is absent."""
         if not self.exists():
@@ -88,6 +91,7 @@ class OwnLocation(Location):
 
     def publish_as(self, target: Location) -> None:
         """Give this finished file or folder its final name, in one step."""
+        self._store.mkdirs(target._path.getParent())
         if target.exists() or not self._store.rename(self._path, target._path):
             self.remove()
             raise FileExistsError(f"{target} was created by another writer")
