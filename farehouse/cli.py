@@ -4,6 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from farehouse.functions.months import Month
 from farehouse.lake import Lake
 from farehouse.lake.tables import LakeTables
 from farehouse.lake.views import Views
+from farehouse.operators.rules import YEAR_RULES, Limits
 from farehouse.operators.runs import IS_FAILED
 from farehouse.operators.schedule import DAILY, Schedule
 from farehouse.plans import ingest
@@ -20,8 +22,9 @@ from farehouse.plans.copying import RETRY, RetryPolicy
 from farehouse.plans.daily_summary import DailySummary
 from farehouse.plans.dashboard import refresh_dashboard
 from farehouse.plans.fact_table import build_fact_table
+from farehouse.plans.layers import adopt_bronze, change_rules, rebuild_lake
 from farehouse.plans.medallion import build_lake, publish_views
-from farehouse.plans.reissues import apply_reissues
+from farehouse.plans.reissues import deliver_editions
 from farehouse.queries import all_queries
 from farehouse.session import build_session
 from farehouse.sources.monthly_files import Source, open_source
@@ -67,28 +70,27 @@ class Commands:
     def ingest(self) -> None:
         """Land one month, unless it is loaded."""
         month, day = self.args.month, self.args.day
-        _show_runs(ingest.ingest_month(self.lake, self.source, *month, day, self.retry))
+        self._show_runs(ingest.ingest_month(self.lake, self.source, *month, day, self.retry))
 
     def backfill(self) -> None:
         """Land those of the given months that are not loaded."""
         listed = [Month(each["year"], each["month"]) for each in self.args.json]
-        _show_runs(ingest.backfill(self.lake, self.source, self.args.months + listed, self.retry))
+        months = self.args.months + listed
+        self._show_runs(ingest.backfill(self.lake, self.source, months, self.retry))
 
     def catch_up(self) -> None:
         """Land the months that a schedule's windows ask for."""
         schedule = Schedule(self.args.start, self.args.end, timedelta(hours=self.args.hours))
-        _show_runs(ingest.catch_up(self.lake, self.source, schedule, self.retry))
+        self._show_runs(ingest.catch_up(self.lake, self.source, schedule, self.retry))
 
     def recover(self) -> None:
         """Reload the months whose runs failed or never ended."""
-        _show_runs(ingest.recover(self.lake, self.source, self.retry))
+        self._show_runs(ingest.recover(self.lake, self.source, self.retry))
 
     def reissue(self) -> None:
-        """Replace months by their latest edition in the source's table trip_reissues."""
-        reissues, summary = self.delivered.read("trip_reissues"), DailySummary(self.lake)
-        _show_runs(apply_reissues(self.lake, reissues, self.retry))
-        if summary.exists():
-            summary.refresh(reissues)
+        """Carry the latest editions in the source's table trip_reissues through every layer."""
+        reissues = self.delivered.read("trip_reissues")
+        self._show_runs(deliver_editions(self.lake, reissues, self.retry))
 
     def merge_calls(self) -> None:
         """Merge the source's table run_calls into the run log."""
@@ -97,29 +99,41 @@ class Commands:
     def build(self) -> None:
         """Land all months and the zones, publish the views, and account for every row."""
         args = self.args
-        _show(build_lake(self.spark, args.source, args.lake, args.prefix, args.catalog, self.retry))
+        self._change_rules()
+        places = (args.source, args.lake, args.prefix)
+        self._show(build_lake(self.spark, *places, args.catalog, self.retry))
+
+    def adopt(self) -> None:
+        """Build silver and the clean trips on a bronze layer that another tool fills."""
+        self._show(adopt_bronze(self.spark, self.args.bronze, self.args.lake, self.args.catalog))
+
+    def rebuild(self) -> None:
+        """Store silver and the clean trips under the given rules, and the standard for the rest."""
+        self._show(rebuild_lake(self.lake, Limits(**self._chosen_limits())))
 
     def silver(self) -> None:
         """Bring the stored silver table up to date with bronze, or keep it so with --every."""
+        self._change_rules()
         silver.follow_bronze(self.lake, self.stored, self.args.every).awaitTermination()
 
     def gold(self) -> None:
         """Rebuild a stored gold table from the lake's bronze layer."""
-        lake, stored = self.lake, self.stored
+        lake, raw = self.lake, self.stored.trips_as_stored()
         match self.args.table:
             case "fact":
-                build_fact_table(lake, stored.trips, stored.zones)
+                build_fact_table(lake, raw, lake.zones())
             case "daily":
-                DailySummary(lake).rebuild(stored.trips)
+                DailySummary(lake).rebuild(raw)
 
     def dashboard(self) -> None:
         """Refresh the dashboard's extracts with the given months, or with all of bronze."""
-        changed = self.lake.bronze.read(self.args.months or None)
-        _show(refresh_dashboard(self.lake, changed, self.stored.zones))
+        lake = self.lake
+        changed = lake.under_rules(lake.bronze.read(self.args.months or None))
+        self._show(refresh_dashboard(lake, changed, lake.zones()))
 
     def superseded(self) -> None:
-        """List the folders of earlier gold versions, for a retention policy to expire."""
-        for folder in self.lake.superseded_gold():
+        """List the folders of earlier gold and control versions, for a retention policy."""
+        for folder in self.lake.superseded():
             print(folder)
 
     def stream(self) -> None:
@@ -143,15 +157,29 @@ class Commands:
     def sql(self) -> None:
         """Run SQL on the lake's views, such as silver_vw_trips and gold_vw_labelled_trips."""
         publish_views(self.lake, Views(self.spark))
-        _show(self.spark.sql(self.args.statement))
+        self._show(self.spark.sql(self.args.statement))
 
     def query(self) -> None:
         """Run a named report on a lake or on a folder of raw tables."""
-        result = all_queries()[self.args.name](self.spark, self.args.folder)
+        self._show(all_queries()[self.args.name](self.spark, self.args.folder))
+
+    def _chosen_limits(self) -> dict[str, object]:
+        given = {field.name: getattr(self.args, field.name) for field in fields(Limits)}
+        return {name: value for name, value in given.items() if value is not None}
+
+    def _change_rules(self) -> None:
+        if chosen := self._chosen_limits():
+            change_rules(self.lake, replace(self.lake.limits(), **chosen))
+
+    def _show(self, rows: DataFrame) -> None:
         if self.args.output:
-            result.write.parquet(self.args.output)
+            rows.write.parquet(self.args.output)
         else:
-            _show(result)
+            rows.show(self.args.rows, truncate=False)
+
+    def _show_runs(self, outcomes: DataFrame) -> None:
+        self._show(outcomes)
+        require(outcomes.where(IS_FAILED).isEmpty(), "not every month was loaded; see the run log")
 
 
 def build_parser() -> ArgumentParser:
@@ -164,6 +192,15 @@ def build_parser() -> ArgumentParser:
     loading.add_argument("--retries", type=int, default=RETRY.retries)
     loading.add_argument("--retry-pause", type=float, default=RETRY.pause_seconds, help="seconds")
 
+    showing = ArgumentParser(add_help=False)
+    showing.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+    showing.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to show without it")
+
+    ruling = ArgumentParser(add_help=False)
+    ruling.add_argument("--max-distance", type=float, help="miles above which a trip is an outlier")
+    ruling.add_argument("--max-fare", type=float, help="the fare above which a trip is an outlier")
+    ruling.add_argument("--year-rule", choices=YEAR_RULES, help="from 2024 on, or the file's year")
+
     parser = ArgumentParser(prog="farehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -175,39 +212,43 @@ def build_parser() -> ArgumentParser:
 
     command(Commands.init, on_lake).add_argument("--history", help="Parquet; it is read in place")
 
-    one = command(Commands.ingest, loading)
+    one = command(Commands.ingest, loading, showing)
     one.add_argument("month", type=Month.parse, help="YYYY-MM")
     one.add_argument("--day", default=ingest.FIRST_DAY, help="logged with the run")
 
-    many = command(Commands.backfill, loading)
+    many = command(Commands.backfill, loading, showing)
     many.add_argument("months", type=Month.parse, nargs="*", help="YYYY-MM")
     many.add_argument("--json", type=json.loads, default=[], help='[{"year": .., "month": ..}, ..]')
 
-    windows = command(Commands.catch_up, loading)
+    windows = command(Commands.catch_up, loading, showing)
     windows.add_argument("--start", type=_utc_time, default=DAILY.start)
     windows.add_argument("--end", type=_utc_time, default=datetime.now(UTC).isoformat())
     windows.add_argument("--hours", type=float, default=24)
 
-    for method in (Commands.recover, Commands.reissue, Commands.merge_calls):
-        command(method, loading)
+    for method in (Commands.recover, Commands.reissue):
+        command(method, loading, showing)
+    command(Commands.merge_calls, loading)
 
-    build = command(Commands.build, loading)
-    build.add_argument("--catalog", action="store_true", help="keep the views in the catalog")
+    adopt = command(Commands.adopt, on_lake, showing)
+    adopt.add_argument("bronze", help="the folder that holds year=YYYY/month=MM")
+    for publishing in (command(Commands.build, loading, showing, ruling), adopt):
+        publishing.add_argument("--catalog", action="store_true", help="keep views in the catalog")
+    command(Commands.rebuild, on_lake, showing, ruling)
 
     command(Commands.gold, on_lake).add_argument("table", choices=["fact", "daily"])
-    command(Commands.dashboard, on_lake).add_argument("months", type=Month.parse, nargs="*")
+    dashboard = command(Commands.dashboard, on_lake, showing)
+    dashboard.add_argument("months", type=Month.parse, nargs="*")
     command(Commands.superseded, on_lake)
-    command(Commands.sql, on_lake).add_argument("statement")
+    command(Commands.sql, on_lake, showing).add_argument("statement")
 
     stream = command(Commands.stream, loading)
     stream.add_argument("name", choices=["landing", "reissues", "calls", "totals"])
-    for following in (stream, command(Commands.silver, on_lake)):
+    for following in (stream, command(Commands.silver, on_lake, ruling)):
         following.add_argument("--every", help="an interval such as '10 minutes'")
 
-    query = command(Commands.query)
+    query = command(Commands.query, showing)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("folder")
-    query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     return parser
 
 
@@ -227,12 +268,3 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
-
-
-def _show_runs(outcomes: DataFrame) -> None:
-    _show(outcomes)
-    require(outcomes.where(IS_FAILED).isEmpty(), "not every month was loaded; see the run log")

@@ -1,4 +1,7 @@
-"""Which month a file holds. The file's name decides, never the dates of the trips in it."""
+"""Which month a file holds. The file's name decides, never the dates of the trips in it.
+
+In a lake the folder decides, and bronze names each row's ``source_file`` after its folder.
+"""
 
 import re
 from typing import NamedTuple
@@ -20,6 +23,9 @@ FILE_MONTH_SQL = {
     "file_month": f"IF({_NAMES_A_MONTH}, substr(source_file, {len(FILE_PREFIX) + 6}, 2), NULL)",
 }
 
+# The year of a file that is known to be named after a month; cheap enough to compute for every row.
+FILE_YEAR_SQL = f"try_cast(substr(source_file, {len(FILE_PREFIX) + 1}, 4) AS INT)"
+
 
 class Month(NamedTuple):
     """A year and a month as exact text, so '7' is not '07'."""

@@ -1,19 +1,21 @@
 """The bronze layer: monthly files, unchanged, in folders ``year=YYYY/month=MM``."""
 
 import io
-from collections.abc import Collection
+import threading
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse.functions.aggregates import row_count
-from farehouse.functions.months import FILE_MONTH, Month
-from farehouse.functions.quoting import aliased, parquet_sql, text_sql
+from farehouse.functions.months import FILE_MONTH, FILE_PREFIX, FILE_SUFFIX, Month
+from farehouse.functions.quoting import aliased, name_sql, parquet_sql, text_sql
+from farehouse.lake.views import Views
 from farehouse.operators.frames import local_frame, union_all
 from farehouse.schemas import (
     BIGINT,
@@ -21,10 +23,11 @@ from farehouse.schemas import (
     STRING,
     TRIP_COLUMNS,
     TRIP_RECORDS,
+    TRIP_REISSUES,
     WALL_CLOCK,
     schema,
 )
-from farehouse.sources.arrivals import file_stream
+from farehouse.sources.arrivals import path_stream
 from farehouse.sources.layouts import AT_ANY_DEPTH, DATA_FILES, Layout, find_layouts, list_files
 from farehouse.storage import Location
 
@@ -39,16 +42,38 @@ MANIFEST = schema(
     bytes_written=BIGINT,
 )
 _LINEAGE = schema(source_file=STRING, published_at=WALL_CLOCK)
-# A file that another tool has copied in is its own source.
-_SOURCE_FILE = "coalesce(source_file, _metadata.file_name) AS source_file"
+_MONTH_FOLDERS = "year=*/month=*"
+_FOLDER_SQL = {
+    f"file_{part}": f"substring_index(substring_index(_metadata.file_path, '/{part}=', -1), '/', 1)"
+    for part in ("year", "month")
+}
+
+# Of two threads that land months, the one that lists the files last must also publish last.
+_republishing = threading.Lock()
 
 
 class Bronze:
-    """Raw trips below ``root``. Files keep the column names and types they were published with."""
+    """Raw trips below ``root``. Files keep the column names and types they were published with.
+
+    The folder alone decides a row's month, and its ``source_file`` is read as that month's,
+    whatever the stored files are called. Only :meth:`land`, :meth:`add` and :meth:`create` write.
+    """
 
     def __init__(self, root: Location):
         self.spark = root.spark
         self.root = root
+        self._declaration = root / f"year={NO_MONTH.year}/month={NO_MONTH.month}/0-layout.parquet"
+
+    def create(self) -> None:
+        """Declare the current layout, unless that has been done.
+
+        A query on a path takes its schema from the first file. This one, which has no rows, makes
+        that the current layout with text for year and month, even while bronze is empty.
+        """
+        if not self._declaration.exists():
+            content = io.BytesIO()
+            pq.write_table(to_arrow_schema(TRIP_RECORDS).empty_table(), content)
+            self._declaration.create(content.getvalue())
 
     def land(self, rows: DataFrame) -> None:
         """Replace the months in ``file_year`` and ``file_month`` as a whole, and keep the rest.
@@ -57,10 +82,21 @@ class Bronze:
         tasks as read it.
         """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+        self._after_writing(rows.schema)
 
     def add(self, rows: DataFrame) -> None:
         """Put rows next to what their months already hold, as when taking over an archive."""
         self._writer(rows).mode("append").save()
+        self._after_writing(rows.schema)
+
+    def _after_writing(self, written: StructType) -> None:
+        """A view names the months that need conversion, so it follows when those change."""
+        with _republishing:
+            self.create()
+            for views in Views.over(self.root):
+                takes_any_month = views.bronze_sql() == self._select_current_sql(leaving_out=())
+                if Layout(written, []).needs_conversion or not takes_any_month:
+                    views.publish_bronze(self.select_sql())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = {
@@ -72,22 +108,26 @@ class Bronze:
 
     def folders(self, months: Collection[Month] | None = None) -> list[str]:
         """The folders of those ``months`` that have been landed; by default of all."""
-        found = self.root.matches("year=*/month=*")
+        found = self.root.matches(_MONTH_FOLDERS)
         return [path for path in found if months is None or self._month_of(path) in months]
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
-        """The rows of ``months`` in the current layout. No other month's files are even listed."""
+        """The rows of ``months`` in the current layout, with their edition and their month.
+
+        ``published_at`` is null unless a month was reissued. No other month's files are listed.
+        """
         layouts = find_layouts(self.spark, self.folders(months))
         if not layouts:
-            return self._scan(TRIP_RECORDS, [])
+            return self._scan(TRIP_REISSUES, [])
         return union_all(map(self._read_layout, layouts))
 
     def _read_layout(self, layout: Layout) -> DataFrame:
-        columns = aliased(layout.columns_sql())
+        edition = {"published_at": layout.column_sql(_LINEAGE["published_at"])}
+        columns = aliased(_named_by_folder(layout.columns_sql(), *FILE_MONTH) | edition)
         return self._scan(layout.schema, layout.patterns).selectExpr(*columns, *FILE_MONTH)
 
     def manifest(self, months: Collection[Month] | None = None) -> DataFrame:
-        """Rows, data files and bytes per landed month, from file listings and footers alone."""
+        """Rows, data files and bytes per landed month, without decoding any column."""
         folders = self.folders(months)
         if not folders:
             return local_frame(self.spark, [], MANIFEST)
@@ -105,14 +145,35 @@ class Bronze:
 
     def lineage(self, months: Collection[Month] | None = None) -> DataFrame:
         """Each row's month, ``source_file`` and ``published_at``, which is null unless reissued."""
-        return self._scan(_LINEAGE, self.folders(months))
+        columns = _named_by_folder({name: name for name in _LINEAGE.names}, *FILE_MONTH)
+        return self._scan(_LINEAGE, self.folders(months)).selectExpr(*aliased(columns), *FILE_MONTH)
+
+    def stamps(self, months: Collection[Month] | None = None) -> dict[Month, int]:
+        """For each landed month, a number that changes whenever any of its files does."""
+        folders = self.folders(months)
+        if not folders:
+            return {}
+        name = F.substr("path", F.lit(len(str(self.root)) + 1))
+        files = F.bit_xor(F.xxhash64(name, "length", "modificationTime"))
+        found = list_files(self.spark, folders).groupBy(self._month_folder()).agg(files).collect()
+        return {self._month_of(folder): stamp for folder, stamp in found}
 
     def arrivals(self, **options: str) -> DataFrame:
-        """A stream with the ``source_file`` of every row that lands, in whichever layout."""
-        # A file may have been replaced by the time it is read. Its successor arrives next.
-        options = {**AT_ANY_DEPTH, "ignoreMissingFiles": "true", **options}
-        landed = file_stream(self.spark, f"{self.root}/year=*/month=*", _LINEAGE, options)
-        return landed.selectExpr(_SOURCE_FILE)
+        """A stream with the ``path`` of every file that lands, under whichever name and layout."""
+        return path_stream(self.spark, f"{self.root}/{_MONTH_FOLDERS}", options)
+
+    def months_of(self, files: DataFrame) -> list[Month]:
+        """The months whose folders hold the files in column ``path``."""
+        folders = files.select(self._month_folder()).distinct().collect()
+        return [self._month_of(folder) for (folder,) in folders]
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The trips in some of the stored files, in the current layout."""
+        frames = [
+            layout.read(self.spark, **_named_by_folder(layout.columns_sql(), *_FOLDER_SQL.values()))
+            for layout in find_layouts(self.spark, paths)
+        ]
+        return union_all(frames or [local_frame(self.spark, [], TRIP_RECORDS)])
 
     def listing(self, shown_as: str) -> DataFrame:
         """The stored files with their size and time, with ``shown_as`` in place of the root."""
@@ -127,11 +188,11 @@ class Bronze:
     def select_sql(self) -> str:
         """A query for all of bronze that also finds months landed after it was written.
 
-        It names the months whose layout needs conversion, so it must be written anew after such a
-        month has been landed or replaced.
+        It names the months whose layout needs conversion; landing such a month publishes it anew.
         """
-        self._declare_current_layout()
         layouts = find_layouts(self.spark, self.folders())
+        if not self._declaration.exists():
+            return self._select_undeclared_sql(layouts)
         mixed = {
             self._month_of(pattern)
             for layout in layouts
@@ -145,14 +206,15 @@ class Bronze:
                 selects.append(self._select_layout_sql(replace(layout, patterns=patterns)))
         return " UNION ALL ".join(selects)
 
-    def _declare_current_layout(self) -> None:
-        # A query on a path takes its schema from the first file. This one, which has no rows, makes
-        # that the current layout with text for year and month, even while bronze is empty.
-        declaration = self.root / f"year={NO_MONTH.year}/month={NO_MONTH.month}/0-layout.parquet"
-        if not declaration.exists():
-            content = io.BytesIO()
-            pq.write_table(to_arrow_schema(TRIP_RECORDS).empty_table(), content)
-            declaration.create(content.getvalue())
+    def _select_undeclared_sql(self, layouts: list[Layout]) -> str:
+        """For a layer that another tool has filled, or nothing has yet."""
+        if len(layouts) == 1:
+            return self._select_layout_sql(replace(layouts[0], patterns=[_MONTH_FOLDERS]))
+        if layouts:
+            return " UNION ALL ".join(map(self._select_layout_sql, layouts))
+        columns = schema(*TRIP_RECORDS, file_year=STRING, file_month=STRING)
+        nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in columns}
+        return f"SELECT {', '.join(aliased(nulls))} FROM range(0) AS {name_sql(str(self.root))}"
 
     def _select_current_sql(self, leaving_out: Collection[Month]) -> str:
         files = parquet_sql(
@@ -162,15 +224,16 @@ class Bronze:
             f"NOT (year = {text_sql(year)} AND month = {text_sql(month)})"
             for year, month in sorted(leaving_out)
         ]
-        columns = [*TRIP_COLUMNS, _SOURCE_FILE, "year AS file_year", "month AS file_month"]
+        origin = {"source_file": "coalesce(source_file, _metadata.file_name)"}
+        named = aliased(_named_by_folder(origin, "year", "month"))
+        columns = [*TRIP_COLUMNS, *named, "year AS file_year", "month AS file_month"]
         return f"SELECT {', '.join(columns)} FROM {files} WHERE {' AND '.join(tests) or 'true'}"
 
     def _select_layout_sql(self, layout: Layout) -> str:
         listed = ",".join(map(self._below_root, layout.patterns))
-        files = parquet_sql(f"{self.root}/{{{listed}}}", **AT_ANY_DEPTH)
-        folder = "regexp_extract(_metadata.file_path, '.*/year=([^/]*)/month=([^/]*)/', {})"
-        month = {"file_year": folder.format(1), "file_month": folder.format(2)}
-        return f"SELECT {', '.join(aliased(layout.columns_sql() | month))} FROM {files}"
+        files = parquet_sql(f"{self.root}/{{{listed}}}", mergeSchema="true", **AT_ANY_DEPTH)
+        columns = _named_by_folder(layout.columns_sql(), *_FOLDER_SQL.values()) | _FOLDER_SQL
+        return f"SELECT {', '.join(aliased(columns))} FROM {files}"
 
     def _scan(self, stored: StructType, paths: list[str]) -> DataFrame:
         if not paths:
@@ -183,9 +246,19 @@ class Bronze:
             .withColumnsRenamed({"year": "file_year", "month": "file_month"})
         )
 
+    def _month_folder(self) -> Column:
+        return F.substring_index(F.substr("path", F.lit(len(str(self.root)) + 2)), "/", 2)
+
     def _below_root(self, path: str) -> str:
         return path.removeprefix(f"{self.root}/")
 
     def _month_of(self, path: str) -> Month:
         year, month = self._below_root(path).split("/")[:2]
         return Month(unquote(year.removeprefix("year=")), unquote(month.removeprefix("month=")))
+
+
+def _named_by_folder(columns: dict[str, str], year: str, month: str) -> dict[str, str]:
+    """``columns`` with the name of the month's file as ``source_file``, if there is a month."""
+    monthly = f"concat('{FILE_PREFIX}', {year}, '-', {month}, '{FILE_SUFFIX}')"
+    name = f"IF({year} = '{NO_MONTH.year}', {columns['source_file']}, {monthly})"
+    return columns | {"source_file": name}

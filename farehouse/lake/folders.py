@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
+from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.errors import require
 from farehouse.lake.bronze import Bronze
 from farehouse.lake.locking import exclusive
 from farehouse.lake.run_log import RunLog
 from farehouse.lake.silver import SilverTable
-from farehouse.lake.versions import Release, VersionedTable
+from farehouse.lake.versions import Record, Release, VersionedTable
 from farehouse.lake.zone_file import ZoneFile
+from farehouse.operators.dimensions import dim_location
+from farehouse.operators.rules import Limits
 from farehouse.storage import Location, scratch_folder
 
 TRIPS_FOLDER = "bronze/trips"
+RECORDS_FOLDER = "control/records"
 
 
 class Lake:
@@ -23,7 +28,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | Location):
         self.spark = spark
         self.root = Location(spark, root)
-        self.bronze = Bronze(self.root / TRIPS_FOLDER)
+        adopted = self.record("bronze").read().get("root")
+        self.bronze = Bronze(Location(spark, adopted) if adopted else self.root / TRIPS_FOLDER)
         self.zone_file = ZoneFile(self.root / "bronze/zones")
         self.silver = SilverTable(self.root / "silver/trips")
         self.run_log = RunLog(self.root / "control/run_log")
@@ -39,16 +45,52 @@ class Lake:
             lake.run_log.create(history)
         return lake
 
+    @classmethod
+    def adopting(cls, spark: SparkSession, root: str | Location, bronze_root: str) -> Lake:
+        """The lake at ``root``, which from now on has its bronze layer at ``bronze_root``."""
+        lake, bronze = cls(spark, root), Location(spark, bronze_root)
+        if str(bronze) != str(lake.bronze.root):
+            require(not lake.bronze.root.exists(), f"the lake has its bronze at {lake.bronze.root}")
+            lake.record("bronze").write({"root": str(bronze)})
+        return cls(spark, root)
+
+    def limits(self) -> Limits:
+        """What the lake has chosen about its cleaning rules; the standard unless it was changed."""
+        return Limits(**self.record("limits").read())
+
+    def limits_version(self) -> int:
+        """A number that grows with every change of the limits."""
+        return len(self.record("limits").numbers())
+
+    def set_limits(self, limits: Limits) -> None:
+        if limits != self.limits():
+            self.record("limits").write(asdict(limits))
+
+    def under_rules(self, raw: DataFrame) -> DataFrame:
+        """``raw`` under the lake's own limits, if it has ever set any."""
+        return self.limits().govern(raw) if self.limits_version() else raw
+
+    def zones(self) -> DataFrame:
+        """The location dimension."""
+        return dim_location(self.zone_file.read())
+
     def gold(self, name: str) -> VersionedTable:
         return VersionedTable(self.root / f"gold/{name}")
 
     def release(self, name: str) -> Release:
         return Release(self.root / f"gold/{name}")
 
-    def superseded_gold(self) -> list[str]:
-        """The folders of gold versions that nobody reads any more."""
-        tables = sorted((self.root / "gold").children())
-        return [folder for name in tables for folder in self.gold(name).superseded()]
+    def superseded(self) -> list[str]:
+        """The folders of gold and control versions that nobody reads any more."""
+        tables = [
+            *map(self.gold, sorted((self.root / "gold").children())),
+            *map(self.control, sorted((self.root / "control").children())),
+            self.run_log,
+        ]
+        return [folder for table in tables for folder in table.superseded()]
+
+    def record(self, name: str) -> Record:
+        return Record(self.root / f"{RECORDS_FOLDER}/{name}")
 
     def control(self, name: str) -> VersionedTable:
         return VersionedTable(self.root / f"control/{name}")

@@ -1,5 +1,6 @@
 """The stored run log: one row per ingest run, with its parameters and its outcome."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -61,9 +62,12 @@ class RunLog:
         log, waiting = self._stored(version), self._waiting(version)
         if not waiting:
             return log
-        calls = self._calls.read(*waiting)
-        runs = insert_starts(log, calls) if assign_ids else union_all([log, started_runs(calls)])
-        return apply_ends(runs, last_ends(calls))
+        calls = _in_batches(map(self._calls.read, waiting))
+        if assign_ids:
+            runs = insert_starts(log, calls)
+        else:
+            runs = union_all([log, started_runs(calls, log).drop("batch")])
+        return apply_ends(runs, self._last_ends(calls))
 
     def start(self, requests: DataFrame, pipeline_name: str) -> DataFrame:
         """Log a new run per row of ``p_year``, ``p_month`` and ``p_day``, and return the runs."""
@@ -73,23 +77,42 @@ class RunLog:
     def end(self, outcomes: DataFrame) -> None:
         """Set the status, counters and error message of each ``run_id``, and its end time."""
         self._log(END, outcomes.select("run_id", *OUTCOME))
-        if len(self._waiting(self._runs.latest())) >= self._max_waiting:
-            self.merge(local_frame(self.spark, [], RUN_CALLS))
+        self._merge_if_due()
+
+    def append(self, calls: DataFrame) -> None:
+        """Add a batch of ``calls`` that were made elsewhere to the waiting ones."""
+        self._store_calls(calls)
+        self._merge_if_due()
 
     def merge(self, calls: DataFrame) -> None:
         """Store the log with ``calls`` that were made elsewhere, and the waiting ones, applied."""
         with exclusive(self._root / "lock"):
             version = self._runs.latest()
             waiting = self._waiting(version)
-            if waiting:
-                calls = union_all([calls, self._calls.read(*waiting)])
-            remembered = self._ends.read_or_empty(RUN_CALLS)
-            ends = self._ends.write(last_ends(union_all([remembered, calls])))
+            calls = _in_batches([*map(self._calls.read, waiting), calls])
+            ends = self._ends.write(self._last_ends(calls))
             self._runs.write(
                 apply_ends(insert_starts(self._stored(version), calls), ends),
                 calls_merged=_calls_merged(version) + len(waiting),
             )
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions of the log, and of the calls that are merged into it."""
+        merged = range(1, _calls_merged(self._runs.latest()) + 1)
+        calls = (self._calls.version(number).folder for number in merged)
+        return [*self._runs.superseded(), *self._ends.superseded(), *calls]
+
+    def _last_ends(self, calls: DataFrame) -> DataFrame:
+        return last_ends(union_all([calls, self._ends.read()]) if self._ends.numbers() else calls)
+
+    def _merge_if_due(self) -> None:
+        if len(self._waiting(self._runs.latest())) >= self._max_waiting:
+            self.merge(local_frame(self.spark, [], RUN_CALLS))
+
+    def _store_calls(self, calls: DataFrame) -> DataFrame:
+        with exclusive(self._root / "calls_lock"):
+            return self._calls.write(calls.to(RUN_CALLS))
+
     def _log(self, call_type: str, rows: DataFrame) -> DataFrame:
         calls = rows.selectExpr(
             "*",
@@ -97,7 +120,7 @@ class RunLog:
             f"'{call_type}' AS call_type",
             f"{timestamp_sql(datetime.now(UTC))} AS called_at",
         )
-        return self._calls.write(calls.to(RUN_CALLS))
+        return self._store_calls(calls)
 
     def _stored(self, version: Version | None) -> DataFrame:
         return self._runs.read(version) if version else local_frame(self.spark, [], STORED_RUNS)
@@ -107,5 +130,9 @@ class RunLog:
         return [self._calls.version(n) for n in self._calls.numbers() if n > merged]
 
 
+def _in_batches(batches: Iterable[DataFrame]) -> DataFrame:
+    return union_all(calls.withColumn("batch", F.lit(n)) for n, calls in enumerate(batches))
+
+
 def _calls_merged(version: Version | None) -> int:
     return version.notes["calls_merged"] if version else 0

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.errors import CheckFailed
 from farehouse.functions.months import Month
-from farehouse.lake.bronze import NO_MONTH, Bronze
-from farehouse.lake.folders import TRIPS_FOLDER, Lake
-from farehouse.operators.filing import filed_rows, months_named
-from farehouse.operators.joins import keep_matching
+from farehouse.lake.bronze import Bronze
+from farehouse.lake.folders import RECORDS_FOLDER, TRIPS_FOLDER, Lake
+from farehouse.operators.filing import filed_rows
+from farehouse.operators.rules import Rule
+from farehouse.sources.arrivals import TripStream
+from farehouse.sources.monthly_files import Source, open_source
 from farehouse.sources.tables import SCHEMAS, Tables
-from farehouse.sources.zones import read_zone_csv
 from farehouse.storage import Location
 
 
@@ -24,25 +26,40 @@ class LakeTables(Tables):
     def read(self, name: str) -> DataFrame:
         match name:
             case "trip_records":
-                rows = self.lake.bronze.read()
+                rows = self.trips_as_stored()
             case "zone_lookup":
-                rows = read_zone_csv(self.spark, self.lake.zone_file.current().folder)
+                rows = self.lake.zone_file.read()
             case "run_log":
                 rows = self.lake.run_log.read()
             case "lake_files":
                 rows = self.lake.bronze.listing(shown_as=TRIPS_FOLDER)
-            case _:
+            case _ if Location(self.spark, self.path(name)).exists():
                 rows = super().read(name)
+            case _:
+                raise CheckFailed(f"{self.folder} is a lake, and holds no table {name}")
         return rows.select(*SCHEMAS[name].names)
 
-    def arriving_files(self, **options: str) -> DataFrame:
-        return self.lake.bronze.arrivals(**options)
+    def trip_stream(self, **options: str) -> TripStream:
+        def trips_of(files: DataFrame) -> DataFrame:
+            paths = [path for (path,) in files.collect()]
+            return self.lake.under_rules(self.lake.bronze.read_files(paths))
+
+        return TripStream(self.lake.bronze.arrivals(**options), trips_of)
+
+    def changed_files(self, **options: str) -> TripStream:
+        def whole_months(files: DataFrame) -> DataFrame:
+            return self.lake.under_rules(self.lake.bronze.read(self.lake.bronze.months_of(files)))
+
+        return TripStream(self.lake.bronze.arrivals(**options), whole_months)
+
+    def all_trips(self) -> DataFrame:
+        return self.trips
 
-    def trips_of_files(self, files: DataFrame) -> DataFrame:
-        return keep_matching(self.lake.bronze.read([*months_named(files), NO_MONTH]), files)
+    def rules(self) -> tuple[Rule, ...]:
+        return self.lake.limits().rules
 
     def trips_as_stored(self, month: Month | None = None) -> DataFrame:
-        return self.lake.bronze.read([month] if month else None)
+        return self.lake.under_rules(self.lake.bronze.read([month] if month else None))
 
     def trip_paths(self) -> list[str]:
         return self.lake.bronze.folders()
@@ -53,11 +70,24 @@ class LakeTables(Tables):
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in ``folder``, which is the root of a lake or a folder of raw tables."""
-    if Location(spark, f"{folder}/{TRIPS_FOLDER}").exists():
+    if any(Location(spark, f"{folder}/{part}").exists() for part in (TRIPS_FOLDER, RECORDS_FOLDER)):
         return LakeTables(Lake(spark, folder))
     return Tables(spark, folder)
 
 
+def raw_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables in ``folder``, for a job that loads deliveries and so can't start from a lake."""
+    tables = open_tables(spark, folder)
+    if isinstance(tables, LakeTables):
+        raise CheckFailed(f"{folder} is a lake, and this job starts from delivered files")
+    return tables
+
+
+def raw_source(spark: SparkSession, folder: str) -> Source:
+    """The monthly files among the :func:`raw_tables`."""
+    return open_source(spark, raw_tables(spark, folder).folder)
+
+
 def open_bronze(spark: SparkSession, folder: str) -> Bronze:
     """The bronze layer of the lake at ``folder``; for raw tables, a scratch one with all trips."""
     tables = open_tables(spark, folder)

@@ -6,13 +6,15 @@ job that stops half-way leaves the table as it was. Old versions are never remov
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farehouse.errors import CheckFailed
 from farehouse.operators.frames import local_frame, side_by_side, union_all
 from farehouse.operators.picking import last_rows
 from farehouse.storage import Location
@@ -55,7 +57,9 @@ class Versions:
 
     def superseded(self) -> list[str]:
         """The folders of this table's earlier versions, for a retention policy to expire."""
-        folders = (self.version(number).folder for number in self.numbers()[:-1])
+        latest = self.latest()
+        in_use = {latest.number, *map(int, latest.notes.get("kept", ()))} if latest else ()
+        folders = (self.version(number).folder for number in self.numbers() if number not in in_use)
         return [folder for folder in folders if folder.startswith(f"{self._root}/")]
 
     def add(self, write: Callable[[str], None], **notes: object) -> Version:
@@ -84,6 +88,17 @@ class Versions:
         return self._markers / f"{number:09d}"
 
 
+class Record(Versions):
+    """A few named values that change all at once. They are kept in the markers alone."""
+
+    def read(self) -> dict:
+        latest = self.latest()
+        return latest.notes if latest else {}
+
+    def write(self, values: Mapping[str, object]) -> None:
+        self._publish(Version(self._next_number(), "", dict(values)))
+
+
 class VersionedTable(Versions):
     """Versions that hold rows as Parquet."""
 
@@ -91,7 +106,12 @@ class VersionedTable(Versions):
         """The rows of the given versions together; by default those of the current one."""
         versions = versions or (self.current(),)
         schema = StructType.fromJson(versions[-1].notes["schema"])
-        return self._read(schema, *(version.folder for version in versions))
+        rows = [self._read(schema, *(version.folder for version in versions))]
+        for number, partitions in versions[-1].notes.get("kept", {}).items():
+            folder = self.version(int(number)).folder
+            reader = self.spark.read.schema(schema).option("basePath", folder)
+            rows.append(reader.parquet(*(f"{folder}/{name}" for name in partitions)))
+        return union_all(rows)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows; no rows of ``schema`` if nothing has been published."""
@@ -114,18 +134,51 @@ class VersionedTable(Versions):
 
         ``check`` is given the stored rows first, and keeps them from being published by raising.
         """
+        store = partial(self._store, rows, partition_by, check)
+        return self.read(self.add(store, schema=rows.schema.jsonValue(), **notes))
 
-        def store(folder: str) -> None:
-            rows.write.parquet(folder, partitionBy=list(partition_by))
-            if check:
-                check(self._read(rows.schema, folder))
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        column: str,
+        values: Collection[str],
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Publish ``rows`` in place of their own partitions and of those for ``values``.
 
-        return self.read(self.add(store, schema=rows.schema.jsonValue(), **notes))
+        The other partitions stay in the folders where they lie. ``check`` sees the new rows only.
+        """
+        latest, folder = self.latest(), str(self._root.new_child("version"))
+        number = latest.number + 1 if latest else 1
+        self._store(rows, [column], check, folder)
+        held = {}
+        if latest:
+            held = latest.notes.get("kept", {}) | {latest.number: self._partitions(latest.folder)}
+        others = [name for names in held.values() for name in names]
+        if not all(name.startswith(f"{column}=") for name in others):
+            raise CheckFailed(f"{self._root} is not partitioned by {column}; rebuild it first")
+        replaced = {*self._partitions(folder), *(f"{column}={value}" for value in values)}
+        kept = {n: rest for n, names in held.items() if (rest := sorted(set(names) - replaced))}
+        self._publish(Version(number, folder, {"schema": rows.schema.jsonValue(), "kept": kept}))
 
     def adopt(self, path: str, schema: StructType, **notes: object) -> None:
         """Make the Parquet table at ``path`` the next version. It is only ever read."""
         self.add_existing(path, schema=schema.jsonValue(), **notes)
 
+    def _store(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        check: Callable[[DataFrame], None] | None,
+        folder: str,
+    ) -> None:
+        rows.write.parquet(folder, partitionBy=list(partition_by))
+        if check:
+            check(self._read(rows.schema, folder))
+
+    def _partitions(self, folder: str) -> list[str]:
+        return [name for name in Location(self.spark, folder).children() if "=" in name]
+
     def _read(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 

@@ -2,6 +2,7 @@
 
 =============================  =================================================================
 ``bronze.trips``               the raw rows; the only view that knows where the trip files lie
+``bronze.definition``          the query behind that view, by which a lake knows its own views
 ``bronze.zones``               the zone file
 ``silver.vw_trips``            every trip, typed and flagged
 ``gold.vw_clean_trips``        the trips fit for analysis
@@ -12,27 +13,25 @@
 Trip views also have ``file_year`` and ``file_month``; a filter on them skips whole folders.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.months import FILE_MONTH
-from farehouse.functions.quoting import aliased, options_sql, text_sql
+from farehouse.functions.quoting import aliased, name_sql, options_sql, text_sql
 from farehouse.operators.cleaning import silver_sql
-from farehouse.operators.dimensions import (
-    CODE_LISTS,
-    EXPECTED_MEMBERS,
-    LOCATION,
-    LOCATION_COLUMNS,
-    Dimensions,
-)
+from farehouse.operators.dimensions import CODE_LISTS, EXPECTED_MEMBERS, LOCATION, Dimensions
 from farehouse.operators.frames import union_all
 from farehouse.operators.rules import INVALID, OUTLIER, RULES, Rule, meets_none_sql, with_effect
 from farehouse.operators.star import LINKS
 from farehouse.schemas import ZONE_LOOKUP
 from farehouse.sources.zones import READ_OPTIONS
+from farehouse.storage import Location
 
 BRONZE_TRIPS = "bronze.trips"
+BRONZE_DEFINITION = "bronze.definition"
 BRONZE_ZONES = "bronze.zones"
 SILVER_TRIPS = "silver.vw_trips"
 CLEAN_TRIPS = "gold.vw_clean_trips"
@@ -51,6 +50,19 @@ class Views:
         self.spark = spark
         self._persistent = persistent
 
+    @classmethod
+    def over(cls, bronze_root: Location) -> list[Views]:
+        """The views, in the session or in the catalog, that were published over ``bronze_root``."""
+        named = name_sql(str(bronze_root))
+        both = (cls(bronze_root.spark, persistent) for persistent in (False, True))
+        queries = ((views, views.bronze_sql()) for views in both)
+        return [views for views, sql in queries if named in sql or f"{named[:-1]}/" in sql]
+
+    def bronze_sql(self) -> str:
+        """The query behind ``bronze.trips``; empty if that view has not been published."""
+        published = self.spark.catalog.tableExists(self.name(BRONZE_DEFINITION))
+        return self.read(BRONZE_DEFINITION).first()[0] if published else ""
+
     def name(self, view: str) -> str:
         """What ``view`` is called in SQL."""
         return view if self._persistent else view.replace(".", "_")
@@ -70,22 +82,32 @@ class Views:
 
     def publish_silver(self, bronze_sql: str, rules: Sequence[Rule] = RULES) -> None:
         """Name the raw trips that ``bronze_sql`` selects, and define silver over that name."""
+        self.publish_bronze(bronze_sql)
+        self._define(SILVER_TRIPS, self._silver_select(rules))
+
+    def publish_bronze(self, bronze_sql: str) -> None:
+        """Point ``bronze.trips`` at other files. The views above it follow without any change."""
         self._define(BRONZE_TRIPS, bronze_sql)
+        self._define(BRONZE_DEFINITION, f"SELECT * FROM VALUES ({text_sql(bronze_sql)}) AS t(sql)")
+
+    def republish_rules(self, rules: Sequence[Rule]) -> None:
+        """Put silver under other rules, and the gold trips too if they have been published."""
         self._define(SILVER_TRIPS, self._silver_select(rules))
+        if self.spark.catalog.tableExists(self.name(CLEAN_TRIPS)):
+            self._define_clean_trips(rules)
 
     def publish_dimensions(self, zone_file: str) -> None:
         """Define the four dimensions, with the zones from a CSV file."""
         self._define_zone_file(zone_file)
         for codes in CODE_LISTS:
             self._define(DIMENSION_VIEWS[codes.name], codes.select_sql)
-        zones = f"SELECT {', '.join(LOCATION_COLUMNS)} FROM {self.name(BRONZE_ZONES)}"
+        key = "try_cast(locationid AS SMALLINT) AS location_id"
+        zones = f"SELECT {key}, borough, zone_name, service_zone FROM {self.name(BRONZE_ZONES)}"
         self._define(DIMENSION_VIEWS[LOCATION], zones)
 
     def publish_gold_trips(self, rules: Sequence[Rule] = RULES) -> None:
         """Define the clean and the labelled trips, once silver and the dimensions exist."""
-        # Testing the raw columns, not silver's flags, lets the filter reach the scan.
-        fit = meets_none_sql(with_effect(rules, INVALID, OUTLIER))
-        self._define(CLEAN_TRIPS, f"{self._silver_select(rules)} WHERE {fit}")
+        self._define_clean_trips(rules)
         joins = (
             f"LEFT JOIN (SELECT {', '.join(link.columns_sql)} "
             f"FROM {self.name(DIMENSION_VIEWS[link.dimension])}) USING ({link.key})"
@@ -93,6 +115,11 @@ class Views:
         )
         self._define(LABELLED_TRIPS, f"SELECT * FROM {self.name(CLEAN_TRIPS)} {' '.join(joins)}")
 
+    def _define_clean_trips(self, rules: Sequence[Rule]) -> None:
+        # Testing the raw columns, not silver's flags, lets the filter reach the scan.
+        fit = meets_none_sql(with_effect(rules, INVALID, OUTLIER))
+        self._define(CLEAN_TRIPS, f"{self._silver_select(rules)} WHERE {fit}")
+
     def _silver_select(self, rules: Sequence[Rule]) -> str:
         columns = ", ".join([*aliased(silver_sql(rules)), *FILE_MONTH])
         return f"SELECT {columns} FROM {self.name(BRONZE_TRIPS)}"

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 
 from farehouse.errors import require
 from farehouse.lake.versions import Versions
-from farehouse.sources.zones import write_zone_csv
+from farehouse.sources.zones import read_zone_csv, write_zone_csv
 
 
 class ZoneFile(Versions):
     """Every delivery of the zone lookup is a version."""
 
+    def read(self) -> DataFrame:
+        """The rows of the latest delivery."""
+        return read_zone_csv(self.spark, self.current().folder)
+
     def land(self, zone_lookup: DataFrame) -> str:
         """Store a new delivery and return its path. An id listed twice would multiply trips."""
         repeated = zone_lookup.groupBy("locationid").count().where("count > 1").first()

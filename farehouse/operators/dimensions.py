@@ -85,7 +85,6 @@ FLAT_RATE = 2
 FLAT_FARE_CENTS = 7_000
 
 LOCATION = "location"
-LOCATION_COLUMNS = ("locationid AS location_id", "borough", "zone_name", "service_zone")
 IS_AIRPORT = "service_zone = 'Airports'"
 
 EXPECTED_MEMBERS = {codes.name: len(codes.members) for codes in CODE_LISTS} | {LOCATION: 265}
@@ -96,7 +95,9 @@ Dimensions = dict[str, DataFrame]
 
 def dim_location(zone_lookup: DataFrame) -> DataFrame:
     """The zones. They come from a file, so Spark decides by its size whether to broadcast them."""
-    return zone_lookup.selectExpr(*LOCATION_COLUMNS)
+    return zone_lookup.select(
+        F.col("locationid").alias("location_id"), "borough", "zone_name", "service_zone"
+    )
 
 
 def all_dimensions(zones: DataFrame) -> Dimensions:

@@ -14,6 +14,11 @@ def as_first_edition(rows: DataFrame) -> DataFrame:
     return rows.withColumn("published_at", F.expr("CAST(NULL AS TIMESTAMP_NTZ)"))
 
 
+def with_edition(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``published_at`` that they have, or else as a first edition."""
+    return rows if "published_at" in rows.columns else as_first_edition(rows)
+
+
 def latest_editions(rows: DataFrame) -> DataFrame:
     """Each ``source_file`` with its greatest ``published_at``, computed once."""
     return pin(_latest(rows, "published_at"), "editions")

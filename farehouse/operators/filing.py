@@ -9,12 +9,16 @@ from farehouse.functions.months import FILE_MONTH, Month, with_file_month
 from farehouse.operators.frames import local_frame
 
 
-def months_named(rows: DataFrame) -> list[Month]:
-    """The months that the files of ``rows`` are named after, oldest first: at most 120,000."""
-    # Without the counts, Spark would merge the two groupings and match the name on every row.
+def month_sizes(rows: DataFrame) -> dict[Month, int]:
+    """The number of ``rows`` in each file that is named after a month: at most 120,000 numbers."""
     files = with_file_month(rows.groupBy("source_file").count())
     found = files.groupBy(*FILE_MONTH).sum("count").collect()
-    return sorted(Month(year, month) for year, month, _ in found if year)
+    return {Month(year, month): size for year, month, size in found if year}
+
+
+def months_named(rows: DataFrame) -> list[Month]:
+    """The months that the files of ``rows`` are named after, oldest first."""
+    return sorted(month_sizes(rows))
 
 
 def rows_of_months(rows: DataFrame, months: Sequence[Month]) -> DataFrame:

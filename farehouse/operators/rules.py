@@ -6,11 +6,13 @@ every number.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
+from farehouse.functions.months import FILE_YEAR_SQL
 from farehouse.functions.times import timestamp_sql
 from farehouse.schemas import DROPOFF, PICKUP, TRIP, TRIP_COLUMNS
 
@@ -18,6 +20,11 @@ REPLACE = "replace"
 INVALID = "invalid"
 OUTLIER = "outlier"
 
+YEAR_RULES = ("fixed", "file")
+
+# The raw column whose metadata says which limits its table is under.
+_CARRIER = "trip_distance"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -54,14 +61,49 @@ def cleaning_rules(
     )
 
 
+def _with_file_year(rules: Sequence[Rule], file_year: str) -> tuple[Rule, ...]:
+    other_year = Rule(11, "other_year", INVALID, f"year({PICKUP})", "<>", file_year)
+    return tuple(other_year if rule.name == "early_pickup" else rule for rule in rules)
+
+
 RULES = cleaning_rules()
 RULE = {rule.name: rule for rule in RULES}
 
 # The same rules, but a pickup must lie in its file's year. Rows need a ``file_year`` column.
-FILE_YEAR_RULES = (
-    *(rule for rule in RULES if rule.name != "early_pickup"),
-    Rule(11, "other_year", INVALID, f"year({PICKUP})", "<>", "int(file_year)"),
-)
+FILE_YEAR_RULES = _with_file_year(RULES, "int(file_year)")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """What a lake may choose about its rules.
+
+    Under the ``year_rule`` 'fixed' a pickup before 2024 is invalid, and under 'file' one outside
+    the year of its file.
+    """
+
+    max_distance: float = 100
+    max_fare: float = 500
+    year_rule: str = "fixed"
+
+    def __post_init__(self) -> None:
+        finite = all(0 < limit < float("inf") for limit in (self.max_distance, self.max_fare))
+        if not finite or self.year_rule not in YEAR_RULES:
+            raise ValueError(f"{self} needs finite limits above 0 and a year rule in {YEAR_RULES}")
+
+    @property
+    def rules(self) -> tuple[Rule, ...]:
+        rules = cleaning_rules(max_miles=self.max_distance, max_fare=self.max_fare)
+        return _with_file_year(rules, FILE_YEAR_SQL) if self.year_rule == "file" else rules
+
+    def govern(self, raw: DataFrame) -> DataFrame:
+        """Mark ``raw`` so that every report and table made from it applies these limits."""
+        return raw.withMetadata(_CARRIER, {"limits": asdict(self)})
+
+
+def rules_of(raw: DataFrame) -> tuple[Rule, ...]:
+    """The rules in force for ``raw``: the standard ones, or those of :meth:`Limits.govern`."""
+    marks = raw.schema[_CARRIER].metadata if _CARRIER in raw.columns else {}
+    return Limits(**marks.get("limits", {})).rules
 
 
 def with_effect(rules: Sequence[Rule], *effects: str) -> list[Rule]:

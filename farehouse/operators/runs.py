@@ -74,13 +74,18 @@ def requested_months(requests: DataFrame) -> DataFrame:
     )
 
 
-def started_runs(calls: DataFrame) -> DataFrame:
-    """The log row that each distinct START call adds, with its ``call_id`` and no ``log_id``."""
+def started_runs(calls: DataFrame, log: DataFrame) -> DataFrame:
+    """The row that each distinct START call adds unless ``log`` holds it, going by ``call_id``.
+
+    It has the first ``batch`` that the call came in, and no ``log_id`` yet.
+    """
+    held = log.select("call_id").where("call_id IS NOT NULL")
+    starts = calls.where(IS_START).withColumnRenamed("called_at", "start_time")
+    values = (F.first(name).alias(name) for name in ("run_id", *PARAMETERS, "start_time"))
     return (
-        calls.where(IS_START)
-        .selectExpr("call_id", "run_id", *PARAMETERS, "called_at AS start_time")
-        .dropDuplicates(["call_id"])
-        .withColumn("status", F.lit(RUNNING))
+        starts.groupBy("call_id")
+        .agg(F.min("batch").alias("batch"), *values, F.lit(RUNNING).alias("status"))
+        .join(held, "call_id", "left_anti")
     )
 
 
@@ -103,15 +108,14 @@ def apply_ends(runs: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def insert_starts(log: DataFrame, calls: DataFrame) -> DataFrame:
-    """The log with a row for every START call that it doesn't hold yet, going by ``call_id``.
+    """The log with a row for every START call that it doesn't hold yet.
 
-    New rows get the next free ``log_id``s in the order of their calls, without gaps.
+    New rows get the next free ``log_id``s, without gaps, by ``batch`` and then in the order of
+    their calls. So a later batch never changes an id.
     """
-    held = log.select("call_id").where("call_id IS NOT NULL")
-    added = started_runs(calls).join(held, "call_id", "left_anti")
     highest = log.selectExpr("coalesce(max(log_id), 0)").scalar()
-    numbered = number_rows(added, "log_id", ["start_time", "call_id"])
-    return union_all([log, numbered.withColumn("log_id", F.col("log_id") + highest)])
+    numbered = number_rows(started_runs(calls, log), "log_id", ["batch", "start_time", "call_id"])
+    return union_all([log, numbered.withColumn("log_id", F.col("log_id") + highest).drop("batch")])
 
 
 def current_state(calls: DataFrame) -> DataFrame:

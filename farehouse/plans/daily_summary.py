@@ -12,17 +12,19 @@ from farehouse.functions.amounts import money_sum_or_zero
 from farehouse.functions.times import day_of
 from farehouse.lake import Lake
 from farehouse.operators.cleaning import FIT_FOR_ANALYSIS, to_measures
-from farehouse.operators.editions import EDITION, as_first_edition, latest_editions, newer_editions
+from farehouse.operators.editions import EDITION, latest_editions, newer_editions, with_edition
 from farehouse.operators.frames import materialize, union_all
 from farehouse.operators.joins import keep_matching
 
+DAILY_SUMMARY = "daily_summary"
+
 
 class DailySummary:
     """``trip_count`` and ``revenue`` per ``pickup_date``."""
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._release = lake.release("daily_summary")
+        self._release = lake.release(DAILY_SUMMARY)
 
     def exists(self) -> bool:
         return self._release.latest() is not None
@@ -31,26 +33,32 @@ class DailySummary:
         return self._release.read("days")
 
     def rebuild(self, raw: DataFrame) -> None:
-        """Summarise all of ``raw``, in place of whatever was stored."""
-        parts = _contributions(as_first_edition(raw))
-        with self._lake.lock("daily_summary"):
+        """Summarise all of ``raw``, with any editions it has, in place of what was stored."""
+        parts = _contributions(with_edition(raw))
+        with self._lake.lock(DAILY_SUMMARY):
             self._release.write({"parts": parts, "days": _days(parts)})
 
     def refresh(self, reissues: DataFrame) -> None:
         """Swap in the editions that are newer than those counted, and redo the days they touch."""
-        with self._lake.lock("daily_summary"):
-            parts = self._release.read("parts")
-            editions = newer_editions(latest_editions(reissues), parts)
-            if editions.isEmpty():
-                return
-            added = _contributions(keep_matching(reissues, editions))
-            removed = parts.join(editions, "source_file", "left_semi")
-            parts = union_all([parts.join(editions, "source_file", "left_anti"), added])
-
-            touched = union_all([added, removed]).select("pickup_date")
-            kept = self.read().join(touched, "pickup_date", "left_anti")
-            redone = _days(parts.join(touched, "pickup_date", "left_semi"))
-            self._release.write({"parts": parts, "days": union_all([kept, redone])})
+        with self._lake.lock(DAILY_SUMMARY):
+            editions = newer_editions(latest_editions(reissues), self._release.read("parts"))
+            if not editions.isEmpty():
+                self._swap_in(self._lake.under_rules(keep_matching(reissues, editions)))
+
+    def replace_files(self, raw: DataFrame) -> None:
+        """Count the whole files in ``raw`` anew, whichever edition of them was counted before."""
+        with self._lake.lock(DAILY_SUMMARY):
+            self._swap_in(raw)
+
+    def _swap_in(self, raw: DataFrame) -> None:
+        parts, added = self._release.read("parts"), _contributions(raw)
+        removed = parts.join(added, "source_file", "left_semi")
+        parts = union_all([parts.join(added, "source_file", "left_anti"), added])
+
+        touched = union_all([added, removed]).select("pickup_date")
+        kept = self.read().join(touched, "pickup_date", "left_anti")
+        redone = _days(parts.join(touched, "pickup_date", "left_semi"))
+        self._release.write({"parts": parts, "days": union_all([kept, redone])})
 
 
 def _contributions(raw: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The trip fact table of the star schema."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from farehouse.errors import require
@@ -12,20 +15,27 @@ FACT_TRIPS = "fact_trips"
 
 
 def build_fact_table(lake: Lake, raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Store one row per clean trip, by month of pickup, and return the table as read back.
+    """Store one row per clean trip, by the month of its file, and return the table as read back.
 
     The new rows replace the old ones at once, and only after their keys have been checked. Nothing
-    is shuffled: a task reads one source file, whose trips nearly all fall in one month.
+    is shuffled, since a task reads the rows of one monthly file or of a few.
     """
-    facts = with_member_keys(with_pickup_calendar(clean_trips(raw)), zones)
-    stored = lake.gold(FACT_TRIPS).write(
-        facts.select(*FACT_COLUMNS, "pickup_month"),
-        partition_by=["pickup_month"],
-        check=lambda rows: check_keys(rows, all_dimensions(zones)),
-    )
+    check = partial(check_keys, dimensions=all_dimensions(zones))
+    stored = lake.gold(FACT_TRIPS).write(_facts(raw, zones), ["source_file"], check)
     return stored.select(*FACT_COLUMNS)
 
 
+def replace_facts(lake: Lake, raw: DataFrame, zones: DataFrame, files: Collection[str]) -> None:
+    """Put the clean trips in ``raw`` in place of all facts from ``files``, and keep the others."""
+    check = partial(check_keys, dimensions=all_dimensions(zones))
+    lake.gold(FACT_TRIPS).replace_partitions(_facts(raw, zones), "source_file", files, check)
+
+
+def _facts(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    trips = with_pickup_calendar(clean_trips(raw, keep=["source_file"]))
+    return with_member_keys(trips, zones).select(*FACT_COLUMNS, "source_file")
+
+
 def check_keys(facts: DataFrame, dimensions: Dimensions) -> None:
     """Fail if a key that is not null has no member in its dimension."""
     orphan = unknown_keys(facts, dimensions).where("key_value IS NOT NULL").first()

@@ -8,32 +8,39 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.months import RUN_MONTH
+from farehouse.functions.months import RUN_MONTH, Month
 from farehouse.functions.predicates import all_present_sql
 from farehouse.lake import Lake
 from farehouse.operators.frames import local_frame, pin
 from farehouse.operators.picking import first_rows
 from farehouse.operators.runs import IS_FAILED, SKIPPED, interrupted_months, not_loaded
 from farehouse.operators.schedule import Schedule
-from farehouse.plans.copying import COUNTERS, RETRY, RetryPolicy, copy_and_log
+from farehouse.plans.copying import COUNTERS, RETRY, Outcome, RetryPolicy, Sizes, copy_and_log
 from farehouse.sources.monthly_files import Source
 
 FIRST_DAY = "01"
+SCHEDULE = "schedule"
 
 
 def load_months(
-    lake: Lake, source: Source, requests: DataFrame, job: str, retry: RetryPolicy = RETRY
+    lake: Lake,
+    source: Source,
+    requests: DataFrame,
+    job: str,
+    retry: RetryPolicy = RETRY,
+    sizes: Sizes = None,
 ) -> DataFrame:
     """Load the requested months that aren't loaded yet, each as one run of ``job``.
 
     ``requests`` has one row per month, with ``p_year``, ``p_month`` and ``p_day``. It comes back
-    with each month's status, counters and error. The lock is held from checking the log to logging
-    the outcome, so jobs that run side by side never load a month twice.
+    with each month's status, counters and error.
     """
-    with lake.lock("ingest"):
+
+    def find_pending() -> tuple[DataFrame, list[Month]]:
         pending = pin(not_loaded(requests, lake.run_log.read(assign_ids=False)), "pending")
-        months = source.worth_reading(pending)
-        outcomes = copy_and_log(lake, job, pending, source.read, months, retry)
+        return pending, source.worth_reading(pending)
+
+    outcomes = copy_and_log(lake, job, find_pending, source.read, retry, sizes)
     skipped = {"status": SKIPPED} | dict.fromkeys(COUNTERS, 0)
     return requests.join(outcomes, RUN_MONTH, "left").fillna(skipped)
 
@@ -80,14 +87,20 @@ def catch_up(
 ) -> DataFrame:
     """Work off a schedule's windows, and give each the status it would get in time order.
 
-    Only a month's first window makes a run. The later ones are skipped, or share its failure.
+    A month's first window loads it, and the later ones are skipped. If that load fails, every later
+    window of the month is logged as a failed run with its own day, but isn't copied again.
     """
     windows = schedule.windows(lake.spark)
     first_windows = first_rows(windows, RUN_MONTH, ["window_start"])
-    outcomes = load_months(lake, source, first_windows, "schedule", retry).selectExpr(
-        *RUN_MONTH, "window_start AS run_at", "status", "rows_landed"
+    loads = load_months(lake, source, first_windows, SCHEDULE, retry)
+    outcomes = windows.join(
+        loads.selectExpr(*Outcome._fields, "window_start AS run_at"), RUN_MONTH
     )
-    return windows.join(outcomes, RUN_MONTH).selectExpr(
+    unserved = outcomes.where(f"{IS_FAILED} AND window_start > run_at")
+    if not unserved.isEmpty():
+        runs = lake.run_log.start(unserved, SCHEDULE)
+        lake.run_log.end(runs.join(loads.select(*Outcome._fields), RUN_MONTH))
+    return outcomes.selectExpr(
         *windows.columns,
         f"IF(window_start = run_at OR {IS_FAILED}, status, '{SKIPPED}') AS status",
         "IF(window_start = run_at, rows_landed, 0) AS rows_landed",

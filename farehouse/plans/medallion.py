@@ -1,21 +1,24 @@
 """The whole flow from source files to labelled gold trips, with every row accounted for."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.errors import require
 from farehouse.functions.aggregates import count_where, row_count, sums
-from farehouse.functions.months import FILE_MONTH
+from farehouse.functions.months import FILE_MONTH, Month
 from farehouse.functions.predicates import all_present_sql
 from farehouse.lake import Lake
 from farehouse.lake.views import DIMENSION_VIEWS, LABELLED_TRIPS, SILVER_TRIPS, Views
 from farehouse.operators.cleaning import FIT_FOR_ANALYSIS
 from farehouse.operators.dimensions import LOCATION
-from farehouse.operators.frames import pin, union_all
-from farehouse.operators.runs import IS_FAILED
+from farehouse.operators.frames import local_frame, union_all
+from farehouse.operators.runs import FAILED
 from farehouse.operators.star import ROUTE, with_member_keys
-from farehouse.plans.copying import RETRY, RetryPolicy
-from farehouse.plans.ingest import backfill
+from farehouse.plans.copying import RETRY, RetryPolicy, count_months
+from farehouse.plans.ingest import load_months, month_requests
+from farehouse.plans.layers import require_balanced
 from farehouse.sources.monthly_files import open_source
 
 _COUNTS = [
@@ -45,35 +48,47 @@ def build_lake(
     """Load the months that are missing, publish all views, and return the rows per month and layer.
 
     Raises ``CheckFailed`` if a layer has lost or gained rows. ``prefix`` is that of the source's
-    file names, and ``persistent`` puts the views into the catalog.
+    file names, and ``persistent`` puts the views into the catalog. The source is read twice: once
+    to count its rows, and once to copy them.
     """
     lake, views = Lake(spark, lake_location), Views(spark, persistent)
     source = open_source(spark, source_location, prefix)
-    months = source.months()
+    sizes = source.known_sizes() or count_months(source.read(source.months()))
 
-    failure = backfill(lake, source, months, retry).where(IS_FAILED).first()
-    require(failure is None, f"a month could not be loaded: {failure}")
+    requests = month_requests(lake, sorted(sizes))
+    loads = load_months(lake, source, requests, "backfill", retry, sizes).collect()
+    failures = [load for load in loads if load.status == FAILED]
+    require(not failures, f"a month could not be loaded: {failures[:1]}")
     lake.zone_file.land(source.zone_lookup())
     publish_views(lake, views)
 
-    account = pin(_account(lake, views, source.read(months)), "account")
-    unbalanced = account.where(f"NOT ({_BALANCES})").first()
-    require(unbalanced is None, f"the layers disagree about a month: {unbalanced}")
+    landed = {Month(load.p_year, load.p_month): load.rows_landed for load in loads}
+    account = require_balanced(_account(lake, views, sizes, landed), _BALANCES)
     return account.select(*FILE_MONTH, *_COUNTS, "gold_revenue")
 
 
 def publish_views(lake: Lake, views: Views) -> None:
-    """Define silver, the dimensions and the gold trips over what ``lake`` holds."""
-    views.publish_silver(lake.bronze.select_sql())
+    """Define silver, the dimensions and the gold trips over ``lake``, under its rules."""
+    rules = lake.limits().rules
+    views.publish_silver(lake.bronze.select_sql(), rules)
     views.publish_dimensions(lake.zone_file.current().folder)
-    views.publish_gold_trips()
+    views.publish_gold_trips(rules)
+
 
+def _account(
+    lake: Lake, views: Views, offered: Mapping[Month, int], landed: Mapping[Month, int]
+) -> DataFrame:
+    """What each layer holds for the months that the source offers, counted in the layer itself.
 
-def _account(lake: Lake, views: Views, offered: list[DataFrame]) -> DataFrame:
-    """What each layer holds for the months that the source offers, counted in the layer itself."""
-    bronze = _per_month(
-        lake.bronze.lineage(), "bronze_rows", F.count("published_at").alias("reissued_rows")
+    The months that were just ``landed`` have been counted in bronze already.
+    """
+    counted = local_frame(
+        lake.spark,
+        ((*month, offered[month], landed[month]) for month in offered),
+        "file_year string, file_month string, source_rows bigint, bronze_rows bigint",
     )
+    earlier = lake.bronze.lineage([month for month in offered if not landed[month]])
+    bronze = _per_month(earlier, "bronze_rows", F.count("published_at").alias("reissued_rows"))
     silver = _per_month(
         views.read(SILVER_TRIPS),
         "silver_rows",
@@ -85,10 +100,9 @@ def _account(lake: Lake, views: Views, offered: list[DataFrame]) -> DataFrame:
         count_where(all_present_sql(*ROUTE), "gold_zoned_rows"),
         *sums("total_amount"),
     )
-    layers = union_all([bronze, silver, gold]).withColumn("source_rows", F.lit(0))
     revenue = F.expr("CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20, 2)) AS gold_revenue")
     return (
-        union_all([layers, *(_per_month(rows, "source_rows") for rows in offered)])
+        union_all([counted, bronze, silver, gold])
         .groupBy(*FILE_MONTH)
         .agg(*sums(*_COUNTS, "reissued_rows"), revenue)
         .fillna(0, [*_COUNTS, "reissued_rows"])

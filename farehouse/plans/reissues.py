@@ -1,4 +1,4 @@
-"""Putting republished monthly files in place of the ones that bronze holds."""
+"""Putting republished monthly files in place of the ones that a lake holds."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -12,6 +12,7 @@ from farehouse.operators.filing import months_named, rows_of_months
 from farehouse.operators.joins import keep_matching
 from farehouse.plans.copying import RETRY, RetryPolicy, copy_and_log
 from farehouse.plans.ingest import month_requests
+from farehouse.plans.layers import check_layers, refresh_layers, stored_layers
 
 
 def apply_reissues(lake: Lake, reissues: DataFrame, retry: RetryPolicy = RETRY) -> DataFrame:
@@ -21,11 +22,29 @@ def apply_reissues(lake: Lake, reissues: DataFrame, retry: RetryPolicy = RETRY)
     one that arrives after a later one, changes nothing. Returns the outcome of each run.
     """
     offered = latest_editions(reissues)
-    with lake.lock("ingest"):
-        editions = newer_editions(offered, lake.bronze.lineage(months_named(offered)))
-        read = partial(_read_months, keep_matching(reissues, editions))
-        months = months_named(editions)
-        return copy_and_log(lake, "reissue", month_requests(lake, months), read, months, retry)
+
+    def find_pending() -> tuple[DataFrame, list[Month]]:
+        months = months_named(newer_editions(offered, lake.bronze.lineage(months_named(offered))))
+        return month_requests(lake, months), months
+
+    read = partial(_read_months, keep_matching(reissues, offered))
+    return copy_and_log(lake, "reissue", find_pending, read, retry)
+
+
+def deliver_editions(
+    lake: Lake, reissues: DataFrame, retry: RetryPolicy = RETRY, also: Sequence[str] = ()
+) -> DataFrame:
+    """Carry ``reissues`` through bronze, every layer that the lake stores, and those in ``also``.
+
+    The layers are refreshed from bronze and checked against it, so they all end up with the same
+    edition, even if an earlier delivery stopped half-way. Returns the outcome of each reload.
+    """
+    outcomes = apply_reissues(lake, reissues, retry)
+    if layers := stored_layers(lake, *also):
+        months = months_named(reissues)
+        refresh_layers(lake, layers, months)
+        check_layers(lake, layers, months)
+    return outcomes
 
 
 def _read_months(rows: DataFrame, months: Sequence[Month]) -> list[DataFrame]:

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.months import FILE_MONTH, Month
 from farehouse.lake import Lake
-from farehouse.lake.tables import open_bronze, open_tables
+from farehouse.lake.tables import LakeTables, open_bronze, open_tables, raw_source, raw_tables
 from farehouse.operators.filing import filed_rows
 from farehouse.plans.copying import land_months
 from farehouse.plans.reissues import apply_reissues
 from farehouse.schemas import TRIP_COLUMNS, TRIP_RECORDS
-from farehouse.sources.monthly_files import open_source
-from farehouse.sources.tables import Tables
 
 
 def bronze_preview(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
@@ -20,7 +18,7 @@ def bronze_preview(spark: SparkSession, folder: str, count: int = 5) -> DataFram
 
 def bronze_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Land every month twice and read bronze: each row once, unchanged, under its file's month."""
-    lake, source = Lake.scratch(spark), open_source(spark, folder)
+    lake, source = Lake.scratch(spark), raw_source(spark, folder)
     months = source.months()
     land_months(lake.bronze, source.read, months)
     land_months(lake.bronze, source.read, months)
@@ -36,13 +34,18 @@ def bronze_month_scan(
 
 def bronze_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows, data files and bytes that are stored for each landed month."""
-    return _landed(spark, folder).bronze.manifest()
+    tables = open_tables(spark, folder)
+    lake = tables.lake if isinstance(tables, LakeTables) else _landed(spark, folder)
+    return lake.bronze.manifest()
 
 
 def bronze_schema_drift_read(spark: SparkSession, folder: str) -> DataFrame:
     """Store current and older files under one root, each in its layout, and read them as one."""
+    tables = open_tables(spark, folder)
+    if isinstance(tables, LakeTables):
+        return tables.trips
     bronze = Lake.scratch(spark).bronze
-    for path in Tables(spark, folder).trip_paths():
+    for path in tables.trip_paths():
         bronze.add(filed_rows(spark.read.parquet(path)))
     return bronze.read().select(*TRIP_RECORDS.names)
 
@@ -50,11 +53,11 @@ def bronze_schema_drift_read(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_reissue_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the republished months of a full bronze layer, add the new ones, and read it back."""
     lake = _landed(spark, folder)
-    apply_reissues(lake, Tables(spark, folder).read("trip_reissues"))
+    apply_reissues(lake, raw_tables(spark, folder).read("trip_reissues"))
     return lake.bronze.read().select(*TRIP_COLUMNS, *FILE_MONTH)
 
 
 def _landed(spark: SparkSession, folder: str) -> Lake:
-    lake, source = Lake.scratch(spark), open_source(spark, folder)
+    lake, source = Lake.scratch(spark), raw_source(spark, folder)
     land_months(lake.bronze, source.read, source.months())
     return lake

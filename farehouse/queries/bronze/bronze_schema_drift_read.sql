@@ -1,10 +1,3 @@
 SELECT * FROM trip_records
 UNION ALL BY NAME
-SELECT * REPLACE (
-    TRY_CAST(trunc(passenger_count) AS BIGINT) AS passenger_count,
-    TRY_CAST(trunc(ratecodeid) AS BIGINT) AS ratecodeid
-)
-FROM (
-    SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan', NULL, COLUMNS(*))
-    FROM trip_records_old
-)
+SELECT * FROM archive

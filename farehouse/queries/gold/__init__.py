@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.lake import Lake
-from farehouse.lake.tables import open_tables
-from farehouse.lake.views import DIMENSION_VIEWS, SILVER_TRIPS, Views
+from farehouse.lake.tables import open_tables, raw_source
+from farehouse.lake.views import BRONZE_ZONES, DIMENSION_VIEWS, SILVER_TRIPS, Views
 from farehouse.operators import star
 from farehouse.operators.cleaning import clean_trips, only_clean, to_silver
-from farehouse.operators.dimensions import all_dimensions
+from farehouse.operators.dimensions import LOCATION, all_dimensions, dim_location
 from farehouse.operators.frames import local_frame
 from farehouse.plans.copying import land_months
 from farehouse.plans.daily_summary import DailySummary
 from farehouse.plans.dashboard import refresh_dashboard
 from farehouse.plans.fact_table import build_fact_table
-from farehouse.reports.verification import verify_dimensions
-from farehouse.sources.monthly_files import open_source
+from farehouse.reports.verification import first_locations, verify_dimensions
 
 
 def gold_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four dimensions, with the zones from their CSV file, and list all members."""
-    zone_file = Lake.scratch(spark).zone_file.land(open_tables(spark, folder).read("zone_lookup"))
-    views = Views(spark)
-    views.publish_dimensions(zone_file)
-    return verify_dimensions(views.dimensions())
+    views = _with_dimensions(spark, folder)
+    # The list also shows the ids that are too large for the published dimension's key.
+    zones = dim_location(views.read(BRONZE_ZONES))
+    return verify_dimensions(views.dimensions() | {LOCATION: zones})
+
+
+def gold_first_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten members of the published location dimension, in order, and its size."""
+    return first_locations(_with_dimensions(spark, folder).dimensions()[LOCATION])
 
 
 def gold_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +76,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_views(spark: SparkSession, folder: str) -> DataFrame:
     """Count through the published views before and after the latest month lands."""
-    lake, source, views = Lake.scratch(spark), open_source(spark, folder), Views(spark)
+    lake, source, views = Lake.scratch(spark), raw_source(spark, folder), Views(spark)
     months, names = source.months(), [SILVER_TRIPS, *DIMENSION_VIEWS.values()]
 
     land_months(lake.bronze, source.read, months[:-1])
@@ -87,3 +91,10 @@ def layer_views(spark: SparkSession, folder: str) -> DataFrame:
         ((*name.split("."), before[name], after[name]) for name in names),
         "layer string, view_name string, rows_before bigint, rows_after bigint",
     )
+
+
+def _with_dimensions(spark: SparkSession, folder: str) -> Views:
+    zone_file = Lake.scratch(spark).zone_file.land(open_tables(spark, folder).read("zone_lookup"))
+    views = Views(spark)
+    views.publish_dimensions(zone_file)
+    return views

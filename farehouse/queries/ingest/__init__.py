@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.months import RUN_MONTH
 from farehouse.lake import Lake
+from farehouse.lake.tables import raw_tables
 from farehouse.operators.runs import requested_months
 from farehouse.operators.schedule import DAILY, Schedule
 from farehouse.plans import ingest, medallion
 from farehouse.schemas import RUN_LOG
 from farehouse.sources.monthly_files import open_source
-from farehouse.sources.tables import Tables
 
 
 def ingest_month(
     spark: SparkSession, folder: str, year: str = "2026", month: str = "02", day: str = "01"
 ) -> DataFrame:
     """Land one month unless the run log shows it as loaded, and report the run's outcome."""
-    lake = Lake.scratch(spark, history=Tables(spark, folder).path("run_log"))
+    lake = Lake.scratch(spark, history=raw_tables(spark, folder).path("run_log"))
     return ingest.ingest_month(lake, open_source(spark, folder), year, month, day)
 
 
 def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
     """Load every month that any backfill request lists and the run log doesn't show as loaded."""
-    tables = Tables(spark, folder)
+    tables = raw_tables(spark, folder)
     lake = Lake.scratch(spark, history=tables.path("run_log"))
     months = requested_months(tables.read("backfill_requests"))
     outcomes = ingest.backfill(lake, open_source(spark, folder), months)
@@ -38,7 +38,7 @@ def scheduled_daily_ingest(
 
 def run_log_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge a batch of start and end calls into the stored run log, and read the log back."""
-    tables = Tables(spark, folder)
+    tables = raw_tables(spark, folder)
     run_log = Lake.scratch(spark, history=tables.path("run_log")).run_log
     run_log.merge(tables.read("run_calls"))
     return run_log.read().select(*RUN_LOG.names)
@@ -46,4 +46,5 @@ def run_log_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def medallion_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Build bronze, silver and gold from the source files, and account for each month's rows."""
-    return medallion.build_lake(spark, folder, str(Lake.scratch(spark).root))
+    source = raw_tables(spark, folder).folder
+    return medallion.build_lake(spark, source, str(Lake.scratch(spark).root))

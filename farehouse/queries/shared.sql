@@ -5,16 +5,30 @@ WITH editions AS (
     UNION ALL BY NAME
     SELECT * FROM trip_reissues
 ),
-flagged_editions AS (
+archive AS (
+    SELECT * REPLACE (
+        TRY_CAST(trunc(passenger_count) AS BIGINT) AS passenger_count,
+        TRY_CAST(trunc(ratecodeid) AS BIGINT) AS ratecodeid
+    )
+    FROM (
+        SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan', NULL, COLUMNS(*))
+        FROM trip_records_old
+    )
+),
+flagged_files AS (
     SELECT
         *,
         (trip_distance <= 0 OR fare_amount <= 0 OR total_amount <= 0
             OR tpep_dropoff_datetime <= tpep_pickup_datetime
             OR year(tpep_pickup_datetime) < 2024) IS TRUE AS invalid,
         (trip_distance > 100 OR fare_amount NOT BETWEEN 0 AND 500) IS TRUE AS outlier
-    FROM editions
+    FROM (
+        SELECT *, false AS is_archived FROM editions
+        UNION ALL BY NAME
+        SELECT *, true AS is_archived FROM archive
+    )
 ),
-silver_editions AS (
+silver_files AS (
     SELECT
         TRY_CAST(vendorid AS UTINYINT)::SMALLINT AS vendor_id,
         TRY_CAST(ratecodeid AS UTINYINT)::SMALLINT AS rate_code_id,
@@ -35,13 +49,16 @@ silver_editions AS (
         TRY_CAST(COLUMNS('^(tolls_amount|.*_surcharge)$')::TEXT AS DECIMAL(10, 2)),
         ifnull(TRY_CAST(airport_fee::TEXT AS DECIMAL(10, 2)), 0)::DECIMAL(10, 2) AS airport_fee,
         TRY_CAST(total_amount::TEXT AS DECIMAL(10, 2)) AS total_amount,
-        (flagged_editions.passenger_count IS NOT NULL)::INT AS is_passenger_known,
+        (flagged_files.passenger_count IS NOT NULL)::INT AS is_passenger_known,
         (NOT invalid)::INT AS is_valid_trip,
         outlier::INT AS is_outlier,
         source_file,
-        published_at
-    FROM flagged_editions
+        published_at,
+        is_archived
+    FROM flagged_files
 ),
+flagged_editions AS (SELECT * EXCLUDE (is_archived) FROM flagged_files WHERE NOT is_archived),
+silver_editions AS (SELECT * EXCLUDE (is_archived) FROM silver_files WHERE NOT is_archived),
 flagged AS (SELECT * EXCLUDE (published_at) FROM flagged_editions WHERE published_at IS NULL),
 silver AS (SELECT * EXCLUDE (published_at) FROM silver_editions WHERE published_at IS NULL),
 clean AS (

@@ -6,20 +6,19 @@ from farehouse.lake.tables import open_bronze, open_tables
 from farehouse.lake.views import SILVER_TRIPS, Views
 from farehouse.operators.cleaning import SILVER_COLUMNS, to_silver
 from farehouse.reports import quality, verification
-from farehouse.sources.layouts import read_any_layout
 
 
 def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Publish silver over all month folders of bronze: every trip, typed, defaulted and flagged."""
-    views = Views(spark)
-    views.publish_silver(open_bronze(spark, folder).select_sql())
+    views, rules = Views(spark), open_tables(spark, folder).rules()
+    views.publish_silver(open_bronze(spark, folder).select_sql(), rules)
     return views.read(SILVER_TRIPS).select(*SILVER_COLUMNS)
 
 
 def silver_verification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the published silver layer's flags, and confirm that its cleaning has worked."""
-    views = Views(spark)
-    views.publish_silver(open_tables(spark, folder).bronze_sql())
+    views, tables = Views(spark), open_tables(spark, folder)
+    views.publish_silver(tables.bronze_sql(), tables.rules())
     return verification.verify_silver(views.read(SILVER_TRIPS))
 
 
@@ -35,8 +34,7 @@ def silver_quality_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_file_year_validity(spark: SparkSession, folder: str) -> DataFrame:
     """How many trips of each file, old or current, are valid under either rule for pickup years."""
-    paths = open_tables(spark, folder).trip_paths()
-    return quality.file_year_validity(read_any_layout(spark, paths))
+    return quality.file_year_validity(open_tables(spark, folder).all_trips())
 
 
 def cleaning_rule_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.functions.aggregates import row_count
 from farehouse.functions.months import RUN_MONTH
 from farehouse.lake import Lake
-from farehouse.lake.tables import open_tables
+from farehouse.lake.tables import open_tables, raw_tables
 from farehouse.operators.cleaning import flag_counts
 from farehouse.operators.editions import EDITION, as_first_edition
 from farehouse.sources.monthly_files import open_source
-from farehouse.sources.tables import Tables
 from farehouse.streaming import landing, run_log, silver, totals
 
 
 def stream_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land monthly files as they appear, skipping the months that the run log shows as loaded."""
-    lake = Lake.scratch(spark, history=Tables(spark, folder).path("run_log"))
+    lake = Lake.scratch(spark, history=raw_tables(spark, folder).path("run_log"))
     landing.land_arrivals(lake, open_source(spark, folder)).awaitTermination()
     return landing.landing_report(lake)
 
@@ -29,7 +28,7 @@ def stream_silver_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reissued_months(spark: SparkSession, folder: str) -> DataFrame:
     """Let republished editions replace their months in stored silver, and count what it holds."""
-    lake, tables = Lake.scratch(spark), Tables(spark, folder)
+    lake, tables = Lake.scratch(spark), raw_tables(spark, folder)
     lake.silver.replace_files(as_first_edition(tables.trips))
     silver.follow_reissues(lake, tables).awaitTermination()
     counts = lake.silver.read().groupBy(*EDITION).agg(row_count("trip_count"), *flag_counts())
@@ -38,18 +37,18 @@ def stream_reissued_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Keep clean trips and revenue per daily window from 06:00, however late the trips arrive."""
-    return _caught_up(totals.daily_windows(Tables(spark, folder).stream("trip_records")))
+    return _caught_up(totals.daily_windows(open_tables(spark, folder).trip_stream()))
 
 
 def stream_gold_zone_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep labelled monthly totals per pickup zone as trips arrive."""
-    tables = Tables(spark, folder)
-    return _caught_up(totals.zone_months(tables.stream("trip_records"), tables.zones))
+    tables = open_tables(spark, folder)
+    return _caught_up(totals.zone_months(tables.trip_stream(), tables.zones))
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert for any file and vendor of which more than a tenth of the rows are invalid."""
-    return _caught_up(totals.quality_monitor(Tables(spark, folder).stream("trip_records")))
+    return _caught_up(totals.quality_monitor(open_tables(spark, folder).trip_stream()))
 
 
 def stream_run_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +56,7 @@ def stream_run_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     New ``log_id``s depend on the order of arrival, so rows are named by where they came from.
     """
-    tables = Tables(spark, folder)
+    tables = raw_tables(spark, folder)
     lake = Lake.scratch(spark, history=tables.path("run_log"))
     run_log.follow_calls(lake, tables.stream("run_calls")).awaitTermination()
     return lake.run_log.read().selectExpr(
@@ -75,6 +74,6 @@ def stream_run_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _caught_up(kept: totals.Totals) -> DataFrame:
-    lake = Lake.scratch(kept.rows.sparkSession)
+    lake = Lake.scratch(kept.trips.arrivals.sparkSession)
     kept.start(lake).awaitTermination()
     return kept.stored(lake)

@@ -29,6 +29,7 @@ from farehouse.operators.rules import (
     RULES,
     Rule,
     meets_any_sql,
+    rules_of,
     with_effect,
 )
 from farehouse.operators.sampling import stratified_sample
@@ -60,13 +61,14 @@ def quality_breakdown(raw: DataFrame) -> DataFrame:
 
 
 def rule_counts(
-    raw: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = ("source_file",)
+    raw: DataFrame, rules: Sequence[Rule] | None = None, by: Sequence[str] = ("source_file",)
 ) -> DataFrame:
     """The rows that meet each rule, and those that meet no other rule with the same effect.
 
     Rows are grouped by a mask with one bit per rule, of which there may be 63, and only the groups
-    are multiplied by the rules.
+    are multiplied by the rules. By default the rules are those in force for ``raw``.
     """
+    rules = rules_of(raw) if rules is None else rules
 
     def mask_sql(some: Sequence[Rule]) -> str:
         return f"{sum(1 << rules.index(rule) for rule in some)}L"
@@ -90,8 +92,9 @@ def rule_counts(
     )
 
 
-def flagged_reasons(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def flagged_reasons(raw: DataFrame) -> DataFrame:
     """Every trip that gold excludes, raw, with the names of all rules that it meets."""
+    rules = rules_of(raw)
     flagging = with_effect(rules, INVALID, OUTLIER)
     names = ", ".join(f"IF({rule.test}, '{rule.name}', NULL)" for rule in flagging)
     silver = silver_sql(rules)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.errors import require
@@ -39,8 +39,14 @@ def verify_silver(silver: DataFrame) -> DataFrame:
 
 
 def first_locations(zones: DataFrame, count: int = 10) -> DataFrame:
-    """The zones with the lowest ids, for a look at how the zone file was read."""
-    return zones.orderBy("location_id").limit(count)
+    """The zones with the lowest ids, for a look at how the zone file was read.
+
+    They come in order, each with its ``location_rank`` and the ``location_count`` of all zones.
+    """
+    lowest = zones.where("location_id IS NOT NULL").orderBy("location_id").limit(count)
+    rank = F.row_number().over(Window.orderBy("location_id")).alias("location_rank")
+    size = zones.agg(row_count("size")).scalar().alias("location_count")
+    return lowest.select(rank, *zones.columns, size).orderBy("location_rank")
 
 
 def verify_dimensions(dimensions: Dimensions) -> DataFrame:
@@ -71,7 +77,8 @@ def verify_dimensions(dimensions: Dimensions) -> DataFrame:
         found = counts.get(name, 0)
         level = logging.INFO if found == expected else logging.WARNING
         log.log(level, "dimension %s has %d members; %d are expected", name, found, expected)
-    log.info("the first locations are %s", first_locations(dimensions[LOCATION]).collect())
+    if log.isEnabledFor(logging.INFO):
+        log.info("the first locations are %s", first_locations(dimensions[LOCATION]).collect())
 
     count_of = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))
     return members.withColumn("member_count", count_of[F.col("dimension")].cast("bigint"))

@@ -1,17 +1,41 @@
 """Parquet files as a stream."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farehouse.sources.layouts import AT_ANY_DEPTH
+
+FILES_PER_BATCH = 10_000
+
 # By default Spark passes over a file that is a week older than the newest one it has seen. A month
 # that is copied in late may well keep its old modification time.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class TripStream(NamedTuple):
+    """A stream of ``arrivals``, and how to get the raw trips that one of its batches stands for."""
+
+    arrivals: DataFrame
+    trips_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
 ) -> DataFrame:
     """The rows of the files at ``path`` as they arrive, read with a declared ``schema``."""
     return spark.readStream.schema(schema).options(**{**_ANY_AGE, **options}).parquet(path)
+
+
+def path_stream(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """The ``path`` of each file that arrives below ``path``, at most ``FILES_PER_BATCH`` at a time.
+
+    No file is opened, so their layouts may differ. One that is gone again by then is passed over.
+    """
+    bounds = {"ignoreMissingFiles": "true", "maxFilesPerTrigger": str(FILES_PER_BATCH)}
+    reader = spark.readStream.format("binaryFile").schema(_LISTING)
+    return reader.options(**(_ANY_AGE | AT_ANY_DEPTH | bounds | options)).load(path).select("path")

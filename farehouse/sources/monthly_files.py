@@ -16,17 +16,23 @@ from farehouse.functions.months import (
     requested_file,
 )
 from farehouse.operators.dimensions import dim_location
-from farehouse.operators.filing import months_named, rows_of_months
+from farehouse.operators.filing import month_sizes, months_named, rows_of_months
 from farehouse.operators.frames import collect_if_small, local_frame, side_by_side, union_all
 from farehouse.operators.joins import MAX_LISTED_KEYS
 from farehouse.schemas import TRIP
-from farehouse.sources.arrivals import file_stream
+from farehouse.sources.arrivals import TripStream, file_stream, path_stream
+from farehouse.sources.layouts import read_any_layout
 from farehouse.sources.tables import Tables
 from farehouse.sources.zones import read_zone_csv
 from farehouse.storage import Location
 
 ZONE_FILE = "zone_lookup.csv"
 
+# The monthly file that a stored file is, or is a part of.
+_MONTHLY_FILE_SQL = (
+    rf"regexp_extract(_metadata.file_path, r'({FILE_PREFIX}[^/]*\Q{FILE_SUFFIX}\E)(/[^/]*)?$', 1)"
+)
+
 
 class Source(ABC):
     """A publisher of files called ``tripdata_YYYY-MM.parquet``, and of the zone lookup."""
@@ -43,8 +49,12 @@ class Source(ABC):
         """
 
     @abstractmethod
-    def trip_stream(self, **options: str) -> DataFrame:
-        """The trips of files in the current layout as they appear, with their ``source_file``."""
+    def arriving_files(self, **options: str) -> DataFrame:
+        """A stream with the ``source_file`` of every trip that appears."""
+
+    @abstractmethod
+    def trip_stream(self, **options: str) -> TripStream:
+        """The trips of files in any layout as they appear, with their ``source_file``."""
 
     @abstractmethod
     def zone_lookup(self) -> DataFrame:
@@ -58,6 +68,10 @@ class Source(ABC):
         """The months that have a file, oldest first."""
         return months_named(self.files())
 
+    def known_sizes(self) -> dict[Month, int] | None:
+        """The rows of every month, if finding the months means counting them anyway."""
+        return None
+
     def worth_reading(self, requests: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> list[Month]:
         """The months in ``requests``; if they are many, only those that name a file on offer."""
         months = requests.select(*RUN_MONTH)
@@ -80,8 +94,14 @@ class TableSource(Source):
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
         return [rows_of_months(self._tables.trips, months)]
 
-    def trip_stream(self, **options: str) -> DataFrame:
-        return self._tables.stream("trip_records", **options)
+    def known_sizes(self) -> dict[Month, int]:
+        return month_sizes(self.files())
+
+    def arriving_files(self, **options: str) -> DataFrame:
+        return self._tables.stream("trip_records", **options).select("source_file")
+
+    def trip_stream(self, **options: str) -> TripStream:
+        return self._tables.trip_stream(**options)
 
     def zone_lookup(self) -> DataFrame:
         return self._tables.read("zone_lookup")
@@ -97,6 +117,7 @@ class FolderSource(Source):
         self._spark = folder.spark
         self._folder = folder
         self._prefix = prefix
+        self._pattern = f"{folder}/{prefix}{FILE_PREFIX}*{FILE_SUFFIX}"
 
     def files(self) -> DataFrame:
         return local_frame(self._spark, zip(self._names()), "source_file string")
@@ -109,12 +130,16 @@ class FolderSource(Source):
             by_schema[rows.schema].append(rows)
         return [union_all(frames) for frames in by_schema.values()]
 
-    def trip_stream(self, **options: str) -> DataFrame:
-        name = rf"({FILE_PREFIX}[^/]*\Q{FILE_SUFFIX}\E)(/[^/]*)?$"
-        pattern = f"{self._folder}/{self._prefix}{FILE_PREFIX}*{FILE_SUFFIX}"
-        return file_stream(self._spark, pattern, TRIP, options).select(
-            "*", F.regexp_extract("_metadata.file_path", name, 1).alias("source_file")
-        )
+    def arriving_files(self, **options: str) -> DataFrame:
+        rows = file_stream(self._spark, self._pattern, TRIP, options)
+        return rows.selectExpr(f"{_MONTHLY_FILE_SQL} AS source_file")
+
+    def trip_stream(self, **options: str) -> TripStream:
+        def trips_of(files: DataFrame) -> DataFrame:
+            paths = [path for (path,) in files.collect()]
+            return read_any_layout(self._spark, paths, source_file=_MONTHLY_FILE_SQL)
+
+        return TripStream(path_stream(self._spark, self._pattern, options), trips_of)
 
     def zone_lookup(self) -> DataFrame:
         found = self._folder.matches(f"*{ZONE_FILE}")

@@ -6,8 +6,12 @@ from farehouse import schemas
 from farehouse.functions.months import FILE_MONTH_SQL, Month
 from farehouse.functions.quoting import aliased, parquet_sql
 from farehouse.operators.dimensions import dim_location
+from farehouse.operators.editions import with_edition
+from farehouse.operators.frames import pin
 from farehouse.operators.joins import keep_matching
-from farehouse.sources.arrivals import file_stream
+from farehouse.operators.rules import RULES, Rule
+from farehouse.sources.arrivals import TripStream, file_stream
+from farehouse.sources.layouts import read_any_layout
 from farehouse.storage import Location
 
 SCHEMAS = {
@@ -59,19 +63,31 @@ class Tables:
     def run_log(self) -> DataFrame:
         return self.read("run_log")
 
-    def arriving_files(self, **options: str) -> DataFrame:
-        """A stream with the ``source_file`` of every trip that appears."""
-        return self.stream("trip_records", **options).select("source_file")
+    def trip_stream(self, **options: str) -> TripStream:
+        """Each trip once, as it appears."""
+        return TripStream(self.stream("trip_records", **options))
 
-    def trips_of_files(self, files: DataFrame) -> DataFrame:
-        """All trips that are stored now for the distinct ``source_file`` names in ``files``."""
-        return keep_matching(self.trips, files)
+    def changed_files(self, **options: str) -> TripStream:
+        """All trips that are stored for the files in which any appears, with their edition."""
+
+        def whole_files(arrived: DataFrame) -> DataFrame:
+            return with_edition(keep_matching(self.trips, pin(arrived.distinct(), "arrivals")))
+
+        return TripStream(self.stream("trip_records", **options).select("source_file"), whole_files)
 
     def trips_as_stored(self, month: Month | None = None) -> DataFrame:
         """The trips of one month's file or of all, read with the schema in the files themselves."""
         rows = self.spark.read.parquet(self.path("trip_records"))
         return rows.where(rows["source_file"] == month.file_name) if month else rows
 
+    def all_trips(self) -> DataFrame:
+        """The trips of the current files and of the archive, all in the current layout."""
+        return read_any_layout(self.spark, self.trip_paths())
+
+    def rules(self) -> tuple[Rule, ...]:
+        """The cleaning rules in force for these tables."""
+        return RULES
+
     def trip_paths(self) -> list[str]:
         """Where the trip files of all layouts lie."""
         return [path for path in map(self.path, TRIP_TABLES) if Location(self.spark, path).exists()]

@@ -18,18 +18,18 @@ def start_stream(
     lake: Lake,
     name: str,
     rows: DataFrame,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pass the new or changed ``rows`` to ``handle``, resuming where the stream ``name`` stopped.
+    """Pass each batch of ``rows`` and its number to ``handle``, resuming where ``name`` stopped.
 
     With an interval in ``every``, such as ``'10 minutes'``, the stream keeps running. Without, it
     ends once it has caught up with what has arrived.
     """
 
-    def handle_batch(batch: DataFrame, _: int) -> None:
+    def handle_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(batch)
+            handle(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -42,7 +42,7 @@ def start_stream(
 
 
 def small_state(lake: Lake) -> AbstractContextManager[None]:
-    """For starting a stream whose state is totals by days, files or codes.
+    """For starting a stream whose state is a count per file.
 
     Every batch writes a file per partition of the state, and by default there are as many as the
     cluster needs for shuffling trips. The trips are still added up by all tasks that read them.

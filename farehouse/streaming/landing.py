@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.aggregates import row_count
-from farehouse.functions.months import RUN_MONTH, as_run_months, with_file_month
+from farehouse.functions.months import RUN_MONTH, Month, as_run_months, with_file_month
 from farehouse.lake import Lake
 from farehouse.operators.filing import months_named
 from farehouse.operators.frames import pin
 from farehouse.operators.runs import FAILED, IS_SUCCESS, SKIPPED, SUCCESS
-from farehouse.plans.copying import RETRY, RetryPolicy
+from farehouse.plans.copying import RETRY, RetryPolicy, copy_and_log
 from farehouse.plans.ingest import load_months, month_requests
 from farehouse.sources.monthly_files import Source
 from farehouse.streaming.batches import small_state, start_stream
@@ -27,29 +27,46 @@ def land_arrivals(
 ) -> StreamingQuery:
     """Run the ordinary ingest for each month whose file arrives, and keep count of its rows.
 
-    The ingest copies the whole file, so it doesn't matter if its parts fall into several batches.
+    The ingest copies all parts of the file that exist by then. If more of them arrive later, the
+    stream lands its month again.
     """
 
-    def land(files: DataFrame) -> None:
+    def land(files: DataFrame, _: int) -> None:
         files = pin(files, "arrivals")
-        load_months(lake, source, month_requests(lake, months_named(files)), LANDING, retry)
+        loads = load_months(lake, source, month_requests(lake, months_named(files)), LANDING, retry)
+        skipped = loads.where(F.col("status") == SKIPPED)
+        arrived = as_run_months(with_file_month(files)).join(skipped, RUN_MONTH, "left_semi")
+        copy_and_log(lake, LANDING, lambda: _grown_months(lake, arrived), source.read, retry)
         lake.control(LANDING).upsert(files, ["source_file"])
 
-    files = source.trip_stream(**options).groupBy("source_file").agg(row_count("source_rows"))
+    files = source.arriving_files(**options).groupBy("source_file").agg(row_count("source_rows"))
     with small_state(lake):
         return start_stream(lake, LANDING, files, land, every)
 
 
+def _grown_months(lake: Lake, arrived: DataFrame) -> tuple[DataFrame, list[Month]]:
+    """The months that this stream landed with fewer rows than have arrived, unless reissued."""
+    own = months_named(arrived.join(_own_runs(lake).where(IS_SUCCESS), RUN_MONTH, "left_semi"))
+    held = (
+        lake.bronze.lineage(own)
+        .groupBy("source_file")
+        .agg(row_count("bronze_rows"), F.max("published_at").alias("published_at"))
+    )
+    both = arrived.join(held, "source_file")
+    grown = months_named(both.where("bronze_rows < source_rows AND published_at IS NULL"))
+    return month_requests(lake, grown), grown
+
+
+def _own_runs(lake: Lake) -> DataFrame:
+    return lake.run_log.read(assign_ids=False).where(F.col("pipeline_name") == LANDING)
+
+
 def landing_report(lake: Lake) -> DataFrame:
-    """Per month that has arrived: what the stream did with it, and its rows at both ends."""
+    """Per month that has arrived: what the stream last did with it, and its rows at both ends."""
     files = lake.control(LANDING).read_or_empty("source_file string, source_rows bigint")
     arrived = as_run_months(with_file_month(files)).where("p_year IS NOT NULL")
-    runs = (
-        lake.run_log.read(assign_ids=False)
-        .where(F.col("pipeline_name") == LANDING)
-        .groupBy(*RUN_MONTH)
-        .agg(F.expr(f"IF(any({IS_SUCCESS}), '{SUCCESS}', '{FAILED}') AS status"))
-    )
+    latest = f"IF(max_by({IS_SUCCESS}, start_time), '{SUCCESS}', '{FAILED}') AS status"
+    runs = _own_runs(lake).groupBy(*RUN_MONTH).agg(F.expr(latest))
     landed = as_run_months(lake.bronze.manifest()).withColumnRenamed("row_count", "bronze_rows")
     return (
         arrived.join(runs, RUN_MONTH, "left")

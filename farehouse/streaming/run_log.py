@@ -8,9 +8,9 @@ from farehouse.streaming.batches import start_stream
 
 
 def follow_calls(lake: Lake, calls: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of START and END calls into the log.
+    """Add a stream of START and END calls to the log. A batch writes only its own calls.
 
-    The merge itself copes with repeated and late calls, so the stream needs no state that would
+    The log itself copes with repeated and late calls, so the stream needs no state that would
     have to remember every call.
     """
-    return start_stream(lake, "run_calls", calls, lake.run_log.merge, every)
+    return start_stream(lake, "run_calls", calls, lambda new, _: lake.run_log.append(new), every)

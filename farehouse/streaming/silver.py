@@ -7,10 +7,13 @@ only says which source files have changed, and these are cleaned whole and put i
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.errors import require
 from farehouse.lake import Lake
-from farehouse.operators.editions import EDITION, as_first_edition, latest_editions, newer_editions
-from farehouse.operators.frames import pin
+from farehouse.operators.editions import EDITION, latest_editions, newer_editions
 from farehouse.operators.joins import keep_matching
+from farehouse.operators.runs import IS_FAILED
+from farehouse.plans.layers import SILVER
+from farehouse.plans.reissues import deliver_editions
 from farehouse.sources.tables import Tables
 from farehouse.streaming.batches import start_stream
 
@@ -19,24 +22,32 @@ def follow_bronze(
     lake: Lake, bronze: Tables, every: str | None = None, **options: str
 ) -> StreamingQuery:
     """Clean the files that land in ``bronze``. Other months are neither read nor written."""
+    changes = bronze.changed_files(**options)
 
-    def clean(arrived: DataFrame) -> None:
-        raw = bronze.trips_of_files(pin(arrived.distinct(), "arrivals"))
-        with lake.lock("silver"):
-            lake.silver.replace_files(as_first_edition(raw))
+    def clean(arrived: DataFrame, _: int) -> None:
+        with lake.lock(SILVER):
+            lake.silver.replace_files(changes.trips_of(arrived))
 
-    return start_stream(lake, "silver", bronze.arriving_files(**options), clean, every)
+    return start_stream(lake, SILVER, changes.arrivals, clean, every)
 
 
 def follow_reissues(
     lake: Lake, tables: Tables, every: str | None = None, **options: str
 ) -> StreamingQuery:
-    """Let each edition that arrives replace its file in silver, unless silver holds a later one."""
-
-    def replace(arrived: DataFrame) -> None:
-        with lake.lock("silver"):
-            editions = newer_editions(latest_editions(arrived), lake.silver.read())
-            lake.silver.replace_files(keep_matching(tables.read("trip_reissues"), editions))
+    """Let each edition that arrives replace its file, unless the lake holds a later one.
+
+    An edition goes through bronze into silver and all other stored layers, so that none of them can
+    fall back to an earlier one. A file that names no month has no place there, and goes to silver.
+    """
+
+    def replace(arrived: DataFrame, _: int) -> None:
+        offered, reissues = latest_editions(arrived), tables.read("trip_reissues")
+        reloads = deliver_editions(lake, keep_matching(reissues, offered), also=[SILVER])
+        require(reloads.where(IS_FAILED).isEmpty(), "an edition was not landed; see the run log")
+        with lake.lock(SILVER):
+            rest = newer_editions(offered, lake.silver.read())
+            if not rest.isEmpty():
+                lake.silver.replace_files(lake.under_rules(keep_matching(reissues, rest)))
 
     arrivals = tables.stream("trip_reissues", **options).select(*EDITION)
     return start_stream(lake, "silver_reissues", arrivals, replace, every)

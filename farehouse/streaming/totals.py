@@ -1,11 +1,12 @@
 """Gold totals that are kept current as trips arrive.
 
 There is deliberately no watermark. Files come months late, and one meter with a clock years ahead
-would push every other trip out. The state is one row per total, so it grows with the calendar and
-not with the trips.
+would push every other trip out. The stored totals are all the state there is: each batch is added
+up on its own, in whichever layouts its files have, and added to them. So the state grows with the
+calendar and not with the trips.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,72 +18,106 @@ from farehouse.functions.amounts import money_sum_or_zero
 from farehouse.functions.times import month_of, operating_day, window_bounds
 from farehouse.lake import Lake
 from farehouse.operators.cleaning import clean_trips, flag_counts, to_silver
+from farehouse.operators.frames import local_frame
 from farehouse.operators.star import with_zone_labels
-from farehouse.streaming.batches import small_state, start_stream
+from farehouse.schemas import TRIP_RECORDS
+from farehouse.sources.arrivals import TripStream
+from farehouse.streaming.batches import start_stream
 
 ALERT_ABOVE_PERCENT = 10
 
 
 class Totals(NamedTuple):
-    """An aggregation with one row per ``keys``, to be stored as the gold table ``name``."""
+    """The gold table ``name``, with one row per ``keys`` over all of ``trips``.
+
+    ``add_up`` gives the keys and their additive totals for some raw trips. ``finish`` derives the
+    table's other columns from those.
+    """
 
     name: str
     keys: Sequence[str]
-    rows: DataFrame
+    trips: TripStream
+    add_up: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
     def start(self, lake: Lake, every: str | None = None) -> StreamingQuery:
-        """Upsert the totals that each batch changes."""
+        """Add each batch once: the table is published together with the number of its last one."""
         table = lake.gold(self.name)
-        with small_state(lake):
-            return start_stream(
-                lake, self.name, self.rows, lambda changed: table.upsert(changed, self.keys), every
-            )
+
+        def add(batch: DataFrame, number: int) -> None:
+            so_far = table.latest() if number else None
+            if so_far and so_far.notes.get("batch") == number:
+                return
+            totals = self.add_up(lake.under_rules(self.trips.trips_of(batch)))
+            if so_far:
+                totals = self._added(totals, table.read(so_far))
+            table.write(self.finish(totals), batch=number)
+
+        return start_stream(lake, self.name, self.trips.arrivals, add, every)
 
     def stored(self, lake: Lake) -> DataFrame:
-        return lake.gold(self.name).read_or_empty(self.rows.schema)
+        if lake.gold(self.name).numbers():
+            return lake.gold(self.name).read()
+        return self.finish(self.add_up(local_frame(lake.spark, [], TRIP_RECORDS)))
 
+    def _added(self, totals: DataFrame, earlier: DataFrame) -> DataFrame:
+        measures = (field for field in totals.schema if field.name not in self.keys)
+        sums = (F.sum(each.name).cast(each.dataType).alias(each.name) for each in measures)
+        return totals.union(earlier.select(*totals.columns)).groupBy(*self.keys).agg(*sums)
 
-def daily_windows(raw: DataFrame) -> Totals:
+
+def daily_windows(trips: TripStream) -> Totals:
     """Clean trips and their revenue per operating day, from 06:00 to 06:00."""
-    rows = (
-        clean_trips(raw)
-        .groupBy(operating_day("pickup_datetime"))
-        .agg(row_count("trip_count"), money_sum_or_zero("total_cents").alias("revenue"))
-        .select(*window_bounds(), "trip_count", "revenue")
-    )
-    return Totals("daily_windows", ["window_start"], rows)
+
+    def add_up(raw: DataFrame) -> DataFrame:
+        return (
+            clean_trips(raw)
+            .groupBy(operating_day("pickup_datetime"))
+            .agg(row_count("trip_count"), money_sum_or_zero("total_cents").alias("revenue"))
+            .select(*window_bounds(), "trip_count", "revenue")
+        )
+
+    return Totals("daily_windows", ["window_start", "window_end"], trips, add_up)
 
 
-def zone_months(raw: DataFrame, zones: DataFrame) -> Totals:
+def zone_months(trips: TripStream, zones: DataFrame) -> Totals:
     """Clean trips, revenue and tips per month and pickup zone. Only the totals are labelled."""
     keys = ["pickup_month", "pickup_location_id"]
-    totals = (
-        clean_trips(raw)
-        .withColumn("pickup_month", month_of("pickup_datetime"))
-        .groupBy(*keys)
-        .agg(
-            row_count("trip_count"),
-            money_sum_or_zero("total_cents").alias("revenue"),
-            money_sum_or_zero("tip_cents").alias("tips"),
+
+    def add_up(raw: DataFrame) -> DataFrame:
+        return (
+            clean_trips(raw)
+            .withColumn("pickup_month", month_of("pickup_datetime"))
+            .groupBy(*keys)
+            .agg(
+                row_count("trip_count"),
+                money_sum_or_zero("total_cents").alias("revenue"),
+                money_sum_or_zero("tip_cents").alias("tips"),
+            )
+        )
+
+    def label(totals: DataFrame) -> DataFrame:
+        return with_zone_labels(totals, zones, ["pickup"]).select(
+            *keys, "pickup_zone", "pickup_borough", "trip_count", "revenue", "tips"
         )
-    )
-    rows = with_zone_labels(totals, zones, ["pickup"]).select(
-        *keys, "pickup_zone", "pickup_borough", "trip_count", "revenue", "tips"
-    )
-    return Totals("zone_months", keys, rows)
 
+    return Totals("zone_months", keys, trips, add_up, label)
 
-def quality_monitor(raw: DataFrame, alert_above_percent: int = ALERT_ABOVE_PERCENT) -> Totals:
+
+def quality_monitor(trips: TripStream, alert_above_percent: int = ALERT_ABOVE_PERCENT) -> Totals:
     """Flag counts per file and raw vendor, with an ``alert`` while too many rows are invalid."""
     keys = ["source_file", "vendorid"]
-    rows = (
-        to_silver(raw, keep=keys)
-        .groupBy(*keys)
-        .agg(row_count("total_trips"), *flag_counts())
-        .withColumn("alert", F.expr(f"invalid_trips * 100 > total_trips * {alert_above_percent}"))
-    )
-    return Totals("quality_monitor", keys, rows)
+    alert = F.expr(f"invalid_trips * 100 > total_trips * {alert_above_percent}")
+
+    def add_up(raw: DataFrame) -> DataFrame:
+        by_vendor = to_silver(raw, keep=keys).groupBy(*keys)
+        return by_vendor.agg(row_count("total_trips"), *flag_counts())
+
+    def judge(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("alert", alert)
+
+    return Totals("quality_monitor", keys, trips, add_up, judge)
 
 
-def all_totals(raw: DataFrame, zones: DataFrame) -> list[Totals]:
-    return [daily_windows(raw), zone_months(raw, zones), quality_monitor(raw)]
+def all_totals(trips: TripStream, zones: DataFrame) -> list[Totals]:
+    return [daily_windows(trips), zone_months(trips, zones), quality_monitor(trips)]

@@ -42,3 +42,8 @@ def data_files(folder: Location) -> set[Path]:
     """The Parquet files below a local ``folder``."""
     local = Path(str(folder).removeprefix("file:"))
     return {path for path in local.rglob("*.parquet") if path.is_file()}
+
+
+def all_files(folder: Path) -> dict[Path, int]:
+    """Everything below ``folder``, with the time when it last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

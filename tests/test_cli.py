@@ -6,6 +6,7 @@ import pytest
 
 from farehouse import schemas
 from farehouse.cli import main
+from farehouse.operators.rules import Limits
 from farehouse.plans.daily_summary import DailySummary
 from farehouse.plans.fact_table import FACT_TRIPS
 from tests.building import trip, values, write
@@ -48,6 +49,7 @@ def test_a_built_lake_can_be_queried_and_reissued(spark, lake, publisher, load,
     write(publisher.folder / "trip_reissues.parquet", edition, schemas.TRIP_REISSUES)
     assert load("reissue") == 0
     assert values(DailySummary(lake).read(), "trip_count") == [1, 1, 4]
+    assert lake.gold(FACT_TRIPS).read().count() == 6
     assert load("build") == 0
     assert main(["dashboard", "2024-01", "--lake", root], spark) == 0
     assert main(["superseded", "--lake", root], spark) == 0
@@ -62,6 +64,27 @@ def test_a_built_lake_can_be_queried_and_reissued(spark, lake, publisher, load,
     assert values(spark.read.parquet(audit), "verdict") == ["ok"] * 3
 
 
+def test_whole_results_can_be_written(spark, lake, load, tmp_path):
+    windows, numbers = str(tmp_path / "windows"), str(tmp_path / "numbers")
+    assert load("catch-up", "--end", "2024-03-01T06:00", "--hours", "12", "--output", windows) == 0
+    assert load("build") == 0
+    statement = "SELECT * FROM range(500)"
+    assert main(["sql", statement, "--lake", str(lake.root), "--output", numbers], spark) == 0
+    assert [spark.read.parquet(path).count() for path in (windows, numbers)] == [120, 500]
+
+
+def test_a_lake_keeps_the_rules_that_it_was_given(spark, lake, load):
+    on_lake = ["--lake", str(lake.root)]
+    assert load("build", "--max-fare", "10") == 0
+    assert spark.table("gold_vw_clean_trips").isEmpty()
+    assert main(["silver", "--year-rule", "file", *on_lake], spark) == 0
+    assert lake.limits() == Limits(max_fare=10, year_rule="file")
+    assert lake.silver.read().where("is_outlier = 1").count() == 3
+    assert main(["rebuild", *on_lake], spark) == 0
+    assert main(["adopt", str(lake.bronze.root), *on_lake], spark) == 0
+    assert lake.silver.read().where("is_outlier = 1").isEmpty()
+
+
 def test_streams_fill_a_lake(spark, lake, load):
     assert main(["init", "--lake", str(lake.root)], spark) == 0
     assert load("stream", "landing") == load("stream", "totals") == 0

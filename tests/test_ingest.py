@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,6 +14,7 @@ from farehouse.lake import Lake
 from farehouse.lake.bronze import Bronze
 from farehouse.operators.filing import filed_rows
 from farehouse.operators.schedule import Schedule
+from farehouse.plans import copying
 from farehouse.plans.copying import RetryPolicy
 from farehouse.plans.ingest import backfill, catch_up, ingest_month, month_requests, recover
 from farehouse.plans.medallion import build_lake
@@ -80,6 +82,18 @@ def test_a_failed_copy_is_retried_three_times(lake, publisher, monkeypatch, fail
     assert values(lake.run_log.read(), "status") == [status]
 
 
+def test_a_pause_between_attempts_lets_other_jobs_load(lake, publisher, monkeypatch):
+    def load_as_a_rival(_: float) -> None:
+        assert not (lake.root / "control/locks/ingest").children()
+        ingest_month(lake, publisher.source, *JANUARY, day="02")
+
+    attempts = fail_landing(monkeypatch, 1, CheckFailed("the store is away"))
+    monkeypatch.setattr(copying, "time", SimpleNamespace(sleep=load_as_a_rival))
+    ingest_month(lake, publisher.source, *JANUARY)
+    assert values(lake.run_log.read(), "p_day", "status") == [("01", "FAILED"), ("02", "SUCCESS")]
+    assert len(attempts) == 2
+
+
 def test_a_copy_that_loses_rows_is_no_success(lake, publisher, monkeypatch):
     land = Bronze.land
     monkeypatch.setattr(Bronze, "land", lambda self, rows: land(self, rows.limit(1)))
@@ -135,6 +149,8 @@ def test_a_restarted_schedule_loads_only_what_is_missing(lake, publisher):
         ("03", "01", "FAILED"),
         ("03", "02", "FAILED"),
     ]
+    failures = lake.run_log.read().where("status = 'FAILED' AND error_message <> ''")
+    assert values(failures, "p_month", "p_day") == [("03", "01"), ("03", "02")]
     assert rows_per_month(lake) == [("01", 3), ("02", 2)]
 
 

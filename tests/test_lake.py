@@ -12,6 +12,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.errors import CheckFailed, require
@@ -19,7 +20,7 @@ from farehouse.functions.months import Month
 from farehouse.lake import Lake
 from farehouse.lake.locking import exclusive
 from farehouse.lake.run_log import RunLog
-from farehouse.lake.views import LABELLED_TRIPS, SILVER_TRIPS, Views
+from farehouse.lake.views import DIMENSION_VIEWS, LABELLED_TRIPS, SILVER_TRIPS, Views
 from farehouse.operators.cleaning import clean_trips, to_silver
 from farehouse.operators.dimensions import all_dimensions
 from farehouse.operators.filing import filed_rows
@@ -37,7 +38,7 @@ from farehouse.reports.verification import verify_dimensions
 from farehouse.sources import layouts
 from farehouse.sources.tables import Tables
 from farehouse.storage import scratch_folder
-from tests.building import OLD_RECORDS, file_of, frame, trip, values, zone_rows, zones
+from tests.building import OLD_RECORDS, file_of, frame, trip, values, write, zone_rows, zones
 from tests.comparing import assert_same, run_sql
 from tests.publishing import Publisher, data_files
 
@@ -71,19 +72,37 @@ def test_the_schema_report_survives_drifting_and_broken_files(spark, tmp_path):
     ]
 
 
-def test_many_footers_are_compared_by_tasks_with_the_same_result(spark, tmp_path, monkeypatch):
+def test_the_schema_report_tells_a_missing_column_from_an_empty_one(spark, tmp_path):
+    without_fee = StructType([field for field in schemas.TRIP if field.name != "airport_fee"])
+    write(tmp_path / "lacks.parquet", [trip()] * 2, without_fee)
+    write(tmp_path / "nulls.parquet", [trip(airport_fee=None)], schemas.TRIP)
+    findings = schema_report(spark, [str(tmp_path)])
+    assert findings.count() == 2 * len(schemas.TRIP)
+    assert findings.where("verdict <> 'ok'").drop("expected_type", "found_type").collect() == [
+        ("old", "lacks.parquet", "airport_fee", "missing", 2)
+    ]
+
+
+def test_files_are_grouped_by_layout(spark, tmp_path):
     publisher = Publisher(spark, tmp_path / "my source")
     for month in ("2023-11", "2023-12", "2024-01", "2024-02"):
         publisher.publish(month, [trip()], old_layout=month < "2024")
     publisher.publish_garbage("2024-[03]")
-    paths = [str(publisher.folder)]
-    found = layouts.find_layouts(spark, paths)
+    found = layouts.find_layouts(spark, [str(publisher.folder)])
     assert [len(layout.patterns) for layout in found] == [2, 2, 1]
 
-    read_footer = Mock(wraps=layouts._trip_fields)
-    monkeypatch.setattr(layouts, "_trip_fields", read_footer)
-    assert layouts.find_layouts(spark, paths, max_footers=0) == found
-    assert read_footer.call_count == len(found)
+
+def test_footers_take_jobs_per_change_of_layout_and_not_per_file(spark, tmp_path, monkeypatch):
+    merge_footers = Mock(wraps=layouts._merged_schema)
+    monkeypatch.setattr(layouts, "_merged_schema", merge_footers)
+    for number in range(100, 228):
+        write(tmp_path / f"{number}.parquet", [trip()])
+    assert len(layouts.find_layouts(spark, [str(tmp_path)])) == merge_footers.call_count == 1
+
+    write(tmp_path / "0.parquet", [trip()], OLD_RECORDS)
+    found = layouts.find_layouts(spark, [str(tmp_path)])
+    assert [len(layout.patterns) for layout in found] == [1, 128]
+    assert merge_footers.call_count < 20
 
 
 def test_a_bronze_folder_that_another_tool_has_filled_can_be_read(spark, lake, tmp_path):
@@ -105,6 +124,7 @@ def test_views_span_layouts_and_see_new_months(spark, lake, persistent):
     lake.zone_file.land(frame(spark, zone_rows(2), schemas.ZONE_LOOKUP))
     publish_views(lake, views)
     assert views.read(SILVER_TRIPS).count() == 1
+    assert views.read(DIMENSION_VIEWS["location"]).dtypes[0] == ("location_id", "smallint")
 
     land(lake, [trip()])
     labelled = spark.sql(f"SELECT * FROM {views.name(LABELLED_TRIPS)}")
@@ -214,6 +234,8 @@ def test_runs_keep_their_ids_when_waiting_calls_are_merged(lake):
 
 def test_rebuilding_the_fact_table_replaces_it(spark, lake):
     build_fact_table(lake, frame(spark, [trip("2024-05-01"), trip()]), zones(spark))
+    folders = {path.parent.name for path in data_files(lake.root)}
+    assert folders == {f"source_file={file_of('2024-01')}"}
     facts = build_fact_table(lake, frame(spark, [trip(vendorid=7, pulocationid=9)]), zones(spark))
     assert values(facts, "vendor_id", "pickup_location_id") == [(3, None)]
     with pytest.raises(CheckFailed, match="dropoff_location_id"):

@@ -57,6 +57,11 @@ def test_preview_shows_rows_of_its_layer(spark, awkward_folder, preview, whole,
     assert shown.exceptAll(whole(spark, awkward_folder)).isEmpty()
 
 
+def test_the_first_locations_come_in_order(spark, sample_folder):
+    rows = gold.gold_first_locations(spark, sample_folder).collect()
+    assert [row.location_rank for row in rows] == list(range(1, 11))
+
+
 def test_one_month_can_be_profiled_alone(spark, sample_folder):
     alone = profiling.bronze_profile_report(spark, sample_folder, month="2024-02")
     everything = profiling.bronze_profile_report(spark, sample_folder)

@@ -56,25 +56,61 @@ def stop_once_and_resume(monkeypatch, start, after_writes: int) -> None:
     ],
 )
 def test_totals_survive_a_stop_between_batches(lake, tables, monkeypatch, position, query):
-    kept = totals.all_totals(tables.stream("trip_records", **FILE_BY_FILE), tables.zones)[position]
+    kept = totals.all_totals(tables.trip_stream(**FILE_BY_FILE), tables.zones)[position]
     stop_once_and_resume(monkeypatch, lambda: kept.start(lake), after_writes=2)
     assert_same(kept.stored(lake), run_sql(plain_sql(query), tables.folder))
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, lake, tables):
-    totals.daily_windows(tables.stream("trip_records")).start(lake).awaitTermination()
+    land_arrivals(lake, open_source(spark, tables.folder)).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_the_run_log_survives_late_calls_and_a_stop(lake, tables, monkeypatch):
     lake.run_log.create(tables.path("run_log"))
     calls = tables.stream("run_calls", **FILE_BY_FILE)
-    stop_once_and_resume(monkeypatch, lambda: follow_calls(lake, calls), after_writes=4)
+    stop_once_and_resume(monkeypatch, lambda: follow_calls(lake, calls), after_writes=2)
     log, expected = lake.run_log.read(), run_sql(plain_sql(run_log_merge), tables.folder)
     assert_same(log.drop("log_id", "call_id"), expected.drop_columns("log_id"))
     assert_same(log.select("log_id"), expected.select(["log_id"]))
 
 
+def test_a_batch_of_calls_writes_only_those_until_a_merge_is_due(lake, tables):
+    lake.run_log.create(tables.path("run_log"))
+    follow_calls(lake, tables.stream("run_calls", **FILE_BY_FILE)).awaitTermination()
+    assert {path.parents[1].name for path in data_files(lake.root)} == {"calls"}
+    assert lake.superseded() == []
+
+    before = lake.run_log.read().toArrow()
+    lake.run_log.merge(tables.read("run_calls"))
+    lake.run_log.append(tables.read("run_calls").where("call_id % 2 = 0"))
+    assert_same(lake.run_log.read(), before)
+    assert lake.run_log.read(assign_ids=False).count() == len(before)
+    assert {folder.split("/")[-2] for folder in lake.superseded()} == {"calls"}
+
+
+def test_totals_take_files_in_an_old_layout(spark, lake, tmp_path):
+    publisher = Publisher(spark, tmp_path / "source")
+    monitor = totals.quality_monitor(publisher.source.trip_stream())
+    publisher.publish("2024-01", [trip()])
+    monitor.start(lake).awaitTermination()
+    publisher.publish("2023-12", [trip(), trip(passenger_count=float("nan"))], old_layout=True)
+    publisher.publish("2024-02", [trip()] * 3)
+    monitor.start(lake).awaitTermination()
+    counts = values(monitor.stored(lake), "total_trips", "unknown_passenger")
+    assert counts == [(1, 0), (2, 1), (3, 0)]
+
+
+def test_a_part_that_is_written_after_its_month_was_landed_is_landed_too(spark, lake, tmp_path):
+    publisher = Publisher(spark, tmp_path / "source")
+    for part, size in enumerate((2, 3)):
+        path = publisher.folder / file_of("2024-01") / f"{part}.parquet"
+        write(path, [trip()] * size, schemas.TRIP)
+        land_arrivals(lake, publisher.source).awaitTermination()
+    report = values(landing_report(lake), "status", "source_rows", "bronze_rows")
+    assert report == [("SUCCESS", 5, 5)]
+
+
 def test_a_batch_leaves_nothing_in_scratch_space(spark, lake, tables):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(shared))
