@@ -49,7 +49,7 @@ class Convolution:
         model = cls(random)
         documents = [
             (slots, codes)
-            for slots, codes_by_text in map(_word_slots, bounded_texts([texts]))
+            for slots, codes_by_text in map(word_slots, bounded_texts([texts]))
             for codes in codes_by_text
         ]
         model._start_from_counts(documents, labels)
@@ -86,7 +86,7 @@ class Convolution:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. Null counts as empty."""
-        slots, codes_by_text = _word_slots(texts)
+        slots, codes_by_text = word_slots(texts)
         vectors = self._embed(slots)
         pooled = [self._pool(vectors, codes)[0] for codes in codes_by_text]
         return self._probabilities(np.reshape(pooled, (len(texts), len(FILTER_WIDTHS))))
@@ -136,7 +136,7 @@ class Convolution:
         return sigmoid(logits + self.weights["output_bias"])
 
 
-def _word_slots(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+def word_slots(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The slots of the distinct words, and each text as padded row numbers in that table."""
     words = split_words(texts)
     distinct, codes = words.coded()
