@@ -8,7 +8,7 @@ from farehouse.operators.joins import join_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` that reaches a smaller one, the smallest that it reaches: its ``component``.
+    """Each ``node`` that reaches a smaller one, with the smallest as its ``component``.
 
     ``links`` has two columns of integer ids. The number of passes grows with the logarithm of the
     longest path. Each pass only takes minima and joins them back, so no task holds a node's links.

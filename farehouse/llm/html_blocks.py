@@ -17,7 +17,9 @@ SILENT_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template textarea
     title video""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 
 CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
@@ -182,7 +184,7 @@ def _enter(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
 
 def _naming_words(tag: str, attrs: dict) -> set[str]:
     # A heading's id is usually made from its text, and so says nothing about its role.
-    keys = ("class", "role", "itemprop") if tag in HEADING_TAGS else ("class", "role", "itemprop", "id")
+    keys = ["class", "role", "itemprop"] + ([] if tag in HEADING_TAGS else ["id"])
     names = _STATE_CLASS.sub("", " ".join(attrs.get(key) or "" for key in keys))
     return {part.lower() for part in _NAME_PART.findall(names)}
 

@@ -27,7 +27,7 @@ def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
     """A few hundred pages as ``html`` with their ``main_text``."""
     random = Random(seed)
     layouts = product(ARTICLE_WRAPPERS, (True, False), range(PAGES_PER_LAYOUT))
-    pages = [_Page(random, wrapper, names_furniture).row() for wrapper, names_furniture, _ in layouts]
+    pages = [_Page(random, *layout).row() for *layout, _ in layouts]
     return local_frame(spark, pages, "html string, main_text string")
 
 
@@ -65,7 +65,8 @@ class _Page:
         if self.marks_article and not above and self.random.random() < 0.3:
             summary = self._main("p", self._words(15, 40))
             headline = f"<header>{headline}{summary}<p>{self._words(2, 8)}</p></header>"
-        parts = [self._paragraph] * 5 + [self._short_line, self._subheading, self._list, self._quote]
+        parts = [self._paragraph] * 5
+        parts += [self._short_line, self._subheading, self._list, self._quote]
         if self.marks_article:
             parts += [self._short_line, self._lone_link, self._inset, self._advert, self._menu]
         else:
@@ -75,7 +76,9 @@ class _Page:
             chosen += [self._paragraph] * 2
         section = "<div>{}</div>" if self.random.random() < 0.3 else "{}"
         body = "".join(section.format(part()) for part in chosen)
-        return headline + self.wrapper.format(body) if above else self.wrapper.format(headline + body)
+        if above:
+            return headline + self.wrapper.format(body)
+        return self.wrapper.format(headline + body)
 
     def _paragraph(self) -> str:
         plain, linked = self._words(20, 130), self._words(1, 8)
@@ -96,8 +99,8 @@ class _Page:
         return self._main("div" if self.marks_article else "blockquote", self._words(2, 60))
 
     def _lone_link(self) -> str:
-        before = self._short_line()
-        return f"""{before}<p><a href="/">{self._main("b", self._words(1, 8))}</a></p>""" + self._quote()
+        before, linked = self._short_line(), self._main("b", self._words(1, 8))
+        return f'{before}<p><a href="/">{linked}</a></p>{self._quote()}'
 
     def _inset(self) -> str:
         return f"<aside><h3>{self._words(1, 4)}</h3><p>{self._words(2, 90)}</p></aside>"

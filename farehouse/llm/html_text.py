@@ -23,7 +23,9 @@ from farehouse.llm.html_blocks import Block, page_blocks
 from farehouse.operators.frames import materialize
 
 _ARROW_TYPES = {str: pa.string(), int: pa.int64(), float: pa.float64()}
-BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()}))
+BLOCKS = pa.list_(
+    pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()})
+)
 
 # Each feature is a measure of the block itself, of the one before it or of the one after it.
 FEATURES = [

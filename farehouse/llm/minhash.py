@@ -127,7 +127,8 @@ class OverlapIndex:
 
     def intersections(self, row: int) -> np.ndarray:
         own = self.differences[self.offsets[row] : self.offsets[row + 1]]
-        starts, lengths = self.list_offsets[own], self.list_offsets[own + 1] - self.list_offsets[own]
+        starts = self.list_offsets[own]
+        lengths = self.list_offsets[own + 1] - starts
         listed = self.holders[np.repeat(starts, lengths) + positions(offsets_of(lengths))]
         apart = len(own) + self.counts - 2 * np.bincount(listed, minlength=len(self.sizes))
         return (self.sizes[row] + self.sizes - apart) // 2

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.aggregates import row_count
 from farehouse.llm.arrays import uniform
 from farehouse.llm.rows import packed, unpacked
 from farehouse.operators.cumulative import number_rows
@@ -48,9 +49,10 @@ def plan_mix(
     """Decide how many ``copies`` of each document the mix takes.
 
     The sources share ``scale`` times the words of the corpus by their ``weight``. None gets more
-    than ``max_copies`` times its own size; the excess goes to the others. The result has ``doc_id``,
-    ``source``, ``text_hash``, ``size`` in words, ``source_size``, the source's ``target``, ``copies``
-    and ``rows``. It depends on ``seed`` and the rows, but not on their order or partitioning.
+    than ``max_copies`` times its own size; the excess goes to the others. The result has
+    ``doc_id``, ``source``, ``text_hash``, ``size`` in words, ``source_size``, the source's
+    ``target``, ``copies`` and ``rows``. It depends on ``seed`` and the rows, but not on their order
+    or partitioning.
 
     Null is a source and an id like any other. A source without a positive weight gets nothing, and
     so does a null or blank text. Rows that agree in id, source and text are listed once, with their
@@ -61,9 +63,9 @@ def plan_mix(
     described = docs.select(
         "doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size")
     )
-    units = materialize(described.groupBy(*described.columns).agg(F.count("*").alias("rows")), "units")
+    units = materialize(described.groupBy(*described.columns).agg(row_count("rows")), "units")
     words = F.col("size") * F.col("rows")
-    sizes = units.groupBy("source").agg(F.sum(words).alias("source_size"), F.count("*").alias("units"))
+    sizes = units.groupBy("source").agg(F.sum(words).alias("source_size"), row_count("units"))
     usable = weights.where("weight > 0 AND weight < double('inf')")
     weighed = _join_by_source(sizes, usable.groupBy("source").agg(F.max("weight").alias("weight")))
     sources = _with_targets(pin(weighed.fillna({"weight": 0}), "sources"), scale, max_copies)
@@ -86,9 +88,9 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``plan`` says."""
+    rows = packed(docs, key=F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")))
     key = F.struct("doc_id", "source", "text_hash").alias("key")
-    rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), text_hash=F.xxhash64("text"))
-    taken = rows.select("row", key).join(plan.where("copies > 0").select(key, "copies"), "key")
+    taken = rows.join(plan.where("copies > 0").select(key, "copies"), "key")
     return unpacked(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

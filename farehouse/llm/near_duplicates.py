@@ -52,9 +52,8 @@ def find_near_duplicates(
         (F.max("n_shingles") + NODE_WEIGHT).alias("weight"),
         F.any_value("buckets").alias("buckets"),
     )
-    equal_sets = join_lookup(
-        linkable.select("doc_id", "fingerprint"), nodes.select("fingerprint", "node"), ["fingerprint"]
-    ).select("doc_id", "node")
+    named = join_lookup(linkable, nodes.select("fingerprint", "node"), ["fingerprint"])
+    equal_sets = named.select("doc_id", "node")
 
     entries = materialize(_shared_buckets(nodes), "buckets")
     tiles = _Tiles(_texts_of(texts, entries.select("node")), similarity, tile_shingles)
@@ -110,7 +109,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """A row per ``node`` and ``bucket`` that it shares with others, with the bucket's ``centre``."""
+    """A row per ``node`` and ``bucket`` that it shares, with the bucket's ``centre``."""
     entries = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")
@@ -143,7 +142,7 @@ def _central_stars(entries: DataFrame) -> DataFrame:
 
 
 def _further_stars(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """In each bucket that is still split, a star around every node outside its largest component."""
+    """In each bucket that is still split, a star around each node outside its main component."""
     members = materialize(
         entries.where("node <> centre")
         .join(components, "node", "left")

@@ -86,14 +86,14 @@ class PivotIndex:
 
     def _answer(self, block: pa.Table, k: int) -> DataFrame:
         shape = self.pivots.shape
-        points = _Points.of(block.combine_chunks().to_batches()[0], shape)
+        points = Points.of(block.combine_chunks().to_batches()[0], shape)
         shared = self.table.sparkSession.sparkContext.broadcast(points)
 
         def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             queries = shared.value
             searches = [TopK(queries, row, k) for row in range(len(queries.ids))]
             for batch in batches:
-                candidates = _Points.of(batch, shape)
+                candidates = Points.of(batch, shape)
                 for search in searches:
                     search.offer(candidates)
             query = np.repeat(np.arange(len(searches)), [len(each.ids) for each in searches])
@@ -118,7 +118,7 @@ class PivotIndex:
         return answer
 
 
-class _Points(NamedTuple):
+class Points(NamedTuple):
     """Rows of the index in memory. ``distances`` has a row per pivot and a column per point."""
 
     ids: np.ndarray
@@ -127,7 +127,7 @@ class _Points(NamedTuple):
     distances: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch, pivot_shape: tuple[int, int]) -> "_Points":
+    def of(cls, batch: pa.RecordBatch, pivot_shape: tuple[int, int]) -> "Points":
         vectors = _matrix(batch["vector"], pivot_shape[1])
         distances = np.ascontiguousarray(_matrix(batch["distances"], pivot_shape[0]).T)
         squares = np.square(vectors, dtype=np.float64).sum(1)
@@ -137,20 +137,21 @@ class _Points(NamedTuple):
 class TopK:
     """The best candidates so far for one query, and how many had to be ``scored`` to find them."""
 
-    def __init__(self, queries: _Points, row: int, k: int):
+    def __init__(self, queries: Points, row: int, k: int):
         self.queries, self.row, self.k = queries, row, k
         self.ids = self.scores = np.empty(0, np.int64)
         self.scored = 0
 
-    def offer(self, candidates: _Points) -> None:
+    def offer(self, candidates: Points) -> None:
         """Score ``candidates`` from the highest bound down, in steps that double in size."""
         bounds = self._upper_bounds(candidates)
-        rows = np.flatnonzero((bounds >= self._bar) & (candidates.ids != self.queries.ids[self.row]))
+        own_id, vector = self.queries.ids[self.row], self.queries.vectors[self.row]
+        rows = np.flatnonzero((bounds >= self._bar) & (candidates.ids != own_id))
         rows = rows[np.argsort(-bounds[rows])]
         step = 4 * self.k
         while len(rows) and bounds[rows[0]] >= self._bar:
             now, rows = rows[:step], rows[step:]
-            self._merge(candidates.ids[now], candidates.vectors[now] @ self.queries.vectors[self.row])
+            self._merge(candidates.ids[now], candidates.vectors[now] @ vector)
             step *= 2
 
     @property
@@ -158,7 +159,7 @@ class TopK:
         """The score that a candidate must reach; reaching it exactly may still win by id."""
         return self.scores[-1] if len(self.scores) == self.k else -np.inf
 
-    def _upper_bounds(self, candidates: _Points) -> np.ndarray:
+    def _upper_bounds(self, candidates: Points) -> np.ndarray:
         own = self.queries.distances[:, self.row]
         nearest = np.zeros(len(candidates.ids))
         for theirs, distance in zip(candidates.distances, own, strict=True):

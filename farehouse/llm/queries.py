@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as functions of ``(spark, folder)``.
 
 ``folder`` holds the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``. Where
-SQL can state a result, a DuckDB statement stands beside the function, and the tests compare the two.
+SQL can state a result, a DuckDB statement stands beside the function for the tests to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,7 +116,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _labels(spark, folder, "toxic").where(~held_out)
     calibrates = F.pmod(F.hash("doc_id"), F.lit(8)) == 0
     model = toxicity.fit_toxicity_model(docs, labels.where(~calibrates))
-    scored = materialize(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"), "scores")
+    scores = toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score")
+    scored = materialize(scores, "scores")
     thresholds = toxicity.calibrate_thresholds(scored, labels.where(calibrates), SCORE_THRESHOLD)
     return toxicity.flag_toxic(scored, thresholds, SCORE_THRESHOLD).select(
         *_prediction(held_out), "lang", F.col("threshold").alias("lang_threshold"), "flagged"
@@ -124,7 +125,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_model(docs: DataFrame, folder: str) -> GatedAttention:
-    """The quality classifier for ``docs``, fitted without the fifth of the labels that is held out."""
+    """The quality classifier for ``docs``, fitted without the held-out fifth of the labels."""
     labels = _labels(docs.sparkSession, folder, "quality")
     return quality.fit_quality_model(docs, labels.where(~_held_out_from_quality()))
 
@@ -148,7 +149,9 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
        doc_id = min(doc_id) OVER equal AS kept, sha256(plain) AS text_sha256
-FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[ \t-\r]+', ' ', 'g') AS plain FROM documents)
+FROM (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[ \t-\r]+', ' ', 'g') AS plain FROM documents
+)
 WINDOW equal AS (PARTITION BY plain)
 """
 
@@ -180,14 +183,15 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """
     template = chat.Template()
     examples = chat.expand_conversations(conversations, template, keep_unanswered=True)
-    replies = F.sort_array(F.collect_list(F.struct("n_turns", chat.trained_text(template).alias("text"))))
+    reply = F.struct("n_turns", chat.trained_text(template).alias("text"))
+    replies = F.sort_array(F.collect_list(reply))
     read_back = examples.groupBy("conv_id").agg(
         template.read_turns(F.max(F.when(F.col("is_last"), F.col("text")))).alias("turns"),
         F.array_join(replies["text"], "").alias("trained"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

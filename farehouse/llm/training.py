@@ -109,8 +109,9 @@ def minibatches(
     if not examples:
         return []
     per_epoch = -(-examples // size)
-    rounds = range(max(epochs, -(-least_steps // per_epoch)))
-    return [rows for _ in rounds for rows in np.array_split(random.permutation(examples), per_epoch)]
+    epochs = max(epochs, -(-least_steps // per_epoch))
+    orders = (random.permutation(examples) for _ in range(epochs))
+    return [rows for order in orders for rows in np.array_split(order, per_epoch)]
 
 
 class Adam:
