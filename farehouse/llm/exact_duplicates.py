@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from farehouse.llm.rows import growing
 from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.frames import local_frame, materialize, union_all
 from farehouse.operators.joins import join_lookup, keep_matching
@@ -73,18 +74,17 @@ class ExactDeduplicator:
         ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
         """
         documents = file_stream(self.spark, self.source, StructType.fromDDL(DOCUMENTS), options)
-        # Both branches below read this one shuffle, so the texts are scanned and hashed once.
-        arrivals = documents.select(
-            "doc_id", self.digest(normalised("text")).alias("digest"), _locator().alias("locator")
-        ).repartition("locator")
+        arrivals = documents.select("doc_id", "text", _locator().alias("locator"))
         # A stream's current timestamp is that of its batch, so the earliest batch keeps the entry.
+        first = F.min(F.struct("seen_at", *_precedence())).alias("first")
         state = (
-            arrivals.withColumn("seen_at", F.current_timestamp())
+            arrivals.withColumn("digest", self.digest(normalised("text")))
+            .select("digest", "doc_id", "locator", F.current_timestamp().alias("seen_at"))
             .groupBy("digest")
-            .agg(F.min(F.struct("seen_at", *_precedence())).alias("first"))
+            .agg(first, F.count("*").alias("seen"))
         )
         writer = (
-            union_all([arrivals, state])
+            union_all([arrivals.drop("text"), state])
             .writeStream.outputMode("update")
             .option("checkpointLocation", str(self.folder / "state"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -118,7 +118,8 @@ class ExactDeduplicator:
             texts = self._fetch(collided.select("locator"))
             firsts = texts.groupBy("text").agg(F.min("locator").alias("group"))
             regrouped = collided.drop("group").join(join_lookup(texts, firsts, ["text"]), "locator")
-            decisions = decisions.where("outcome <> 'collision'").unionByName(regrouped.drop("text"))
+            others = decisions.where("outcome <> 'collision'")
+            decisions = others.unionByName(regrouped.drop("text"))
         keepers = decisions.groupBy("group").agg(
             F.min(F.struct(*_precedence())).alias("keeper"), F.count("*").alias("group_size")
         )
@@ -145,29 +146,36 @@ class ExactDeduplicator:
                 draft.publish_as(target)
 
     def _decide(self, batch: DataFrame) -> DataFrame:
+        """A batch holds its documents and the entries of the state that they made or hit."""
         entries = batch.where("first IS NOT NULL").selectExpr(
-            "digest", "first.doc_id AS first_id", "first.locator AS first_locator"
+            "digest", "first.doc_id AS first_id", "first.locator AS first_locator", "seen"
         )
-        arrivals = batch.where("first IS NULL").drop("first")
-        matched = materialize(arrivals.join(entries, "digest"), "matched")
-        hits = matched.where("locator <> first_locator")
-        wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
-        texts = self._fetch(wanted.distinct())
+        arrivals = batch.where("first IS NULL").select("doc_id", "locator")
+        made = arrivals.join(growing(entries), F.expr("locator = first_locator"), "left")
+        matched = materialize(made.drop("seen"), "matched")
+        firsts = matched.where("first_locator IS NOT NULL").withColumn("outcome", F.lit("first"))
+        hits = matched.where("first_locator IS NULL").select("doc_id", "locator")
+        return firsts.unionByName(self._compare(hits, entries.where("seen > 1").drop("seen")))
+
+    def _compare(self, hits: DataFrame, entries: DataFrame) -> DataFrame:
+        texts = growing(self._fetch(hits.select("locator").union(entries.select("first_locator"))))
+        originals = entries.join(texts.toDF("first_locator", "first_text"), "first_locator")
+        missing = F.concat(F.lit("a file is gone that is needed to check "), "locator.file")
         outcome = (
             F.when(F.col("text") == F.col("first_text"), "copy")
             .when(F.col("text") != F.col("first_text"), "collision")
-            .otherwise(F.raise_error(F.concat("first_locator.file", F.lit(" can't be read again"))))
+            .otherwise(F.raise_error(missing))
         )
-        compared = (
+        return (
             hits.join(texts, "locator", "left")
-            .join(texts.toDF("first_locator", "first_text"), "first_locator", "left")
-            .select(*matched.columns, outcome.alias("outcome"))
+            .withColumn("digest", self.digest(F.col("text")))
+            .join(growing(originals), "digest", "left")
+            .withColumn("outcome", outcome)
+            .drop("text", "first_text")
         )
-        firsts = matched.where("locator = first_locator").withColumn("outcome", F.lit("first"))
-        return firsts.unionByName(compared)
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The normalised ``text`` at each distinct ``locator``. Other rows rarely leave the scan."""
+        """The normalised ``text`` at each distinct ``locator``. Few others leave the scan."""
         wanted = materialize(locators, "locators")
         rows = (
             self.spark.read.schema(DOCUMENTS)
@@ -176,7 +184,7 @@ class ExactDeduplicator:
             .where(BloomFilter.of(wanted).might_contain("locator"))
         )
         in_files = keep_matching(rows, wanted.select("locator.file").distinct())
-        found = in_files.join(wanted, "locator", "left_semi")
+        found = in_files.join(growing(wanted), "locator", "left_semi")
         return materialize(found.select("locator", normalised("text").alias("text")), "texts")
 
 
