@@ -100,30 +100,32 @@ def to_silver(
 
     Here and below, the rules are by default those in force for ``raw``.
     """
-    return raw.selectExpr(*aliased(silver_sql(rules_of(raw) if rules is None else rules)), *keep)
+    return raw.selectExpr(*aliased(silver_sql(rules_of(raw, rules))), *keep)
 
 
-def to_measures(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def to_measures(
+    raw: DataFrame, keep: Sequence[str] = (), rules: Sequence[Rule] | None = None
+) -> DataFrame:
     """Silver rows for reports: each amount and the distance also as whole hundredths.
 
     The twins are ``fare_cents``, ``tip_cents``, ``total_cents`` and so on, and
     ``distance_hundredths``. Spark computes only the columns that a report goes on to use.
     """
-    return raw.selectExpr(*aliased(silver_sql(rules_of(raw)) | _WHOLE_NUMBERS), *keep)
+    return raw.selectExpr(*aliased(silver_sql(rules_of(raw, rules)) | _WHOLE_NUMBERS), *keep)
 
 
-def only_valid(raw: DataFrame) -> DataFrame:
+def only_valid(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """The raw rows that silver flags as valid, outliers included."""
-    return raw.where(meets_none_sql(with_effect(rules_of(raw), INVALID)))
+    return raw.where(meets_none_sql(with_effect(rules_of(raw, rules), INVALID)))
 
 
-def only_clean(raw: DataFrame) -> DataFrame:
+def only_clean(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """The raw rows that are fit for analysis: valid and no outlier.
 
     These are the rows that :data:`FIT_FOR_ANALYSIS` keeps, but Spark can't push a test on a
     computed flag into the scan, and it can push this one.
     """
-    return raw.where(meets_none_sql(with_effect(rules_of(raw), INVALID, OUTLIER)))
+    return raw.where(meets_none_sql(with_effect(rules_of(raw, rules), INVALID, OUTLIER)))
 
 
 def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -100,8 +100,10 @@ class Limits:
         return raw.withMetadata(_CARRIER, {"limits": asdict(self)})
 
 
-def rules_of(raw: DataFrame) -> tuple[Rule, ...]:
-    """The rules in force for ``raw``: the standard ones, or those of :meth:`Limits.govern`."""
+def rules_of(raw: DataFrame, given: Sequence[Rule] | None = None) -> Sequence[Rule]:
+    """The ``given`` rules, else those that govern ``raw``, else the standard ones."""
+    if given is not None:
+        return given
     marks = raw.schema[_CARRIER].metadata if _CARRIER in raw.columns else {}
     return Limits(**marks.get("limits", {})).rules
 

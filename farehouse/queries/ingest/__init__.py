@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.months import RUN_MONTH
 from farehouse.lake import Lake
-from farehouse.lake.tables import raw_tables
+from farehouse.lake.tables import raw_source, raw_tables
 from farehouse.operators.runs import requested_months
 from farehouse.operators.schedule import DAILY, Schedule
 from farehouse.plans import ingest, medallion
@@ -33,7 +33,7 @@ def scheduled_daily_ingest(
     spark: SparkSession, folder: str, schedule: Schedule = DAILY
 ) -> DataFrame:
     """Catch up the daily schedule from its start, landing each month once."""
-    return ingest.catch_up(Lake.scratch(spark), open_source(spark, folder), schedule)
+    return ingest.catch_up(Lake.scratch(spark), raw_source(spark, folder), schedule)
 
 
 def run_log_merge(spark: SparkSession, folder: str) -> DataFrame:

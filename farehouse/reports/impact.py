@@ -11,19 +11,19 @@ from farehouse.operators.cleaning import dated_trips, only_valid, to_measures
 from farehouse.operators.editions import latest_editions
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import keep_matching
-from farehouse.operators.rules import INVALID, OUTLIER, rules_of, with_effect
+from farehouse.operators.rules import INVALID, OUTLIER, Rule, rules_of, with_effect
 
 MILE_LIMITS = (25, 50, 100, 200)
 FARE_LIMITS = (100, 250, 500, 1000)
 
 
-def gold_bridge(raw: DataFrame) -> DataFrame:
+def gold_bridge(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """From each file's silver totals to its gold ones: what every rule takes away.
 
     A trip's ``outcome`` is the first rule that excludes it, or 'kept'. So each trip counts once,
     and a file's rows add up to all its trips and all their money.
     """
-    excluding = with_effect(rules_of(raw), INVALID, OUTLIER)
+    excluding = with_effect(rules_of(raw, rules), INVALID, OUTLIER)
     cases = " ".join(f"WHEN {rule.test} THEN '{rule.name}'" for rule in excluding)
     keys = ["source_file", "outcome"]
     return (

@@ -68,7 +68,7 @@ def rule_counts(
     Rows are grouped by a mask with one bit per rule, of which there may be 63, and only the groups
     are multiplied by the rules. By default the rules are those in force for ``raw``.
     """
-    rules = rules_of(raw) if rules is None else rules
+    rules = rules_of(raw, rules)
 
     def mask_sql(some: Sequence[Rule]) -> str:
         return f"{sum(1 << rules.index(rule) for rule in some)}L"
@@ -92,9 +92,9 @@ def rule_counts(
     )
 
 
-def flagged_reasons(raw: DataFrame) -> DataFrame:
+def flagged_reasons(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Every trip that gold excludes, raw, with the names of all rules that it meets."""
-    rules = rules_of(raw)
+    rules = rules_of(raw, rules)
     flagging = with_effect(rules, INVALID, OUTLIER)
     names = ", ".join(f"IF({rule.test}, '{rule.name}', NULL)" for rule in flagging)
     silver = silver_sql(rules)
