@@ -69,13 +69,15 @@ def volume_alerts(raw: DataFrame, first_day: date = FIRST_DAY, weeks: int = 4) -
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Each group of rows that are equal in all trip columns, with its size and its files.
 
-    It is one scan and one aggregation. Each task first folds its own copies of a row into one, so
-    a row with very many copies costs no more than any other.
+    Few rows have a copy. Counting hashes finds the suspects at a fraction of the cost of shuffling
+    whole rows, and a Bloom filter of them thins the scan out before the one aggregation that
+    compares columns. However many suspects there are, no row is shuffled twice.
     """
-    # The digest adds nothing to the grouping, but as its first key it settles most comparisons.
-    digest = F.xxhash64(*_TELLING_COLUMNS).alias("digest")
+    hashed = raw.withColumn("digest", F.xxhash64(*_TELLING_COLUMNS))
+    repeated = hashed.groupBy("digest").count().where("count > 1").select("digest")
     return (
-        raw.groupBy(digest, *TRIP_COLUMNS)
+        hashed.where(BloomFilter.of(materialize(repeated, "suspects")).might_contain("digest"))
+        .groupBy("digest", *TRIP_COLUMNS)
         .agg(row_count("copies"), F.collect_set("source_file").alias("files"))
         .where("copies > 1")
         .selectExpr(
