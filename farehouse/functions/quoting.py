@@ -1,5 +1,6 @@
-"""Values, names and paths as SQL text."""
+"""Values, names and paths as SQL text or as patterns."""
 
+import re
 from collections.abc import Mapping
 
 
@@ -19,6 +20,11 @@ def options_sql(options: Mapping[str, str]) -> str:
     return f"({', '.join(pairs)})"
 
 
+def literal_glob(path: str) -> str:
+    """A pattern that matches exactly ``path``, since Spark's readers expand whatever they get."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 def parquet_sql(path: str, **options: str) -> str:
     """The Parquet files at ``path`` as a table that is listed anew by every query."""
     table = f"parquet.{name_sql(path)}"

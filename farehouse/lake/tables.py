@@ -40,11 +40,10 @@ class LakeTables(Tables):
         return rows.select(*SCHEMAS[name].names)
 
     def trip_stream(self, **options: str) -> TripStream:
-        def trips_of(files: DataFrame) -> DataFrame:
-            paths = [path for (path,) in files.collect()]
+        def read(paths: list[str]) -> DataFrame:
             return self.lake.under_rules(self.lake.bronze.read_files(paths))
 
-        return TripStream(self.lake.bronze.arrivals(**options), trips_of)
+        return TripStream.of_paths(self.lake.bronze.arrivals(**options), read)
 
     def changed_files(self, **options: str) -> TripStream:
         def whole_months(files: DataFrame) -> DataFrame:

@@ -21,7 +21,12 @@ class TripStream(NamedTuple):
     """A stream of ``arrivals``, and how to get the raw trips that one of its batches stands for."""
 
     arrivals: DataFrame
-    trips_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    trips_of: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_paths(cls, paths: DataFrame, read: Callable[[list[str]], DataFrame]) -> "TripStream":
+        """Read each batch of a :func:`path_stream` by a scan that filters and projections reach."""
+        return cls(paths, lambda batch: read([path for (path,) in batch.collect()]))
 
 
 def file_stream(

@@ -4,7 +4,6 @@ Older files lack columns or store codes as doubles, and one Parquet scan can't m
 are grouped by the schema in their footers, and each group is converted as it is read.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
 from farehouse.errors import SPARK_ERRORS, CheckFailed
-from farehouse.functions.quoting import aliased, name_sql
+from farehouse.functions.quoting import aliased, literal_glob, name_sql
 from farehouse.operators.frames import local_frame, union_all
 from farehouse.schemas import TRIP, TRIP_COLUMNS, TRIP_RECORDS, TRIP_REISSUES
 from farehouse.storage import Location
@@ -141,7 +140,7 @@ def find_layouts(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
     """
     patterns = defaultdict(list)
     for schema, agreeing in _agreeing_parts(spark, sorted(paths)):
-        patterns[schema] += map(_escaped, agreeing)
+        patterns[schema] += map(literal_glob, agreeing)
     return [Layout(schema and _trip_fields(schema), listed) for schema, listed in patterns.items()]
 
 
@@ -167,16 +166,12 @@ def _merged_schema(spark: SparkSession, paths: Sequence[str]) -> StructType | No
     """None if the files' types conflict, if one can't be read, or if there are none."""
     try:
         reader = spark.read.options(mergeSchema="true", **AT_ANY_DEPTH)
-        merged = reader.parquet(*map(_escaped, paths)).schema
+        merged = reader.parquet(*map(literal_glob, paths)).schema
     except SPARK_ERRORS:
         return None
     return StructType([StructField(field.name, field.dataType) for field in merged])
 
 
-def _escaped(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
-
-
 def _trip_fields(stored: StructType) -> StructType:
     by_name = {field.name.lower(): field for field in stored}
     return StructType([by_name[name] for name in TRIP_REISSUES.names if name in by_name])

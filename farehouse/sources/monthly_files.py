@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,11 +136,8 @@ class FolderSource(Source):
         return rows.selectExpr(f"{_MONTHLY_FILE_SQL} AS source_file")
 
     def trip_stream(self, **options: str) -> TripStream:
-        def trips_of(files: DataFrame) -> DataFrame:
-            paths = [path for (path,) in files.collect()]
-            return read_any_layout(self._spark, paths, source_file=_MONTHLY_FILE_SQL)
-
-        return TripStream(path_stream(self._spark, self._pattern, options), trips_of)
+        read = partial(read_any_layout, self._spark, source_file=_MONTHLY_FILE_SQL)
+        return TripStream.of_paths(path_stream(self._spark, self._pattern, options), read)
 
     def zone_lookup(self) -> DataFrame:
         found = self._folder.matches(f"*{ZONE_FILE}")

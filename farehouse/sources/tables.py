@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
 from farehouse.functions.months import FILE_MONTH_SQL, Month
-from farehouse.functions.quoting import aliased, parquet_sql
+from farehouse.functions.quoting import aliased, literal_glob, parquet_sql
 from farehouse.operators.dimensions import dim_location
 from farehouse.operators.editions import with_edition
 from farehouse.operators.frames import pin
 from farehouse.operators.joins import keep_matching
 from farehouse.operators.rules import RULES, Rule
-from farehouse.sources.arrivals import TripStream, file_stream
+from farehouse.sources.arrivals import TripStream, file_stream, path_stream
 from farehouse.sources.layouts import read_any_layout
 from farehouse.storage import Location
 
@@ -27,6 +27,8 @@ SCHEMAS = {
 # The current trip files, and an optional archive whose layout is known only to its files.
 TRIP_TABLES = ("trip_records", "trip_records_old")
 
+_ANY_NAME = {"pathGlobFilter": "*"}
+
 
 class Tables:
     """Reads the tables in ``folder`` with their declared schemas."""
@@ -46,8 +48,11 @@ class Tables:
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table's files as they arrive; ``options`` are those of Spark's file source."""
+        return file_stream(self.spark, self._pattern(name), SCHEMAS[name], options)
+
+    def _pattern(self, name: str) -> str:
         # A stream needs a folder or a pattern, and the table may be a single file.
-        return file_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", SCHEMAS[name], options)
+        return f"{self.folder}/{{{name}.parquet}}"
 
     @property
     def trips(self) -> DataFrame:
@@ -65,7 +70,12 @@ class Tables:
 
     def trip_stream(self, **options: str) -> TripStream:
         """Each trip once, as it appears."""
-        return TripStream(self.stream("trip_records", **options))
+
+        def read(paths: list[str]) -> DataFrame:
+            return self.spark.read.schema(schemas.TRIP_RECORDS).parquet(*map(literal_glob, paths))
+
+        files = path_stream(self.spark, self._pattern("trip_records"), _ANY_NAME | options)
+        return TripStream.of_paths(files, read)
 
     def changed_files(self, **options: str) -> TripStream:
         """All trips that are stored for the files in which any appears, with their edition."""
