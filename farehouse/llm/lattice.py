@@ -1,5 +1,6 @@
 """The lattice of all ways to spell a text in pieces, and exact sampling of paths through it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -8,9 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from farehouse.llm.arrays import from_bytes, offsets_of, positions, to_bytes, uniform
+from farehouse.llm.arrays import from_bytes, positions, to_bytes, uniform
 
 NO_PIECE = -1
+SPANS_AT_ONCE = 1 << 18
+
+# A span is worked through a byte at a time, so a run such as a million dashes gets a boundary
+# between pieces after every so many characters. Words are far shorter.
+LONGEST_SPAN = 1024
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # So low that a path through a byte piece is only ever drawn where no other path exists.
@@ -154,7 +160,22 @@ class Lattice:
         """The log weight of the paths that reach each of ``ends`` with the given last piece."""
         return self.log_weights[pieces] + self.before[ends + 1 - self.vocabulary.lengths[pieces]]
 
-    def draw_last_pieces(self, ends: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    def sample(self, spans: np.ndarray, counters: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Draw a path through each of ``spans``, from its end backwards and all in step.
+
+        Each step gives the rows that are still under way, where their pieces start, and the pieces.
+        """
+        rows, first_bytes = np.arange(len(spans)), self.offsets[spans]
+        left = self.offsets[spans + 1] - first_bytes
+        while len(rows):
+            draws = uniform(counters[rows] + left)
+            pieces = self._draw_last_pieces(first_bytes[rows] + left - 1, draws)
+            left = left - self.vocabulary.lengths[pieces]
+            yield rows, left, pieces
+            unfinished = np.flatnonzero(left)
+            rows, left = rows[unfinished], left[unfinished]
+
+    def _draw_last_pieces(self, ends: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """Choose the piece ending at each of ``ends`` by its posterior, given uniform ``draws``."""
         chosen = self.longest[ends]
         undecided = np.arange(len(ends))
@@ -177,23 +198,27 @@ def sample_pieces(
     of a span share one forward pass. A draw depends only on the text's seed and the byte position.
     """
     data, offsets = to_bytes(texts)
+    cuts = _span_bounds(vocabulary, data, offsets)
+    spans = from_bytes(data, cuts)
+    counters = cuts[:-1] + np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(cuts, offsets)))
+
+    piece_at = np.full(len(data), NO_PIECE, np.int32)
+    for first in range(0, len(spans), SPANS_AT_ONCE):
+        some = slice(first, first + SPANS_AT_ONCE)
+        distinct = spans[some].dictionary_encode()
+        lattice = Lattice(vocabulary, distinct.dictionary, sharpness)
+        for rows, starts, pieces in lattice.sample(distinct.indices.to_numpy(), counters[some]):
+            piece_at[cuts[first + rows] + starts] = pieces
+    starts = np.flatnonzero(piece_at != NO_PIECE)
+    return piece_at[starts], np.searchsorted(starts, offsets)
+
+
+def _span_bounds(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~vocabulary.joined[data[:-1], data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    spans = from_bytes(data, cuts).dictionary_encode()
-    lattice = Lattice(vocabulary, spans.dictionary, sharpness)
-
-    in_text, left = cuts[:-1], np.diff(cuts)
-    in_lattice = lattice.offsets[spans.indices.to_numpy()]
-    counters = in_text + np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(cuts, offsets)))
-    piece_at = np.full(len(data), NO_PIECE, np.int32)
-    while len(left):
-        pieces = lattice.draw_last_pieces(in_lattice + left - 1, uniform(counters + left))
-        left = left - vocabulary.lengths[pieces]
-        piece_at[in_text + left] = pieces
-        rest = np.flatnonzero(left)
-        left, counters = left[rest], counters[rest]
-        in_text, in_lattice = in_text[rest], in_lattice[rest]
-    starts_piece = piece_at != NO_PIECE
-    return piece_at[starts_piece], offsets_of(starts_piece)[offsets]
+    for span in np.flatnonzero(np.diff(cuts) > LONGEST_SPAN):
+        starts_character = data[cuts[span] : cuts[span + 1]] & 0xC0 != 0x80
+        is_cut[cuts[span] + np.flatnonzero(starts_character)[::LONGEST_SPAN]] = True
+    return np.flatnonzero(is_cut)

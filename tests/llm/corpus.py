@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "one",
     "  Two WORDS\x00 here\n",
     "▁ </s> <unk> 😀 漢字 é \U0010ffff",
-    "x" * 20_000,
+    "x" * 300_000 + "─" * 3_000,
     " ".join(f"w{n}" for n in range(150_000)),
 ]
 
