@@ -6,6 +6,8 @@
    thus costs n - 1 comparisons, and usually turns out to be one component.
 4. A star misses links between members that are both unlike its centre. So where a bucket is still
    split, the members outside its largest component each become the centre of a further star.
+   Members with too many shingles of their own to be linked with any other are ruled out first,
+   which empties the large buckets that a common passage makes.
 
 Stars are never written out as pairs. Their centres and members meet in tiles of bounded size, and a
 tile returns only the links that join two components.
@@ -49,16 +51,18 @@ def find_near_duplicates(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = linkable.groupBy("fingerprint").agg(
         F.min("doc_id").alias("node"),
-        (F.max("n_shingles") + NODE_WEIGHT).alias("weight"),
+        F.max("n_shingles").alias("size"),
         F.any_value("buckets").alias("buckets"),
     )
     named = join_lookup(linkable, nodes.select("fingerprint", "node"), ["fingerprint"])
     equal_sets = named.select("doc_id", "node")
 
     entries = materialize(_shared_buckets(nodes), "buckets")
-    tiles = _Tiles(_texts_of(texts, entries.select("node")), similarity, tile_shingles)
+    node_texts = _texts_of(texts, entries.select("node"))
+    tiles = _Tiles(node_texts, similarity, tile_shingles)
     by_stars = connected_components(tiles.confirm(_central_stars(entries)))
-    further_links = tiles.confirm(_further_stars(entries, by_stars))
+    split = _split_buckets(entries, by_stars)
+    further_links = tiles.confirm(_further_stars(split, node_texts, similarity))
     components = connected_components(by_stars.union(further_links).union(equal_sets))
 
     component = F.coalesce("component", "doc_id")
@@ -110,7 +114,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """A row per ``node`` and ``bucket`` that it shares, with the bucket's ``centre``."""
-    entries = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
+    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")
         .agg(F.min("node").alias("centre"), F.count("*").alias("members"))
@@ -132,7 +136,7 @@ def _central_stars(entries: DataFrame) -> DataFrame:
     """One star per bucket, around its least node."""
     return entries.selectExpr(
         "node",
-        "weight",
+        "size",
         "bucket",
         "node AS component",
         "centre AS leader",
@@ -141,25 +145,58 @@ def _central_stars(entries: DataFrame) -> DataFrame:
     )
 
 
-def _further_stars(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """In each bucket that is still split, a star around each node outside its main component."""
+def _split_buckets(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with the largest as ``leader``."""
     members = materialize(
         entries.where("node <> centre")
         .join(components, "node", "left")
-        .select("node", "weight", "bucket", F.coalesce("component", "node").alias("component")),
+        .select("node", "size", "bucket", F.coalesce("component", "node").alias("component")),
         "members",
     )
     largest = F.max_by("component", F.struct("count", F.bitwise_not("component")))
     split = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("least"))
         .groupBy("bucket")
-        .agg(largest.alias("leader"), F.count("*").alias("parts"))
+        .agg(largest.alias("leader"), F.min("least").alias("least"), F.count("*").alias("parts"))
         .where("parts > 1")
     )
-    stars = join_lookup(members, split.drop("parts"), ["bucket"], "inner")
+    return materialize(join_lookup(members, split.drop("parts"), ["bucket"], "inner"), "split")
+
+
+def _further_stars(split: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A star around each node outside its bucket's largest component, if it could have a link.
+
+    At best a node has all but its unshared shingles in common with another member, which is no
+    smaller than the ``least`` of the bucket. That bounds their similarity, so no link is lost.
+    """
+    unshared = _unshared_shingles(texts.join(split, "node", "left_semi"), similarity)
+    common = F.col("size") - F.coalesce("unshared", F.lit(0))
+    either = F.col("size") + F.greatest("least", common) - common
+    could_link = 100 * common >= similarity.percent * either
+    hopeful = split.join(unshared, "node", "left").where(could_link)
     roles = {"is_centre": F.col("component") != F.col("leader"), "is_member": F.lit(True)}
-    return materialize(stars, "stars").withColumns(roles)
+    return materialize(hopeful, "stars").withColumns(roles)
+
+
+def _unshared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``node`` that has a single text, how many of its shingles occur in no other text."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in bounded_texts(batches):
+            hashes, offsets = shingle_sets(batch, similarity.shingle_words)
+            yield pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+
+    return (
+        texts.select("node", F.explode_outer(shingles("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
+        .join(texts.groupBy("node").count().where("count > 1"), "node", "left_anti")
+    )
 
 
 class _Tiles:
@@ -175,7 +212,7 @@ class _Tiles:
         least ``leader`` therefore form a *block*, and a member's text travels once per block
         instead of once per edge. Large blocks are split, and so are their members.
         """
-        node = ["node", "weight", "component"]
+        node = ["node", "size", "component"]
         own_buckets = F.collect_list(F.when(F.col("is_centre"), F.col("bucket")))
         centres = (
             stars.groupBy(*node)
@@ -206,7 +243,8 @@ class _Tiles:
         )
 
     def _parts(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.ceil(F.sum("weight") / self.tile_shingles).alias("parts"))
+        load = F.sum(F.col("size") + NODE_WEIGHT)
+        return rows.groupBy(key).agg(F.ceil(load / self.tile_shingles).alias("parts"))
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from farehouse.llm import near_duplicates
 from farehouse.llm.components import connected_components
 from farehouse.llm.minhash import OverlapIndex, Similarity, shingle_sets, signatures
 from farehouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -74,6 +75,18 @@ def test_members_that_are_unlike_their_centre_are_still_compared(spark):
     assert values(found.where("kept"), "doc_id") == [0, *range(1, 41, 2)]
 
 
+def test_documents_that_only_share_a_passage_get_no_further_stars(spark, monkeypatch):
+    def record(*arguments):
+        made.append(further_stars(*arguments))
+        return made[-1]
+
+    made, further_stars = [], near_duplicates._further_stars
+    monkeypatch.setattr(near_duplicates, "_further_stars", record)
+    texts = [f"{prose(0, 100)} {prose(n, 30)}" for n in range(1, 500)]
+    assert find_near_duplicates(documents(spark, enumerate(texts))).where("NOT kept").isEmpty()
+    assert made[0].isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 300)
     rows = [(1, text), (1, text), (2, f"{text} more"), (None, text), (3, None), (4, None)]
