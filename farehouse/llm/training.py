@@ -1,17 +1,17 @@
 """What the text classifiers share: a bounded training sample, an optimiser, and scoring."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import bounded_texts, offsets_of
+from farehouse.llm.arrays import bounded_texts
+from farehouse.operators.frames import materialize
 
 Weights = dict[str, np.ndarray]
 
@@ -50,20 +50,27 @@ def fit_on_sample(
         .orderBy(ticket, "doc_id")
         .limit(bound.rows)
     )
-    examples = (
+    examples = materialize(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
+        .agg(F.min("text").alias("text")),
+        "examples",
     )
+    bytes_before = F.sum("size").over(Window.orderBy(ticket, "doc_id")) - F.col("size")
+    within_bound = (
+        examples.select("doc_id", F.octet_length("text").alias("size"))
+        .withColumn("bytes_before", bytes_before)
+        .where(F.col("bytes_before") < bound.text_bytes)
+    )
+    sample = examples.join(F.broadcast(within_bound), "doc_id", "left_semi")
 
     def fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = fit(*_first_examples(batches, bound.text_bytes))
-        yield pa.record_batch({"model": [pickle.dumps(model)]})
+        yield pa.record_batch({"model": [pickle.dumps(fit(*_distinct_examples(batches)))]})
 
-    in_order = examples.repartition(1).sortWithinPartitions(ticket, "doc_id")
+    in_order = sample.repartition(1).sortWithinPartitions(ticket, "doc_id")
     fitted = in_order.mapInArrow(fit_task, "model binary").collect()
-    return pickle.loads(fitted[0].model) if fitted else fit(*_first_examples(iter([]), 0))
+    return pickle.loads(fitted[0].model) if fitted else fit(*_distinct_examples([]))
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
@@ -73,15 +80,12 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
 
 
-def _first_examples(batches: Iterator[pa.RecordBatch], room: int) -> tuple[pa.Array, np.ndarray]:
-    """The texts that begin within ``room`` bytes, and their labels. Copies count once."""
+def _distinct_examples(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """Each text once with its label, so that a group of copies can't dominate the fit."""
     label_of: dict[bytes, int] = {}
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-        taken = batch.slice(0, np.searchsorted(starts, room))
-        texts = taken["text"].cast(pa.large_binary()).to_pylist()
-        label_of.update(zip(texts, taken["label"].to_pylist(), strict=True))
-        room -= starts[-1]
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        label_of.update(zip(texts, batch["label"].to_pylist(), strict=True))
     texts = pa.array(label_of.keys(), pa.large_binary()).view(pa.large_string())
     return texts, np.array(list(label_of.values()), np.float32)
 
