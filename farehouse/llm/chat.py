@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.operators.frames import union_all
+
 ESCAPE = "\N{SYMBOL FOR ESCAPE}"
+CHARS_PER_TASK = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -77,40 +80,71 @@ def expand_conversations(
     text, and repeated rows are all kept. Rows without a ``conv_id`` form one conversation. Nothing
     is truncated, so a conversation must fit in one row, as its last example does.
     """
+    conversations = write_conversations(turns, template, trained_role, keep_unanswered)
+    return union_all(cut_examples(part, template) for part in spread_by_length(conversations))
+
+
+def write_conversations(
+    turns: DataFrame, template: Template, trained_role: str, keep_unanswered: bool
+) -> DataFrame:
+    """Each conversation's ``transcript``, and the ``prefixes`` of it that become examples."""
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    parts = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumns(
-        {"header": template.header(F.col("role")), "body": template.escape(F.col("text"))}
-    )
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    written = F.concat("header", "body", F.lit(template.end))
-    placed = parts.select(
-        "conv_id",
-        written.alias("written"),
-        F.row_number().over(in_order).cast("long").alias("n_turns"),
-        F.sum(F.length(written)).over(so_far).cast("int").alias("stop"),
-        F.when(F.col("role") == trained_role, F.length("body")).alias("reply_length"),
+    is_reply = F.col("role") == trained_role
+    placed = (
+        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+        .withColumn("n_turns", F.row_number().over(in_order).cast("long"))
+        .withColumn("header", template.header(F.col("role")))
+        .withColumn("body", template.escape(F.col("text")))
+        .withColumn("written", F.concat("header", "body", F.lit(template.end)))
+        .withColumns(
+            {
+                "stop": F.sum(F.length("written")).over(so_far).cast("int"),
+                "is_last": F.lead("n_turns").over(in_order).isNull(),
+                "loss_length": F.when(is_reply, F.length("body")).otherwise(0),
+            }
+        )
     )
     ordered = F.sort_array(F.collect_list(F.struct("n_turns", "written")))
-    conversations = placed.groupBy("conv_id").agg(
+    ends_example = is_reply | (F.col("is_last") & F.lit(keep_unanswered))
+    prefix = F.when(ends_example, F.struct("n_turns", "stop", "loss_length", "is_last"))
+    return placed.groupBy("conv_id").agg(
         F.array_join(ordered["written"], "").alias("transcript"),
-        F.collect_list(F.struct("n_turns", "stop", "reply_length")).alias("prefixes"),
-        F.count("*").alias("all_turns"),
+        F.collect_list(prefix).alias("prefixes"),
+        F.sum(F.when(ends_example, F.col("stop")).otherwise(0)).alias("example_chars"),
     )
 
-    is_last = F.col("n_turns") == F.col("all_turns")
-    loss_length = F.coalesce("reply_length", F.lit(0))
-    return (
-        conversations.select("conv_id", "transcript", "all_turns", F.inline("prefixes"))
-        .where(F.col("reply_length").isNotNull() | (is_last & F.lit(keep_unanswered)))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.left("transcript", "stop").alias("text"),
-            (F.col("stop") - len(template.end) - loss_length).alias("loss_start"),
-            loss_length.alias("loss_length"),
-            is_last.alias("is_last"),
-        )
+
+def spread_by_length(
+    conversations: DataFrame, chars_per_task: int = CHARS_PER_TASK
+) -> list[DataFrame]:
+    """The ordinary conversations where they are, and the long ones dealt out over the cluster.
+
+    Examples grow with the square of a conversation, so one of thousands of turns would hold up its
+    task. Each of up to as many tasks as there are cores gets a copy and a share of the prefixes.
+    """
+    cores = conversations.sparkSession.sparkContext.defaultParallelism
+    tasks = F.least(F.ceil(F.col("example_chars") / chars_per_task), F.lit(cores))
+    share = F.filter("prefixes", lambda each: F.pmod(F.hash(each.n_turns), tasks) == F.col("task"))
+    long = (
+        conversations.where(tasks > 1)
+        .withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        .repartition(4 * cores, "conv_id", "task")
+        .withColumn("prefixes", share)
+    )
+    return [conversations.where(tasks <= 1), long.drop("task")]
+
+
+def cut_examples(conversations: DataFrame, template: Template) -> DataFrame:
+    """One row for each of the ``prefixes`` of a ``transcript``."""
+    return conversations.select("conv_id", "transcript", F.inline("prefixes")).select(
+        "conv_id",
+        "n_turns",
+        F.left("transcript", "stop").alias("text"),
+        (F.col("stop") - len(template.end) - F.col("loss_length")).alias("loss_start"),
+        "loss_length",
+        "is_last",
     )
 
 

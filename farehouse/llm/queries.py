@@ -17,7 +17,7 @@ from farehouse.llm.minhash import Similarity
 from farehouse.llm.near_duplicates import find_near_duplicates
 from farehouse.llm.pieces import decode_pieces, encode_pieces
 from farehouse.llm.pivot_search import PivotIndex, quantised
-from farehouse.operators.frames import materialize
+from farehouse.operators.frames import materialize, union_all
 from farehouse.storage import scratch_folder
 
 SCORE_THRESHOLD = 0.3
@@ -30,9 +30,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as sampled SentencePiece ids, and whether they decode to its text again."""
-    encoded = encode_pieces(read_table(spark, folder, "documents"))
-    return decode_pieces(encoded, output="decoded").select(
+    return checked_pieces(read_table(spark, folder, "documents"))
+
+
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` with piece ids for texts, and ``round_trip`` where decoding restores the text."""
+    return decode_pieces(encode_pieces(docs), output="decoded").select(
         "doc_id",
+        "lang",
+        "source",
         "piece_ids",
         F.array_size("piece_ids").cast("long").alias("n_pieces"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
@@ -182,12 +188,17 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     ``formatted_chars`` is the length of all of a conversation's examples together.
     """
     template = chat.Template()
-    examples = chat.expand_conversations(conversations, template, keep_unanswered=True)
+    written = chat.write_conversations(conversations, template, "assistant", keep_unanswered=True)
+    # Read back part by part, the examples of ordinary conversations need no further shuffle.
+    parts = (chat.cut_examples(part, template) for part in chat.spread_by_length(written))
+    return union_all(_read_back(examples, template) for examples in parts)
+
+
+def _read_back(examples: DataFrame, template: chat.Template) -> DataFrame:
     reply = F.struct("n_turns", chat.trained_text(template).alias("text"))
-    replies = F.sort_array(F.collect_list(reply))
     read_back = examples.groupBy("conv_id").agg(
         template.read_turns(F.max(F.when(F.col("is_last"), F.col("text")))).alias("turns"),
-        F.array_join(replies["text"], "").alias("trained"),
+        F.array_join(F.sort_array(F.collect_list(reply))["text"], "").alias("trained"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )

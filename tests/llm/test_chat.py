@@ -6,12 +6,22 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm.chat import ESCAPE, Template, expand_conversations, trained_text
+from farehouse.llm.chat import (
+    ESCAPE,
+    Template,
+    cut_examples,
+    expand_conversations,
+    spread_by_length,
+    trained_text,
+    write_conversations,
+)
 from farehouse.llm.queries import chat_digests, read_table
 from farehouse.operators.frames import local_frame
+from farehouse.session import setting
 from tests.building import values
+from tests.comparing import assert_same
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.test_physical_plans import plan_of
+from tests.test_physical_plans import plan_of, shuffles_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 DIALOGUE = [
@@ -74,9 +84,22 @@ def test_no_turns_give_no_examples(spark):
     assert chat_digests(local_frame(spark, [], TURNS)).collect() == []
 
 
-def test_formatting_runs_no_python_and_shuffles_once(spark, sample_folder):
-    plan = plan_of(chat_digests(read_table(spark, sample_folder, "conversations")), "simple")
-    assert "Python" not in plan and plan.count("Exchange") == 1
+def test_a_long_conversation_is_expanded_by_several_tasks(spark):
+    rows = [(min(n, 300) // 300, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(304)]
+    turns = local_frame(spark, rows, TURNS)
+    written = write_conversations(turns, Template(), "assistant", keep_unanswered=False)
+    short, long = (cut_examples(part, Template()) for part in spread_by_length(written, 10_000))
+    assert (short.count(), long.count()) == (2, 150)
+    assert long.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same(short.union(long), expand_conversations(turns))
+
+
+def test_formatting_runs_no_python_and_shuffles_each_turn_once(spark, sample_folder):
+    turns = read_table(spark, sample_folder, "conversations")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        digests = chat_digests(turns)
+        assert sum(rows for _, rows in shuffles_of(digests)) == turns.count()
+    assert "Python" not in plan_of(digests)
 
 
 def test_control_strings_that_could_overlap_are_refused():
