@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from farehouse.llm.line_chunks import without_repeated_chunks
 from farehouse.llm.mixing import apply_mix
 from farehouse.llm.near_duplicates import drop_near_duplicates
-from farehouse.llm.pieces import encode_pieces
 from farehouse.llm.quality import keep_good_documents
-from farehouse.llm.queries import SCORE_THRESHOLD, mix_plan, quality_model, read_table
+from farehouse.llm.queries import (
+    SCORE_THRESHOLD,
+    checked_pieces,
+    mix_plan,
+    quality_model,
+    read_table,
+)
 from farehouse.operators.frames import materialize
 
 
@@ -37,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into sampled SentencePiece ids."""
-    n_pieces = F.array_size("piece_ids").cast("long").alias("n_pieces")
-    return encode_pieces(docs).select("doc_id", "lang", "source", "piece_ids", n_pieces)
+    """Turn each text into sampled SentencePiece ids, and confirm that they decode to it."""
+    return checked_pieces(docs)
 
 
 STAGES = [
