@@ -91,7 +91,7 @@ class ExactDeduplicator:
             .foreachBatch(self._record)
         )
         with ExitStack() as settings:
-            for key, value in STATE_SETTINGS.items():
+            for key, value in (STATE_SETTINGS | self._state_partitions()).items():
                 settings.enter_context(setting(self.spark, key, value))
             return writer.start()
 
@@ -131,6 +131,12 @@ class ExactDeduplicator:
             "digest",
         )
 
+    def _state_partitions(self) -> dict[str, str]:
+        """Each partition is an open database, and digests need far fewer partitions than texts."""
+        key = "spark.sql.shuffle.partitions"
+        most = max(200, 4 * self.spark.sparkContext.defaultParallelism)
+        return {key: str(min(int(self.spark.conf.get(key)), most))}
+
     def _record(self, batch: DataFrame, number: int) -> None:
         """Store a batch's decisions under its number, unless an earlier attempt did."""
         with scratch_scope():
