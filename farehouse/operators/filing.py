@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.months import FILE_MONTH, Month, with_file_month
-from farehouse.operators.frames import local_frame
+from farehouse.operators.frames import local_frame, union_all
 
 
 def month_sizes(rows: DataFrame) -> dict[Month, int]:
@@ -21,6 +21,14 @@ def months_named(rows: DataFrame) -> list[Month]:
     return sorted(month_sizes(rows))
 
 
+def count_months(frames: Sequence[DataFrame]) -> dict[Month, int]:
+    """The rows per month in frames that already have ``file_year`` and ``file_month``."""
+    if not frames:
+        return {}
+    counts = union_all(rows.select(*FILE_MONTH) for rows in frames).groupBy(*FILE_MONTH).count()
+    return {Month(year, month): size for year, month, size in counts.collect()}
+
+
 def rows_of_months(rows: DataFrame, months: Sequence[Month]) -> DataFrame:
     """The rows from the files of ``months``, with ``file_year`` and ``file_month``."""
     wanted = F.col("source_file").isin([month.file_name for month in months])

@@ -16,7 +16,7 @@ from farehouse.operators.dimensions import LOCATION
 from farehouse.operators.frames import local_frame, union_all
 from farehouse.operators.runs import FAILED
 from farehouse.operators.star import ROUTE, with_member_keys
-from farehouse.plans.copying import RETRY, RetryPolicy, count_months
+from farehouse.plans.copying import RETRY, RetryPolicy
 from farehouse.plans.ingest import load_months, month_requests
 from farehouse.plans.layers import require_balanced
 from farehouse.sources.monthly_files import open_source
@@ -53,7 +53,7 @@ def build_lake(
     """
     lake, views = Lake(spark, lake_location), Views(spark, persistent)
     source = open_source(spark, source_location, prefix)
-    sizes = source.known_sizes() or count_months(source.read(source.months()))
+    sizes = source.sizes()
 
     requests = month_requests(lake, sorted(sizes))
     loads = load_months(lake, source, requests, "backfill", retry, sizes).collect()

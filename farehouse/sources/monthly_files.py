@@ -17,7 +17,7 @@ from farehouse.functions.months import (
     requested_file,
 )
 from farehouse.operators.dimensions import dim_location
-from farehouse.operators.filing import month_sizes, months_named, rows_of_months
+from farehouse.operators.filing import count_months, month_sizes, months_named, rows_of_months
 from farehouse.operators.frames import collect_if_small, local_frame, side_by_side, union_all
 from farehouse.operators.joins import MAX_LISTED_KEYS
 from farehouse.schemas import TRIP
@@ -69,9 +69,9 @@ class Source(ABC):
         """The months that have a file, oldest first."""
         return months_named(self.files())
 
-    def known_sizes(self) -> dict[Month, int] | None:
-        """The rows of every month, if finding the months means counting them anyway."""
-        return None
+    def sizes(self) -> dict[Month, int]:
+        """The number of rows in each month's file, if it has any."""
+        return count_months(self.read(self.months()))
 
     def worth_reading(self, requests: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> list[Month]:
         """The months in ``requests``; if they are many, only those that name a file on offer."""
@@ -95,7 +95,7 @@ class TableSource(Source):
     def read(self, months: Sequence[Month]) -> list[DataFrame]:
         return [rows_of_months(self._tables.trips, months)]
 
-    def known_sizes(self) -> dict[Month, int]:
+    def sizes(self) -> dict[Month, int]:
         return month_sizes(self.files())
 
     def arriving_files(self, **options: str) -> DataFrame:

@@ -101,7 +101,7 @@ class OwnLocation(Location):
         self._store.deleteOnExit(self._path)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> OwnLocation:
     """A new folder that every executor can reach and that lasts as long as the application.
 
     It lies in the folder that the cluster names in ``spark.checkpoint.dir``. Only a local session
