@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from farehouse.llm.arrays import bounded_texts
 from farehouse.llm.html_blocks import Block, page_blocks
+from farehouse.llm.shipping import ship_library
 from farehouse.operators.frames import materialize
 
 _ARROW_TYPES = {str: pa.string(), int: pa.int64(), float: pa.float64()}
@@ -57,7 +58,7 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 10) -> Split | bool:
 
     spaced = F.regexp_replace(F.concat(F.lit(" "), "main_text", F.lit(" ")), r"(?U)\s+", " ")
     pages = labelled.where("main_text IS NOT NULL").select(
-        _blocks("html").alias("blocks"), spaced.alias("main_text")
+        _blocks(labelled, "html").alias("blocks"), spaced.alias("main_text")
     )
     examples = materialize(pages.select(F.inline(F.transform("blocks", example))), "blocks")
     if examples.isEmpty():
@@ -83,16 +84,18 @@ def extract_main_text(
         kept = F.filter(blocks, lambda _, place: _accepts(tree, blocks, place))
         return F.array_join(kept["text"], " ")
 
-    return pages.withColumn(output, F.transform(F.array(_blocks(html)), main_text)[0])
+    return pages.withColumn(output, F.transform(F.array(_blocks(pages, html)), main_text)[0])
 
 
-def _blocks(html: str) -> Column:
+def _blocks(pages: DataFrame, html: str) -> Column:
+    ship_library(pages.sparkSession)
+
     @F.arrow_udf(from_arrow_type(BLOCKS))
     def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pages in bounded_texts(batches):
             yield pa.array([page_blocks(page) for page in pages.to_pylist()], BLOCKS)
 
-    return blocks(html)
+    return blocks(F.make_valid_utf8(html))
 
 
 def _feature(blocks: Column, place: Column, feature: tuple[str, int]) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.aggregates import row_count
 from farehouse.llm.arrays import uniform
 from farehouse.llm.rows import packed, unpacked
+from farehouse.llm.shipping import ship_library
 from farehouse.operators.cumulative import number_rows
 from farehouse.operators.frames import broadcast_if_small, materialize, pin, union_all
 
@@ -60,6 +61,7 @@ def plan_mix(
     """
     if fan_in < 2 or max_copies < 1 or scale < 0:
         raise ValueError("fan_in must be at least 2, max_copies at least 1 and scale at least 0")
+    ship_library(docs.sparkSession)
     described = docs.select(
         "doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size")
     )

@@ -26,6 +26,7 @@ from farehouse.llm.arrays import bounded_texts
 from farehouse.llm.components import connected_components
 from farehouse.llm.minhash import OverlapIndex, Similarity, band_buckets, shingle_sets
 from farehouse.llm.rows import packed, unpacked
+from farehouse.llm.shipping import ship_library
 from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.frames import materialize
 from farehouse.operators.joins import join_lookup
@@ -46,6 +47,7 @@ def find_near_duplicates(
     nothing. Rows that share an id lie in one component. A row without an id is linked with nothing
     and is kept. Other columns are ignored.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(_sketch(texts, similarity), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import bounded_slices, from_bytes, offsets_of, to_bytes
 from farehouse.llm.lattice import Vocabulary, read_vocabulary, sample_pieces
+from farehouse.llm.shipping import ship_library
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -82,6 +83,7 @@ def _share_model(docs: DataFrame, model_file: str | None) -> Broadcast:
         raise ValueError("give a model file, or name its folder in TOKENIZER_DIR")
     model = Path(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
     read_vocabulary(model)
+    ship_library(docs.sparkSession)
     return docs.sparkSession.sparkContext.broadcast(model)
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.llm.shipping import ship_library
 from farehouse.operators.cumulative import number_rows
 from farehouse.operators.frames import local_frame, materialize, union_all
 
@@ -57,6 +58,7 @@ class PivotIndex:
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = 32) -> "PivotIndex":
         """Index every vector. The pivots come from a sample, which affects speed but no result."""
+        ship_library(vectors.sparkSession)
         usable = _usable(vectors)
         width = max(usable.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
         rows = _with_width(usable, width)

@@ -35,14 +35,12 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """``docs`` with piece ids for texts, and ``round_trip`` where decoding restores the text."""
-    return decode_pieces(encode_pieces(docs), output="decoded").select(
-        "doc_id",
-        "lang",
-        "source",
-        "piece_ids",
-        F.array_size("piece_ids").cast("long").alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    checks = {
+        "n_pieces": F.array_size("piece_ids").cast("long"),
+        "round_trip": F.col("decoded").eqNullSafe(F.col("text")),
+    }
+    decoded = decode_pieces(encode_pieces(docs), output="decoded")
+    return decoded.withColumns(checks).drop("text", "decoded")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import bounded_texts
+from farehouse.llm.shipping import ship_library
 from farehouse.operators.frames import materialize
 
 Weights = dict[str, np.ndarray]
@@ -43,6 +44,7 @@ def fit_on_sample(
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and 1 wins if a
     document has both. The sample and its order depend on ids and texts alone, so reruns agree.
     """
+    ship_library(docs.sparkSession)
     ticket = F.xxhash64("doc_id")
     drawn = (
         usable_labels(labels)
@@ -51,7 +53,7 @@ def fit_on_sample(
         .limit(bound.rows)
     )
     examples = materialize(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text")),
@@ -92,6 +94,7 @@ def _distinct_examples(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.
 
 def score_column(spark: SparkSession, model: TextModel, text: str = "text") -> Column:
     """The model's score of each whole text. The model has a fixed size and is broadcast."""
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -99,7 +102,7 @@ def score_column(spark: SparkSession, model: TextModel, text: str = "text") -> C
         for texts in bounded_texts(batches):
             yield pa.array(shared.value.score(texts).astype(np.float64))
 
-    return score(text)
+    return score(F.make_valid_utf8(text))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

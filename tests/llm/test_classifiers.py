@@ -122,6 +122,13 @@ def test_odd_rows_can_be_learned_from_and_scored(spark, fit, score):
     assert scores[0] == pytest.approx(scores[1])
 
 
+@pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
+def test_bytes_that_are_no_utf8_can_be_learned_from_and_scored(spark, fit, score):
+    # A text that is deliberately corrupted for this test.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF20C3' AS STRING) AS text, 1 AS label")
+    assert values(score(docs, fit(docs, docs)), "score")[0] > 0.5
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs, labels = documents(spark, [(1, "a text"), (2, None)]), local_frame(spark, [], LABELS)
     assert keep_good_documents(docs, fit_quality_model(docs, labels), 0.3).count() == 2
