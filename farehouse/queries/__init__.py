@@ -5,6 +5,7 @@ stores something runs against an empty lake in the shared scratch folder, which
 rehearsal of what :mod:`farehouse.plans` and :mod:`farehouse.streaming` do to a real one.
 
 A query with a fixed result has a file of the same name beside it that states that result in SQL.
+Those files serve the tests, and are not installed with the package.
 """
 
 import inspect
