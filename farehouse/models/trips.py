@@ -36,6 +36,7 @@ SCORED_FROM = datetime(2025, 7, 1)
 MIN_TRIPS_FOR_SURCHARGE = 10
 
 _FARE_BAND = Factor("fare_band", 48)
+_LENGTH_BAND = Factor("length_band", 8)
 
 # A meter charges a base, a price per mile and a price per minute, all of which depend on the rate.
 # Each band of durations may bend the last, so meters left running for days set only their own.
@@ -58,7 +59,8 @@ def duration_model(area: Factor) -> LinearModel:
 
 def tip_model(area: Factor) -> LinearModel:
     levels = (Term(by=factor) for factor in (area, HOUR, RATE))
-    return LinearModel("tipped", [Term(), Term("log_miles"), *levels], [MILES_BAND], logistic_loss)
+    terms = [Term(), Term("log_miles"), *levels]
+    return LinearModel("tipped", terms, [_LENGTH_BAND], logistic_loss)
 
 
 def predict_fares(
@@ -117,7 +119,9 @@ def predict_card_tips(
         .withColumn("tipped", F.expr("int(tip_cents > 0)"))
     )
     areas = Areas.of(zones)
-    earlier, later = _split(areas.add_to(with_features(by_card), "pickup"), scored_from)
+    length = F.expr(band_sql("miles", _LENGTH_BAND, 30))
+    trips = with_features(by_card).withColumn(_LENGTH_BAND.column, length)
+    earlier, later = _split(areas.add_to(trips, "pickup"), scored_from)
     log_odds = tip_model(areas.factor("pickup")).fit(earlier)
     chance = f"1 / (1 + exp(-({log_odds})))"
     return _scored(later, "fare_amount", "tipped", f"{chance} AS tip_probability")

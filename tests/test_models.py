@@ -109,6 +109,14 @@ def test_every_area_of_the_lookup_has_a_level_of_its_own(spark):
     assert (np.diff(minutes) > 1).all()
 
 
+def test_each_zone_may_be_an_area_of_its_own(spark, sample_folder):
+    tables = Tables(spark, sample_folder)
+    areas = tables.zones.withColumn("borough", F.col("location_id").cast("string"))
+    for predict in (predict_fares, predict_durations, predict_card_tips):
+        scored = predict(tables.trips, areas)
+        assert scored.where(F.isnull(scored.columns[-1])).isEmpty()
+
+
 def test_a_surcharge_between_two_areas_is_learned(spark):
     routes = [{"dolocationid": 1}] * 3 + [{"dolocationid": 2, "fare_amount": 32.0}]
     earlier = [trip(**route) for route in routes] * 20
