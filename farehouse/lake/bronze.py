@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farehouse.errors import SPARK_ERRORS, describe
 from farehouse.functions.aggregates import row_count
 from farehouse.functions.months import FILE_MONTH, FILE_PREFIX, FILE_SUFFIX, Month
 from farehouse.functions.quoting import aliased, name_sql, parquet_sql, text_sql
@@ -190,8 +191,9 @@ class Bronze:
 
         It names the months whose layout needs conversion; landing such a month publishes it anew.
         """
-        layouts = find_layouts(self.spark, self.folders())
-        if not self._declaration.exists():
+        folders = self.folders()
+        layouts = find_layouts(self.spark, folders)
+        if not self._declaration.exists() or self._scan_partitions(_LINEAGE, folders) is None:
             return self._select_undeclared_sql(layouts)
         mixed = {
             self._month_of(pattern)
@@ -238,13 +240,24 @@ class Bronze:
     def _scan(self, stored: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return local_frame(self.spark, [], schema(*stored, file_year=STRING, file_month=STRING))
+        partitioned = self._scan_partitions(stored, paths)
+        if partitioned is not None:
+            return partitioned.withColumnsRenamed({"year": "file_year", "month": "file_month"})
+        files = self.spark.read.schema(stored).options(**AT_ANY_DEPTH).parquet(*paths)
+        return files.selectExpr("*", *aliased(_FOLDER_SQL))
+
+    def _scan_partitions(self, stored: StructType, paths: list[str]) -> DataFrame | None:
+        """None if subfolders such as ``day=05`` keep Spark from seeing just year and month."""
         # Declared as text, the folder values keep their leading zeros.
-        return (
-            self.spark.read.schema(schema(*stored, year=STRING, month=STRING))
-            .options(basePath=str(self.root), pathGlobFilter=DATA_FILES)
-            .parquet(*paths)
-            .withColumnsRenamed({"year": "file_year", "month": "file_month"})
-        )
+        declared = schema(*stored, year=STRING, month=STRING)
+        reader = self.spark.read.options(basePath=str(self.root), pathGlobFilter=DATA_FILES)
+        try:
+            rows = reader.schema(declared).parquet(*paths)
+        except SPARK_ERRORS as error:
+            if "[CONFLICTING_" in describe(error):
+                return None
+            raise
+        return rows if rows.columns == declared.names else None
 
     def _month_folder(self) -> Column:
         return F.substring_index(F.substr("path", F.lit(len(str(self.root)) + 2)), "/", 2)

@@ -115,7 +115,7 @@ def check_layers(
                 *flag_counts(),
             )
         )
-        account = account.join(silver, "source_file", "left")
+        account = account.join(silver, "source_file", "full")
         balances.append("silver_rows = bronze_rows AND silver_edition <=> published_at")
     for name, label in _GOLD_TRIPS.items():
         if name in layers:
@@ -123,7 +123,7 @@ def check_layers(
             revenue = F.sum("total_amount").cast("decimal(20, 2)").alias(f"{label}_revenue")
             by_file = trips.where(in_months).groupBy("source_file")
             totals = by_file.agg(row_count(f"{label}_rows"), revenue)
-            account = account.join(totals, "source_file", "left")
+            account = account.join(totals, "source_file", "full")
             balances.append(f"{label}_rows = clean_rows")
     return require_balanced(account.fillna(0), " AND ".join(balances))
 

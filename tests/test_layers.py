@@ -29,7 +29,7 @@ from farehouse.plans.reissues import apply_reissues, deliver_editions
 from farehouse.queries import analytics, audits, silver
 from farehouse.sources.tables import Tables
 from farehouse.streaming.silver import follow_bronze, follow_reissues
-from tests.building import file_of, frame, trip, values, write
+from tests.building import OLD_RECORDS, file_of, frame, trip, values, write
 from tests.comparing import assert_same
 from tests.publishing import Publisher, all_files, data_files
 
@@ -94,6 +94,23 @@ def test_adopting_changes_no_file_and_a_rerun_takes_up_new_ones(spark, tmp_path)
     assert silver.silver_trips(spark, root).count() == 7
 
 
+def test_subfolders_may_look_like_partitions_and_hold_old_layouts(spark, tmp_path):
+    foreign = tmp_path / "foreign"
+    fill_like_another_tool(foreign)
+    write(foreign / "year=2024/month=02/day=05/more.parquet", [trip()], schemas.TRIP)
+    write(foreign / "year=2024/month=03/old/batch=1/more.parquet", [trip()], OLD_RECORDS)
+    write(foreign / "year=2024/month=03/new/batch=2/more.parquet", [trip()], schemas.TRIP)
+    account = adopt_bronze(spark, str(foreign), str(tmp_path / "lake"))
+    assert values(account, "file_month", "silver_rows") == [("01", 3), ("02", 3), ("03", 3)]
+
+
+def test_rows_of_a_month_that_bronze_lacks_fail_the_check(spark, built):
+    refresh_layers(built, [SILVER])
+    built.silver.replace_files(edition(spark, 1, trip(source_file=file_of("2030-01"))))
+    with pytest.raises(CheckFailed, match="2030-01"):
+        check_layers(built, [SILVER])
+
+
 @pytest.mark.parametrize("persistent", [False, True])
 def test_a_published_view_takes_an_old_layout_that_lands_later(spark, built, publisher, persistent):
     views = Views(spark, persistent)
