@@ -22,7 +22,7 @@ VOID_TAGS = frozenset(
 )
 SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 
-CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
+CONTAINER_TAGS = frozenset("article aside body div footer form main nav section td".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Words in tags, roles, classes and ids by which pages mark what surrounds their article, the
@@ -48,11 +48,11 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Block(NamedTuple):
-    """A run of text.
+    """A run of text. Shares are of the page's unlinked words outside its furniture.
 
-    Of the page's unlinked words outside its furniture, the three shares are those in the block's
-    container, those in blocks marked more clearly as content, and, if the block is in an
-    ``<article>``, those outside that.
+    ``container_share`` is that of the block and its siblings, ``better_marked_share`` that of the
+    blocks marked more clearly as content, and ``headline_share`` that of the blocks which stand
+    ``with_headline``: in the same container as the page's top heading, or in the one that follows.
     """
 
     text: str
@@ -63,7 +63,8 @@ class Block(NamedTuple):
     furniture_mark: int
     container_share: float
     better_marked_share: float
-    outside_article_share: float
+    with_headline: int
+    headline_share: float
 
 
 class _Element(NamedTuple):
@@ -72,7 +73,7 @@ class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     container: int = 0
-    article: int = 0
+    outer_container: int = 0
     content_mark: int = UNMARKED
     furniture_mark: int = UNMARKED
     only_in_form: bool = False
@@ -80,6 +81,18 @@ class _Element(NamedTuple):
     silent: bool = False
 
 
+class _Run(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    element: _Element
+
+    @property
+    def weight(self) -> float:
+        is_furniture = self.element.furniture_mark == IN_FURNITURE
+        return 0 if is_furniture else self.words * (1 - self.link_density)
+
+
 def page_blocks(html: str | None) -> list[Block]:
     """The visible text of a page in page order. Broken markup is read as far as it makes sense."""
     reader = _BlockReader()
@@ -87,35 +100,53 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.close()
     reader.end_block()
 
-    by_container, by_article, by_mark = Counter(), Counter(), Counter()
-    for _, words, link_density, element in reader.runs:
-        unlinked = 0 if element.furniture_mark == IN_FURNITURE else words * (1 - link_density)
-        by_container[element.container] += unlinked
-        by_article[element.article] += unlinked
-        by_mark[element.content_mark] += unlinked
-    total = by_mark.total() or 1
-
-    def described(text: str, words: int, link_density: float, element: _Element) -> Block:
-        better_marked = sum(by_mark[mark] for mark in by_mark if mark > element.content_mark)
-        return Block(
-            text,
-            words,
-            link_density,
+    runs, families = reader.runs, _families(reader.runs)
+    headed = _with_headline(runs, families, reader.runs_at_end)
+    total = sum(run.weight for run in runs) or 1
+    by_family, by_mark, by_headline = Counter(), Counter(), Counter()
+    for run, family, is_headed in zip(runs, families, headed, strict=True):
+        by_family[family] += run.weight / total
+        by_mark[run.element.content_mark] += run.weight / total
+        by_headline[is_headed] += run.weight / total
+    return [
+        Block(
+            *measures,
             heading=int(element.block_tag in HEADING_TAGS) + (element.block_tag == "h1"),
             content_mark=element.content_mark,
             furniture_mark=element.furniture_mark,
-            container_share=by_container[element.container] / total,
-            better_marked_share=better_marked / total,
-            outside_article_share=1 - by_article[element.article] / total if element.article else 0,
+            container_share=by_family[family],
+            better_marked_share=sum(by_mark[n] for n in by_mark if n > element.content_mark),
+            with_headline=int(is_headed),
+            headline_share=by_headline[True],
         )
+        for (*measures, element), family, is_headed in zip(runs, families, headed, strict=True)
+    ]
+
+
+def _families(runs: list[_Run]) -> list[int]:
+    """Each run's container. One that holds a single run only serves as its paragraph."""
+    elements = [run.element for run in runs]
+    sizes = Counter(each.container for each in elements)
+    sizes.update(each.outer_container for each in elements)
+    return [e.container if sizes[e.container] > 1 else e.outer_container for e in elements]
+
 
-    return [described(*run) for run in reader.runs]
+def _with_headline(runs: list[_Run], families: list[int], ends: dict[int, int]) -> list[bool]:
+    tags = ((run.element.block_tag, place) for place, run in enumerate(runs) if run.weight)
+    tag, top = min((pair for pair in tags if pair[0] in HEADING_TAGS), default=("", None))
+    if top is None:
+        return [False] * len(runs)
+    # A lesser heading may stand in the middle of its article.
+    start, end = top if tag == "h1" else 0, ends.get(runs[top].element.container, len(runs))
+    following = families[top + 1 : top + 2]
+    return [top <= n < end or n >= start and each in following for n, each in enumerate(families)]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.runs: list[tuple[str, int, float, _Element]] = []
+        self.runs: list[_Run] = []
+        self.runs_at_end: dict[int, int] = {}
         self.stack = [_Element()]
         self.numbers = count(1)
         self.open_tags: Counter[str] = Counter()
@@ -156,14 +187,17 @@ class _BlockReader(HTMLParser):
         if words := "".join(self.pieces).split():
             text = " ".join(words)
             link_density = self.linked_chars / (len(text) - len(words) + 1)
-            self.runs.append((text, len(words), link_density, self.stack[-1]))
+            self.runs.append(_Run(text, len(words), link_density, self.stack[-1]))
         self.pieces, self.linked_chars = [], 0
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, and whatever is still open in it."""
         closed = None if self.open_tags[tag] else tag
         while closed != tag:
-            closed = self.stack.pop().tag
+            element = self.stack.pop()
+            closed = element.tag
+            if closed in CONTAINER_TAGS:
+                self.runs_at_end[element.container] = len(self.runs)
             self.open_tags[closed] -= 1
 
 
@@ -173,7 +207,7 @@ def _enter(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
         tag=tag,
         block_tag=tag if tag in BLOCK_TAGS else parent.block_tag,
         container=number if tag in CONTAINER_TAGS else parent.container,
-        article=parent.article or (number if tag == "article" else 0),
+        outer_container=parent.container if tag in CONTAINER_TAGS else parent.outer_container,
         in_link=parent.in_link or tag == "a" and "href" in attrs,
         silent=parent.silent or bool(hidden),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.frames import local_frame
 
-PAGES_PER_LAYOUT = 40
+PAGES_PER_LAYOUT = 80
 
 # How a page wraps its article, from most to least telling.
 ARTICLE_WRAPPERS = (
@@ -20,11 +20,14 @@ ARTICLE_WRAPPERS = (
     '<div class="post-body">{}</div>',
     "<main>{}</main>",
     "<div>{}</div>",
+    "<section>{}</section>",
+    "<table><tr><td>{}</td></tr></table>",
 )
+TELLING_WRAPPERS = ARTICLE_WRAPPERS[:3]
 
 
 def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """A few hundred pages as ``html`` with their ``main_text``."""
+    """About a thousand pages as ``html`` with their ``main_text``."""
     random = Random(seed)
     layouts = product(ARTICLE_WRAPPERS, (True, False), range(PAGES_PER_LAYOUT))
     pages = [_Page(random, *layout).row() for *layout, _ in layouts]
@@ -34,7 +37,8 @@ def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
 class _Page:
     def __init__(self, random: Random, wrapper: str, names_furniture: bool):
         self.random, self.wrapper, self.names_furniture = random, wrapper, names_furniture
-        self.marks_article = wrapper != ARTICLE_WRAPPERS[-1]
+        self.marks_article = wrapper in TELLING_WRAPPERS
+        self.clutter = random.uniform(0.2, 0.9)
         self.numbers = count()
         self.main_blocks: list[str] = []
 
@@ -46,11 +50,12 @@ class _Page:
             self._furniture("notice", f"<p>{self._words(8, 40)} {self._link(2)}</p>"),
             self._furniture("ad", self._words(2, 25)),
         )
-        comments = "".join(f"<div><p>{self._words(3, 50)}</p></div>" for _ in range(3))
+        comments = "".join(self._comment() for _ in range(self.random.randint(1, 6)))
         bottom = self._some(
             self._furniture("related", f"<h3>{self._words(1, 3)}</h3>{self._links(2, 5, words=9)}"),
             self._furniture("comments", f"<h3>{self._words(1, 2)}</h3>{comments}"),
             self._furniture("sidebar", f"<p>{self._words(8, 40)}</p>{self._links(2, 4)}"),
+            self._furniture("ad", self._words(2, 30)),
             self._furniture("related", self._teaser() + self._teaser()),
             f"<form><label>{self._words(2, 14)}</label><input></form>",
             self._furniture("footer", f"{self._words(3, 25)} {self._some(self._link(1))}"),
@@ -59,10 +64,11 @@ class _Page:
         return f"<html><body>{top}{article}{bottom}</body></html>", " ".join(self.main_blocks)
 
     def _article(self) -> str:
-        """A marked article may be tiny and may hold furniture; an unmarked one must stand out."""
-        headline = self._main("h1", self._words(1, 14))
-        above = self.marks_article and self.random.random() < 0.2
-        if self.marks_article and not above and self.random.random() < 0.3:
+        """An article may be tiny, lack a headline or stand below it, and hold furniture."""
+        tag = self.random.choices(["h1", "h2", "p"], weights=[8, 1, 1])[0]
+        headline = self._main(tag, self._words(1, 14))
+        above = tag != "p" and self.random.random() < 0.2
+        if self.marks_article and tag == "h1" and not above and self.random.random() < 0.3:
             summary = self._main("p", self._words(15, 40))
             headline = f"<header>{headline}{summary}<p>{self._words(2, 8)}</p></header>"
         parts = [self._paragraph] * 5
@@ -72,16 +78,16 @@ class _Page:
         else:
             parts += [self._menu, self._way_back]
         chosen = self.random.choices(parts, k=self.random.choice([1, 2, 5, 9, 14]))
-        if not self.marks_article:
+        if tag == "p":
             chosen += [self._paragraph] * 2
         section = "<div>{}</div>" if self.random.random() < 0.3 else "{}"
         body = "".join(section.format(part()) for part in chosen)
         if above:
-            return headline + self.wrapper.format(body)
+            return f"<div>{headline}</div>{self.wrapper.format(body)}"
         return self.wrapper.format(headline + body)
 
     def _paragraph(self) -> str:
-        plain, linked = self._words(20, 130), self._words(1, 8)
+        plain, linked = self._words(4, self.random.choice([12, 60, 200])), self._words(1, 6)
         self.main_blocks.append(f"{plain} {linked}")
         ending = f'<a href="/">{linked}</a>' if self.random.random() < 0.3 else linked
         return f"<p>{plain} {ending}</p>"
@@ -114,6 +120,10 @@ class _Page:
     def _way_back(self) -> str:
         return f"<p>{self._link(4)}</p>"
 
+    def _comment(self) -> str:
+        author = f"{self._link(2)} {self._words(1, 4)}"
+        return f"<div>{self._some(author)}<p>{self._words(3, 70)}</p></div>"
+
     def _teaser(self) -> str:
         return f"<article><h3>{self._link(9)}</h3><p>{self._words(2, 20)}</p></article>"
 
@@ -135,4 +145,4 @@ class _Page:
         return " ".join(f"w{next(self.numbers)}" for _ in range(self.random.randint(least, most)))
 
     def _some(self, *parts: str) -> str:
-        return "".join(part for part in parts if self.random.random() < 0.7)
+        return "".join(part for part in parts if self.random.random() < self.clutter)

@@ -44,17 +44,25 @@ class Split(NamedTuple):
     above: "Split | bool"
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 10) -> Split | bool:
+def fit_block_tree(
+    labelled: DataFrame, max_depth: int = 10, max_blocks: int = 200_000
+) -> Split | bool:
     """Learn from a small table of pages' ``html`` and ``main_text`` which blocks are main text.
 
-    A block counts as main text if its words occur there in a row. Pages with a null ``main_text``
-    are ignored, and without any labelled block the tree keeps everything.
+    A block counts as main text if its words occur there in a row, and long blocks weigh more. Pages
+    with a null ``main_text`` are ignored, and without any labelled block the tree keeps everything.
+    Of more than ``max_blocks`` blocks, a random sample of that size is used.
     """
 
     def example(block: Column, place: Column) -> Column:
         features = F.array(*(_feature(F.col("blocks"), place, each) for each in FEATURES))
         is_main = F.contains("main_text", F.concat(F.lit(" "), block["text"], F.lit(" ")))
-        return F.struct(features.alias("features"), is_main.cast("double").alias("label"))
+        return F.struct(
+            features.alias("features"),
+            is_main.cast("double").alias("label"),
+            F.sqrt(block["words"]).alias("weight"),
+            F.xxhash64(block, place).alias("ticket"),
+        )
 
     spaced = F.regexp_replace(F.concat(F.lit(" "), "main_text", F.lit(" ")), r"(?U)\s+", " ")
     pages = labelled.where("main_text IS NOT NULL").select(
@@ -64,9 +72,16 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 10) -> Split | bool:
     if examples.isEmpty():
         return True
     learner = DecisionTreeClassifier(
-        maxDepth=max_depth, maxBins=64, minInstancesPerNode=5, impurity="entropy", seed=0
+        weightCol="weight",
+        impurity="entropy",
+        maxDepth=max_depth,
+        maxBins=64,
+        minInstancesPerNode=10,
+        seed=0,
     )
-    model = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    # The fixed order also keeps MLlib's choice of thresholds from depending on the partitioning.
+    sample = examples.orderBy("ticket").limit(max_blocks)
+    model = learner.fit(sample.withColumn("features", array_to_vector("features")))
     return _read_node(model._java_obj.rootNode())
 
 

@@ -28,6 +28,8 @@ LAYOUTS = {
         <div class="ad-slot">{OTHER}</div></div><div class="widget">{OTHER}</div></div>""",
     "bare": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>All rights kept.</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Home</a></table>",
+    "paragraphs in divs": f"""<div>{MENU}</div><div><h1>Head line</h1><div>{FIRST}</div>
+        <div>Short one.</div><div>{SECOND}</div></div><div>{f"<div>{OTHER}</div>" * 3}</div>""",
     "inside a form": f"<form><nav>{MENU}</nav><article>{STORY}</article><p>{OTHER}</form>",
     "long comments": f"<article>{STORY}</article><div>{f'<div><p>{OTHER}</div>' * 12}</div>",
     "teasers": f"""<div>{STORY}</div>
