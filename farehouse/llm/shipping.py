@@ -1,6 +1,7 @@
 """Getting the library's code to the Python workers, which need not have it installed."""
 
 import io
+from contextvars import Context
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -21,7 +22,8 @@ def ship_library(spark: SparkSession) -> None:
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder = scratch_folder(spark, "farehouse")
+    # Executors that join later fetch the archive too, so it must outlive any ``scratch_scope``.
+    folder = Context().run(scratch_folder, spark, "farehouse")
     stored = folder / f"{folder.name}.zip"
     stored.write(content.getvalue())
     context.addPyFile(str(stored))
