@@ -64,7 +64,8 @@ class Commands:
         return RetryPolicy(self.args.retries, self.args.retry_pause)
 
     def init(self) -> None:
-        """Create the run log, empty or with the runs of an existing log."""
+        """Create an empty lake, whose run log may start with the runs of an existing one."""
+        self.lake.bronze.create()
         self.lake.run_log.create(self.args.history)
 
     def ingest(self) -> None:
@@ -143,7 +144,7 @@ class Commands:
             case "landing":
                 started = [landing.land_arrivals(lake, self.source, every, self.retry)]
             case "reissues":
-                started = [silver.follow_reissues(lake, self.delivered, every)]
+                started = [silver.follow_reissues(lake, self.delivered, every, self.retry)]
             case "calls":
                 started = [run_log.follow_calls(lake, self.delivered.stream("run_calls"), every)]
             case _:

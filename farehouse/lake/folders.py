@@ -50,7 +50,8 @@ class Lake:
         """The lake at ``root``, which from now on has its bronze layer at ``bronze_root``."""
         lake, bronze = cls(spark, root), Location(spark, bronze_root)
         if str(bronze) != str(lake.bronze.root):
-            require(not lake.bronze.root.exists(), f"the lake has its bronze at {lake.bronze.root}")
+            is_empty = lake.bronze.lineage().isEmpty()
+            require(is_empty, f"the lake already has trips at {lake.bronze.root}")
             lake.record("bronze").write({"root": str(bronze)})
         return cls(spark, root)
 

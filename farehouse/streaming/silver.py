@@ -12,6 +12,7 @@ from farehouse.lake import Lake
 from farehouse.operators.editions import EDITION, latest_editions, newer_editions
 from farehouse.operators.joins import keep_matching
 from farehouse.operators.runs import IS_FAILED
+from farehouse.plans.copying import RETRY, RetryPolicy
 from farehouse.plans.layers import SILVER
 from farehouse.plans.reissues import deliver_editions
 from farehouse.sources.tables import Tables
@@ -32,7 +33,7 @@ def follow_bronze(
 
 
 def follow_reissues(
-    lake: Lake, tables: Tables, every: str | None = None, **options: str
+    lake: Lake, tables: Tables, every: str | None = None, retry: RetryPolicy = RETRY, **options: str
 ) -> StreamingQuery:
     """Let each edition that arrives replace its file, unless the lake holds a later one.
 
@@ -42,7 +43,7 @@ def follow_reissues(
 
     def replace(arrived: DataFrame, _: int) -> None:
         offered, reissues = latest_editions(arrived), tables.read("trip_reissues")
-        reloads = deliver_editions(lake, keep_matching(reissues, offered), also=[SILVER])
+        reloads = deliver_editions(lake, keep_matching(reissues, offered), retry, also=[SILVER])
         require(reloads.where(IS_FAILED).isEmpty(), "an edition was not landed; see the run log")
         with lake.lock(SILVER):
             rest = newer_editions(offered, lake.silver.read())

@@ -21,6 +21,7 @@ from farehouse.plans.medallion import build_lake
 from farehouse.plans.reissues import apply_reissues
 from farehouse.queries import bronze, ingest
 from farehouse.sources.monthly_files import open_source
+from farehouse.sources.tables import Tables
 from tests.building import file_of, frame, trip, values
 from tests.comparing import assert_same, run_sql
 from tests.publishing import Publisher, data_files
@@ -200,6 +201,20 @@ def test_building_a_lake_again_adds_nothing(spark, lake, publisher):
     assert lake.run_log.read().count() == 3
 
 
+def test_building_a_lake_reads_its_source_twice(spark, lake, data_root, monkeypatch):
+    folder, rows_read = str(data_root / "sf0.001"), spark.sparkContext.accumulator(0)
+    trips = Tables(spark, folder).trips
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Tables, "trips", trips.mapInArrow(counted, trips.schema))
+    build_lake(spark, folder, str(lake.root))
+    assert rows_read.value == 2 * trips.count()
+
+
 def test_building_a_lake_fails_if_bronze_has_rows_that_the_source_has_not(spark, lake, publisher):
     publisher.publish_zones()
     ingest_month(lake, publisher.source, *JANUARY)
