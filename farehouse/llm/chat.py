@@ -1,5 +1,6 @@
 """Conversations as training examples, one per assistant turn. Only built-in functions are used."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -66,6 +67,7 @@ def expand_conversations(
     *,
     trained_role: str = "assistant",
     keep_unanswered: bool = False,
+    then: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """One example per ``trained_role`` turn: all earlier turns as context, and that turn as target.
 
@@ -73,7 +75,8 @@ def expand_conversations(
     mask as ``loss_start`` and ``loss_length`` in code points from 0. The mask covers the last
     reply's text and nothing else. ``is_last`` marks the example that holds the whole conversation.
     With ``keep_unanswered``, a conversation that ends on another role also gets that example, with
-    an empty mask.
+    an empty mask. ``then`` transforms the examples while Spark still knows that they are grouped by
+    conversation, which saves a shuffle if it aggregates them.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A null
     role or text is empty. Turns without a number come last, equal numbers are ordered by role and
@@ -81,7 +84,7 @@ def expand_conversations(
     is truncated, so a conversation must fit in one row, as its last example does.
     """
     conversations = write_conversations(turns, template, trained_role, keep_unanswered)
-    return union_all(cut_examples(part, template) for part in spread_by_length(conversations))
+    return union_all(then(cut_examples(part, template)) for part in spread_by_length(conversations))
 
 
 def write_conversations(

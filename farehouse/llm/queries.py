@@ -17,7 +17,7 @@ from farehouse.llm.minhash import Similarity
 from farehouse.llm.near_duplicates import find_near_duplicates
 from farehouse.llm.pieces import decode_pieces, encode_pieces
 from farehouse.llm.pivot_search import PivotIndex, quantised
-from farehouse.operators.frames import materialize, union_all
+from farehouse.operators.frames import materialize
 from farehouse.storage import scratch_folder
 
 SCORE_THRESHOLD = 0.3
@@ -185,14 +185,11 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     Comparing the digests with those of the input shows that formatting lost and forged nothing.
     ``formatted_chars`` is the length of all of a conversation's examples together.
     """
-    template = chat.Template()
-    written = chat.write_conversations(conversations, template, "assistant", keep_unanswered=True)
-    # Read back part by part, the examples of ordinary conversations need no further shuffle.
-    parts = (chat.cut_examples(part, template) for part in chat.spread_by_length(written))
-    return union_all(_read_back(examples, template) for examples in parts)
+    return chat.expand_conversations(conversations, keep_unanswered=True, then=_read_back)
 
 
-def _read_back(examples: DataFrame, template: chat.Template) -> DataFrame:
+def _read_back(examples: DataFrame) -> DataFrame:
+    template = chat.Template()
     reply = F.struct("n_turns", chat.trained_text(template).alias("text"))
     read_back = examples.groupBy("conv_id").agg(
         template.read_turns(F.max(F.when(F.col("is_last"), F.col("text")))).alias("turns"),
