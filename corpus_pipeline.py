@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
+
+To run it: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from farehouse.llm.queries import (
     quality_model,
     read_table,
 )
-from farehouse.operators.frames import materialize
+from farehouse.session import build_session
+from farehouse.storage import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +61,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result in the shared folder."""
+    """Apply all stages to the table ``documents``.
+
+    Each result is stored in the shared folder, and the stage's working tables are then freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stored = str(scratch_folder(spark, name) / "rows")
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(stored)
+        docs = spark.read.parquet(stored)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder to write the tokens to, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
