@@ -31,6 +31,7 @@ def encode_pieces(
     key: Sequence[str] = ("doc_id",),
     text: str = "text",
     output: str = "piece_ids",
+    confirmed: str | None = None,
 ) -> DataFrame:
     """Add ``output``: the piece ids of a segmentation of ``text``, drawn from all possible ones.
 
@@ -42,19 +43,28 @@ def encode_pieces(
     aren't normalised, unknown characters become byte pieces, and strings such as ``</s>`` are
     ordinary text. A null text gives null and an empty one no pieces; texts of any length are
     encoded whole. A null key is a key like any other. A column named ``output`` is replaced.
+
+    ``confirmed`` names a further column that tells whether the ids decode to the text again. That
+    is checked on the spot, whereas :func:`decode_pieces` would take a second worker for each task.
     """
     if sharpness < 0:
         raise ValueError("sharpness must not be negative")
     model = _share_model(docs, model_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decodes boolean")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocabulary = read_vocabulary(model.value)
         for texts, seeds in batches:
             for rows in bounded_slices(pc.binary_length(texts)):
-                yield _encode(vocabulary, texts[rows], seeds[rows].to_numpy(), sharpness)
-
-    return docs.withColumn(output, encode(text, F.xxhash64(F.lit(seed), *key)))
+                ids = _encode(vocabulary, texts[rows], seeds[rows].to_numpy(), sharpness)
+                decodes = pa.nulls(len(ids), pa.bool_())
+                if confirmed:
+                    decodes = pc.equal(_decode(vocabulary, ids), texts[rows]).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, decodes], ["ids", "decodes"])
+
+    encoded = encode(text, F.xxhash64(F.lit(seed), *key))
+    check = {confirmed: encoded["decodes"]} if confirmed else {}
+    return docs.withColumns({output: encoded["ids"]} | check)
 
 
 def decode_pieces(

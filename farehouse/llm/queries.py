@@ -15,7 +15,7 @@ from farehouse.llm.html_text import extract_main_text, fit_block_tree
 from farehouse.llm.line_chunks import remove_repeated_chunks
 from farehouse.llm.minhash import Similarity
 from farehouse.llm.near_duplicates import find_near_duplicates
-from farehouse.llm.pieces import decode_pieces, encode_pieces
+from farehouse.llm.pieces import encode_pieces
 from farehouse.llm.pivot_search import PivotIndex, quantised
 from farehouse.operators.frames import materialize
 from farehouse.storage import scratch_folder
@@ -35,12 +35,8 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """``docs`` with piece ids for texts, and ``round_trip`` where decoding restores the text."""
-    checks = {
-        "n_pieces": F.array_size("piece_ids").cast("long"),
-        "round_trip": F.col("decoded").eqNullSafe(F.col("text")),
-    }
-    decoded = decode_pieces(encode_pieces(docs), output="decoded")
-    return decoded.withColumns(checks).drop("text", "decoded")
+    encoded = encode_pieces(docs, confirmed="round_trip").drop("text")
+    return encoded.withColumn("n_pieces", F.array_size("piece_ids").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.test_physical_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +98,14 @@ def test_ids_that_no_text_gives_still_decode(spark):
     assert values(decode_pieces(rows), "text") == ["\N{REPLACEMENT CHARACTER}"]
 
 
+def test_confirming_takes_no_second_pass_and_notices_a_text_that_is_no_utf8(spark):
+    # The second text is deliberately corrupted for this test.
+    docs = spark.range(2).selectExpr("id AS doc_id", "IF(id = 0, 'a', string(X'61FF')) AS text")
+    encoded = encode_pieces(docs, confirmed="round_trip")
+    assert plan_of(encoded, "simple").count("encode(") == 1
+    assert values(encoded, "doc_id", "round_trip") == [(0, True), (1, False)]
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert decode_pieces(encode_pieces(documents(spark, []))).collect() == []
 
