@@ -19,16 +19,20 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.shipping import ship_library
 from farehouse.operators.cumulative import number_rows
-from farehouse.operators.frames import local_frame, materialize, union_all
+from farehouse.operators.frames import local_frame, materialize
+from farehouse.storage import scratch_folder
 
 PIVOT_SAMPLE = 1024
 QUERY_BLOCK_BYTES = 16 << 20
 
-# Bounds are computed in floating point. This relative margin is far above their rounding errors.
-MARGIN = 1e-9
+# Distances are stored in single precision. This relative margin is twenty times their worst error.
+MARGIN = 1e-5
 
 # Two vectors below this squared length have an inner product that fits 64 bits.
-MAX_SQUARED_LENGTH = 2.0**63 * (1 - MARGIN)
+MAX_SQUARED_LENGTH = 2.0**63 * (1 - 1e-9)
+
+# Below these squared lengths, every partial sum of an inner product is exact in the type.
+EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: np.inf}
 
 RESULT = "query_id long, rank int, vec_id long, score long"
 
@@ -80,13 +84,17 @@ class PivotIndex:
         numbered = number_rows(distinct, "number", ["vec_id", "vector"])
         ready = materialize(_with_distances(numbered, self.pivots), "queries")
         size = max(1, block_bytes // (8 * (count + width + 2)))
-        answers = [
-            self._answer(ready.where(F.col("number").between(first + 1, first + size)).toArrow(), k)
-            for first in range(0, ready.count(), size)
-        ]
-        return union_all(answers) if answers else local_frame(queries.sparkSession, [], RESULT)
-
-    def _answer(self, block: pa.Table, k: int) -> DataFrame:
+        spark, total = queries.sparkSession, ready.count()
+        if not total:
+            return local_frame(spark, [], RESULT)
+        answers = str(scratch_folder(spark, "neighbours") / "rows")
+        for first in range(0, total, size):
+            block = ready.where(F.col("number").between(first + 1, first + size))
+            self._answer(block.toArrow(), k, answers)
+        return spark.read.schema(RESULT).parquet(answers)
+
+    def _answer(self, block: pa.Table, k: int, answers: str) -> None:
+        """Add to the table ``answers``, whose plan stays one scan however many blocks there are."""
         shape = self.pivots.shape
         points = Points.of(block.combine_chunks().to_batches()[0], shape)
         shared = self.table.sparkSession.sparkContext.broadcast(points)
@@ -95,7 +103,7 @@ class PivotIndex:
             queries = shared.value
             searches = [TopK(queries, row, k) for row in range(len(queries.ids))]
             for batch in batches:
-                candidates = Points.of(batch, shape)
+                candidates = Points.of(batch, shape).narrowed_for(queries)
                 for search in searches:
                     search.offer(candidates)
             query = np.repeat(np.arange(len(searches)), [len(each.ids) for each in searches])
@@ -110,14 +118,13 @@ class PivotIndex:
 
         schema = "query long, query_id long, vec_id long, score long"
         best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-        answer = materialize(
+        (
             self.table.mapInArrow(search_partition, schema)
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k),
-            "neighbours",
+            .where(F.col("rank") <= k)
+            .write.parquet(answers, mode="append")
         )
-        shared.unpersist()
-        return answer
+        shared.destroy()
 
 
 class Points(NamedTuple):
@@ -135,6 +142,12 @@ class Points(NamedTuple):
         squares = np.square(vectors, dtype=np.float64).sum(1)
         return cls(batch["vec_id"].to_numpy(), vectors, squares, distances)
 
+    def narrowed_for(self, queries: "Points") -> "Points":
+        """The same points in the fastest type that keeps their products with ``queries`` exact."""
+        longest = max(self.squares.max(initial=0), queries.squares.max())
+        exact = next(kind for kind, limit in EXACT_BELOW.items() if longest < limit)
+        return self._replace(vectors=self.vectors.astype(exact))
+
 
 class TopK:
     """The best candidates so far for one query, and how many had to be ``scored`` to find them."""
@@ -145,16 +158,18 @@ class TopK:
         self.scored = 0
 
     def offer(self, candidates: Points) -> None:
-        """Score ``candidates`` from the highest bound down, in steps that double in size."""
+        """Score ``candidates`` from the highest bound down, in steps that grow fourfold."""
         bounds = self._upper_bounds(candidates)
-        own_id, vector = self.queries.ids[self.row], self.queries.vectors[self.row]
+        own_id = self.queries.ids[self.row]
+        vector = self.queries.vectors[self.row].astype(candidates.vectors.dtype)
         rows = np.flatnonzero((bounds >= self._bar) & (candidates.ids != own_id))
         rows = rows[np.argsort(-bounds[rows])]
         step = 4 * self.k
         while len(rows) and bounds[rows[0]] >= self._bar:
             now, rows = rows[:step], rows[step:]
-            self._merge(candidates.ids[now], candidates.vectors[now] @ vector)
-            step *= 2
+            scores = candidates.vectors.take(now, axis=0) @ vector
+            self._merge(candidates.ids[now], scores.astype(np.int64))
+            step *= 4
 
     @property
     def _bar(self) -> int | float:
@@ -162,12 +177,11 @@ class TopK:
         return self.scores[-1] if len(self.scores) == self.k else -np.inf
 
     def _upper_bounds(self, candidates: Points) -> np.ndarray:
-        own = self.queries.distances[:, self.row]
-        nearest = np.zeros(len(candidates.ids))
-        for theirs, distance in zip(candidates.distances, own, strict=True):
-            np.maximum(nearest, np.abs(theirs - distance), out=nearest)
+        own = self.queries.distances[:, self.row, None]
+        gaps = candidates.distances - own
+        nearest = np.abs(gaps, out=gaps).max(0).astype(np.float64)
         squares = self.queries.squares[self.row] + candidates.squares
-        return (squares - nearest**2) / 2 + MARGIN * (squares + own.max() ** 2)
+        return (squares - nearest**2) / 2 + MARGIN * (squares + float(own.max()) ** 2)
 
     def _merge(self, ids: np.ndarray, scores: np.ndarray) -> None:
         self.scored += len(ids)
@@ -189,12 +203,12 @@ def _with_width(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def distances(vectors: pa.Array) -> pa.Array:
         points = _matrix(vectors, pivots.shape[1]).astype(np.float64)
         table = np.column_stack([np.linalg.norm(points - pivot, axis=1) for pivot in pivots])
         offsets = np.arange(len(points) + 1, dtype=np.int32) * len(pivots)
-        return pa.ListArray.from_arrays(offsets, table.ravel())
+        return pa.ListArray.from_arrays(offsets, table.astype(np.float32).ravel())
 
     return rows.withColumn("distances", distances("vector"))
 

@@ -35,9 +35,19 @@ def clustered(count: int) -> np.ndarray:
     [
         clustered(600),
         np.random.default_rng(1).integers(-1, 2, (600, 3)),
+        10**4 + np.random.default_rng(2).integers(-2, 3, (600, 4)),
         10**9 + np.random.default_rng(2).integers(-2, 3, (600, 4)),
+        np.array([[3, 1] if n % 20 == 0 else [10**9 + n % 7, n % 5] for n in range(600)]),
+        np.outer(np.random.default_rng(3).integers(10**8, 10**8 + 50, 600), [3, 4]),
+    ],
+    ids=[
+        "clustered",
+        "full of ties",
+        "scores beyond floats",
+        "scores beyond doubles",
+        "short queries and long candidates",
+        "on a line, where bounds are tight",
     ],
-    ids=["clustered", "full of ties", "scores beyond doubles"],
 )
 def test_search_is_exact_across_partitions_and_query_blocks(spark, vectors):
     rows = local_frame(spark, enumerate(vectors.tolist()), VECTORS).repartition(3)
