@@ -16,6 +16,10 @@ FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 WINDOW = int(FILTER_WIDTHS.max())
 WORDS_AT_ONCE = 1 << 16
 
+# Max pooling keeps each filter's runner-up too (Kalchbrenner and others, 2014). With the maximum
+# alone, a stray word that happens to look offensive would count as much as repeated abuse.
+PEAKS = 2
+
 # A word's embedding is the sum of four slots: two for the word, so that one collision can't pass
 # for it, and two for its first letters, which let unseen inflections of a known stem count.
 STEM_LENGTHS = (4, 5)
@@ -38,7 +42,7 @@ class Convolution:
         self.weights: Weights = {
             "filters": (random.normal(0, 0.3, self.reach.shape) * self.reach).astype(np.float32),
             "filter_bias": np.zeros(filters, np.float32),
-            "output": random.normal(0, 0.3, filters).astype(np.float32),
+            "output": random.normal(0, 0.3, (PEAKS, filters)).astype(np.float32),
             "output_bias": np.full(1, -3, np.float32),
         }
 
@@ -82,14 +86,14 @@ class Convolution:
         self.embeddings[PADDING] = 0
         self.weights["filters"][0, 0] = 1.5
         self.weights["filter_bias"][0] = -0.5
-        self.weights["output"][0] = 1.5
+        self.weights["output"][:, 0] = 1.5
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. Null counts as empty."""
         slots, codes_by_text = word_slots(texts)
         vectors = self._embed(slots)
         pooled = [self._pool(vectors, codes)[0] for codes in codes_by_text]
-        return self._probabilities(np.reshape(pooled, (len(texts), len(FILTER_WIDTHS))))
+        return self._probabilities(np.reshape(pooled, (len(texts), PEAKS, len(FILTER_WIDTHS))))
 
     def gradients(
         self, documents: list[np.ndarray], labels: np.ndarray
@@ -102,16 +106,16 @@ class Convolution:
         for slots in documents:
             peaks, starts = self._pool(self._embed(slots), np.arange(len(slots)))
             pooled.append(peaks)
-            winners.append(slots[starts[:, None] + np.arange(WINDOW)])
+            winners.append(slots[starts[..., None] + np.arange(WINDOW)])
         pooled, winners = np.array(pooled), np.array(winners)
         errors = (self._probabilities(pooled) - labels) / len(labels)
-        at_filter = errors[:, None] * self.weights["output"] * (pooled > 0)
+        at_filter = errors[:, None, None] * self.weights["output"] * (pooled > 0)
         windows = self._embed(winners).reshape(*pooled.shape, -1)
         at_window = at_filter[..., None] * self.weights["filters"]
         gradients = {
-            "filters": (at_filter[..., None] * windows).sum(0) * self.reach,
-            "filter_bias": at_filter.sum(0),
-            "output": errors @ pooled,
+            "filters": (at_filter[..., None] * windows).sum((0, 1)) * self.reach,
+            "filter_bias": at_filter.sum((0, 1)),
+            "output": np.tensordot(errors, pooled, 1),
             "output_bias": errors.sum(keepdims=True),
         }
         return gradients, winners, at_window.reshape(*pooled.shape, WINDOW, 1, DIMENSIONS)
@@ -120,19 +124,24 @@ class Convolution:
         return self.embeddings.take(np.moveaxis(slots, -1, 0), axis=0).sum(0, dtype=np.float32)
 
     def _pool(self, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest rectified response to ``vectors[codes]``, and where it starts."""
-        peaks, starts = np.zeros(len(FILTER_WIDTHS), np.float32), np.zeros(len(FILTER_WIDTHS), int)
+        """Each filter's highest rectified responses to ``vectors[codes]``, and their starts."""
+        filters = np.arange(len(FILTER_WIDTHS))
+        peaks, starts = [], []
         for first in range(0, len(codes) - WINDOW + 1, WORDS_AT_ONCE):
             words = vectors.take(codes[first : first + WORDS_AT_ONCE + WINDOW - 1], axis=0)
             windows = sliding_window_view(words.ravel(), WINDOW * DIMENSIONS)[::DIMENSIONS]
             responses = self.weights["filters"] @ windows.copy().T
-            highest = responses.max(1) + self.weights["filter_bias"]
-            starts = np.where(highest > peaks, first + responses.argmax(1), starts)
-            peaks = np.maximum(peaks, highest)
-        return peaks, starts
+            for _ in range(PEAKS):
+                best = responses.argmax(1)
+                peaks.append(responses[filters, best] + self.weights["filter_bias"])
+                starts.append(first + best)
+                responses[filters, best] = -np.inf
+        peaks, starts = np.maximum(peaks, 0), np.array(starts)
+        highest = np.argsort(-peaks, axis=0, kind="stable")[:PEAKS]
+        return peaks[highest, filters], starts[highest, filters]
 
     def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
-        logits = (pooled * self.weights["output"]).sum(1, dtype=np.float64)
+        logits = (pooled * self.weights["output"]).sum((1, 2), dtype=np.float64)
         return sigmoid(logits + self.weights["output_bias"])
 
 

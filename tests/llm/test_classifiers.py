@@ -110,6 +110,16 @@ def test_one_word_at_the_end_of_a_very_long_text_counts():
     assert clean < 0.3 < toxic
 
 
+def test_a_stray_word_is_told_from_repeated_abuse_however_far_apart():
+    def text(n: int) -> str:
+        return "blargh " * (n % 8 < 3) + prose(n, 40) + " blargh" * (n % 8 < 2)
+
+    model = Convolution.fit(pa.array(map(text, range(800))), np.arange(800) % 8 < 2)
+    long = "blargh" + f" {prose(3, 40)}" * 4_000
+    once, twice = model.score(pa.array([long, f"{long} blargh"]))
+    assert once < 0.3 < twice
+
+
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
 def test_odd_rows_can_be_learned_from_and_scored(spark, fit, score):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
