@@ -41,6 +41,9 @@ AREA_WORDS = frozenset("content main".split())
 UNMARKED, IN_AREA, IN_ARTICLE = 0, 1, 2
 IN_ARTICLE_HEADER, IN_FURNITURE = 1, 2
 
+# More words than a site's name and motto come to.
+LEAST_WRAPPED_WORDS = 50
+
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*|\S*[-_]with[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -76,6 +79,7 @@ class _Element(NamedTuple):
     outer_container: int = 0
     content_mark: int = UNMARKED
     furniture_mark: int = UNMARKED
+    marked_by: int = 0
     only_in_form: bool = False
     in_link: bool = False
     silent: bool = False
@@ -87,18 +91,25 @@ class _Run(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+    @property
+    def furniture(self) -> int | None:
+        """The number of the innermost element that makes this run furniture, if there is one."""
+        return self.element.marked_by if self.element.furniture_mark == IN_FURNITURE else None
+
     @property
     def weight(self) -> float:
-        is_furniture = self.element.furniture_mark == IN_FURNITURE
-        return 0 if is_furniture else self.words * (1 - self.link_density)
+        return 0 if self.furniture else self.unlinked_words
 
 
 def page_blocks(html: str | None) -> list[Block]:
     """The visible text of a page in page order. Broken markup is read as far as it makes sense."""
-    reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
-    reader.close()
-    reader.end_block()
+    reader = _read(html or "")
+    if wrapper := _mistaken_furniture(reader.runs):
+        reader = _read(html, wrapper)
 
     runs, families = reader.runs, _families(reader.runs)
     headed = _with_headline(runs, families, reader.runs_at_end)
@@ -123,6 +134,30 @@ def page_blocks(html: str | None) -> list[Block]:
     ]
 
 
+def _read(html: str, wrapper: int | None = None) -> "_BlockReader":
+    reader = _BlockReader(wrapper)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    reader.close()
+    reader.end_block()
+    return reader
+
+
+def _mistaken_furniture(runs: list[_Run]) -> int | None:
+    """The element that looks like furniture, yet holds the headline and most of the page's text.
+
+    Pages wrap their article in names such as ``sidebar-left`` or ``comments-open``, and forget to
+    end their header. The page must have no other candidate for its article.
+    """
+    headed = {run.furniture for run in runs if run.element.block_tag == "h1" and run.unlinked_words}
+    if None in headed or any(run.weight and run.element.content_mark for run in runs):
+        return None
+    words = Counter()
+    for run in runs:
+        words[run.furniture] += run.unlinked_words
+    enough = max(LEAST_WRAPPED_WORDS, words.total() / 2)
+    return next((element for element in headed if words[element] > enough), None)
+
+
 def _families(runs: list[_Run]) -> list[int]:
     """Each run's container. One that holds a single run only serves as its paragraph."""
     elements = [run.element for run in runs]
@@ -143,8 +178,11 @@ def _with_headline(runs: list[_Run], families: list[int], ends: dict[int, int])
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """Numbers the elements from 1. The one numbered ``wrapper`` is never taken for furniture."""
+
+    def __init__(self, wrapper: int | None) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrapper = wrapper
         self.runs: list[_Run] = []
         self.runs_at_end: dict[int, int] = {}
         self.stack = [_Element()]
@@ -162,7 +200,11 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID_TAGS:
-            self.stack.append(_enter(self.stack[-1], tag, dict(attrs), next(self.numbers)))
+            number = next(self.numbers)
+            element = _enter(self.stack[-1], tag, dict(attrs), number)
+            if number == self.wrapper:
+                element = element._replace(furniture_mark=UNMARKED, only_in_form=False)
+            self.stack.append(element)
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -213,7 +255,7 @@ def _enter(parent: _Element, tag: str, attrs: dict, number: int) -> _Element:
     )
     if tag not in BLOCK_TAGS or tag in ("html", "body"):
         return element
-    return _marked(element, {tag} | _naming_words(tag, attrs))
+    return _marked(element, {tag} | _naming_words(tag, attrs), number)
 
 
 def _naming_words(tag: str, attrs: dict) -> set[str]:
@@ -223,17 +265,20 @@ def _naming_words(tag: str, attrs: dict) -> set[str]:
     return {part.lower() for part in _NAME_PART.findall(names)}
 
 
-def _marked(element: _Element, words: set[str]) -> _Element:
+def _marked(element: _Element, words: set[str], number: int) -> _Element:
     """Furniture passes on to all that it holds, but some sites put the whole page in a form."""
     if element.tag == "main":
         mark = max(element.content_mark, IN_AREA)
         return element._replace(content_mark=mark, furniture_mark=UNMARKED, only_in_form=False)
     if words & FURNITURE_WORDS:
         only_in_form = element.tag == "form" and element.furniture_mark == UNMARKED
-        return element._replace(furniture_mark=IN_FURNITURE, only_in_form=only_in_form)
+        return element._replace(
+            furniture_mark=IN_FURNITURE, marked_by=number, only_in_form=only_in_form
+        )
     if "header" in words:
-        mark = IN_ARTICLE_HEADER if element.content_mark or words & ARTICLE_WORDS else IN_FURNITURE
-        return element._replace(furniture_mark=max(element.furniture_mark, mark))
+        if element.content_mark or words & ARTICLE_WORDS:
+            return element._replace(furniture_mark=max(element.furniture_mark, IN_ARTICLE_HEADER))
+        return element._replace(furniture_mark=IN_FURNITURE, marked_by=number)
     if words & ARTICLE_WORDS:
         furniture_mark = UNMARKED if element.only_in_form else element.furniture_mark
         return element._replace(content_mark=IN_ARTICLE, furniture_mark=furniture_mark)

@@ -31,6 +31,12 @@ LAYOUTS = {
     "paragraphs in divs": f"""<div>{MENU}</div><div><h1>Head line</h1><div>{FIRST}</div>
         <div>Short one.</div><div>{SECOND}</div></div><div>{f"<div>{OTHER}</div>" * 3}</div>""",
     "inside a form": f"<form><nav>{MENU}</nav><article>{STORY}</article><p>{OTHER}</form>",
+    "wrapper named after its sidebar": f"""<nav>{MENU}</nav><div class="layout sidebar-left">
+        <article>{STORY}</article><div class="sidebar">{OTHER}</div></div>""",
+    "article that is open to comments": f"""<div class="masthead"><h1>Daily Owl</h1></div>
+        <article class="comments-open">{STORY}<div id="comments">{OTHER}</div></article>""",
+    "bare inside a form": f"<form><div>{MENU}</div><div>{STORY}</div><footer>{OTHER}</form>",
+    "header without an end": f"<header>{MENU}<div>{STORY}</div><footer>{OTHER}</footer>",
     "long comments": f"<article>{STORY}</article><div>{f'<div><p>{OTHER}</div>' * 12}</div>",
     "teasers": f"""<div>{STORY}</div>
         <div><article><h3><a href="/">Next</a></h3>Read on</article></div>""",
@@ -60,6 +66,8 @@ def test_references_white_space_and_odd_pages(spark, tree):
         None: "",
         "": "",
         f"<nav>{MENU}</nav><footer>{OTHER}</footer>": "",
+        f"<header><h1>Daily Owl</h1><p>{OTHER}</header><nav>{MENU}</nav>": "",
+        f"<header><h1>Daily Owl</h1><p>{FIRST}</header><article>Brief</article>": "Brief",
         "<article><p> a&amp;amp;b\n\t&#x1F600;&nbsp;c<b>d</b>e<br>f": "a&amp;b 😀 cde f",
         "<article>&lt;p&gt;": "<p>",
         f"<article>&#{'9' * 5_000}; <![odd]> 1 < 2": "\N{REPLACEMENT CHARACTER} 1 < 2",
