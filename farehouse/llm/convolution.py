@@ -63,11 +63,17 @@ class Convolution:
             batch = [slots[codes] for slots, codes in (documents[row] for row in rows)]
             gradients, slots, slot_gradients = model.gradients(batch, labels[rows])
             optimiser.update(gradients)
-            np.subtract.at(model.embeddings, slots, 0.05 * slot_gradients)
-            model.embeddings[PADDING] = 0
+            model._move_embeddings(slots, -0.05 * slot_gradients)
         model.embeddings = model.embeddings.astype(np.float16)
         return model
 
+    def _move_embeddings(self, slots: np.ndarray, steps: np.ndarray) -> None:
+        """Add ``steps`` to ``slots``. NumPy scatters fast only in flat arrays of a single type."""
+        cells = slots[..., None] * DIMENSIONS + np.arange(DIMENSIONS)
+        amounts = np.broadcast_to(steps.astype(np.float32), cells.shape)
+        np.add.at(self.embeddings.ravel(), cells.ravel(), amounts.ravel())
+        self.embeddings[PADDING] = 0
+
     def _start_from_counts(self, documents: list[tuple], labels: np.ndarray) -> None:
         """Let the first dimension and filter start out as a detector of telling words.
 
