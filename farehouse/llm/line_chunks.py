@@ -2,7 +2,9 @@
 
 Cutting texts every n lines would cut the same passage differently wherever it stands. Here the
 lines themselves decide where chunks end, so a passage falls into the same chunks in every document,
-apart from the few lines at its ends. A line that repeats on its own, such as a heading, stays.
+apart from the few lines at its ends. A window of two non-blank lines, rolled over every line,
+extends a match to those ends and finds the passages too short to hold a chunk. A line that repeats
+on its own, such as a heading, stays.
 """
 
 from collections.abc import Callable
@@ -15,7 +17,7 @@ from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.frames import materialize
 from farehouse.operators.joins import join_lookup
 
-TWO_FILLED_LINES = r"\A\s*+[^\n]*+\n\s*+\S"
+WORD = r"\S+"
 
 
 def line_chunks(text: Column | str) -> Column:
@@ -36,23 +38,24 @@ def line_chunks(text: Column | str) -> Column:
 def remove_repeated_chunks(
     docs: DataFrame, digest: Callable[[str], Column] = F.xxhash64
 ) -> DataFrame:
-    """Remove from ``text`` each chunk of two or more non-blank lines that has occurred before.
+    """Remove from ``text`` each passage of two or more non-blank lines that has occurred before.
 
     The first occurrence, by ``doc_id`` (null last) and then by position, stays. ``digest`` only
-    nominates chunks; one is removed after its bytes have been found equal to those that stay. Adds
-    ``removed_chunks`` and ``removed_lines``, in place of any columns of those names.
+    nominates lines; one is removed after its bytes have been found equal to those that stay. Blank
+    lines around a passage go only as part of a repeated chunk. Adds ``removed_chunks`` (removed in
+    whole or in part) and ``removed_lines``, in place of any columns of those names.
 
     Every row is returned with its other columns. A null text stays null, one that loses all its
     chunks becomes empty, and texts of any length are processed whole. Rows that agree in id and
     text are one document and get the same result.
     """
     cuts = F.col("cuts")
-    removed_lines = F.aggregate(cuts["lines"], F.lit(0), lambda total, lines: total + lines)
+    removed_chunks = F.array_size(F.array_distinct(cuts["chunk"]))
     return unpacked(
         _with_cuts(docs, digest),
         text=_cut_text(),
-        removed_chunks=F.coalesce(F.array_size(cuts), F.lit(0)).cast("long"),
-        removed_lines=F.coalesce(removed_lines, F.lit(0)).cast("long"),
+        removed_chunks=F.coalesce(removed_chunks, F.lit(0)).cast("long"),
+        removed_lines=F.coalesce(F.array_size(cuts), F.lit(0)).cast("long"),
     )
 
 
@@ -64,31 +67,37 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def _with_cuts(docs: DataFrame, digest: Callable[[str], Column]) -> DataFrame:
-    """The packed rows, with the ``position`` and ``lines`` of each chunk to remove in ``cuts``.
+    """The packed rows, with the ``position`` and ``chunk`` of each line to remove in ``cuts``.
 
-    Only digests are shuffled to find the repeats. The bytes follow for those alone.
+    Chunks and windows overlap, so they are compared by the originals of their lines. That is as
+    exact as comparing their bytes, and spares shuffling a line for every span that it lies in.
     """
     document = F.struct(
         F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
-    chunks = (
-        docs.select(document.alias("document"), "text")
-        .select("document", F.posexplode(line_chunks("text")).alias("position", "chunk"))
-        .where(F.col("chunk").rlike(TWO_FILLED_LINES))
-        .select(F.struct("document", "position").alias("place"), "chunk")
-        .withColumn("digest", digest("chunk"))
+    line = F.struct("place.position", "chunk", "chunk_size", "words", "original")
+    span = F.col("span")
+    spans = materialize(
+        _repeated_lines(docs.select(document.alias("document"), "text"), digest)
+        .groupBy("place.document")
+        .agg(F.sort_array(F.collect_set(line)).alias("lines"))
+        .select("document", F.explode(_spans(F.col("lines"))).alias("span"))
+        .where(_is_passage(span))
+        .select(
+            F.struct("document", span[0]["position"].alias("position")).alias("place"),
+            span["original"].alias("content"),
+            span["chunk"].alias("chunks"),
+        ),
+        "spans",
     )
-    counts = chunks.groupBy("digest").count()
-    repeats = materialize(counts.where("count > 1").select("digest"), "repeats")
-    likely = chunks.where(BloomFilter.of(repeats).might_contain("digest"))
-    repeated = likely.join(growing(repeats), "digest", "left_semi")
-    suspects = materialize(repeated.drop("digest"), "suspects")
 
-    firsts = suspects.groupBy("chunk").agg(F.min("place").alias("first"))
-    cut = F.struct("place.position", F.size(F.split("chunk", "\n")).alias("lines"))
+    firsts = spans.groupBy("content").agg(F.min("place").alias("first"))
+    past_first = F.col("place.position") >= F.col("first.position") + F.size("content")
+    cut = F.struct((F.col("place.position") + F.col("offset")).alias("position"), "chunk")
     cuts = (
-        join_lookup(suspects, firsts, ["chunk"], "inner")
-        .where("place <> first")
+        join_lookup(spans, firsts, ["content"], "inner")
+        .where((F.col("place.document") != F.col("first.document")) | past_first)
+        .select("place", F.posexplode("chunks").alias("offset", "chunk"))
         .groupBy("place.document")
         .agg(F.collect_set(cut).alias("cuts"))
     )
@@ -96,6 +105,66 @@ def _with_cuts(docs: DataFrame, digest: Callable[[str], Column]) -> DataFrame:
     return packed(docs, document=document).join(growing(stored), "document", "left")
 
 
+def _repeated_lines(texts: DataFrame, digest: Callable[[str], Column]) -> DataFrame:
+    """The lines whose digest repeats, with the first place that has their bytes as ``original``.
+
+    Only digests are shuffled to find the repeats. The bytes follow for those alone.
+    """
+    every_line = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    counts = every_line.groupBy(digest("line").alias("digest")).count()
+    repeats = materialize(counts.where("count > 1").select("digest"), "repeats")
+    likely = (
+        texts.select("document", F.posexplode(_chunked_lines("text")).alias("position", "entry"))
+        .select(F.struct("document", "position").alias("place"), "entry.*")
+        .withColumn("digest", digest("line"))
+        .where(BloomFilter.of(repeats).might_contain("digest"))
+    )
+    repeated = likely.join(growing(repeats), "digest", "left_semi")
+    suspects = materialize(repeated.drop("digest"), "suspects")
+    originals = (
+        suspects.groupBy("line")
+        .agg(F.min("place").alias("original"))
+        .withColumn("words", F.regexp_count("line", F.lit(WORD)))
+    )
+    return join_lookup(suspects, originals, ["line"], "inner").drop("line")
+
+
+def _chunked_lines(text: Column | str) -> Column:
+    """Each ``line`` with the number of its ``chunk`` and, if it opens that, the ``chunk_size``."""
+
+    def entries(lines: Column, chunk: Column) -> Column:
+        def entry(line: Column, offset: Column) -> Column:
+            size = F.when(offset == 0, F.size(lines))
+            return F.struct(line.alias("line"), chunk.alias("chunk"), size.alias("chunk_size"))
+
+        return F.transform(lines, entry)
+
+    chunks = F.transform(line_chunks(text), lambda chunk: F.split(chunk, "\n"))
+    return F.flatten(F.transform(chunks, entries))
+
+
+def _spans(lines: Column) -> Column:
+    """The chunks and windows that lie wholly within a document's repeated ``lines``.
+
+    A window reaches from one non-blank line to the next, so windows cover any repeated passage.
+    """
+
+    def span(start: Column, end: Column) -> Column:
+        unbroken = F.get(lines, end)["position"] - lines[start]["position"] == end - start
+        return F.when(unbroken, F.slice(lines, start + 1, end - start + 1))
+
+    def windows(filled: Column) -> Column:
+        return F.transform(filled, lambda start, n: span(start, F.get(filled, n + 1)))
+
+    chunks = F.transform(lines, lambda line, n: span(n, n + line["chunk_size"] - 1))
+    filled = F.array_compact(F.transform(lines, lambda line, n: F.when(line["words"] > 0, n)))
+    return F.array_compact(F.concat(chunks, _let(filled, windows)))
+
+
+def _is_passage(span: Column) -> Column:
+    return F.size(F.array_remove(span["words"], 0)) >= 2
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where it is used for every element."""
     return F.transform(F.array(value), lambda named: body(named))[0]
@@ -126,9 +195,9 @@ def _split_at_minima(lines: Column, rolling: Column) -> Column:
 
 
 def _cut_text() -> Column:
-    def rejoin(chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), "cuts.position")
-        return F.array_join(F.transform(F.sort_array(kept), lambda place: chunks[place]), "\n")
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cuts.position")
+        return F.array_join(F.transform(F.sort_array(kept), lambda place: lines[place]), "\n")
 
     text = F.col("row.text")
-    return F.when(F.col("cuts").isNull(), text).otherwise(_let(line_chunks(text), rejoin))
+    return F.when(F.col("cuts").isNull(), text).otherwise(_let(F.split(text, "\n"), rejoin))

@@ -1,4 +1,4 @@
-"""Chunk boundaries by their properties, and removal against a plain pass over all chunks."""
+"""Chunk boundaries by their properties, and removal against a plain search for all repeats."""
 
 from random import Random
 
@@ -27,15 +27,30 @@ def chunks_of(docs) -> list[tuple[int, list[str] | None]]:
     return values(docs.withColumn("chunks", line_chunks("text")), "doc_id", "chunks")
 
 
+def is_passage(lines: list[str]) -> bool:
+    return sum(bool(line.strip()) for line in lines) >= 2
+
+
 def brute_force(docs) -> list[tuple]:
-    seen, results = set(), []
+    """Compares all chunks, and all runs of lines of any length without a blank line at an end."""
+    seen, runs, results = set(), {}, []
     for doc_id, chunks in chunks_of(docs):
-        kept = []
-        for chunk in chunks or ():
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
+        lines, chunk_of, gone = [], [], set()
+        for number, chunk in enumerate(chunks or ()):
+            own = chunk.split("\n")
+            if chunk in seen and is_passage(own):
+                gone.update(range(len(lines), len(lines) + len(own)))
             seen.add(chunk)
-        results.append((doc_id, chunks and "\n".join(kept), len(chunks or ()) - len(kept)))
+            lines += own
+            chunk_of += [number] * len(own)
+        for start in (n for n, line in enumerate(lines) if line.strip()):
+            longer = runs
+            for end, line in enumerate(lines[start:], start + 1):
+                first_end, longer = longer.setdefault(line, ((doc_id, end), {}))
+                if line.strip() and first_end <= (doc_id, start) and is_passage(lines[start:end]):
+                    gone.update(range(start, end))
+        kept = "\n".join(line for n, line in enumerate(lines) if n not in gone)
+        results.append((doc_id, chunks and kept, len({chunk_of[n] for n in gone})))
     return results
 
 
@@ -59,6 +74,26 @@ def test_a_passage_goes_wherever_it_stands_and_own_lines_stay(spark):
         assert not lines & set(PASSAGE.split("\n")[8:-8])
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n \n"], ids=["adjacent", "spaced"])
+def test_short_passages_go_whole_wherever_they_stand(spark, gap):
+    # The passages are made up for the test: 2 to 6 lines, and 60 words in all.
+    texts, expected = [], []
+    for size in range(2, 7):
+        passage = gap.join(prose(10 * size + n, 60 // size) for n in range(size))
+        for copy in range(16):
+            own, before = own_lines(len(texts), copy // 4 + copy % 4), copy // 4
+            texts.append("\n".join([*own[:before], passage, *own[before:]]))
+            expected.append("\n".join(own) if copy else passage)
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert values(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_lines_must_repeat_together_and_clear_of_their_first_occurrence(spark):
+    texts = ["a\nb\nc", "c\na", "a\nown\nb", "d\ne\nf\nd\ne", "g\ng\ng\ng\ng"]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert values(cleaned, "doc_id", "text") == list(enumerate([*texts[:3], "d\ne\nf", "g\ng"]))
+
+
 @pytest.mark.parametrize("digest", [F.xxhash64, F.length], ids=["xxhash", "colliding"])
 def test_only_chunks_with_equal_bytes_are_removed(spark, digest):
     draw = Random(1)
