@@ -4,7 +4,7 @@ Cutting texts every n lines would cut the same passage differently wherever it s
 lines themselves decide where chunks end, so a passage falls into the same chunks in every document,
 apart from the few lines at its ends. A window of two non-blank lines, rolled over every line,
 extends a match to those ends and finds the passages too short to hold a chunk. A line that repeats
-on its own, such as a heading, stays.
+on its own goes if it is as long as a paragraph. A short one, such as a heading, stays.
 """
 
 from collections.abc import Callable
@@ -18,6 +18,7 @@ from farehouse.operators.frames import materialize
 from farehouse.operators.joins import join_lookup
 
 WORD = r"\S+"
+SHORT_LINE_WORDS = 50
 
 
 def line_chunks(text: Column | str) -> Column:
@@ -38,7 +39,9 @@ def line_chunks(text: Column | str) -> Column:
 def remove_repeated_chunks(
     docs: DataFrame, digest: Callable[[str], Column] = F.xxhash64
 ) -> DataFrame:
-    """Remove from ``text`` each passage of two or more non-blank lines that has occurred before.
+    """Remove from ``text`` each passage that has occurred before.
+
+    A passage has two or more non-blank lines, or one of over ``SHORT_LINE_WORDS`` words.
 
     The first occurrence, by ``doc_id`` (null last) and then by position, stays. ``digest`` only
     nominates lines; one is removed after its bytes have been found equal to those that stay. Blank
@@ -144,9 +147,10 @@ def _chunked_lines(text: Column | str) -> Column:
 
 
 def _spans(lines: Column) -> Column:
-    """The chunks and windows that lie wholly within a document's repeated ``lines``.
+    """The chunks, windows and long lines that lie wholly within a document's repeated ``lines``.
 
-    A window reaches from one non-blank line to the next, so windows cover any repeated passage.
+    A window reaches from one non-blank line to the next, so windows cover any repeated passage of
+    several lines. A long line is also a span of its own, whatever chunk it lies in.
     """
 
     def span(start: Column, end: Column) -> Column:
@@ -158,11 +162,16 @@ def _spans(lines: Column) -> Column:
 
     chunks = F.transform(lines, lambda line, n: span(n, n + line["chunk_size"] - 1))
     filled = F.array_compact(F.transform(lines, lambda line, n: F.when(line["words"] > 0, n)))
-    return F.array_compact(F.concat(chunks, _let(filled, windows)))
+    long_lines = F.transform(F.filter(lines, _is_long), lambda line: F.array(line))
+    return F.array_compact(F.concat(chunks, _let(filled, windows), long_lines))
+
+
+def _is_long(line: Column) -> Column:
+    return line["words"] > SHORT_LINE_WORDS
 
 
 def _is_passage(span: Column) -> Column:
-    return F.size(F.array_remove(span["words"], 0)) >= 2
+    return (F.size(F.array_remove(span["words"], 0)) >= 2) | F.exists(span, _is_long)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -28,7 +28,7 @@ def chunks_of(docs) -> list[tuple[int, list[str] | None]]:
 
 
 def is_passage(lines: list[str]) -> bool:
-    return sum(bool(line.strip()) for line in lines) >= 2
+    return sum(bool(line.strip()) for line in lines) >= 2 or len(" ".join(lines).split()) > 50
 
 
 def brute_force(docs) -> list[tuple]:
@@ -88,6 +88,23 @@ def test_short_passages_go_whole_wherever_they_stand(spark, gap):
     assert values(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_a_line_of_over_fifty_words_goes_on_its_own_and_a_shorter_one_stays(spark):
+    # The lines are made up for the test.
+    texts, expected = [], []
+    for words in (3, 50, 51, 700):
+        line = prose(words, words)
+        for copy, layout in enumerate([".x.", "x", "x.", ".x", "...x...", ".x.x."]):
+            own = own_lines(len(texts), len(layout))
+            lines = [line if mark == "x" else own[n] for n, mark in enumerate(layout)]
+            texts.append("\n".join(lines))
+            goes = copy > 0 and words > 50
+            expected.append("\n".join(kept for kept in lines if kept != line or not goes))
+    docs = documents(spark, enumerate(texts))
+    assert values(remove_repeated_chunks(docs), "doc_id", "text") == list(enumerate(expected))
+    left = [(doc_id, text) for doc_id, text in enumerate(expected) if text]
+    assert values(without_repeated_chunks(docs), "doc_id", "text") == left
+
+
 def test_lines_must_repeat_together_and_clear_of_their_first_occurrence(spark):
     texts = ["a\nb\nc", "c\na", "a\nown\nb", "d\ne\nf\nd\ne", "g\ng\ng\ng\ng"]
     cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
