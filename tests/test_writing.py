@@ -23,6 +23,14 @@ def test_no_task_holds_the_trips_that_it_writes(spark, tmp_path, name):
     assert_trips_pass_through(spark, query, plain_sql(query), tmp_path)
 
 
+def test_no_task_holds_the_trips_that_it_lands_for_a_manifest(spark, tmp_path):
+    def counted(spark, folder):
+        return all_queries()["bronze_manifest"](spark, folder).select("row_count")
+
+    sql = "SELECT count(*) AS row_count FROM trip_records GROUP BY source_file"
+    assert_trips_pass_through(spark, counted, sql, tmp_path)
+
+
 def test_a_task_with_more_folders_than_open_files_writes_every_row(spark, tmp_path):
     folders = MAX_OPEN_FILES + 6
     rows = spark.range(0, 3 * folders, 1, 1).selectExpr("id", f"nullif(id % {folders}, 0) AS key")
