@@ -14,6 +14,7 @@ from tests.task_memory import OPEN_FILES_SETTING, assert_trips_pass_through
 WRITING_QUERIES = [
     "stream_silver_trips",
     "bronze_landed_rows",
+    "bronze_month_scan",
 ]
 
 
