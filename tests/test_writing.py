@@ -16,6 +16,7 @@ WRITING_QUERIES = [
     "bronze_landed_rows",
     "bronze_month_scan",
     "bronze_reissue_replace",
+    "layer_views",
 ]
 
 
