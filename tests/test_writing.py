@@ -19,6 +19,7 @@ WRITING_QUERIES = [
     "layer_views",
     "medallion_end_to_end",
     "scheduled_daily_ingest",
+    "silver_trips",
 ]
 
 
